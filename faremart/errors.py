@@ -19,6 +19,12 @@ class MissingFile(RefreshError, FileNotFoundError):
     status = "no_file"
 
 
+class MissingTable(RefreshError, LookupError):
+    """A job needs a table that nothing has published yet."""
+
+    status = "no_table"
+
+
 class BadHeader(RefreshError):
     """No delivered file has a header that can be mapped."""
 

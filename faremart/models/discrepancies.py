@@ -1,6 +1,6 @@
 """The risk that a sale's total does not add up, from how and by whom it was sold."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +11,7 @@ from faremart.models.fares import HELD_OUT_BATCHES
 from faremart.operators.batches import split_newest
 from faremart.operators.staging import has_discrepancy
 from faremart.schemas import ROW_KEY
-from faremart.sources.scratch import materialize_measured
+from faremart.sources.scratch import materialize_measured, scratch_folder
 from faremart.sources.tables import read_table
 
 _LEAD_BAND = "string(floor(log2(greatest(days_before_departure, 0) + 1)))"
@@ -36,21 +36,33 @@ def _described(fares: DataFrame) -> DataFrame:
 
 def discrepancy_risk(training: DataFrame, fares: DataFrame) -> DataFrame:
     """Score fares with a logistic regression. Its passes run over weighted counts of alike sales, not over rows."""
-    counts = _described(training).groupBy(*_FEATURES, F.col("has_fare_discrepancy").cast("double").alias("label")).count()
-    counts, seen = materialize_measured(counts, rows=F.sum("count"), lowest=F.min("label"), highest=F.max("label"))
+    label = F.col("has_fare_discrepancy").cast("double").alias("label")
+    counts, seen = materialize_measured(
+        _described(training).groupBy(*_FEATURES, label).count(),
+        rows=F.sum("count"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
+    )
     scored = _described(fares)
     if seen["lowest"] == seen["highest"]:
         risk = F.lit(seen["lowest"]).cast("double")
     else:
-        stages = [
-            FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES),
-            LogisticRegression(weightCol="count", regParam=2 / seen["rows"], standardization=False, tol=1e-5),
-        ]
-        scored = Pipeline(stages=stages).fit(counts).transform(scored)
+        scored = _fit(counts, seen["rows"]).transform(scored)
         risk = vector_to_array("probability")[1]
     return scored.select(*ROW_KEY, "has_fare_discrepancy", risk.alias("risk"))
 
 
+def _fit(counts: DataFrame, rows: int) -> PipelineModel:
+    stages = [
+        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES),
+        LogisticRegression(weightCol="count", regParam=2 / rows, standardization=False, tol=1e-5),
+    ]
+    # A freshly fitted model holds its session, which Spark cannot send to tasks once it has observed metrics.
+    saved = f"{scratch_folder(counts.sparkSession)}/model"
+    Pipeline(stages=stages).fit(counts).save(saved)
+    return PipelineModel.load(saved)
+
+
 def discrepancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the earlier batches which sales carry a discrepancy, and score the newest ones for audit."""
     return discrepancy_risk(*split_newest(read_table(spark, data_dir, "fare_history"), HELD_OUT_BATCHES))

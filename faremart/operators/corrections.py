@@ -59,9 +59,10 @@ def with_effects(fares: DataFrame, effects: DataFrame, how: str = "left") -> Dat
 
 def corrected(fares: DataFrame, corrections: DataFrame) -> DataFrame:
     """The surviving fare rows with their final amounts, and how many of the feed's updates applied to each."""
-    merged = with_effects(fares, net_effects(corrections)).fillna(0, ["updates", "deletes"])
-    columns = [name for name in fares.columns if name != "updates_applied"]
-    return merged.where("deletes = 0").select(*columns, F.col("updates").alias("updates_applied"))
+    effects = net_effects(corrections)
+    surviving = with_effects(fares, effects).where(F.zeroifnull("deletes") == 0)
+    working_columns = [name for name in effects.columns if name not in _KEY]
+    return surviving.withColumn("updates_applied", F.zeroifnull("updates")).drop(*working_columns)
 
 
 def set_aside(fares: DataFrame, corrections: DataFrame) -> DataFrame:

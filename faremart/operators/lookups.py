@@ -28,6 +28,10 @@ class Lookups:
     def as_tables(self) -> dict[str, DataFrame]:
         return {"airports": self.airports, "allowed_values": self.allowed_values}
 
+    def has_same_entries(self, other: "Lookups") -> bool:
+        pairs = zip(self.as_tables().values(), other.as_tables().values())
+        return all(mine.subtract(theirs).union(theirs.subtract(mine)).isEmpty() for mine, theirs in pairs)
+
     def match(self, rows: DataFrame) -> DataFrame:
         """Add ``<field>_listed`` for both airport codes and all three category fields."""
         return match_labels(match_airports(rows, self.airports), self.allowed_values)

@@ -7,7 +7,7 @@ quote the raw, untrimmed values, so that a reject can be understood without the
 import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,16 +44,22 @@ class Rule:
         return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+@cache
+def rule_families(settings: Settings = DEFAULTS) -> tuple[list[Rule], ...]:
+    """The rules, grouped by the fields that they read."""
+    return (
+        completeness_rules(),
+        fare_rules(settings),
+        time_rules(settings),
+        route_rules(),
+        category_rules(),
+        measure_rules(settings),
+    )
+
+
 def row_rules(settings: Settings = DEFAULTS) -> list[Rule]:
     """All eleven rules. They expect rows that went through ``Lookups.match``."""
-    return [
-        *completeness_rules(),
-        *fare_rules(settings),
-        *time_rules(settings),
-        *route_rules(),
-        *category_rules(),
-        *measure_rules(settings),
-    ]
+    return [rule for family in rule_families(settings) for rule in family]
 
 
 def completeness_rules() -> list[Rule]:

@@ -42,10 +42,15 @@ def replay(warehouse: Warehouse, raw: DataFrame, settings: Settings = DEFAULTS)
     """
     lookups, before, staging = published_lookups(warehouse), warehouse.read("rejects"), warehouse.read("staging")
     rules = [rule for rule in row_rules(settings) if rule.code in LOOKUP_REASONS]
-    fresh = explain_breaches(lookups.match(raw), rules).withColumn("rejected_at", utc_now())
+    reads_lookups, record_key = F.col("reason_code").isin(*LOOKUP_REASONS), [*ROW_KEY, "reason_code"]
+    fresh = (
+        explain_breaches(lookups.match(raw), rules)
+        .join(before.where(reads_lookups).select(*record_key, "rejected_at"), record_key, "left")
+        .withColumn("rejected_at", F.coalesce("rejected_at", utc_now()))
+    )
 
     with warehouse.release() as release:
-        release.replace("rejects", before.where(~F.col("reason_code").isin(*LOOKUP_REASONS)).unionByName(fresh))
+        release.replace("rejects", before.where(~reads_lookups).unionByName(fresh))
         release.replace("replay_outcomes", _changed_rows(before, release.read("rejects")))
         outcomes = release.read("replay_outcomes")
 

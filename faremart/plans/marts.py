@@ -9,9 +9,10 @@ from faremart.operators.batches import split_newest
 from faremart.operators.gates import reconcile
 from faremart.operators.staging import with_flags
 from faremart.schemas import ROUTE
+from faremart.settings import DEFAULTS, Settings
 from faremart.sources.scratch import materialize
 from faremart.sources.tables import read_table
-from faremart.sources.warehouse import Warehouse
+from faremart.sources.warehouse import Release, Warehouse
 
 
 def history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,19 @@ def publish_mart(warehouse: Warehouse | None, name: str, mart: DataFrame) -> Dat
     return warehouse.publish(name, mart.withColumn("built_at", utc_now())).drop("built_at")
 
 
+def write_all_marts(release: Release, cells: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """Build the four marts from one scan of the cells, and return them as written."""
+    built = marts.all_marts(materialize(marts.condense(cells, marts.MART_GRAIN)), settings)
+    release.replace_all({name: mart.withColumn("built_at", utc_now()) for name, mart in built.items()})
+    return {name: release.read(name) for name in built}
+
+
+def publish_all_marts(warehouse: Warehouse, cells: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """Swap all four marts in together."""
+    with warehouse.release() as release:
+        return write_all_marts(release, cells, settings)
+
+
 def fold_into_route_mart(warehouse: Warehouse, fares: DataFrame) -> None:
     """Add whole batches of fares to the route mart, without reading the fares of earlier ones.
 

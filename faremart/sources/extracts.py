@@ -61,8 +61,8 @@ class Delivery:
         self.any_accepted = found["accepted"] > 0
         self.any_refused = found["refused"] > 0
 
-        # A file of no bytes gives no line, so only the listing shows it.
-        listed = lines.inputFiles()
+        # A file of no bytes gives no line, so only the listing shows it. That spells out an empty host name.
+        listed = [path.replace(":///", ":/", 1) for path in lines.inputFiles()]
         if len(listed) > found["files"]:
             paths = lines.sparkSession.createDataFrame([(path,) for path in listed], "path string")
             extracts = paths.select(extract_of(F.col("path")).alias("extract")).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faremart.errors import ConcurrentWrite
+from faremart.errors import ConcurrentWrite, MissingTable
 from faremart.session import concurrently
 from faremart.sources.files import Folder
 from faremart.sources.scratch import scratch_folder
@@ -58,7 +58,7 @@ class Warehouse:
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the named parts of it, as published now. Later releases do not affect it."""
-        return _read(self.spark, self.root, self.tables()[name], parts)
+        return _read(self.spark, self.root, self._table(name), parts)
 
     def snapshot(self) -> dict[str, DataFrame]:
         """All tables as of one and the same release."""
@@ -67,7 +67,7 @@ class Warehouse:
 
     def location(self, name: str) -> str:
         """The folder that holds an export, or a table that was written whole."""
-        return self.root.path(self.tables()[name].parts[_WHOLE])
+        return self.root.path(self._table(name).parts[_WHOLE])
 
     def publish(self, name: str, rows: DataFrame, **origin) -> DataFrame:
         """Replace one table, and return it as readers now see it."""
@@ -101,6 +101,12 @@ class Warehouse:
         written = [f"{table}/{version}" for table in tables for version in self.root.names(table)]
         return [self.root.path(folder) for folder in written if folder not in in_use]
 
+    def _table(self, name: str) -> StoredTable:
+        tables = self.tables()
+        if name not in tables:
+            raise MissingTable(f"{self.root.location} has no table {name}")
+        return tables[name]
+
     def _latest_release(self) -> tuple[int, dict[str, StoredTable]]:
         files = [name for name in self.root.names(_RELEASES) if name.endswith(".json")]
         if not files:

@@ -105,6 +105,9 @@ class Replay:
 
     def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
         arrivals = [name for name in self._folder.names("waiting") if not name.startswith(("_", "."))]
+        if not arrivals:
+            # Without any file there would be no micro-batch, and the job's tables would never be created.
+            self._folder.write_text("inbox/nothing", "")
         for wave in range(self.waves):
             for name in arrivals[wave :: self.waves]:
                 self._folder.rename(f"waiting/{name}", f"inbox/{name}")
