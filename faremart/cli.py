@@ -17,7 +17,7 @@ from faremart.sources.catalog import run_sql
 from faremart.sources.lookups import published_lookups
 from faremart.sources.warehouse import Warehouse
 from faremart.streaming.landing import watch_folder
-from faremart.streaming.runner import Sinks, await_all
+from faremart.streaming.runner import Sinks
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -45,7 +45,7 @@ def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Land each CSV file that arrives in a folder, exactly once."""
-    await_all(watch_folder(Sinks(warehouse, options.interval), options.folder))
+    watch_folder(Sinks(warehouse, options.interval), options.folder).awaitTermination()
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:

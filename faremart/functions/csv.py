@@ -8,7 +8,6 @@ from faremart.functions.text import matches
 # A quote opens a field only as its first character; anywhere else it is ordinary text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*+"
-_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
 _PARSER_OPTIONS = {"escape": '"', "lineSep": "\n"}
 
@@ -16,11 +15,6 @@ _PARSER_OPTIONS = {"escape": '"', "lineSep": "\n"}
 _PARSER_MAX_FIELDS = 20_480
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether text that starts a record stops in the middle of a quoted field."""
-    return ~matches(text, f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
-
-
 def leading_fields(record: Column, width: int) -> Column:
     """The record's first fields, as a struct of text. An empty field and an absent one are both null."""
     without_surplus = F.regexp_extract(record, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}", 0)

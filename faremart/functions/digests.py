@@ -5,19 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The published fingerprint joins fields with the unit separator and writes null as the record separator.
-_FIELD_SEPARATOR = "\x1f"
-_NULL_MARK = "\x1e"
+_DIGEST_BYTES = 16
+
+
+def _joined(columns: Sequence[str], separator: bytes, null_mark: bytes) -> Column:
+    values = ", ".join(f"coalesce(`{name}`, string(X'{null_mark.hex()}'))" for name in columns)
+    return F.expr(f"concat_ws(string(X'{separator.hex()}'), {values})")
 
 
 def content_digest(columns: Sequence[str]) -> Column:
-    """32 bytes that are equal exactly when the text columns are, so only they need be shuffled.
+    """A few bytes that are equal when the text columns are, so that only they need be shuffled. Never null.
 
-    JSON keeps field boundaries and nulls apart whatever the text holds, and SHA-256 has no known collision.
+    Boundaries and nulls are marked with two bytes that UTF-8 never uses, so no text can imitate them. With
+    128 bits of SHA-256, the chance of any false match among a trillion rows is about 1 in 10^15.
     """
-    return F.coalesce(F.unhex(F.sha2(F.to_json(F.array(*columns)), 256)), F.lit(b""))
+    digits = F.substring(F.sha2(_joined(columns, b"\xff", b"\xfe"), 256), 1, 2 * _DIGEST_BYTES)
+    return F.coalesce(F.unhex(digits), F.lit(b""))
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """The MD5 that duplicate reports quote. Control characters can forge it, so it never decides equality."""
-    return F.md5(F.concat_ws(_FIELD_SEPARATOR, *[F.coalesce(name, F.lit(_NULL_MARK)) for name in columns]))
+    """The MD5 that duplicate reports quote, with the unit separator between fields and the record separator as null.
+
+    Text that holds those characters can forge it, so it never decides equality.
+    """
+    return F.md5(_joined(columns, b"\x1f", b"\x1e"))

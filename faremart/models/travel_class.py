@@ -10,8 +10,8 @@ from faremart.models.fares import train_fare_model, with_expected_fare
 from faremart.operators.quarantine import clean_rows
 from faremart.operators.rules import row_rules
 from faremart.operators.staging import typed_rows
-from faremart.plans.rejects import landed_with_lookups
 from faremart.schemas import FARE, ROW_KEY
+from faremart.sources.lookups import landed_with_lookups
 from faremart.sources.tables import read_table
 
 # The faults that a suggested class may help to repair. Rows with any other are left out.

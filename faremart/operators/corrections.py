@@ -7,7 +7,6 @@ The feed may repeat a correction, and may hold any number of them for one row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremart.operators.joins import broadcast_if_small
 from faremart.operators.running import greatest, running_over_ranges, total
 from faremart.schemas import AMOUNTS, ROW_KEY
 from faremart.sources.scratch import materialize
@@ -54,7 +53,7 @@ def net_effects(corrections: DataFrame, earlier_effects: DataFrame | None = None
 def with_effects(fares: DataFrame, effects: DataFrame, how: str = "left") -> DataFrame:
     """Join net effects to their fare rows, and put the corrected amounts in place of the stored ones."""
     amounts = {amount: F.coalesce(f"latest_{amount}.amount", amount) for amount in AMOUNTS}
-    return fares.join(broadcast_if_small(effects), _KEY, how).withColumns(amounts)
+    return fares.join(effects, _KEY, how).withColumns(amounts)
 
 
 def corrected(fares: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def corrected(fares: DataFrame, corrections: DataFrame) -> DataFrame:
 def set_aside(fares: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrections that change nothing, each once, with the ``reason``."""
     # A small feed narrows the fares down to the rows that it means without shuffling them.
-    meant = fares.select(*_KEY).join(broadcast_if_small(corrections.select(*_KEY).distinct()), _KEY, "left_semi")
+    meant = fares.select(*_KEY).join(corrections.select(*_KEY).distinct(), _KEY, "left_semi")
     orphans = corrections.where(_is_known_type()).join(meant, _KEY, "left_anti")
     return (
         corrections.where(~_is_known_type())
@@ -96,7 +95,7 @@ def versions(fares: DataFrame, corrections: DataFrame) -> DataFrame:
     stored = fares.select(*_KEY, *AMOUNTS)
     updated = with_effects(stored, effective.where(~is_delete), "inner")
     begun = stored.withColumn("version_no", F.lit(0)).unionByName(updated, allowMissingColumns=True)
-    return begun.join(broadcast_if_small(ends), [*_KEY, "version_no"], "left").select(
+    return begun.join(ends, [*_KEY, "version_no"], "left").select(
         *_KEY,
         F.col("version_no").cast("int"),
         "correction_id",

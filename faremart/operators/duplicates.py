@@ -29,7 +29,7 @@ def first_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _digests(raw: DataFrame, *extra: Column) -> DataFrame:
+def _digests(raw: DataFrame, **about_content: Column) -> DataFrame:
     """Each row's key, content digest and block, partitioned so that a set of copies is spread by block."""
     # With keys that cannot be null, the join in ``running`` adds no filter, and its sides share one shuffle.
     row_num = F.coalesce("raw_row_num", F.lit(0))
@@ -38,33 +38,31 @@ def _digests(raw: DataFrame, *extra: Column) -> DataFrame:
         F.coalesce("batch_id", F.lit("")).alias("batch_id"),
         F.coalesce(F.floor(row_num / ROWS_PER_BLOCK), F.lit(0)).alias("block"),
         row_num.alias("raw_row_num"),
-        *extra,
-    ).repartition("content", "batch_id", "block")
+        *[value.alias(name) for name, value in about_content.items()],
+    ).repartition("content", "batch_id", *about_content, "block")
 
 
-def occurrences(raw: DataFrame, *extra: Column) -> DataFrame:
+def occurrences(raw: DataFrame, skip_first: bool = False, **about_content: Column) -> DataFrame:
     """For each row, its ``occurrence`` among its batch's identical rows, and their ``first_row_num``.
 
-    ``extra`` expressions over the raw row are carried along.
+    ``about_content`` names further columns to add. They must depend on the 17 fields alone, and never be null.
     """
     return running(
-        _digests(raw, *extra),
-        group=["content", "batch_id"],
+        _digests(raw, **about_content),
+        group=["content", "batch_id", *about_content],
         block=["block"],
         order=["raw_row_num"],
+        skip_first=skip_first,
         occurrence=total(F.lit(1)),
         first_row_num=least(F.col("raw_row_num")),
     ).drop("content", "block")
 
 
-def later_copies(raw: DataFrame, *extra: Column) -> DataFrame:
+def later_copies(raw: DataFrame, **about_content: Column) -> DataFrame:
     """A reject record for every copy of a row but the first in its batch."""
     detail = F.concat(F.lit("occurrence #"), F.col("occurrence").cast("string"), F.lit(" of an identical row"))
-    return (
-        occurrences(raw, *extra)
-        .where(F.col("raw_row_num") > F.col("first_row_num"))
-        .withColumns({"reason_code": F.lit(DUPLICATE_ROW), "reason_detail": detail})
-    )
+    copies = occurrences(raw, skip_first=True, **about_content)
+    return copies.withColumns({"reason_code": F.lit(DUPLICATE_ROW), "reason_detail": detail})
 
 
 def resent(raw: DataFrame) -> DataFrame:
@@ -74,6 +72,7 @@ def resent(raw: DataFrame) -> DataFrame:
         group=["content"],
         block=["batch_id", "block"],
         order=["raw_row_num"],
+        skip_first=True,
         first=least(F.struct(*ROW_KEY)),
     )
     return origins.where(F.col("first.batch_id") < F.col("batch_id")).select(

@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +95,7 @@ def check_columns(typed: DataFrame, assertions: Sequence[Assertion] = FARE_ASSER
     return outcomes.select("batch_id", F.inline("outcomes"))
 
 
+@cache
 def storage_problems() -> Column:
     """A typed row's values that cannot be stored, as ``column:problem`` joined by commas; empty if none."""
     absent = [F.when(F.isnull(name), f"{name}:no_value") for name in TYPED]

@@ -1,5 +1,7 @@
 """Checking a fare file's header. Names match exactly, in any order."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,28 +9,34 @@ from faremart.functions.csv import header_names
 from faremart.schemas import FIELD_OF_HEADER, REQUIRED_HEADERS
 
 
-def problems_in(names: Column) -> Column:
-    """An array of (problem, header_name) for the missing, unmapped and repeated names; empty if sound."""
+@cache
+def _findings() -> dict[str, Column]:
+    names, known = F.col("names"), F.lit(list(FIELD_OF_HEADER))
 
     def labelled(problem: str, offenders: Column) -> Column:
         label = F.lit(problem).alias("problem")
         return F.transform(offenders, lambda name: F.struct(label, name.alias("header_name")))
 
     seen_before = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    return F.concat(
-        labelled("missing", F.array_except(F.lit(list(REQUIRED_HEADERS)), names)),
-        labelled("unmapped", F.array_except(names, F.lit(list(FIELD_OF_HEADER)))),
-        labelled("repeated", F.array_distinct(seen_before)),
-    )
+    return {
+        "problems": F.concat(
+            labelled("missing", F.array_except(F.lit(list(REQUIRED_HEADERS)), names)),
+            labelled("unmapped", F.array_except(names, known)),
+            labelled("repeated", F.array_distinct(seen_before)),
+        ),
+        "positions": F.transform(known, lambda name: (F.array_position(names, name) - 1).cast("int")),
+    }
+
 
+def check_headers(files: DataFrame) -> DataFrame:
+    """Add what each file's ``header_line`` says.
 
-def field_positions(names: Column) -> Column:
-    """For each of the 17 fields, its position in the header, from 0; -1 if the header lacks it."""
-    known = F.lit(list(FIELD_OF_HEADER))
-    return F.transform(known, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    ``problems`` lists (problem, header_name) for its missing, unmapped and repeated names, and is empty if it is
+    sound. ``positions`` gives each of the 17 fields its place in a record, from 0; -1 if the header lacks it.
+    """
+    return files.withColumn("names", header_names(F.col("header_line"))).withColumns(_findings()).drop("names")
 
 
 def header_problems(files: DataFrame, key: str) -> DataFrame:
-    """One row per file, problem and name, for files that have a ``header_line``."""
-    named = files.select(key, header_names(F.col("header_line")).alias("names"))
-    return named.select(key, F.inline(problems_in(F.col("names"))))
+    """One row per file, problem and name."""
+    return check_headers(files).select(key, F.inline("problems"))

@@ -1,35 +1,51 @@
-"""Joins to a side that is usually small, but is never assumed to be."""
+"""Joins on a key that any share of the rows may have, to a side that is usually small but never assumed to be.
+
+Joins on a unique row key need none of this, and are left to Spark.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from faremart.sources.scratch import materialize_measured
 
-BROADCAST_MAX_BYTES = 32 * 1024 * 1024
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+# What a join's hash table needs for a row, and for a value, besides any text.
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 16
+
+
+def bytes_in_memory(rows: DataFrame) -> Column:
+    """An aggregate for the room that the rows would take if broadcast. File sizes can be far smaller."""
+    varying = [c.name for c in rows.schema if not isinstance(c.dataType, (NumericType, BooleanType, DatetimeType))]
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
+    fixed = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
+    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *lengths])}), 0)")
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Mark a side for broadcast if the files behind it are small.
+def broadcast_if_small(side: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a stored side for broadcast if it is small. Its ``size`` is measured here unless it is known.
 
-    A larger side, or one of unknown size, is shuffled, and adaptive execution splits the hot keys.
+    A larger side is shuffled, and adaptive execution splits the hot keys.
     """
-    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size is None:
+        size = side.agg(bytes_in_memory(side)).first()[0]
     return F.broadcast(side) if size <= BROADCAST_MAX_BYTES else side
 
 
 def measured_side(summary: DataFrame) -> DataFrame:
-    """Compute a summary of a large table, and mark it for broadcast if it has come out small.
+    """Compute and store a summary of a table, and mark it for broadcast if it has come out small.
 
     Left lazy, its size would be known only after the large table had been shuffled to meet it. Adaptive
     execution also cannot split a hot key while the other side of the join is an aggregate on that key.
     """
-    stored, size = materialize_measured(summary, rows=F.count("*"))
-    return broadcast_if_small(stored) if size["rows"] <= BROADCAST_MAX_ROWS else stored
+    stored, measured = materialize_measured(summary, size=bytes_in_memory(summary))
+    return broadcast_if_small(stored, measured["size"])
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key summary back to the rows, any share of which may have the same key."""
+    """Join a per-key summary back to the rows."""
     return rows.join(measured_side(summary), list(on), how)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from faremart.functions.numbers import small_integer
 from faremart.functions.text import airport_key, stripped
-from faremart.operators.joins import broadcast_if_small, measured_side
-from faremart.operators.lookups import Lookups
+from faremart.operators.joins import measured_side
+from faremart.operators.lookups import AIRPORT, Lookups
 from faremart.operators.running import greatest, running_over_ranges
 from faremart.schemas import ROUTE, ROW_KEY
 from faremart.sources.scratch import materialize
 
-AIRPORT = "airport"
 ENTRY_KEY = ["field_name", "lookup_value"]
 
 # Up to this many versions of one airport, a row is simply tested against each of them.
@@ -107,7 +106,7 @@ def _as_periods(versions: DataFrame) -> tuple[DataFrame, Column]:
     """Versions with their ends, and the condition that a row falls into one. The rows need no shuffle."""
     periods = versions.withColumn("until", F.lead("time").over(Window.partitionBy("code").orderBy("time")))
     applies = F.expr("(time IS NULL OR time <= ingested_at) AND (until IS NULL OR ingested_at < until)")
-    return broadcast_if_small(periods), applies
+    return measured_side(periods), applies
 
 
 def _at_times_asked(versions: DataFrame, rows: DataFrame) -> tuple[DataFrame, Column]:

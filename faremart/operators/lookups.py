@@ -3,16 +3,21 @@
 Both are kept by hand, so matching tolerates blank and repeated entries and never multiplies a row.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions.numbers import small_integer
 from faremart.functions.text import airport_key, label_key, stripped
-from faremart.operators.joins import broadcast_if_small
+from faremart.operators.joins import measured_side
 from faremart.schemas import CATEGORY_FIELDS, ROUTE
 
+# The field name under which airports stand wherever both lookups are treated as one list.
+AIRPORT = "airport"
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -23,18 +28,44 @@ class Lookups:
 
     @classmethod
     def from_text(cls, airports: DataFrame, allowed_values: DataFrame) -> "Lookups":
+        """Clean and type the lookups as people keep them."""
         return cls(airports.select(_airport_columns()), allowed_values.select(_allowed_value_columns()))
 
     def as_tables(self) -> dict[str, DataFrame]:
+        """Both lookups by their published names."""
         return {"airports": self.airports, "allowed_values": self.allowed_values}
 
     def has_same_entries(self, other: "Lookups") -> bool:
+        """Whether both list the same entries, in any order and however often."""
         pairs = zip(self.as_tables().values(), other.as_tables().values())
         return all(mine.subtract(theirs).union(theirs.subtract(mine)).isEmpty() for mine, theirs in pairs)
 
-    def match(self, rows: DataFrame) -> DataFrame:
-        """Add ``<field>_listed`` for both airport codes and all three category fields."""
-        return match_labels(match_airports(rows, self.airports), self.allowed_values)
+    def match(self, rows: DataFrame, fields: Iterable[str]) -> DataFrame:
+        """Add ``<field>_listed`` for each of the named airport codes and category fields."""
+        found = {}
+        for field in fields:
+            wanted = _entry(AIRPORT, airport_key(field)) if field in ROUTE else _entry(field, label_key(field))
+            name = f"{field}_listed"
+            rows = rows.join(self._entries.selectExpr(f"entry AS {name}"), wanted == F.col(name), "left")
+            found[name] = F.isnotnull(name)
+        return rows.withColumns(found)
+
+    def with_stopover_count(self, rows: DataFrame, label: Column | None = None) -> DataFrame:
+        """Add the number of stops that the row's label stands for; null, not a lost row, if it has none."""
+        wanted = _entry("stopovers", label_key("stopovers") if label is None else label)
+        return rows.join(self._entries.toDF("entry", "stopover_count"), wanted == F.col("entry"), "left").drop("entry")
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """Each distinct entry of both lookups with its number. One list is read, measured and shipped only once."""
+        codes = self.airports.select(_entry(AIRPORT, F.col("airport_code")), F.lit(None))
+        labels = _labels(self.allowed_values).select(_entry(F.col("field_name"), F.col("label")), "number")
+        entries = labels.union(codes).toDF("entry", "number")
+        return measured_side(entries.groupBy("entry").agg(F.min("number").alias("number")))
+
+
+def _entry(field_name: Column | str, value: Column) -> Column:
+    return F.concat(F.lit(field_name), F.lit("="), value)
 
 
 def _airport_columns() -> list[Column]:
@@ -58,44 +89,16 @@ def airport_codes(airports: DataFrame) -> DataFrame:
     return airports.select("airport_code").dropna().distinct()
 
 
-def listed_labels(allowed_values: DataFrame) -> DataFrame:
-    """One row per category ``field_name`` and ``label``, both lower-cased, with its smallest ``number``."""
-    folded = allowed_values.select(
-        F.lower("field_name").alias("field_name"), F.lower("allowed_value").alias("label"), "numeric_equivalent"
-    )
-    return (
-        folded.where(F.col("field_name").isin(*CATEGORY_FIELDS) & F.col("label").isNotNull())
-        .groupBy("field_name", "label")
-        .agg(F.min("numeric_equivalent").alias("number"))
+def _labels(allowed_values: DataFrame) -> DataFrame:
+    folded = allowed_values.selectExpr(
+        "lower(field_name) AS field_name", "lower(allowed_value) AS label", "numeric_equivalent AS number"
     )
+    return folded.where(F.col("field_name").isin(*CATEGORY_FIELDS))
 
 
-def _mark_listed(rows: DataFrame, entries: DataFrame, keys: dict[str, Column]) -> DataFrame:
-    """Look several keys up in one list of distinct entries, which is then built and shipped only once."""
-    entries = broadcast_if_small(entries)
-    for field, key in keys.items():
-        rows = rows.join(entries.toDF(f"{field}_listed"), key == F.col(f"{field}_listed"), "left")
-    return rows.withColumns({f"{field}_listed": F.col(f"{field}_listed").isNotNull() for field in keys})
-
-
-def match_airports(rows: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add ``source_code_listed`` and ``destination_code_listed``."""
-    return _mark_listed(rows, airport_codes(airports), {field: airport_key(field) for field in ROUTE})
-
-
-def match_labels(rows: DataFrame, allowed_values: DataFrame) -> DataFrame:
-    """Add ``travel_class_listed``, ``stopovers_listed`` and ``seasonality_listed``."""
-    entries = listed_labels(allowed_values).select(F.concat("field_name", F.lit("="), "label"))
-    keys = {field: F.concat(F.lit(f"{field}="), label_key(field)) for field in CATEGORY_FIELDS}
-    return _mark_listed(rows, entries, keys)
-
-
-def with_stopover_count(rows: DataFrame, allowed_values: DataFrame, label: Column | None = None) -> DataFrame:
-    """Add the number of stops that the row's label stands for; null, not a lost row, if it has none."""
-    stops = listed_labels(allowed_values).where(F.col("field_name") == "stopovers")
-    stops = stops.select(F.col("label").alias("_stops_label"), F.col("number").alias("stopover_count"))
-    label = label_key("stopovers") if label is None else label
-    return rows.join(broadcast_if_small(stops), label == F.col("_stops_label"), "left").drop("_stops_label")
+def listed_labels(allowed_values: DataFrame) -> DataFrame:
+    """The distinct pairs of category ``field_name`` and ``label``, both lower-cased."""
+    return _labels(allowed_values).drop("number").dropna().distinct()
 
 
 def review_entries(airports: DataFrame, allowed_values: DataFrame) -> DataFrame:

@@ -18,35 +18,27 @@ ROUTE_GRAIN = (*ROUTE, "source_name", "destination_name", "airline")
 MART_GRAIN = (*ROUTE_GRAIN, "seasonality", "is_peak_season")
 MART_NAMES = ("kpi_fare_by_airline", "kpi_seasonal_variation", "kpi_bookings_by_airline", "kpi_popular_routes")
 
-_MERGED_BY = {
-    "bookings": F.sum,
-    "fare_sum": F.sum,
-    "base_sum": F.sum,
-    "tax_sum": F.sum,
-    "lowest_fare": F.min,
-    "highest_fare": F.max,
-    "discrepancies": F.sum,
+# Each figure of a cell: its value for a single booking, and the aggregate that merges it.
+_FIGURES = {
+    "bookings": ("1L", "sum"),
+    "fare_sum": (FARE, "sum"),
+    "base_sum": ("base_fare_bdt", "sum"),
+    "tax_sum": ("tax_surcharge_bdt", "sum"),
+    "lowest_fare": (FARE, "min"),
+    "highest_fare": (FARE, "max"),
+    "discrepancies": ("bigint(has_fare_discrepancy)", "sum"),
 }
 
 
 def as_cells(fact: DataFrame) -> DataFrame:
     """View each fact row as a cell of one booking."""
-    return fact.withColumns(
-        {
-            "bookings": F.lit(1).cast("long"),
-            "fare_sum": F.col(FARE),
-            "base_sum": F.col("base_fare_bdt"),
-            "tax_sum": F.col("tax_surcharge_bdt"),
-            "lowest_fare": F.col(FARE),
-            "highest_fare": F.col(FARE),
-            "discrepancies": F.col("has_fare_discrepancy").cast("long"),
-        }
-    )
+    return fact.selectExpr("*", *[f"{value} AS {name}" for name, (value, _) in _FIGURES.items()])
 
 
 def condense(cells: DataFrame, grain: Sequence[str | Column], *more: Column) -> DataFrame:
     """Merge cells to one per value of ``grain``. Spark drops the figures that nothing goes on to read."""
-    return cells.groupBy(*grain).agg(*[merge(name).alias(name) for name, merge in _MERGED_BY.items()], *more)
+    merged = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _FIGURES.items()]
+    return cells.groupBy(*grain).agg(*merged, *more)
 
 
 def mean_of(amounts: str = "fare_sum") -> Column:

@@ -57,7 +57,7 @@ def label_coverage(raw: DataFrame, allowed_values: DataFrame) -> DataFrame:
             F.min("batch_id").alias("first_batch_id"),
         )
     )
-    listed = listed_labels(allowed_values).select("field_name", "label", F.lit(True).alias("is_listed"))
+    listed = listed_labels(allowed_values).withColumn("is_listed", F.lit(True))
     unmatched = {"is_listed": False, "row_count": 0, "spellings": 0}
     return listed.join(in_use, ["field_name", "label"], "full").fillna(unmatched)
 

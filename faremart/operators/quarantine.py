@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from faremart.functions.digests import content_digest
 from faremart.operators.duplicates import DUPLICATE_ROW, first_copies, later_copies
-from faremart.operators.joins import broadcast_if_small
 from faremart.operators.lookups import Lookups
 from faremart.operators.rules import Rule, row_rules
 from faremart.schemas import FIELDS, ROW_KEY
@@ -24,36 +23,33 @@ def reasons(rules: Sequence[Rule]) -> Column:
     return F.concat_ws(",", *[F.when(rule.broken, rule.code) for rule in by_code])
 
 
+def looked_up(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule]) -> DataFrame:
+    """The rows, matched against the lookups in just those fields that the rules ask about."""
+    return lookups.match(raw, dict.fromkeys(field for rule in rules for field in rule.looks_up))
+
+
 def with_reasons(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule]) -> DataFrame:
     """Add ``reasons`` to a table or a stream of raw rows. Copies are not looked for."""
-    return lookups.match(raw).select(*raw.columns, reasons(rules).alias("reasons"))
+    return looked_up(raw, lookups, rules).select(*raw.columns, reasons(rules).alias("reasons"))
 
 
-def explain_breaches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def explain_breaches(rows: DataFrame, rules: Sequence[Rule], lookups: Lookups | None = None) -> DataFrame:
     """One reject record per row and broken rule. Details and payloads are built only for those."""
-
-    def for_code(wordings: Sequence[Column]) -> Column:
-        code = F.col("reason_code")
-        return F.coalesce(*[F.when(code == rule.code, wording) for rule, wording in zip(rules, wordings)])
-
-    codes = F.split(F.nullif(F.col("reasons"), F.lit("")), ",")
+    code = F.col("reason_code")
+    explained = [F.when(code == rule.code, F.array(rule.detail, rule.payload)) for rule in rules]
     return (
-        rows.withColumn("reasons", reasons(rules))
-        .withColumn("reason_code", F.explode(codes))
-        .select(
-            *ROW_KEY,
-            "reason_code",
-            for_code([rule.detail for rule in rules]).alias("reason_detail"),
-            for_code([rule.payload() for rule in rules]).alias("payload"),
-        )
+        (looked_up(rows, lookups, rules) if lookups else rows)
+        .withColumn("reasons", reasons(rules))
+        .selectExpr("*", "explode(split(nullif(reasons, ''), ',')) AS reason_code")
+        .select(*ROW_KEY, code, F.coalesce(*explained).alias("explained"))
+        .selectExpr(*ROW_KEY, "reason_code", "explained[0] AS reason_detail", "explained[1] AS payload")
     )
 
 
 def reject_records(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
     """One record per row and broken rule, over all twelve rules. A duplicate's record has no payload."""
     copies = later_copies(raw).select(*ROW_KEY, "reason_code", "reason_detail")
-    breaches = explain_breaches(lookups.match(raw), row_rules(settings))
-    return breaches.unionByName(copies, allowMissingColumns=True)
+    return explain_breaches(raw, row_rules(settings), lookups).unionByName(copies, allowMissingColumns=True)
 
 
 def joined_codes(codes: Column) -> Column:
@@ -73,7 +69,8 @@ def clean_rows(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule]) -> DataF
 
 def without_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:
     """The rows that have no record among stored rejects."""
-    return raw.join(broadcast_if_small(rejects.select(*ROW_KEY)), list(reversed(ROW_KEY)), "left_anti")
+    # With the row number as the leading key, a sort for the join rarely has to compare batch ids.
+    return raw.join(rejects.select(*ROW_KEY), list(reversed(ROW_KEY)), "left_anti")
 
 
 def tally(raw: DataFrame, lookups: Lookups, by: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,9 +5,9 @@ quote the raw, untrimmed values, so that a reject can be understood without the
 """
 
 import operator
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import cache, reduce
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,13 +31,18 @@ _COMPARED_AS = "decimal(38,10)"
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a row: when it is ``broken``, how to say so, and which fields to keep as evidence."""
+    """A reason to reject a row: when it is ``broken``, how to say so, and which fields to keep as evidence.
+
+    For each field that it ``looks_up``, its expressions may read the column ``<field>_listed``.
+    """
 
     code: str
     broken: Column
     detail: Column
     evidence: Mapping[str, str]
+    looks_up: Sequence[str] = ()
 
+    @cached_property
     def payload(self) -> Column:
         """The evidence as a JSON object, nulls included."""
         fields = [F.col(field).alias(key) for key, field in self.evidence.items()]
@@ -58,14 +63,16 @@ def rule_families(settings: Settings = DEFAULTS) -> tuple[list[Rule], ...]:
 
 
 def row_rules(settings: Settings = DEFAULTS) -> list[Rule]:
-    """All eleven rules. They expect rows that went through ``Lookups.match``."""
+    """All eleven rules."""
     return [rule for family in rule_families(settings) for rule in family]
 
 
 def completeness_rules() -> list[Rule]:
     """Every field needs a value."""
-    blanks = [(is_blank(field), F.lit(field)) for field in FIELDS]
-    return [_per_field("MISSING_REQUIRED", blanks, {"airline": "airline", **_ROUTE, **_FARES})]
+    # Finding no empty text among values that include a null gives null, so only a complete row gives false.
+    is_complete = F.array_contains(F.array(*map(F.trim, FIELDS)), "").eqNullSafe(False)
+    detail = F.concat_ws(",", *[F.when(is_blank(field), field) for field in FIELDS])
+    return [Rule("MISSING_REQUIRED", ~is_complete, detail, {"airline": "airline", **_ROUTE, **_FARES})]
 
 
 def fare_rules(settings: Settings = DEFAULTS) -> list[Rule]:
@@ -91,16 +98,16 @@ def route_rules() -> list[Rule]:
     """The two airports must differ and be listed. A blank code is left to the completeness rule."""
     both_given = ~is_blank("source_code") & ~is_blank("destination_code")
     same = airport_key("source_code") == airport_key("destination_code")
-    unknown = _per_field("UNKNOWN_AIRPORT", _unlisted(_ROUTE), _ROUTE)
+    unknown = _all_listed("UNKNOWN_AIRPORT", _ROUTE)
     return [
         Rule("SELF_ROUTE", same & both_given, F.concat_ws(" -> ", *_ROUTE.values()), _ROUTE),
-        Rule(unknown.code, unknown.broken & both_given, unknown.detail, _ROUTE),
+        replace(unknown, broken=unknown.broken & both_given),
     ]
 
 
 def category_rules() -> list[Rule]:
     """Class, stopover label and season must be among their allowed values."""
-    return [_per_field("UNKNOWN_CATEGORY", _unlisted(_LABELS), _LABELS)]
+    return [_all_listed("UNKNOWN_CATEGORY", _LABELS)]
 
 
 def measure_rules(settings: Settings = DEFAULTS) -> list[Rule]:
@@ -135,8 +142,9 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def _unlisted(fields: Mapping[str, str]) -> list[tuple[Column, Column]]:
-    return [(~F.col(f"{field}_listed"), _quoted(key, field)) for key, field in fields.items()]
+def _all_listed(code: str, fields: Mapping[str, str]) -> Rule:
+    faults = [(~F.col(f"{field}_listed"), _quoted(key, field)) for key, field in fields.items()]
+    return replace(_per_field(code, faults, fields), looks_up=tuple(fields.values()))
 
 
 def _is_negative(field: str) -> Column:

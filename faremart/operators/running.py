@@ -35,26 +35,35 @@ def greatest(value: Column) -> Running:
 
 
 def running(
-    rows: DataFrame, group: Sequence[str], block: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    block: Sequence[str],
+    order: Sequence[str],
+    skip_first: bool = False,
+    **measures: Running,
 ) -> DataFrame:
     """Add each measure, taken from the start of the row's group up to and including the row.
 
     A group's rows are in order of ``block``, then ``order``. Group and block columns must not be null.
+    ``skip_first`` leaves out the first row of every group, so that groups of one row are never sorted.
     """
     keys = [*group, *block]
+    measures = {"_rows": total(F.lit(1)), **measures}
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*group).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
 
     blocks = rows.groupBy(*keys).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
     carried = blocks.select(
         *keys,
-        F.count("*").over(earlier).alias("_earlier_blocks"),
+        F.col("_rows").alias("_own_rows"),
         *[m.aggregate(F.col(name)).over(earlier).alias(name) for name, m in measures.items()],
     )
-    carried = carried.where(F.col("_earlier_blocks") > 0).drop("_earlier_blocks")
-    return rows.join(carried, keys, "left").withColumns(
+    # Most groups lie in a single block and carry nothing, so the side that is joined back is small.
+    needed, how = ("_rows > 0 OR _own_rows > 1", "inner") if skip_first else ("_rows > 0", "left")
+    measured = rows.join(carried.where(needed), keys, how).withColumns(
         {name: m.combine(m.aggregate(m.value).over(so_far), F.col(name)) for name, m in measures.items()}
     )
+    return (measured.where("_rows > 1") if skip_first else measured).drop("_rows", "_own_rows")
 
 
 def running_over_ranges(

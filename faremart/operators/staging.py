@@ -4,13 +4,15 @@ A value that does not fit its type becomes null, as does all that is derived fro
 the storage check finds the null and names the column.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions.numbers import rounded_ratio
 from faremart.functions.text import airport_key, label_key
 from faremart.functions.times import parse_time
-from faremart.operators.lookups import Lookups, with_stopover_count
+from faremart.operators.lookups import Lookups
 from faremart.operators.quarantine import clean_rows
 from faremart.operators.rules import row_rules
 from faremart.schemas import AMOUNTS, FARE, FIELDS, MONEY, RAW_AMOUNTS, ROUTE, TYPED
@@ -91,8 +93,8 @@ def with_flags(fares: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def typed_rows(clean: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, *extra: Column) -> DataFrame:
-    """The 25 typed columns of rows that passed the rules, and any ``extra`` expressions over the raw text."""
+@cache
+def _typed_columns(settings: Settings) -> list[Column | str]:
     derived = {
         **text_columns(),
         **time_columns(settings),
@@ -100,8 +102,12 @@ def typed_rows(clean: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
         **fare_columns(settings),
         "is_peak_season": is_peak_season(settings),
     }
-    columns = [derived[name].alias(name) if name in derived else name for name in TYPED]
-    return with_stopover_count(clean, lookups.allowed_values).select(*columns, *extra)
+    return [derived[name].alias(name) if name in derived else name for name in TYPED]
+
+
+def typed_rows(clean: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, *extra: Column) -> DataFrame:
+    """The 25 typed columns of rows that passed the rules, and any ``extra`` expressions over the raw text."""
+    return lookups.with_stopover_count(clean).select(*_typed_columns(settings), *extra)
 
 
 def staged_rows(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, *extra: Column) -> DataFrame:

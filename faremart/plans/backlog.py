@@ -16,14 +16,14 @@ from faremart.operators.lookups import Lookups
 from faremart.operators.marts import as_cells, condense
 from faremart.operators.quarantine import tally, tally_stored, without_rejects
 from faremart.operators.staging import fare_gap, staged_rows, typed_rows
-from faremart.plans.refresh import Refresh, Summary, attempt, publish_fact_and_marts
-from faremart.plans.rejects import landed_with_lookups, publish_rejects
+from faremart.plans.refresh import Refresh, Summary, attempt
+from faremart.plans.rejects import publish_rejects
 from faremart.schemas import MONEY_TOTAL, ROUTE, TEXT_WIDTHS
 from faremart.session import concurrently
 from faremart.settings import DEFAULTS, RELAXED, Settings
 from faremart.sources.archive import archived_file_id, restore_extracts
 from faremart.sources.extracts import Delivery
-from faremart.sources.lookups import read_lookups
+from faremart.sources.lookups import landed_with_lookups, read_lookups
 from faremart.sources.scratch import materialize
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
@@ -95,7 +95,7 @@ def refresh_batches(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, sett
     live = _last(outcomes.where(F.col("status") == "published"), "batch_id")
     if live:
         staged = staging.where(F.col("batch_id") == live.batch_id)
-        publish_fact_and_marts(warehouse, staged, live.batch_id, live.fact_rows, settings)
+        Refresh(warehouse, live.batch_id, lookups, settings).publish(staged, live.fact_rows)
     return outcomes.withColumn("is_live", _is_row(live, "batch_id"))
 
 

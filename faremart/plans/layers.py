@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from faremart.operators.marts import all_marts, as_cells
 from faremart.operators.quarantine import reject_records
 from faremart.operators.staging import staged_rows, with_flags
-from faremart.plans.rejects import landed_with_lookups
 from faremart.schemas import FARE, ROW_KEY
 from faremart.sources.catalog import DECLARED_TABLES, declare, qualified, run_sql
 from faremart.sources.exports import read_ordered, write_ordered
+from faremart.sources.lookups import landed_with_lookups
 from faremart.sources.scratch import scratch_folder
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse

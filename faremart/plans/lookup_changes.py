@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from faremart.functions.times import utc_now
 from faremart.operators import lookup_changes
-from faremart.operators.joins import broadcast_if_small
-from faremart.operators.lookups import Lookups, with_stopover_count
+from faremart.operators.lookups import Lookups
 from faremart.operators.quarantine import explain_breaches, joined_codes, without_rejects
 from faremart.operators.rules import row_rules
 from faremart.operators.staging import typed_rows
-from faremart.plans.rejects import landed_with_lookups, publish_rejects
+from faremart.plans.rejects import publish_rejects
 from faremart.schemas import FACT, ROW_KEY
 from faremart.settings import DEFAULTS, Settings
-from faremart.sources.lookups import published_lookups
+from faremart.sources.lookups import landed_with_lookups, published_lookups
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
 
@@ -44,7 +43,7 @@ def replay(warehouse: Warehouse, raw: DataFrame, settings: Settings = DEFAULTS)
     rules = [rule for rule in row_rules(settings) if rule.code in LOOKUP_REASONS]
     reads_lookups, record_key = F.col("reason_code").isin(*LOOKUP_REASONS), [*ROW_KEY, "reason_code"]
     fresh = (
-        explain_breaches(lookups.match(raw), rules)
+        explain_breaches(raw, rules, lookups)
         .join(before.where(reads_lookups).select(*record_key, "rejected_at"), record_key, "left")
         .withColumn("rejected_at", F.coalesce("rejected_at", utc_now()))
     )
@@ -54,10 +53,10 @@ def replay(warehouse: Warehouse, raw: DataFrame, settings: Settings = DEFAULTS)
         release.replace("replay_outcomes", _changed_rows(before, release.read("rejects")))
         outcomes = release.read("replay_outcomes")
 
-        released = broadcast_if_small(outcomes.where(F.col("outcome") == "released").select(*ROW_KEY))
+        released = outcomes.where(F.col("outcome") == "released").select(*ROW_KEY)
         added = typed_rows(raw.join(released, list(ROW_KEY), "left_semi"), lookups, settings)
         kept = without_rejects(staging, outcomes.where(F.col("outcome") == "withdrawn"))
-        recounted = with_stopover_count(kept.drop("stopover_count"), lookups.allowed_values)
+        recounted = lookups.with_stopover_count(kept.drop("stopover_count"))
         release.replace("staging", recounted.select(*FACT).union(added.withColumn("loaded_at", utc_now())))
     return outcomes
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faremart.errors import EmptyBatch
 from faremart.functions.digests import fingerprint
 from faremart.functions.text import label_key
 from faremart.functions.times import utc_now
@@ -13,12 +14,12 @@ from faremart.operators import quarantine, rules
 from faremart.operators.duplicates import later_copies
 from faremart.operators.gates import reject_rates
 from faremart.operators.joins import attach
-from faremart.operators.lookups import Lookups, match_airports, match_labels
+from faremart.operators.lookups import Lookups
 from faremart.operators.sampling import stratified_sample
 from faremart.schemas import FIELDS, ROW_KEY
 from faremart.settings import DEFAULTS, Settings
 from faremart.sources.exports import read_returned_rows, write_returned_rows
-from faremart.sources.lookups import read_lookups
+from faremart.sources.lookups import landed_with_lookups
 from faremart.sources.scratch import materialize, materialize_measured
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
@@ -26,11 +27,6 @@ from faremart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def landed_with_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookups]:
-    """A data folder's landed rows, and the lookups to validate them against."""
-    return read_table(spark, data_dir, "raw_fares"), read_lookups(spark, data_dir)
-
-
 def publish_rejects(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the rejects table with the reject records of the given rows."""
     records = quarantine.reject_records(raw, lookups, settings)
@@ -66,34 +62,32 @@ def reject_bad_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_bad_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that fly to their own origin, or name an unknown airport."""
     raw, lookups = landed_with_lookups(spark, data_dir)
-    return quarantine.explain_breaches(match_airports(raw, lookups.airports), rules.route_rules())
+    return quarantine.explain_breaches(raw, rules.route_rules(), lookups)
 
 
 def reject_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose class, stopover label or season is not an allowed value."""
     raw, lookups = landed_with_lookups(spark, data_dir)
-    return quarantine.explain_breaches(match_labels(raw, lookups.allowed_values), rules.category_rules())
+    return quarantine.explain_breaches(raw, rules.category_rules(), lookups)
 
 
 def reject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every later copy of a row within its batch, pointing to the first."""
-    copies = later_copies(read_table(spark, data_dir, "raw_fares"), fingerprint(FIELDS).alias("fingerprint"))
+    copies = later_copies(read_table(spark, data_dir, "raw_fares"), fingerprint=fingerprint(FIELDS))
     return copies.select(*ROW_KEY, "reason_code", "reason_detail", "first_row_num", "fingerprint")
 
 
 def reject_rate_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether each landed batch has few enough rejected rows to go on. Failures are logged with their causes."""
+    """Whether each landed batch has few enough rejected rows to go on.
+
+    A blocked batch is logged with its counts by reason. An input without any row fails the gate as a whole.
+    """
     tallied = quarantine.tally(*landed_with_lookups(spark, data_dir), ["batch_id"], settings)
-    failure = F.to_json(F.struct("batch_id", "reject_rate", "by_reason"))
-    decisions, found = materialize_measured(
-        reject_rates(tallied, settings),
-        batches=F.count("*"),
-        blocked=F.array_join(F.sort_array(F.collect_list(F.when(~F.col("passed"), failure))), "\n"),
-    )
+    decisions, found = materialize_measured(reject_rates(tallied, settings), batches=F.count("*"))
     if not found["batches"]:
-        log.error("the gate fails: no rows landed")
-    if found["blocked"]:
-        log.error("blocked at a reject threshold of %s:\n%s", settings.reject_rate_threshold, found["blocked"])
+        raise EmptyBatch("no rows landed")
+    for batch in decisions.where("NOT passed").withColumn("by_reason", F.to_json("by_reason")).toLocalIterator():
+        log.error("batch %s is blocked at a reject rate of %s: %s", batch.batch_id, batch.reject_rate, batch.by_reason)
     return decisions.drop("by_reason")
 
 

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from faremart.errors import RefreshError
 from faremart.functions.digests import fingerprint
-from faremart.functions.text import matches
+from faremart.functions.text import airport_key, label_key, matches
 from faremart.operators import duplicates, gates, marts, profiling, quarantine, rules, staging
-from faremart.operators.lookups import match_airports, match_labels, with_stopover_count
 from faremart.plans.marts import history_cells, publish_all_marts
 from faremart.plans.refresh import Refresh, mart_overview, table_inventory
-from faremart.plans.rejects import landed_with_lookups
 from faremart.schemas import AMOUNTS, CATEGORY_FIELDS, FIELDS, MONEY_TOTAL, RAW_AMOUNTS, ROUTE, ROW_KEY
 from faremart.settings import NUMBER_PATTERN, RELAXED, Settings
 from faremart.sources.archive import archived_file_id, restore_extracts
 from faremart.sources.extracts import Delivery
-from faremart.sources.lookups import read_lookups
+from faremart.sources.lookups import landed_with_lookups, read_lookups
 from faremart.sources.scratch import materialize
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
@@ -50,22 +48,38 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("raw_row_num", F.col("extract").alias("file_id"), fingerprint(FIELDS).alias("fingerprint"))
 
 
+def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport list as it is cleaned and typed, with how often the landed rows name each entry."""
+    raw, lookups = landed_with_lookups(spark, data_dir)
+    codes = profiling.value_counts(raw, ROUTE).groupBy(airport_key("value").alias("airport_code"))
+    return lookups.airports.join(codes.agg(F.sum("count").alias("uses")), "airport_code", "left").fillna({"uses": 0})
+
+
+def allowed_values_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allowed values as they are cleaned and typed, with how many landed rows carry each."""
+    raw, lookups = landed_with_lookups(spark, data_dir)
+    labels = profiling.value_counts(raw, CATEGORY_FIELDS).groupBy("column_name", label_key("value").alias("label"))
+    is_entry = F.expr("lower(field_name) = column_name AND lower(allowed_value) = label")
+    entries = lookups.allowed_values.join(labels.agg(F.sum("count").alias("uses")), is_entry, "left")
+    return entries.drop("column_name", "label").fillna({"uses": 0})
+
+
 def domain_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each landed row's three category labels are allowed values."""
     raw, lookups = landed_with_lookups(spark, data_dir)
-    return match_labels(raw, lookups.allowed_values).select(*ROW_KEY, *[f"{name}_listed" for name in CATEGORY_FIELDS])
+    return lookups.match(raw, CATEGORY_FIELDS).select(*ROW_KEY, *[f"{name}_listed" for name in CATEGORY_FIELDS])
 
 
 def airport_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each landed row's two airports are listed."""
     raw, lookups = landed_with_lookups(spark, data_dir)
-    return match_airports(raw, lookups.airports).select(*ROW_KEY, *[f"{name}_listed" for name in ROUTE])
+    return lookups.match(raw, ROUTE).select(*ROW_KEY, *[f"{name}_listed" for name in ROUTE])
 
 
 def stopover_enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stops that each landed row's label stands for."""
     raw, lookups = landed_with_lookups(spark, data_dir)
-    return with_stopover_count(raw, lookups.allowed_values).select(*ROW_KEY, "stopovers", "stopover_count")
+    return lookups.with_stopover_count(raw).select(*ROW_KEY, "stopovers", "stopover_count")
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +89,8 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _breaches_of(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
-    """One rule's reject records. Spark drops the lookup joins that the rule does not read."""
     raw, lookups = landed_with_lookups(spark, data_dir)
-    return quarantine.explain_breaches(lookups.match(raw), [rule for rule in rules.row_rules() if rule.code == code])
+    return quarantine.explain_breaches(raw, [rule for rule in rules.row_rules() if rule.code == code], lookups)
 
 
 def missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +172,7 @@ def all_reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons from each family of rules applied on its own. They must equal those from all at once."""
     raw, lookups = landed_with_lookups(spark, data_dir)
-    matched = lookups.match(raw)
-    families = [quarantine.explain_breaches(matched, family) for family in rules.rule_families()]
+    families = [quarantine.explain_breaches(raw, family, lookups) for family in rules.rule_families()]
     found = [records.select(*ROW_KEY, "reason_code") for records in (*families, duplicates.later_copies(raw))]
     return reduce(DataFrame.union, found)
 

@@ -31,6 +31,28 @@ GROUP BY ALL"""
 
 ROW_LINEAGE = f"WITH {LANDED} SELECT raw_row_num, file_id, {FINGERPRINT} AS fingerprint FROM one_batch"
 
+AIRPORT_DIMENSION = f"""
+WITH used AS (
+    SELECT upper({shared.trim("code")}) AS code, count(*) AS uses
+    FROM (SELECT unnest([source_code, destination_code]) AS code FROM raw_fares) GROUP BY ALL),
+cleaned AS (
+    SELECT upper({shared.strip("airport_code")}) AS airport_code, {shared.strip("airport_name")} AS airport_name,
+           {shared.small_integer(shared.strip("is_origin"))} <> 0 AS is_origin,
+           {shared.small_integer(shared.strip("is_destination"))} <> 0 AS is_destination
+    FROM ref_airports)
+SELECT cleaned.*, coalesce(uses, 0) AS uses FROM cleaned LEFT JOIN used ON code = airport_code"""
+
+ALLOWED_VALUES_DIMENSION = f"""
+WITH used AS (
+    SELECT field, lower({shared.trim("label")}) AS label, count(*) AS uses
+    FROM (UNPIVOT raw_fares ON {", ".join(CATEGORY_FIELDS)} INTO NAME field VALUE label) GROUP BY ALL),
+cleaned AS (
+    SELECT {shared.strip("field_name")} AS field_name, {shared.strip("allowed_value")} AS allowed_value,
+           {shared.small_integer(shared.strip("numeric_equivalent"))} AS numeric_equivalent
+    FROM ref_allowed_values)
+SELECT cleaned.*, coalesce(uses, 0) AS uses
+FROM cleaned LEFT JOIN used ON field = lower(field_name) AND label = lower(allowed_value)"""
+
 DOMAIN_LOOKUP_JOIN = _per_row(*[f"{shared.listed_label(field)} AS {field}_listed" for field in CATEGORY_FIELDS])
 AIRPORT_LOOKUP_JOIN = _per_row(*[f"{shared.listed_airport(field)} AS {field}_listed" for field in ROUTE])
 STOPOVER_ENRICH_JOIN = _per_row("stopovers", f"{shared.STOPOVER_COUNT} AS stopover_count")

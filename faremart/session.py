@@ -1,11 +1,12 @@
-"""The Spark session, and running independent actions side by side in it."""
+"""The Spark session, and running several actions in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on none of these. They keep joins balanced when one key holds much of the data.
 RECOMMENDED_CONFIG = {
@@ -31,3 +32,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions read them. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -10,6 +10,10 @@ NUMBER_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?"
 TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# The settings that decide which rows are rejected, and those that decide how the others are typed and flagged.
+RULE_SETTINGS = ("max_duration_hrs", "number_pattern", "time_pattern", "time_format")
+TYPING_SETTINGS = ("fare_tolerance", "regular_season", "time_pattern", "time_format")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -33,6 +37,10 @@ class Settings:
         if self.max_duration_hrs <= 0:
             raise BadParameter(f"max_duration_hrs is {self.max_duration_hrs}, not above 0")
 
+    def describe(self, *names: str) -> dict[str, str]:
+        """The named settings as text, to be noted with a table that they shaped."""
+        return {name: str(getattr(self, name)) for name in names}
+
 
 def _as_decimal(name: str, value: object) -> Decimal:
     try:

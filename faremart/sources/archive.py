@@ -21,7 +21,10 @@ def restore_extracts(spark: SparkSession, data_dir: str, folder: str | None = No
     # Readers take one leading mark for the file's encoding signature, so a mark in the text needs another.
     header = F.regexp_replace(F.coalesce("header_line", F.lit("")), rf"\A{_BYTE_ORDER_MARK}", "$0$0")
     headers = files.select("file_id", F.lit(None).cast("long").alias("line_no"), header.alias("line"))
-    lines = read_table(spark, data_dir, "extract_lines")
+    # Any record may come first in a chunk. An empty line, which readers skip, shields a mark that it starts with.
+    line = F.col("line")
+    shielded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    lines = read_table(spark, data_dir, "extract_lines").withColumn("line", shielded)
     records = lines.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
     (
         headers.unionByName(records)

@@ -1,9 +1,9 @@
 """Reading fare extracts: CSV files with their own headers, as unaltered text, numbered in source order.
 
 Spark's CSV source binds all files to one header, and gives a whole file to one task as soon as a field may
-hold a line break. So the files are read in ordinary splits, as lines. A split cannot know whether it begins
-inside a quoted field, so its lines are marked for both cases; one row per split then settles which case
-holds, and how many records came before. Only the few records that span lines are shuffled again.
+hold a line break. So the files are read in ordinary splits, as lines, which ``splits`` marks where they are.
+One row per split then settles whether it begins inside a quoted field, and how many records came before it.
+Spark's CSV parser takes the records apart. Only the few that span lines are ever shuffled.
 """
 
 from collections.abc import Callable
@@ -11,20 +11,20 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from faremart.errors import MissingFile
-from faremart.functions.csv import ends_inside_quotes, field_count, header_names, leading_fields
-from faremart.operators.headers import field_positions, header_problems, problems_in
-from faremart.operators.joins import broadcast_if_small
+from faremart.functions.csv import field_count, leading_fields
+from faremart.operators.headers import check_headers, header_problems
+from faremart.operators.joins import broadcast_if_small, bytes_in_memory
 from faremart.schemas import FIELDS
 from faremart.sources.scratch import materialize, materialize_measured
+from faremart.sources.splits import MARKED, mark_lines
 
 ExtractOf = Callable[[Column], Column]
 """Names the extract that a file's path belongs to. Files of one extract are its chunks, in name order."""
 
-_SPLIT = ["task", "split"]
-
 
 def each_file(path: Column) -> Column:
     """Every file is an extract of its own, named by its path."""
@@ -39,40 +39,39 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingFile(f"no fare extract at {path}") from None
         raise
-    return text.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
+    return text.selectExpr(
+        "binary(value) AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS start"
     )
 
 
 class Delivery:
-    """A set of extracts. The files are read once, here, so all later steps see the same bytes."""
+    """A set of extracts. The files are read once, into a ``scratch`` folder, so all later steps see the same bytes."""
 
-    def __init__(self, lines: DataFrame, extract_of: ExtractOf = each_file):
-        self._lines = materialize(_mark_lines(lines))
+    def __init__(self, lines: DataFrame, extract_of: ExtractOf = each_file, scratch: str | None = None):
+        numbered = lines.withColumn("position", F.monotonically_increasing_id())
+        self._lines = materialize(numbered.mapInArrow(mark_lines, from_arrow_schema(MARKED)), scratch)
+        splits = _chain_splits(self._lines, extract_of)
         self._splits, found = materialize_measured(
-            _chain_splits(self._lines, extract_of),
-            files=F.count_if(F.col("start") == 0),
-            accepted=F.count_if(F.col("accepted") & (F.col("split_no") == 1)),
-            refused=F.count_if(~F.col("accepted") & (F.col("split_no") == 1)),
+            splits,
+            scratch,
+            size=bytes_in_memory(splits.drop("start", "header_line")),
+            files=F.expr("count_if(start = 0)"),
+            accepted=F.expr("count_if(accepted)"),
+            refused=F.expr("count_if(NOT accepted)"),
         )
+        self._splits_size = found["size"]
         self.headers = self._splits.where("split_no = 1").select("extract", "header_line", "accepted")
         self.any_accepted = found["accepted"] > 0
         self.any_refused = found["refused"] > 0
-
-        # A file of no bytes gives no line, so only the listing shows it. That spells out an empty host name.
-        listed = [path.replace(":///", ":/", 1) for path in lines.inputFiles()]
-        if len(listed) > found["files"]:
-            paths = lines.sparkSession.createDataFrame([(path,) for path in listed], "path string")
-            extracts = paths.select(extract_of(F.col("path")).alias("extract")).distinct()
-            self.headers = extracts.join(self.headers, "extract", "left").fillna({"accepted": False})
-            self.any_refused = not self.headers.where("NOT accepted").isEmpty()
+        if len(paths := lines.inputFiles()) > found["files"]:
+            self._refuse_files_without_lines(paths, extract_of)
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, extract_of: ExtractOf = each_file) -> "Delivery":
+    def read(
+        cls, spark: SparkSession, path: str, extract_of: ExtractOf = each_file, scratch: str | None = None
+    ) -> "Delivery":
         """Read a CSV file, or all files below a folder."""
-        return cls(read_lines(spark.read, path), extract_of)
+        return cls(read_lines(spark.read, path), extract_of, scratch)
 
     def problems(self) -> DataFrame:
         """What is wrong with the header of each refused extract."""
@@ -84,94 +83,59 @@ class Delivery:
         Rows are numbered from 1 within each extract, or straight through all extracts in their order.
         An empty field is the empty string; one that the header or a short record lacks is null.
         """
-        first_row = F.col("rows_before_in_batch" if as_one_batch else "rows_before")
+        rows_before = F.col("rows_before_in_batch" if as_one_batch else "rows_before").alias("rows_before")
         splits = self._splits.where("accepted").select(
-            *_SPLIT, "extract", "split_no", "begins_inside", "positions", first_row.alias("rows_before")
+            "split", "extract", "split_no", "begins_inside", "positions", rows_before
         )
-        return _bind_fields(_assemble_records(self._lines.join(broadcast_if_small(splits), _SPLIT)))
-
+        return _bind_fields(_assemble_records(self._lines.join(broadcast_if_small(splits, self._splits_size), "split")))
 
-def _with_quote_state(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add whether each piece of text begins inside quotes, if the first begins outside (0) or inside (1).
+    def _refuse_files_without_lines(self, paths: list[str], extract_of: ExtractOf) -> None:
+        """A file of no bytes shows only in the listing, which unlike a line's path spells out an empty host name."""
+        listed = [(path.replace(":///", ":/", 1),) for path in paths]
+        files = self._lines.sparkSession.createDataFrame(listed, "path string")
+        extracts = files.select(extract_of(F.col("path")).alias("extract")).distinct()
+        self.headers = extracts.join(self.headers, "extract", "left").fillna({"accepted": False})
+        self.any_refused = not self.headers.where("NOT accepted").isEmpty()
 
-    ``open_0`` and ``open_1`` tell whether a piece ends inside quotes, for either way that it may begin.
-    A piece thus keeps the state, flips it, or sets it; so the state is the last one set, flipped since.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    open_0, open_1, flipped = F.col("open_0"), F.col("open_1"), F.col("flipped")
-    last_set = F.last(F.when(open_0 == open_1, open_0 != flipped), ignorenulls=True).over(earlier)
-    return (
-        pieces.withColumn("flipped", F.count(F.when(open_0 & ~open_1, 1)).over(earlier) % 2 == 1)
-        .withColumn("last_set", last_set)
-        .withColumns({f"inside_{case}": F.coalesce("last_set", F.lit(case == 1)) != flipped for case in (0, 1)})
-        .drop("flipped", "last_set")
-    )
 
+def _as_begun(name: str) -> Column:
+    """Of a figure that was worked out for both cases, the one for how the split really begins."""
+    return F.expr(f"if(begins_inside, {name}_1, {name}_0)")
 
-def _for_case(inside: Column, name: str) -> Column:
-    return F.when(inside, F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
 
-
-def _mark_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its quote state and its split's count of records so far, for both cases."""
-    line = F.col("line")
-    has_quote = line.contains('"')
-    pieces = lines.select(
-        "*",
-        F.spark_partition_id().alias("task"),
-        F.xxhash64("path", "start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        (has_quote & ends_inside_quotes(line)).alias("open_0"),
-        (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("open_1"),
-        (~line.isin("", "\r")).alias("filled"),
-    )
-    order = Window.partitionBy(*_SPLIT).orderBy("position")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    counts = {
-        f"records_{case}": F.count(F.when(F.col("filled") & ~F.col(f"inside_{case}"), 1)).over(so_far)
-        for case in (0, 1)
-    }
-    is_last = F.lead("position").over(order).isNull()
-    about_split = F.struct("path", "start", F.first(line).over(so_far).alias("first_line"))
-    return _with_quote_state(pieces, order).withColumns(
-        {**counts, "about_split": F.when(is_last, about_split)}
-    ).drop("path", "start")
+def _with_beginnings(splits: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add whether each split ``begins_inside`` quotes. Like a line, a split keeps that state, flips it or sets it."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.expr("count_if(open_0 AND NOT open_1)").over(earlier) % 2 == 1
+    last_set = F.last(F.expr("if(open_0 = open_1, open_0 != flipped, NULL)"), ignorenulls=True).over(earlier)
+    begins_inside = F.coalesce(last_set, F.lit(False)) != F.col("flipped")
+    return splits.withColumn("flipped", flipped).withColumn("begins_inside", begins_inside)
 
 
 def _chain_splits(lines: DataFrame, extract_of: ExtractOf) -> DataFrame:
     """One row per split: its extract's header, how it really begins, and the rows that land before it."""
-    splits = lines.where(F.col("about_split.start").isNotNull()).select(
-        *_SPLIT,
-        "about_split.*",
-        "records_0",
-        "records_1",
-        extract_of(F.col("about_split.path")).alias("extract"),
-        *[_for_case(F.col(f"inside_{case}"), "open").alias(f"open_{case}") for case in (0, 1)],
+    splits = lines.where("summary.start IS NOT NULL").select(
+        "split", "summary.*", extract_of(F.col("summary.path")).alias("extract")
     )
     order = Window.partitionBy("extract").orderBy(F.length("path"), "path", "start")
-    header_line = F.first(_without_carriage_return(F.col("first_line"))).over(order)
-    chained = _with_quote_state(splits, order).withColumns(
-        {"split_no": F.row_number().over(order), "header_line": header_line}
-    )
-    checked = chained.withColumn("names", header_names(F.col("header_line"))).withColumns(
-        {"accepted": F.size(problems_in(F.col("names"))) == 0, "positions": field_positions(F.col("names"))}
+    header_line = F.first(_without_carriage_return(F.col("first_line").cast("string"))).over(order)
+    chained = _with_beginnings(splits, order).withColumns(
+        {"split_no": F.row_number().over(order), "header_line": header_line, "records": _as_begun("records")}
     )
-
-    header = (F.col("split_no") == 1).cast("long")
-    landing = F.when(F.col("accepted"), _for_case(F.col("inside_0"), "records") - header).otherwise(0)
+    landing = F.expr("if(size(problems) = 0, records - int(split_no = 1), 0)")
 
     def rows_before(window: WindowSpec) -> Column:
         return F.sum(landing).over(window.rowsBetween(Window.unboundedPreceding, 0)) - landing
 
-    return checked.select(
-        *_SPLIT,
+    return check_headers(chained).select(
+        "split",
         "extract",
         "start",
         "split_no",
-        "accepted",
-        "positions",
         "header_line",
-        F.col("inside_0").alias("begins_inside"),
+        "positions",
+        "begins_inside",
+        (F.size("problems") == 0).alias("accepted"),
         rows_before(order).alias("rows_before"),
         rows_before(Window.orderBy("extract", "split_no")).alias("rows_before_in_batch"),
     )
@@ -179,35 +143,32 @@ def _chain_splits(lines: DataFrame, extract_of: ExtractOf) -> DataFrame:
 
 def _assemble_records(lines: DataFrame) -> DataFrame:
     """Drop headers and empty lines, number the rest, and join up the records that span lines."""
-    inside = _for_case(F.col("begins_inside"), "inside")
-    record_in_split = _for_case(F.col("begins_inside"), "records")
-    holds_header = F.col("split_no") == 1
-    numbered = lines.where((inside | F.col("filled")) & ~(holds_header & (record_in_split == 1))).withColumns(
-        {
-            "raw_row_num": F.col("rows_before") + record_in_split - holds_header.cast("long"),
-            "is_fragment": inside | F.col("open_0"),
-        }
-    )
     keys = ["extract", "raw_row_num", "positions"]
-    in_order = F.sort_array(F.collect_list(F.struct("split_no", "position", "line")))
-    joined_up = numbered.where("is_fragment").groupBy(*keys).agg(F.array_join(in_order["line"], "\n").alias("line"))
-    return numbered.where("NOT is_fragment").select(*keys, "line").unionByName(joined_up)
+    marks = {"line": F.col("line").cast("string"), "record": _as_begun("record"), "fragment": _as_begun("fragment")}
+    numbered = (
+        lines.withColumns(marks)
+        .where("record IS NOT NULL AND (split_no > 1 OR record > 1)")
+        .withColumn("raw_row_num", F.expr("rows_before + record - int(split_no = 1)"))
+    )
+    joined_up = F.expr(r"array_join(sort_array(collect_list(struct(split_no, position, line))).line, '\n') AS line")
+    spanning = numbered.where("fragment").groupBy(*keys).agg(joined_up)
+    return numbered.where("NOT fragment").select(*keys, "line").union(spanning)
 
 
 def _bind_fields(records: DataFrame) -> DataFrame:
     """Parse each record, and pick every field from the position that its own header gives it."""
-    record = _without_carriage_return(F.col("line"))
-    parsed = records.withColumn("parsed", leading_fields(record, len(FIELDS)))
-    values = parsed.withColumn("values", F.array("parsed.*"))
+    parsed = (
+        records.withColumn("record", _without_carriage_return(F.col("line")))
+        .withColumn("parsed", leading_fields(F.col("record"), len(FIELDS)))
+        .withColumn("texts", F.array("parsed.*"))
+    )
     # A record whose last expected field has text is not short, which spares counting its fields.
-    is_complete = F.get("values", F.array_max("positions")).isNotNull()
-    counted = values.withColumn("fields", F.when(is_complete, len(FIELDS)).otherwise(field_count(record)))
-
-    def field(index: int) -> Column:
-        position = F.col("positions")[index]
-        return F.when((position >= 0) & (position < F.col("fields")), F.coalesce(F.get("values", position), F.lit("")))
-
-    return counted.select("extract", "raw_row_num", *[field(i).alias(name) for i, name in enumerate(FIELDS)])
+    is_complete = F.expr("get(texts, array_max(positions)) IS NOT NULL")
+    width = F.when(is_complete, len(FIELDS)).otherwise(field_count(F.col("record")))
+    texts = ", ".join(f"coalesce(parsed.field_{i}, '')" for i in range(len(FIELDS)))
+    fields = [f"get(given, get(positions, {i})) AS {name}" for i, name in enumerate(FIELDS)]
+    given = parsed.withColumn("given", F.slice(F.expr(f"array({texts})"), 1, width))
+    return given.selectExpr("extract", "raw_row_num", *fields)
 
 
 def _without_carriage_return(line: Column) -> Column:

@@ -5,6 +5,8 @@ A written table survives the loss of any executor, cuts the lineage, and tells t
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,35 +14,49 @@ from faremart.errors import BadParameter
 from faremart.sources.files import Folder
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return Folder(spark, configured)
     if not context.master.startswith("local"):
         raise BadParameter("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="faremart-"))
-    return context.getCheckpointDir()
+    return Folder(spark, context.getCheckpointDir())
+
+
+def _new_name() -> str:
+    return f"faremart-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty shared folder that lasts until the application ends."""
-    root = Folder(spark, _shared_root(spark))
-    name = f"faremart-{uuid.uuid4().hex}"
+    root, name = _shared_root(spark), _new_name()
     root.create(name)
     root.remove_on_exit(name)
     return root.path(name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and return them as read from a scratch table."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty shared folder that lasts only for the block, so that a long-lived job piles nothing up."""
+    root, name = _shared_root(spark), _new_name()
+    root.create(name)
+    try:
+        yield root.path(name)
+    finally:
+        root.remove(name)
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute the rows once, and return them as read from a new table ``within`` a scratch folder."""
+    path = f"{within or scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, within: str | None = None, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows, and take the named aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return stored, observation.get
+    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    return materialize(observed, within), observation.get

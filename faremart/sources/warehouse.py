@@ -60,9 +60,9 @@ class Warehouse:
         """A table, or only the named parts of it, as published now. Later releases do not affect it."""
         return _read(self.spark, self.root, self._table(name), parts)
 
-    def snapshot(self) -> dict[str, DataFrame]:
-        """All tables as of one and the same release."""
-        tables = self.tables().items()
+    def snapshot(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """All tables, or those of the named ones that exist, as of one and the same release."""
+        tables = [(name, table) for name, table in self.tables().items() if names is None or name in names]
         return {name: _read(self.spark, self.root, table) for name, table in tables if table.schema}
 
     def location(self, name: str) -> str:
@@ -167,6 +167,13 @@ class Release:
         """Add rows to several tables side by side."""
         return self._each(self.append, tables)
 
+    def append_routed(self, names: Collection[str], rows: DataFrame, name_of: Column) -> None:
+        """Add each row to that one of the named tables which ``name_of`` gives it, all in one pass."""
+        written = self._write_divided(self._new_folder("+".join(names)), rows, name_of)
+        for name in names:
+            added = {uuid.uuid4().hex: written[name]} if name in written else {}
+            self.tables[name] = StoredTable(self._parts(name) | added, rows.schema.jsonValue(), self._origin)
+
     def export_folder(self, name: str) -> str:
         """A new folder for files in any format, which will replace the export of that name."""
         folder = self._new_folder(name)
@@ -193,12 +200,16 @@ class Release:
             counted.write.parquet(self._root.path(folder))
             written = {part: folder}
         else:
-            counted.withColumn(_PART, part).write.partitionBy(_PART).parquet(self._root.path(folder))
-            children = [child for child in self._root.names(folder) if child.startswith(f"{_PART}=")]
-            written = {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in children}
+            written = self._write_divided(folder, counted, part)
         self.tables[name] = StoredTable(kept | written, rows.schema.jsonValue(), self._origin)
         return observation.get["rows"]
 
+    def _write_divided(self, folder: str, rows: DataFrame, by: Column) -> dict[str, str]:
+        """Write one subfolder per value, and return the subfolders by their values."""
+        rows.withColumn(_PART, by).write.partitionBy(_PART).parquet(self._root.path(folder))
+        children = [child for child in self._root.names(folder) if child.startswith(f"{_PART}=")]
+        return {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in children}
+
 
 def _read(
     spark: SparkSession, root: Folder, table: StoredTable, parts: Collection[str] | None = None

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from faremart.operators import corrections
 from faremart.schemas import AMOUNTS, ROW_KEY
 from faremart.session import concurrently
-from faremart.sources.scratch import materialize
+from faremart.sources.scratch import materialize, temporary_folder
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Release, Warehouse
+from faremart.streaming.backfill import backfill_table
 from faremart.streaming.duplicates import drop_repeats
-from faremart.streaming.runner import Sinks, replay_table, state_on_disk
+from faremart.streaming.runner import Sinks, state_on_disk
 
 
 def _batch_part() -> Column:
@@ -19,7 +20,7 @@ def _batch_part() -> Column:
     return F.sha2("batch_id", 224)
 
 
-def apply_corrections(sinks: Sinks, feed: DataFrame, fares: DataFrame) -> list[StreamingQuery]:
+def apply_corrections(sinks: Sinks, feed: DataFrame, fares: DataFrame) -> StreamingQuery:
     """Upsert corrected rows into ``corrected_fares``, and append unusable corrections to ``corrections_set_aside``.
 
     Each stored row keeps the time and id of its latest amounts, so a late correction finds its place. A
@@ -28,26 +29,31 @@ def apply_corrections(sinks: Sinks, feed: DataFrame, fares: DataFrame) -> list[S
     spark = fares.sparkSession
 
     def upsert(release: Release, micro_batch: DataFrame) -> None:
-        arrived = materialize(micro_batch)
-        parts = dict(arrived.select("batch_id").dropna().distinct().select("batch_id", _batch_part()).collect())
-        meant = fares.where(F.col("batch_id").isin(list(parts))).select(*ROW_KEY, *AMOUNTS)
-        touched = set(parts.values())
-        earlier = release.read("corrected_fares", touched) if "corrected_fares" in release.tables else None
-        rows = corrections.with_effects(meant, corrections.net_effects(arrived, earlier), "inner")
-        concurrently(
-            spark,
-            lambda: release.replace_parts("corrected_fares", rows, _batch_part(), touched),
-            lambda: release.append("corrections_set_aside", corrections.set_aside(meant, arrived)),
-        )
+        with temporary_folder(spark) as scratch:
+            _upsert(release, materialize(micro_batch, scratch), fares)
 
     with state_on_disk(spark):
-        return [sinks.publish(drop_repeats(feed, "correction_id"), "fare_corrections", upsert)]
+        return sinks.publish(drop_repeats(feed, "correction_id"), "fare_corrections", upsert)
+
+
+def _upsert(release: Release, arrived: DataFrame, fares: DataFrame) -> None:
+    parts = dict(arrived.select("batch_id").dropna().distinct().select("batch_id", _batch_part()).collect())
+    meant = fares.where(F.col("batch_id").isin(list(parts))).select(*ROW_KEY, *AMOUNTS)
+    touched = set(parts.values())
+    earlier = release.read("corrected_fares", touched) if "corrected_fares" in release.tables else None
+    rows = corrections.with_effects(meant, corrections.net_effects(arrived, earlier), "inner")
+    concurrently(
+        fares.sparkSession,
+        lambda: release.replace_parts("corrected_fares", rows, _batch_part(), touched),
+        lambda: release.append("corrections_set_aside", corrections.set_aside(meant, arrived)),
+    )
 
 
 def stream_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``fare_corrections`` against ``fare_history``, and return the rows that they changed or deleted."""
+    """Stream ``fare_corrections`` against ``fare_history``, and return the rows that they changed or deleted."""
     sinks, history = Sinks(Warehouse.scratch(spark)), read_table(spark, data_dir, "fare_history")
-    replay_table(read_table(spark, data_dir, "fare_corrections"), lambda feed: apply_corrections(sinks, feed, history))
+    feed = read_table(spark, data_dir, "fare_corrections")
+    backfill_table(feed, lambda stream: apply_corrections(sinks, stream, history))
     is_deleted = F.col("deletes") > 0
     return sinks.warehouse.read("corrected_fares").select(
         *ROW_KEY,

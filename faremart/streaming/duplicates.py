@@ -1,33 +1,22 @@
 """Dropping copies from a stream, however far apart they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions.digests import content_digest
 from faremart.schemas import FIELDS
 
-SALTS = 1024
-
 
-def drop_repeats(rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
+def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Pass on one row per ``key``. There is no watermark, so no row is ever too late.
 
     Streaming deduplication has no step before its shuffle, so all copies of a row would meet in one task.
-    They are first thinned out to one per salt: by ``spread_by``, in which copies differ, or else by the
-    task that read them.
+    They are first thinned out where they are read, to one per Arrow batch. Only the key leaves the JVM for that.
     """
-    source = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
-    salted = rows.withColumn("salt", F.pmod(source, F.lit(SALTS)))
-    return salted.dropDuplicates([key, "salt"]).drop("salt").dropDuplicates([key])
+    is_first_here = F.pandas_udf(lambda keys: ~keys.duplicated(), "boolean").asNondeterministic()
+    return rows.where(is_first_here(key)).dropDuplicates([key])
 
 
 def with_content(raw: DataFrame) -> DataFrame:
-    """Add ``content``, the 32 bytes that stand for a row's batch and fields in the stream's state."""
+    """Add ``content``, the digest that stands for a row's batch and fields in the stream's state."""
     return raw.withColumn("content", content_digest(["batch_id", *FIELDS]))
-
-
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """Pass on one of each set of rows that have the same ``content``."""
-    return drop_repeats(rows, "content", ["raw_row_num"]).drop("content")

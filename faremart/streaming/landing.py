@@ -8,30 +8,33 @@ from faremart.operators.rules import completeness_rules
 from faremart.plans.landing import as_batches
 from faremart.sources.archive import archived_file_id, restore_extracts
 from faremart.sources.extracts import Delivery, ExtractOf, each_file, read_lines
+from faremart.sources.scratch import temporary_folder
 from faremart.sources.warehouse import Release, Warehouse
-from faremart.streaming.runner import Replay, Sinks
+from faremart.streaming.backfill import Backfill
+from faremart.streaming.runner import Sinks
 
 
-def watch_folder(sinks: Sinks, folder: str, extract_of: ExtractOf = each_file) -> list[StreamingQuery]:
+def watch_folder(sinks: Sinks, folder: str, extract_of: ExtractOf = each_file) -> StreamingQuery:
     """Append each arriving extract to ``landed``, as a batch of its own. Extracts must arrive whole.
 
     ``arrivals`` records every extract's header, and ``refused_files`` why one was not landed.
     """
 
     def land(release: Release, lines: DataFrame) -> None:
-        delivery = Delivery(lines, extract_of)
-        release.append_all(
-            {"landed": as_batches(delivery), "arrivals": delivery.headers, "refused_files": delivery.problems()}
-        )
+        with temporary_folder(lines.sparkSession) as scratch:
+            delivery = Delivery(lines, extract_of, scratch)
+            release.append_all(
+                {"landed": as_batches(delivery), "arrivals": delivery.headers, "refused_files": delivery.problems()}
+            )
 
-    return [sinks.publish(read_lines(sinks.warehouse.spark.readStream, folder), "landing", land)]
+    return sinks.publish(read_lines(sinks.warehouse.spark.readStream, folder), "landing", land)
 
 
 def stream_land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived deliveries arrive in a watched folder, and sum up what each of them landed."""
-    warehouse, replay = Warehouse.scratch(spark), Replay(spark)
-    restore_extracts(spark, data_dir, replay.waiting)
-    replay.run(lambda: watch_folder(Sinks(warehouse), replay.inbox, archived_file_id))
+    warehouse, backfill = Warehouse.scratch(spark), Backfill(spark)
+    restore_extracts(spark, data_dir, backfill.waiting)
+    backfill.run(lambda: watch_folder(Sinks(warehouse), backfill.inbox, archived_file_id))
 
     [incomplete] = completeness_rules()
     landed = (

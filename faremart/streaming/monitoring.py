@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from faremart.operators.lookups import Lookups
 from faremart.operators.quarantine import with_reasons
 from faremart.operators.rules import row_rules
-from faremart.plans.rejects import landed_with_lookups
 from faremart.settings import DEFAULTS, Settings
+from faremart.sources.lookups import landed_with_lookups
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Release, Warehouse
-from faremart.streaming.runner import Sinks, replay_table
+from faremart.streaming.backfill import backfill_table
+from faremart.streaming.runner import Sinks
 
 _BURST_FIGURES = {
     "first_ingested_at": F.min,
@@ -29,7 +30,7 @@ _BURST_FIGURES = {
 
 def monitor_reject_rate(
     sinks: Sinks, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep ``hourly_reject_rates`` current, with an alert on every hour that is above the threshold."""
     ingested, rejected = F.col("rows_ingested"), F.col("rows_rejected")
     hours = (
@@ -49,10 +50,10 @@ def monitor_reject_rate(
     def replace_rates(release: Release, rates: DataFrame) -> None:
         release.replace("hourly_reject_rates", rates)
 
-    return [sinks.publish(hours, "reject_rate", replace_rates, "complete")]
+    return sinks.publish(hours, "reject_rate", replace_rates, "complete")
 
 
-def track_bursts(sinks: Sinks, raw: DataFrame, pause: timedelta = timedelta(minutes=30)) -> list[StreamingQuery]:
+def track_bursts(sinks: Sinks, raw: DataFrame, pause: timedelta = timedelta(minutes=30)) -> StreamingQuery:
     """Keep ``load_bursts`` current: each batch's stretches of loading with no gap longer than ``pause``.
 
     A session window would bring all rows of a batch to one task. Fixed slots as long as the pause are
@@ -73,20 +74,20 @@ def track_bursts(sinks: Sinks, raw: DataFrame, pause: timedelta = timedelta(minu
         figures = [merge(name).alias(name) for name, merge in _BURST_FIGURES.items()]
         release.replace("load_bursts", chained.groupBy("batch_id", "burst").agg(*figures).drop("burst"))
 
-    return [sinks.publish(slots, "load_bursts", replace_bursts, "complete")]
+    return sinks.publish(slots, "load_bursts", replace_bursts, "complete")
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``raw_fares``, and return each batch's reject rate hour by hour."""
+    """Stream ``raw_fares``, and return each batch's reject rate hour by hour."""
     sinks = Sinks(Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
-    replay_table(raw, lambda stream: monitor_reject_rate(sinks, stream, lookups))
+    backfill_table(raw, lambda stream: monitor_reject_rate(sinks, stream, lookups))
     return sinks.warehouse.read("hourly_reject_rates")
 
 
 def stream_load_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``raw_fares``, and return each batch's bursts of loading, which reveal stalls and stragglers."""
+    """Stream ``raw_fares``, and return each batch's bursts of loading, which reveal stalls and stragglers."""
     sinks = Sinks(Warehouse.scratch(spark))
     arrivals = read_table(spark, data_dir, "raw_fares").select("batch_id", "raw_row_num", "ingested_at")
-    replay_table(arrivals, lambda stream: track_bursts(sinks, stream))
+    backfill_table(arrivals, lambda stream: track_bursts(sinks, stream))
     return sinks.warehouse.read("load_bursts")

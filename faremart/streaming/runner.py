@@ -1,27 +1,26 @@
-"""Starting streaming queries against a warehouse, and replaying stored data through them."""
+"""Running streaming queries that publish to a warehouse."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from faremart.sources.files import Folder
-from faremart.sources.scratch import scratch_folder
 from faremart.sources.warehouse import Release, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# A replay takes in this much per micro-batch, which bounds the work that a failure can undo.
-_BYTES_PER_TRIGGER = 64 * 1024**3
+# State in RocksDB, of which each micro-batch uploads only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class Sinks:
-    """Where streaming jobs write. A query's checkpoint goes by its name, so starting it again resumes it.
+    """Where a streaming job writes. Its checkpoint goes by its name, so starting it again resumes it.
 
     Without an ``interval``, such as "1 minute", a query takes in what has arrived and then stops.
     """
@@ -29,16 +28,8 @@ class Sinks:
     warehouse: Warehouse
     interval: str | None = None
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Append to a Parquet table, exactly once, through Spark's file sink."""
-        return self._start(rows.writeStream.format("parquet").option("path", self._table_path(name)), name)
-
-    def appended(self, name: str, schema: str) -> DataFrame:
-        """What has been appended to such a table so far."""
-        return self.warehouse.spark.read.schema(schema).parquet(self._table_path(name))
-
     def publish(
-        self, rows: DataFrame, name: str, write: Callable[[Release, DataFrame], None], mode: str = "append"
+        self, rows: DataFrame, name: str, write: Callable[[Release, DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Let ``write`` turn each micro-batch into one release of the warehouse, exactly once.
 
@@ -55,74 +46,24 @@ class Sinks:
             with self.warehouse.release(**origin) as release:
                 write(release, micro_batch)
 
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(publish_once), name)
-
-    def _table_path(self, name: str) -> str:
-        return self.warehouse.root.path(f"_streams/{name}/rows")
-
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = self.warehouse.root.path(f"_streams/{name}/checkpoint")
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return (
+            rows.writeStream.outputMode(mode)
+            .foreachBatch(publish_once)
+            .option("checkpointLocation", self.warehouse.root.path(f"_checkpoints/{name}"))
+            .trigger(**trigger)
+            .start()
+        )
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session names a store itself."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    """Queries started in this block keep their state off the heap, unless the session has chosen otherwise."""
+    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
-class Replay:
-    """Feeds stored data to a streaming job in waves, stopping the job after each and restarting it.
-
-    This backfills a new job from history, and shows that its result depends on neither order nor restarts.
-    Write the data below ``waiting``; each subfolder then arrives whole in ``inbox``.
-    """
-
-    def __init__(self, spark: SparkSession, waves: int = 2):
-        self._folder = Folder(spark, scratch_folder(spark))
-        self._folder.create("inbox")
-        self.waves = waves
-        self.waiting = self._folder.path("waiting")
-        self.inbox = self._folder.path("inbox")
-
-    def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
-        arrivals = [name for name in self._folder.names("waiting") if not name.startswith(("_", "."))]
-        if not arrivals:
-            # Without any file there would be no micro-batch, and the job's tables would never be created.
-            self._folder.write_text("inbox/nothing", "")
-        for wave in range(self.waves):
-            for name in arrivals[wave :: self.waves]:
-                self._folder.rename(f"waiting/{name}", f"inbox/{name}")
-            await_all(start())
-
-
-def replay_table(rows: DataFrame, start: Callable[[DataFrame], Sequence[StreamingQuery]], waves: int = 2) -> None:
-    """Replay all rows of a table, dealt into waves regardless of their times, through a streaming job."""
-    spark = rows.sparkSession
-    replay = Replay(spark, waves)
-    dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
-    dealt.write.partitionBy("wave").parquet(replay.waiting)
-    stream = (
-        spark.readStream.schema(rows.schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=_BYTES_PER_TRIGGER)
-        .parquet(replay.inbox)
-    )
-    replay.run(lambda: start(stream))
+        for name in unset:
+            spark.conf.unset(name)

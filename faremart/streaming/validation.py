@@ -7,78 +7,90 @@ from pyspark.sql.streaming import StreamingQuery
 from faremart.functions.times import utc_now
 from faremart.operators.gates import storage_problems
 from faremart.operators.lookups import Lookups
-from faremart.operators.marts import as_cells, fare_by_airline
+from faremart.operators.marts import as_cells, condense, fare_by_airline
 from faremart.operators.quarantine import with_reasons
 from faremart.operators.rules import row_rules
 from faremart.operators.staging import typed_rows
-from faremart.plans.rejects import landed_with_lookups
-from faremart.schemas import AMOUNTS, RAW, ROW_KEY, ddl
+from faremart.schemas import AMOUNTS, RAW, ROW_KEY
+from faremart.session import cached
 from faremart.settings import DEFAULTS, Settings
+from faremart.sources.lookups import landed_with_lookups
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Release, Warehouse
-from faremart.streaming.duplicates import drop_copies, with_content
-from faremart.streaming.runner import Sinks, replay_table, state_on_disk
+from faremart.streaming.backfill import backfill_table
+from faremart.streaming.duplicates import drop_repeats, with_content
+from faremart.streaming.runner import Sinks, state_on_disk
 
-# The layout of a raw row once it has been validated.
-ROUTED = ddl({**RAW, "reasons": "string"})
+_DESTINATIONS = ("clean", "rejects")
 
 
-def route_rows(sinks: Sinks, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
+def route_rows(sinks: Sinks, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Append each row, with its raw values and its reasons, to ``clean`` or to ``rejects``. No state is kept."""
-    marked = with_reasons(raw, lookups, row_rules(settings))
-    is_clean = F.col("reasons") == ""
-    return [sinks.append(marked.where(is_clean), "clean"), sinks.append(marked.where(~is_clean), "rejects")]
 
+    def route(release: Release, marked: DataFrame) -> None:
+        release.append_routed(_DESTINATIONS, marked, F.when(F.col("reasons") == "", "clean").otherwise("rejects"))
 
-def keep_distinct_rows(sinks: Sinks, raw: DataFrame) -> list[StreamingQuery]:
+    return sinks.publish(with_reasons(raw, lookups, row_rules(settings)), "quarantine", route)
+
+
+def keep_distinct_rows(sinks: Sinks, raw: DataFrame) -> StreamingQuery:
     """Append one of each batch's identical rows to ``distinct_rows``."""
+    kept = drop_repeats(with_content(raw), "content").drop("content")
     with state_on_disk(raw.sparkSession):
-        return [sinks.append(drop_copies(with_content(raw)), "distinct_rows")]
+        return sinks.publish(kept, "distinct_rows", lambda release, rows: release.append("distinct_rows", rows))
 
 
 def maintain_airline_mart(
     sinks: Sinks, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
-) -> list[StreamingQuery]:
-    """Publish ``kpi_fare_by_airline`` after every micro-batch, and append unusable rows to ``set_aside``."""
+) -> StreamingQuery:
+    """Publish ``kpi_fare_by_airline`` after every micro-batch, and append unusable rows to ``set_aside``.
+
+    Copies count once in both. Rows are validated and typed before the shuffle that finds copies, so that only
+    the unusable ones carry their text through it.
+    """
     marked = with_reasons(with_content(raw), lookups, row_rules(settings))
     typed = typed_rows(marked, lookups, settings, F.col("content"), F.col("reasons"), F.struct(*RAW).alias("raw"))
-    checked = typed.withColumn("reasons", F.coalesce(F.nullif("reasons", F.lit("")), storage_problems()))
     is_usable = F.col("reasons") == ""
-    fares = checked.where(is_usable).select("content", "raw_row_num", "airline", *AMOUNTS, "has_fare_discrepancy")
-
-    def replace_mart(release: Release, mart: DataFrame) -> None:
+    checked = typed.withColumn("reasons", F.when(is_usable, storage_problems()).otherwise(F.col("reasons")))
+    text = F.when(~is_usable, F.col("raw")).alias("raw")
+    narrow = checked.select("content", "reasons", text, "airline", *AMOUNTS, "has_fare_discrepancy")
+
+    def fold_in(release: Release, micro_batch: DataFrame) -> None:
+        with cached(micro_batch) as arrived:
+            cells = condense(as_cells(arrived.where(is_usable)), ["airline"])
+            if "airline_cells" in release.tables:
+                cells = condense(cells.unionByName(release.read("airline_cells")), ["airline"])
+            release.replace("airline_cells", cells)
+            release.append("set_aside", arrived.where(~is_usable).select("raw.*", "reasons"))
+        mart = fare_by_airline(release.read("airline_cells"))
         release.replace("kpi_fare_by_airline", mart.withColumn("built_at", utc_now()))
 
     with state_on_disk(raw.sparkSession):
-        return [
-            sinks.publish(fare_by_airline(as_cells(drop_copies(fares))), "airline_mart", replace_mart, "complete"),
-            sinks.append(checked.where(~is_usable).select("raw.*", "reasons"), "set_aside"),
-        ]
+        return sinks.publish(drop_repeats(narrow, "content").drop("content"), "airline_mart", fold_in)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``raw_fares`` through the row rules, and return the table that each row ended up in."""
+    """Stream ``raw_fares`` through the row rules, and return the table that each row ended up in."""
     sinks = Sinks(Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
-    replay_table(raw, lambda stream: route_rows(sinks, stream, lookups))
+    backfill_table(raw, lambda stream: route_rows(sinks, stream, lookups))
     clean, rejects = (
-        sinks.appended(name, ROUTED).select(*ROW_KEY, F.lit(name).alias("sink"), "reasons")
-        for name in ("clean", "rejects")
+        sinks.warehouse.read(name).select(*ROW_KEY, F.lit(name).alias("sink"), "reasons") for name in _DESTINATIONS
     )
     return clean.union(rejects)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``raw_fares`` without its copies, and count the rows kept per batch and airline."""
+    """Stream ``raw_fares`` without its copies, and count the rows kept per batch and airline."""
     sinks = Sinks(Warehouse.scratch(spark))
-    replay_table(read_table(spark, data_dir, "raw_fares"), lambda stream: keep_distinct_rows(sinks, stream))
-    kept = sinks.appended("distinct_rows", ddl(RAW)).fillna({"airline": ""})
+    backfill_table(read_table(spark, data_dir, "raw_fares"), lambda stream: keep_distinct_rows(sinks, stream))
+    kept = sinks.warehouse.read("distinct_rows").fillna({"airline": ""})
     return kept.groupBy("batch_id", "airline").agg(F.count("*").alias("rows_kept"))
 
 
 def stream_airline_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay ``raw_fares`` into the airline fare mart, and return the mart as last published."""
+    """Stream ``raw_fares`` into the airline fare mart, and return the mart as last published."""
     sinks = Sinks(Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
-    replay_table(raw, lambda stream: maintain_airline_mart(sinks, stream, lookups))
+    backfill_table(raw, lambda stream: maintain_airline_mart(sinks, stream, lookups))
     return sinks.warehouse.read("kpi_fare_by_airline").drop("avg_base_fare_bdt", "avg_tax_bdt", "built_at")

@@ -15,9 +15,10 @@ from tests import awkward, builders
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # A zone with daylight saving shows up any time that is not kept zone-less.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -2,12 +2,16 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import faremart
 from tests.comparing import assert_matches_sql
 
+# On so little data a job mostly waits for Spark to plan and schedule, so several are run at a time.
+JOBS_AT_ONCE = 5
+
 
 def _stated_jobs():
     for found in pkgutil.walk_packages(faremart.__path__, "faremart."):
@@ -19,8 +23,21 @@ def _stated_jobs():
                     yield pytest.param(job, statement, id=job.__name__)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The pending outcome of each selected test of this module, by its name."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(folder, job, statement):
+        assert_matches_sql(job(spark.newSession(), folders[folder]), folders[folder], statement)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize(("job", "statement"), list(_stated_jobs()))
-def test_job_matches_its_statement(spark, request, folder, job, statement):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_statement(request, comparisons, folder, job, statement):
+    comparisons[request.node.name].result()

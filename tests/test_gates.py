@@ -36,11 +36,15 @@ def test_a_blocked_batch_names_its_rate_and_its_commonest_reason_first():
         gates.require_reject_rate(10, 5, {"DUPLICATE_ROW": 2, "SELF_ROUTE": 4})
 
 
-@pytest.mark.parametrize(("rows", "message"), [([], "no rows landed"), ([raw_row(airline="")], '"MISSING_REQUIRED":1')])
-def test_the_gate_report_logs_why_it_fails(spark, tmp_path, caplog, rows, message):
+def test_the_gate_report_logs_why_a_batch_is_blocked(spark, tmp_path, caplog):
     with caplog.at_level(logging.ERROR):
-        reject_rate_gate(spark, write_tables(tmp_path, raw_fares=rows))
-    assert message in caplog.text
+        reject_rate_gate(spark, write_tables(tmp_path, raw_fares=[raw_row(airline="")]))
+    assert '"MISSING_REQUIRED":1' in caplog.text
+
+
+def test_an_input_without_rows_fails_the_gate(spark, tmp_path):
+    with pytest.raises(EmptyBatch, match="no rows landed"):
+        reject_rate_gate(spark, write_tables(tmp_path))
 
 
 def test_a_batch_reports_all_its_failures(table, lookups):

@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from faremart.schemas import FARE, RAW, ddl
+from faremart.schemas import FARE, ddl
 from faremart.sources.tables import INPUT_TABLES
 from faremart.sources.warehouse import Warehouse
 from faremart.streaming.corrections import apply_corrections
 from faremart.streaming.landing import watch_folder
 from faremart.streaming.monitoring import track_bursts
-from faremart.streaming.runner import Sinks, await_all
-from faremart.streaming.validation import ROUTED, keep_distinct_rows, maintain_airline_mart
+from faremart.streaming.runner import Sinks
+from faremart.streaming.validation import keep_distinct_rows, maintain_airline_mart
 from tests.builders import HEADERS, arrow_table, distinct_raw_rows, fare, raw_row, write_csv
 from tests.comparing import bag
 
@@ -54,7 +54,7 @@ def die_after_publishing(monkeypatch, start):
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Warehouse, "_commit", commit_and_die)
-        await_all(start())
+        start().awaitTermination()
 
 
 def test_each_file_lands_once_even_if_its_micro_batch_is_offered_twice(sinks, tmp_path, monkeypatch):
@@ -63,7 +63,7 @@ def test_each_file_lands_once_even_if_its_micro_batch_is_offered_twice(sinks, tm
     write_csv(folder / "refused.csv", distinct_raw_rows(9), HEADERS[1:])
     die_after_publishing(monkeypatch, lambda: watch_folder(sinks, str(folder)))
     write_csv(folder / "a.csv", distinct_raw_rows(2), HEADERS[::-1])
-    await_all(watch_folder(sinks, str(folder)))
+    watch_folder(sinks, str(folder)).awaitTermination()
 
     landed = sinks.warehouse.read("landed").selectExpr("right(extract, 5)", "raw_row_num", "days_before_departure")
     assert bag(landed.collect()) == [(name, n, str(n)) for name, rows in [("a.csv", 2), ("b.csv", 3)] for n in range(1, rows + 1)]
@@ -78,14 +78,14 @@ def test_a_copy_is_recognised_after_a_restart_however_late(sinks, raw):
     ]
     for wave in waves:
         raw.deliver(*wave)
-        await_all(keep_distinct_rows(sinks, raw.stream))
-    assert sorted(row.batch_id for row in sinks.appended("distinct_rows", ddl(RAW)).collect()) == ["b1", "b2"]
+        keep_distinct_rows(sinks, raw.stream).awaitTermination()
+    assert sorted(row.batch_id for row in sinks.warehouse.read("distinct_rows").collect()) == ["b1", "b2"]
 
 
 def test_a_late_row_joins_two_bursts(sinks, raw):
     def bursts_after(*minutes):
         raw.deliver(*[raw_row(minute, ingested_at=NOON + timedelta(minutes=minute)) for minute in minutes])
-        await_all(track_bursts(sinks, raw.stream))
+        track_bursts(sinks, raw.stream).awaitTermination()
         return bag(sinks.warehouse.read("load_bursts").select("first_row_num", "last_row_num").collect())
 
     assert bursts_after(0, 60, 91) == [(0, 0), (60, 60), (91, 91)]
@@ -95,12 +95,12 @@ def test_a_late_row_joins_two_bursts(sinks, raw):
 def test_the_mart_grows_with_the_stream_and_unusable_rows_are_set_aside(sinks, raw, lookups):
     def mart_after(*rows):
         raw.deliver(*rows)
-        await_all(maintain_airline_mart(sinks, raw.stream, lookups))
+        maintain_airline_mart(sinks, raw.stream, lookups).awaitTermination()
         return sinks.warehouse.read("kpi_fare_by_airline").select("bookings", "avg_total_fare_bdt").collect()
 
     assert mart_after(raw_row(5), raw_row(6, travel_class="Cargo")) == [(1, 1150)]
     assert mart_after(raw_row(1), raw_row(2, total_fare_bdt="1250"), raw_row(3, stopovers="Some Stops")) == [(2, 1200)]
-    set_aside = sinks.appended("set_aside", ROUTED).select("raw_row_num", "reasons")
+    set_aside = sinks.warehouse.read("set_aside").select("raw_row_num", "reasons")
     assert bag(set_aside.collect()) == [(3, "stopover_count:no_value"), (6, "UNKNOWN_CATEGORY")]
 
 
@@ -111,7 +111,7 @@ def test_late_and_repeated_corrections_find_their_place(spark, table, sinks, tmp
     feed.deliver(newer, (2, "b2", 1, NOON, "delete", None, None, None), (3, "b9", 1, NOON, "update", None, None, None))
     die_after_publishing(monkeypatch, lambda: apply_corrections(sinks, feed.stream, fares))
     feed.deliver(newer, (4, "b1", 1, NOON - timedelta(days=400), "update", Decimal(5), None, Decimal(6)))
-    await_all(apply_corrections(sinks, feed.stream, fares))
+    apply_corrections(sinks, feed.stream, fares).awaitTermination()
 
     stored = sinks.warehouse.read("corrected_fares").select("batch_id", "updates", "deletes", "base_fare_bdt", FARE)
     assert bag(stored.collect()) == [("b1", 2, 0, 5, 7), ("b2", 0, 1, 1150, 1150)]
