@@ -4,16 +4,23 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+import tomllib
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
+from itertools import groupby
+from pathlib import Path
 
-from faremart.errors import InvalidLookups, RefreshError
+from faremart.errors import BadParameter, InvalidLookups, RefreshError
+from faremart.jobs import all_jobs, publishes
+from faremart.operators.marts import MART_NAMES
 from faremart.plans.landing import seed
 from faremart.plans.lookup_changes import replay
 from faremart.plans.refresh import Refresh, table_inventory
+from faremart.plans.transfer import push_tables
 from faremart.session import build_session
 from faremart.settings import Settings
 from faremart.sources.catalog import run_sql
+from faremart.sources.databases import Database
 from faremart.sources.lookups import published_lookups
 from faremart.sources.warehouse import Warehouse
 from faremart.streaming.landing import watch_folder
@@ -24,50 +31,88 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
 
 
-def _seed(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    if not options.warehouse:
+        raise BadParameter("this command needs --warehouse")
+    return Warehouse(build_session(options.master), options.warehouse)
+
+
+def _seed(options: argparse.Namespace) -> None:
     """Publish the airport list and the allowed values from CSV files: both, or neither."""
-    entries, published = seed(warehouse, options.airports, options.allowed_values)
+    entries, published = seed(_warehouse(options), options.airports, options.allowed_values)
     if not published:
         entries.where("NOT is_valid").show(truncate=False)
         raise InvalidLookups("a lookup is empty or has invalid entries")
 
 
-def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _refresh(options: argparse.Namespace) -> None:
     """Replace the fact table and marts from a CSV file, or from a folder of them."""
-    run = Refresh(warehouse, options.run_id, published_lookups(warehouse), _settings(options), options.resume)
+    settings, warehouse = _settings(options), _warehouse(options)
+    run = Refresh(warehouse, options.run_id, published_lookups(warehouse), settings, options.resume)
     print(json.dumps(asdict(run.from_csv(options.csv))))
 
 
-def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _replay(options: argparse.Namespace) -> None:
     """Validate the landed rows again after the lookups have changed."""
-    replay(warehouse, warehouse.read("raw"), _settings(options)).groupBy("outcome").count().show()
+    settings, warehouse = _settings(options), _warehouse(options)
+    replay(warehouse, warehouse.read("raw"), settings).groupBy("outcome").count().show()
 
 
-def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _watch(options: argparse.Namespace) -> None:
     """Land each CSV file that arrives in a folder, exactly once."""
-    watch_folder(Sinks(warehouse, options.interval), options.folder).awaitTermination()
+    watch_folder(Sinks(_warehouse(options), options.interval), options.folder).awaitTermination()
+
 
+def _push(options: argparse.Namespace) -> None:
+    """Replace tables of a relational database with the published ones, each all or nothing."""
+    warehouse = _warehouse(options)
+    database = Database(warehouse.spark, **tomllib.loads(options.connection.read_text()))
+    print(json.dumps(push_tables(warehouse, database, options.tables)))
 
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+
+def _sql(options: argparse.Namespace) -> None:
     """Run a statement over the published tables."""
+    warehouse = _warehouse(options)
     run_sql(warehouse.spark, options.statement, warehouse.snapshot()).show(options.rows, truncate=False)
 
 
-def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _status(options: argparse.Namespace) -> None:
     """List the published tables, the runs that produced them, and the folders that none of them uses."""
+    warehouse = _warehouse(options)
     if names := tuple(warehouse.snapshot()):
         table_inventory(warehouse, names).orderBy("table_name").show(len(names), truncate=False)
     for folder in warehouse.unused_folders():
         print(f"unused: {folder}")
 
 
+def _jobs(options: argparse.Namespace) -> None:
+    """List the jobs and reports that can be run over a data folder."""
+    for module, jobs in groupby(all_jobs().values(), key=lambda job: job.__module__):
+        print(module)
+        for job in jobs:
+            print(f"  {job.__name__:28}{job.__doc__.splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run one of those jobs, and print or store its result."""
+    job = all_jobs().get(options.job)
+    if job is None:
+        raise BadParameter(f"there is no job named {options.job}")
+    target = {"warehouse": _warehouse(options)} if options.warehouse and publishes(job) else {}
+    result = job(build_session(options.master), options.data_dir, **target)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="faremart", description=__doc__)
-    parser.add_argument("--warehouse", required=True, help="the folder that holds the published tables")
+    parser = argparse.ArgumentParser(prog="faremart", description=__doc__, fromfile_prefix_chars="@")
+    parser.add_argument("--warehouse", help="the folder that holds the published tables")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, takes_settings: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, takes_settings: bool = False) -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         arguments.set_defaults(action=action)
         for field in fields(Settings) if takes_settings else ():
@@ -90,20 +135,32 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("folder")
     watching.add_argument("--interval", help="such as '1 minute'; without it, land what is there and stop")
 
+    pushing = command("push", _push)
+    pushing.add_argument("connection", type=Path, help="a TOML file with the JDBC url and a table of properties")
+    pushing.add_argument("--tables", nargs="+", default=["fact", *MART_NAMES])
+
     querying = command("sql", _sql)
     querying.add_argument("statement")
     querying.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
 
     command("status", _status)
+    command("jobs", _jobs)
+
+    running = command("run", _run)
+    running.add_argument("job")
+    running.add_argument("data_dir")
+    running.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    running.add_argument("--rows", type=int, default=50, help="how many rows to print if there is no --output")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faremart").setLevel(logging.INFO)
     try:
-        options.action(Warehouse(build_session(options.master), options.warehouse), options)
+        options.action(options)
     except RefreshError as error:
         print(f"{error.status}: {error}", file=sys.stderr)
         return 1

@@ -1,4 +1,4 @@
-"""The expected fare of a flight: a ridge regression on its logarithm, solved from one aggregation of the rows."""
+"""The expected fare of a flight: a ridge regression on its logarithm, fitted after one scan of the rows."""
 
 import logging
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faremart.operators.batches import split_newest
 from faremart.schemas import FARE, ROUTE, ROW_KEY
+from faremart.sources.scratch import materialize_measured
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
 
@@ -31,8 +32,8 @@ _NUMBERS = {
     "years_since_2000": "least(greatest(datediff(date(departure_at), DATE '2000-01-01') / 365.25D, 0D), 100D)",
 }
 
-# The commonest labels get a coefficient each. This many keeps the model within Spark's direct solver.
-_MOST_LABELS = 4000
+# Sales are alike if they have the same labels and fall into the same of these bands.
+_BANDS = ("floor(log_lead_days) AS lead_band", "floor(years_since_2000) AS year")
 
 # The logarithms of about the least and the greatest fare that can be stored.
 _LOG_FARE_RANGE = (-4.6, 23.0)
@@ -43,19 +44,26 @@ def train_fare_model(fares: DataFrame) -> PipelineModel | None:
 
     The model adds ``log_expected``. A label that it has not seen counts as an average one.
     """
-    paid = fares.where(F.col(FARE) > 0).withColumn("log_fare", F.log(FARE))
-    rows = paid.count()
-    if not rows:
-        return None
     labels = ", ".join(f"concat_ws('=', '{name}', lower({name}))" for name in _LABELS)
     numbers = ", ".join(f"{expression} AS {name}" for name, expression in _NUMBERS.items())
+    add_numbers = SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__")
+
+    # What holds for rows holds for their means, so the regression runs on the weighted means of alike sales.
+    paid = add_numbers.transform(fares.where(F.col(FARE) > 0)).withColumn("log_fare", F.log(FARE))
+    means = [F.avg(name).alias(name) for name in ("log_fare", *_NUMBERS)]
+    alike = paid.groupBy(*_LABELS, *map(F.expr, _BANDS)).agg(F.count("*").alias("sales"), *means)
+    cells, seen = materialize_measured(alike, sales=F.sum("sales"))
+    if not seen["sales"]:
+        return None
+
+    regression = LinearRegression(labelCol="log_fare", predictionCol="log_expected", weightCol="sales")
     stages = [
-        SQLTransformer(statement=f"SELECT *, array({labels}) AS labels, {numbers} FROM __THIS__"),
-        CountVectorizer(inputCol="labels", outputCol="label_flags", vocabSize=_MOST_LABELS),
+        SQLTransformer(statement=f"SELECT *, array({labels}) AS labels FROM __THIS__"),
+        CountVectorizer(inputCol="labels", outputCol="label_flags"),
         VectorAssembler(inputCols=["label_flags", *_NUMBERS], outputCol="features"),
-        LinearRegression(labelCol="log_fare", predictionCol="log_expected", regParam=1 / rows, standardization=False),
+        regression.setParams(regParam=1 / seen["sales"], standardization=False),
     ]
-    return Pipeline(stages=stages).fit(paid)
+    return PipelineModel([add_numbers, *Pipeline(stages=stages).fit(cells).stages])
 
 
 def with_expected_fare(model: PipelineModel | None, fares: DataFrame) -> DataFrame:
@@ -72,10 +80,11 @@ def fare_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     warehouse = warehouse or Warehouse.scratch(spark)
     training, held_out = split_newest(read_table(spark, data_dir, "fare_history"), HELD_OUT_BATCHES)
     model = train_fare_model(training)
+    predictions = with_expected_fare(model, held_out).select(*ROW_KEY, FARE, "predicted_fare_bdt")
     with warehouse.release() as release:
         if model:
             model.save(release.export_folder("fare_model"))
-        release.replace("fare_predictions", with_expected_fare(model, held_out).select(*ROW_KEY, FARE, "predicted_fare_bdt"))
+        release.replace("fare_predictions", predictions)
         priced = release.read("fare_predictions")
         error = F.abs(F.log("predicted_fare_bdt") - F.log(FARE))
         release.replace("fare_model_error", priced.agg(F.count(error).alias("rows"), F.avg(error).alias("log_error")))

@@ -1,12 +1,11 @@
 """Suggesting a row's class from how far its fare lies above or below that of an average seat on its flight."""
 
-import math
-
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.models.fares import train_fare_model, with_expected_fare
+from faremart.operators.joins import attach
 from faremart.operators.quarantine import clean_rows
 from faremart.operators.rules import row_rules
 from faremart.operators.staging import typed_rows
@@ -17,8 +16,10 @@ from faremart.sources.tables import read_table
 # The faults that a suggested class may help to repair. Rows with any other are left out.
 _REPAIRABLE = ("MISSING_REQUIRED", "UNKNOWN_CATEGORY")
 
-# Only the commonest classes are ever suggested. Beyond these, a label is a misspelling.
-_MOST_CLASSES = 50
+# Premiums are told apart in steps of 1%. These bands span the ratio of any two fares that can be stored.
+_BAND_WIDTH = 0.01
+_LAST_BAND = 3000
+_NO_FARE = _LAST_BAND + 1
 
 # Keeps a class whose few rows happen to agree from being taken as certain.
 _LEAST_VARIANCE = 0.01
@@ -26,37 +27,35 @@ _LEAST_VARIANCE = 0.01
 
 def _with_premium(model: PipelineModel | None, fares: DataFrame) -> DataFrame:
     """Add ``stated_class``, and the log ``premium`` over the fare expected when the class is not known."""
-    stated = F.nullif(F.lower("travel_class"), F.lit(""))
-    unlabelled = fares.withColumns({"stated_class": stated, "travel_class": F.lit(None).cast("string")})
+    unlabelled = fares.withColumns({"stated_class": F.lower("travel_class"), "travel_class": F.expr("string(NULL)")})
     return with_expected_fare(model, unlabelled).withColumn("premium", F.log(FARE) - F.log("predicted_fare_bdt"))
 
 
-def _likeliest(classes: list[Row]) -> Column:
-    """The class under which the premium is likeliest, taking it to be normal; the commonest if there is none."""
-
-    def scored(known: Row) -> Column:
-        variance = max(known.variance, _LEAST_VARIANCE)
-        score = math.log(known.bookings / math.sqrt(variance)) - (F.col("premium") - known.mean) ** 2 / (2 * variance)
-        return F.struct(score.alias("score"), F.lit(known.name).alias("name"))
-
-    commonest = F.lit(classes[0].name if classes else None).cast("string")
-    scores = [scored(known) for known in classes if known.mean is not None]
-    if not scores:
-        return commonest
-    return F.when(F.col("premium").isNull(), commonest).otherwise(F.array_max(F.array(*scores))["name"])
+def _likeliest_classes(history: DataFrame) -> DataFrame:
+    """Per ``band``, the class that makes its premium likeliest if premiums are normal; else the commonest one."""
+    classes = history.groupBy("stated_class").agg(
+        F.count("*").alias("bookings"),
+        F.avg("premium").alias("mean"),
+        F.greatest(F.var_pop("premium"), F.lit(_LEAST_VARIANCE)).alias("variance"),
+    )
+    band = F.col("band")
+    misfit = (band * _BAND_WIDTH - F.col("mean")) ** 2 / F.col("variance") + F.log("variance")
+    score = F.when(band != _NO_FARE, F.log("bookings") - misfit / 2)
+    return (
+        classes.withColumn("band", F.explode(F.sequence(F.lit(-_LAST_BAND), F.lit(_NO_FARE))))
+        .groupBy("band")
+        .agg(F.max(F.struct(score, "bookings", "stated_class"))["stated_class"].alias("predicted_class"))
+    )
 
 
 def suggest_classes(history: DataFrame, typed: DataFrame) -> DataFrame:
     """Each typed row's ``stated_class``, and the ``predicted_class`` that is learnt from history without it."""
     model = train_fare_model(history)
-    classes = (
-        _with_premium(model, history)
-        .groupBy(F.coalesce("stated_class", F.lit("")).alias("name"))
-        .agg(F.count("*").alias("bookings"), F.avg("premium").alias("mean"), F.var_pop("premium").alias("variance"))
-        .orderBy(F.desc("bookings"), "name")
-        .take(_MOST_CLASSES)
+    band = F.coalesce(F.round(F.col("premium") / _BAND_WIDTH).cast("int"), F.lit(_NO_FARE))
+    rows = _with_premium(model, typed).select(
+        *ROW_KEY, F.nullif("stated_class", F.lit("")).alias("stated_class"), band.alias("band")
     )
-    return _with_premium(model, typed).select(*ROW_KEY, "stated_class", _likeliest(classes).alias("predicted_class"))
+    return attach(rows, _likeliest_classes(_with_premium(model, history)), ["band"], "left").drop("band")
 
 
 def travel_class_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,26 +42,33 @@ def _digests(raw: DataFrame, **about_content: Column) -> DataFrame:
     ).repartition("content", "batch_id", *about_content, "block")
 
 
-def occurrences(raw: DataFrame, skip_first: bool = False, **about_content: Column) -> DataFrame:
+def _has_copies() -> Column:
+    # A count would not read the row numbers, and the two sides of the join could not then share their shuffle.
+    return F.min("raw_row_num") < F.max("raw_row_num")
+
+
+def occurrences(raw: DataFrame, repeats_only: bool = False, **about_content: Column) -> DataFrame:
     """For each row, its ``occurrence`` among its batch's identical rows, and their ``first_row_num``.
 
+    With ``repeats_only``, first occurrences are left out, which spares sorting the rows that have no copy.
     ``about_content`` names further columns to add. They must depend on the 17 fields alone, and never be null.
     """
-    return running(
+    numbered = running(
         _digests(raw, **about_content),
         group=["content", "batch_id", *about_content],
         block=["block"],
         order=["raw_row_num"],
-        skip_first=skip_first,
+        worth_keeping=_has_copies() if repeats_only else None,
         occurrence=total(F.lit(1)),
         first_row_num=least(F.col("raw_row_num")),
     ).drop("content", "block")
+    return numbered.where("occurrence > 1") if repeats_only else numbered
 
 
 def later_copies(raw: DataFrame, **about_content: Column) -> DataFrame:
     """A reject record for every copy of a row but the first in its batch."""
     detail = F.concat(F.lit("occurrence #"), F.col("occurrence").cast("string"), F.lit(" of an identical row"))
-    copies = occurrences(raw, skip_first=True, **about_content)
+    copies = occurrences(raw, repeats_only=True, **about_content)
     return copies.withColumns({"reason_code": F.lit(DUPLICATE_ROW), "reason_detail": detail})
 
 
@@ -72,7 +79,7 @@ def resent(raw: DataFrame) -> DataFrame:
         group=["content"],
         block=["batch_id", "block"],
         order=["raw_row_num"],
-        skip_first=True,
+        worth_keeping=F.lit(False),
         first=least(F.struct(*ROW_KEY)),
     )
     return origins.where(F.col("first.batch_id") < F.col("batch_id")).select(
@@ -87,24 +94,24 @@ def near_copies(raw: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 
     Two such rows agree on the whole of one half of the fields. So only rows that share a half with another
     row are grouped, and only with a field of the other half left out. Halves take alternate fields, which
-    gives each a time and an amount and so makes it nearly unique. The grouping itself compares exact text.
+    gives each a time and an amount and so makes it nearly unique.
     """
     halves = (fields[0::2], fields[1::2])
     keys = F.array(*[F.xxhash64(F.lit(side), "batch_id", *half) for side, half in enumerate(halves)])
     shared = raw.select(F.explode(keys).alias("key")).groupBy("key").count().where("count > 1").select("key")
     keyed = raw.select(*ROW_KEY, *fields, F.posexplode(keys).alias("side", "key"))
-    candidates = attach(keyed, shared, ["key"], "left_semi")
-
-    other_half = F.sequence(1 - F.col("side"), F.lit(len(fields) - 1), F.lit(2))
-    left_out = F.col("left_out")
-    others = [F.when(left_out != index, F.col(field)) for index, field in enumerate(fields)]
+    # Exact copies are merged first, so each of the rows that are left is a variant of its own.
     variants = (
-        candidates.withColumn("left_out", F.explode(other_half))
-        .groupBy("batch_id", left_out, F.array(*others).alias("others"), F.get(F.array(*fields), left_out))
+        attach(keyed, shared, ["key"], "left_semi")
+        .groupBy("key", "side", "batch_id", *fields)
         .agg(F.min("raw_row_num").alias("first_row_num"), F.count("*").alias("row_count"))
     )
+
+    other_half = F.when(F.col("side") == 0, F.lit(list(halves[1]))).otherwise(F.lit(list(halves[0])))
     return (
-        variants.groupBy("batch_id", F.get(F.lit(list(fields)), left_out).alias("differing_field"), "others")
+        variants.withColumn("differing_field", F.explode(other_half))
+        .withColumns({field: F.expr(f"if(differing_field = '{field}', NULL, {field})") for field in fields})
+        .groupBy(content_digest(fields).alias("others"), "batch_id", "differing_field")
         .agg(
             F.min("first_row_num").alias("first_row_num"),
             F.sum("row_count").alias("row_count"),

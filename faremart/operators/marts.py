@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremart.functions.numbers import count_ratio, mean_money, must_fit, premium_pct
+from faremart.operators.staging import with_flags
 from faremart.schemas import FARE, MONEY_TOTAL, ROUTE
 from faremart.settings import DEFAULTS, Settings
 
@@ -35,6 +36,11 @@ def as_cells(fact: DataFrame) -> DataFrame:
     return fact.selectExpr("*", *[f"{value} AS {name}" for name, (value, _) in _FIGURES.items()])
 
 
+def stored_cells(fares: DataFrame) -> DataFrame:
+    """``as_cells`` for fare rows that were stored without their derived columns."""
+    return as_cells(with_flags(fares))
+
+
 def condense(cells: DataFrame, grain: Sequence[str | Column], *more: Column) -> DataFrame:
     """Merge cells to one per value of ``grain``. Spark drops the figures that nothing goes on to read."""
     merged = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _FIGURES.items()]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from faremart.functions.numbers import mean_money, rounded_ratio
 from faremart.functions.times import month_of
 from faremart.operators.joins import attach
-from faremart.operators.marts import as_cells, condense, mean_of, premium_over_regular, with_regular_season
+from faremart.operators.marts import condense, mean_of, premium_over_regular, stored_cells, with_regular_season
 from faremart.operators.percentiles import exact_percentiles
-from faremart.operators.staging import has_discrepancy, with_flags
+from faremart.operators.staging import has_discrepancy
 from faremart.schemas import FARE, MONEY_TOTAL, ROUTE, ROW_KEY
 from faremart.settings import DEFAULTS, Settings
 
@@ -27,7 +27,7 @@ def _lower_cased(fares: DataFrame, *columns: str) -> DataFrame:
 
 
 def _cells(fares: DataFrame, *grain: str) -> DataFrame:
-    return condense(as_cells(with_flags(fares)), grain)
+    return condense(stored_cells(fares), grain)
 
 
 def _paid(fares: DataFrame) -> DataFrame:

@@ -23,14 +23,17 @@ class Running:
 
 
 def total(value: Column) -> Running:
+    """The sum so far."""
     return Running(value, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
 
 
 def least(value: Column) -> Running:
+    """The least non-null value so far."""
     return Running(value, F.min, F.least)
 
 
 def greatest(value: Column) -> Running:
+    """The greatest non-null value so far."""
     return Running(value, F.max, F.greatest)
 
 
@@ -39,31 +42,33 @@ def running(
     group: Sequence[str],
     block: Sequence[str],
     order: Sequence[str],
-    skip_first: bool = False,
+    worth_keeping: Column | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add each measure, taken from the start of the row's group up to and including the row.
 
     A group's rows are in order of ``block``, then ``order``. Group and block columns must not be null.
-    ``skip_first`` leaves out the first row of every group, so that groups of one row are never sorted.
+    If a block's rows matter only where an aggregate over them is true or the group began earlier, pass that
+    aggregate as ``worth_keeping``. Other blocks are then dropped before anything is sorted.
     """
     keys = [*group, *block]
-    measures = {"_rows": total(F.lit(1)), **measures}
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*group).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    keep, how = (F.lit(False), "left") if worth_keeping is None else (worth_keeping, "inner")
 
-    blocks = rows.groupBy(*keys).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-    carried = blocks.select(
-        *keys,
-        F.col("_rows").alias("_own_rows"),
-        *[m.aggregate(F.col(name)).over(earlier).alias(name) for name, m in measures.items()],
-    )
+    own = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
+    carried = [m.aggregate(F.col(name)).over(earlier).alias(name) for name, m in measures.items()]
     # Most groups lie in a single block and carry nothing, so the side that is joined back is small.
-    needed, how = ("_rows > 0 OR _own_rows > 1", "inner") if skip_first else ("_rows > 0", "left")
-    measured = rows.join(carried.where(needed), keys, how).withColumns(
+    blocks = (
+        rows.groupBy(*keys)
+        .agg(keep.alias("_keep"), *own)
+        .select(*keys, *carried, (F.col("_keep") | (F.count("*").over(earlier) > 0)).alias("_keep"))
+        .where("_keep")
+        .drop("_keep")
+    )
+    return rows.join(blocks, keys, how).withColumns(
         {name: m.combine(m.aggregate(m.value).over(so_far), F.col(name)) for name, m in measures.items()}
     )
-    return (measured.where("_rows > 1") if skip_first else measured).drop("_rows", "_own_rows")
 
 
 def running_over_ranges(

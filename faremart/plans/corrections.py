@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from faremart.functions.times import month_of
 from faremart.operators import corrections
 from faremart.operators.batches import newest_batches, split_newest
-from faremart.operators.marts import as_cells, condense
-from faremart.operators.staging import has_discrepancy, with_flags
+from faremart.operators.marts import condense, stored_cells
+from faremart.operators.staging import has_discrepancy
 from faremart.plans.marts import publish_mart
 from faremart.schemas import AMOUNTS, FARE, MONEY_TOTAL, OFFER, ROW_KEY
 from faremart.sources.tables import read_table
@@ -69,7 +69,7 @@ def upsert_offers(warehouse: Warehouse, load: DataFrame) -> None:
 
 def airline_totals(fares: DataFrame) -> DataFrame:
     """Per airline: bookings, fare sum, discrepancies and the extreme fares."""
-    return condense(as_cells(with_flags(fares)), ["airline"]).select(
+    return condense(stored_cells(fares), ["airline"]).select(
         "airline",
         "bookings",
         F.col("fare_sum").cast(MONEY_TOTAL).alias("total_fare_bdt"),

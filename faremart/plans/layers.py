@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremart.operators.marts import all_marts, as_cells
+from faremart.operators.marts import all_marts, stored_cells
 from faremart.operators.quarantine import reject_records
-from faremart.operators.staging import staged_rows, with_flags
+from faremart.operators.staging import staged_rows
 from faremart.schemas import FARE, ROW_KEY
 from faremart.sources.catalog import DECLARED_TABLES, declare, qualified, run_sql
 from faremart.sources.exports import read_ordered, write_ordered
@@ -33,7 +33,7 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = ROWS_PER_RUN)
         "staging": staged_rows(raw, lookups),
         "fact": fact,
         **lookups.as_tables(),
-        **all_marts(as_cells(with_flags(fact))),
+        **all_marts(stored_cells(fact)),
     }
     return run_sql(spark, statement, layers)
 

@@ -7,7 +7,6 @@ from faremart.functions.times import utc_now
 from faremart.operators import marts
 from faremart.operators.batches import split_newest
 from faremart.operators.gates import reconcile
-from faremart.operators.staging import with_flags
 from faremart.schemas import ROUTE
 from faremart.settings import DEFAULTS, Settings
 from faremart.sources.scratch import materialize
@@ -15,9 +14,8 @@ from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Release, Warehouse
 
 
-def history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of ``fare_history``, in the form that the marts are built from."""
-    return marts.as_cells(with_flags(read_table(spark, data_dir, "fare_history")))
+def _history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.stored_cells(read_table(spark, data_dir, "fare_history"))
 
 
 def publish_mart(warehouse: Warehouse | None, name: str, mart: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def fold_into_route_mart(warehouse: Warehouse, fares: DataFrame) -> None:
     Beside the mart lie its cells, one per route, airline and spelling, and the ids of the batches in them.
     A batch that is already there is ignored.
     """
-    additions = marts.condense(marts.as_cells(with_flags(fares)), ["batch_id", *marts.ROUTE_GRAIN])
+    additions = marts.condense(marts.stored_cells(fares), ["batch_id", *marts.ROUTE_GRAIN])
     is_update = "route_batches" in warehouse
     if is_update:
         additions = additions.join(warehouse.read("route_batches"), "batch_id", "left_anti")
@@ -69,37 +67,37 @@ def fold_into_route_mart(warehouse: Warehouse, fares: DataFrame) -> None:
 
 def kpi_fare_by_airline(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the mean, lowest and highest fares per airline."""
-    mart = marts.fare_by_airline(history_cells(spark, data_dir))
+    mart = marts.fare_by_airline(_history_cells(spark, data_dir))
     return publish_mart(warehouse, "kpi_fare_by_airline", mart)
 
 
 def kpi_seasonal_variation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each season's mean fare and its premium over the regular season."""
-    mart = marts.seasonal_variation(history_cells(spark, data_dir))
+    mart = marts.seasonal_variation(_history_cells(spark, data_dir))
     return publish_mart(warehouse, "kpi_seasonal_variation", mart)
 
 
 def kpi_bookings_by_airline(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each airline's bookings, market share, routes and fare sum."""
-    mart = marts.bookings_by_airline(history_cells(spark, data_dir))
+    mart = marts.bookings_by_airline(_history_cells(spark, data_dir))
     return publish_mart(warehouse, "kpi_bookings_by_airline", mart)
 
 
 def kpi_popular_routes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish all directed routes, ranked by bookings."""
-    mart = marts.popular_routes(history_cells(spark, data_dir))
+    mart = marts.popular_routes(_history_cells(spark, data_dir))
     return publish_mart(warehouse, "kpi_popular_routes", mart)
 
 
 def top_routes(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
     """The most booked routes, with their mean fares."""
-    ranked = marts.popular_routes(history_cells(spark, data_dir))
+    ranked = marts.popular_routes(_history_cells(spark, data_dir))
     return ranked.where(F.col("rank_position") <= count).drop("source_name", "airlines_serving")
 
 
 def kpi_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three rankings over the marts, from one scan of the history."""
-    cells = materialize(marts.condense(history_cells(spark, data_dir), ["airline", "seasonality", "is_peak_season"]))
+    cells = materialize(marts.condense(_history_cells(spark, data_dir), ["airline", "seasonality", "is_peak_season"]))
     return marts.leaderboard(marts.fare_by_airline(cells), marts.seasonal_variation(cells))
 
 
@@ -109,7 +107,7 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     with Warehouse.scratch(spark).release() as release:
         transferred = release.replace("fact", history)
         fact = release.read("fact")
-        cells = materialize(marts.condense(marts.as_cells(with_flags(fact)), ["batch_id", *marts.MART_GRAIN]))
+        cells = materialize(marts.condense(marts.stored_cells(fact), ["batch_id", *marts.MART_GRAIN]))
         scenarios = {"fresh": cells, "stale": split_newest(cells)[0]}
         release.replace_all(
             {
@@ -126,9 +124,9 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome("fresh").union(outcome("stale"))
 
 
-def incremental_route_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_route_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the route mart without the newest batch, offer that batch twice, and show how the ranks moved."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     earlier, newest = split_newest(read_table(spark, data_dir, "fare_history"))
     for fares in (earlier, newest, newest):
         fold_into_route_mart(warehouse, fares)

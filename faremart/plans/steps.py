@@ -12,7 +12,7 @@ from faremart.errors import RefreshError
 from faremart.functions.digests import fingerprint
 from faremart.functions.text import airport_key, label_key, matches
 from faremart.operators import duplicates, gates, marts, profiling, quarantine, rules, staging
-from faremart.plans.marts import history_cells, publish_all_marts
+from faremart.plans.marts import publish_all_marts
 from faremart.plans.refresh import Refresh, mart_overview, table_inventory
 from faremart.schemas import AMOUNTS, CATEGORY_FIELDS, FIELDS, MONEY_TOTAL, RAW_AMOUNTS, ROUTE, ROW_KEY
 from faremart.settings import NUMBER_PATTERN, RELAXED, Settings
@@ -268,6 +268,10 @@ def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.groupBy("batch_id", "column_name", "problem").agg(F.count("*").alias("row_count"))
 
 
+def _history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.stored_cells(read_table(spark, data_dir, "fare_history"))
+
+
 def rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fare rows of each producing run."""
     return read_table(spark, data_dir, "fare_history").groupBy("batch_id").agg(F.count("*").alias("row_count"))
@@ -275,32 +279,32 @@ def rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_season_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums and counts from which each season's premium over the regular one is worked out."""
-    seasons = marts.with_regular_season(marts.condense(history_cells(spark, data_dir), ["seasonality"]), "Regular")
+    seasons = marts.with_regular_season(marts.condense(_history_cells(spark, data_dir), ["seasonality"]), "Regular")
     sums = [F.col(name).cast(MONEY_TOTAL) for name in ("fare_sum", "regular_sum")]
     return seasons.select("seasonality", "bookings", "regular_bookings", *sums)
 
 
 def bookings_beside_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two counts from which each airline's market share is worked out."""
-    airlines = marts.condense(history_cells(spark, data_dir), ["airline"])
+    airlines = marts.condense(_history_cells(spark, data_dir), ["airline"])
     return marts.with_all_bookings(airlines).select("airline", "bookings", "all_bookings")
 
 
 def route_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's rank by bookings."""
-    return marts.popular_routes(history_cells(spark, data_dir)).select("rank_position", *ROUTE, "bookings")
+    return marts.popular_routes(_history_cells(spark, data_dir)).select("rank_position", *ROUTE, "bookings")
 
 
 def atomic_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Switch all four marts of ``fare_history`` in one release, and return them as readers then see them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    publish_all_marts(warehouse, history_cells(spark, data_dir))
+    publish_all_marts(warehouse, _history_cells(spark, data_dir))
     return mart_overview(warehouse)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that reconciliation looks at: each table's rows, and the bookings that they account for."""
-    published = publish_all_marts(Warehouse.scratch(spark), history_cells(spark, data_dir))
+    published = publish_all_marts(Warehouse.scratch(spark), _history_cells(spark, data_dir))
     return gates.row_counts({"fact": read_table(spark, data_dir, "fare_history"), **published})
 
 

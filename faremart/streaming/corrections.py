@@ -49,9 +49,9 @@ def _upsert(release: Release, arrived: DataFrame, fares: DataFrame) -> None:
     )
 
 
-def stream_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fare_corrections(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream ``fare_corrections`` against ``fare_history``, and return the rows that they changed or deleted."""
-    sinks, history = Sinks(Warehouse.scratch(spark)), read_table(spark, data_dir, "fare_history")
+    sinks, history = Sinks(warehouse or Warehouse.scratch(spark)), read_table(spark, data_dir, "fare_history")
     feed = read_table(spark, data_dir, "fare_corrections")
     backfill_table(feed, lambda stream: apply_corrections(sinks, stream, history))
     is_deleted = F.col("deletes") > 0

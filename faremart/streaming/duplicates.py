@@ -7,14 +7,18 @@ from faremart.functions.digests import content_digest
 from faremart.schemas import FIELDS
 
 
-def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Pass on one row per ``key``. There is no watermark, so no row is ever too late.
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` and Arrow batch, in the task that reads them. Only the key leaves the JVM.
 
     Streaming deduplication has no step before its shuffle, so all copies of a row would meet in one task.
-    They are first thinned out where they are read, to one per Arrow batch. Only the key leaves the JVM for that.
     """
     is_first_here = F.pandas_udf(lambda keys: ~keys.duplicated(), "boolean").asNondeterministic()
-    return rows.where(is_first_here(key)).dropDuplicates([key])
+    return rows.withColumn("_is_first", is_first_here(key)).where("_is_first").drop("_is_first")
+
+
+def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per ``key``. There is no watermark, so no row is ever too late."""
+    return thin_out(rows, key).dropDuplicates([key])
 
 
 def with_content(raw: DataFrame) -> DataFrame:

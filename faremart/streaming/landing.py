@@ -30,9 +30,9 @@ def watch_folder(sinks: Sinks, folder: str, extract_of: ExtractOf = each_file) -
     return sinks.publish(read_lines(sinks.warehouse.spark.readStream, folder), "landing", land)
 
 
-def stream_land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Let the archived deliveries arrive in a watched folder, and sum up what each of them landed."""
-    warehouse, backfill = Warehouse.scratch(spark), Backfill(spark)
+    warehouse, backfill = warehouse or Warehouse.scratch(spark), Backfill(spark)
     restore_extracts(spark, data_dir, backfill.waiting)
     backfill.run(lambda: watch_folder(Sinks(warehouse), backfill.inbox, archived_file_id))
 

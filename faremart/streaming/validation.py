@@ -18,7 +18,7 @@ from faremart.sources.lookups import landed_with_lookups
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Release, Warehouse
 from faremart.streaming.backfill import backfill_table
-from faremart.streaming.duplicates import drop_repeats, with_content
+from faremart.streaming.duplicates import drop_repeats, thin_out, with_content
 from faremart.streaming.runner import Sinks, state_on_disk
 
 _DESTINATIONS = ("clean", "rejects")
@@ -48,7 +48,7 @@ def maintain_airline_mart(
     Copies count once in both. Rows are validated and typed before the shuffle that finds copies, so that only
     the unusable ones carry their text through it.
     """
-    marked = with_reasons(with_content(raw), lookups, row_rules(settings))
+    marked = thin_out(with_reasons(with_content(raw), lookups, row_rules(settings)), "content")
     typed = typed_rows(marked, lookups, settings, F.col("content"), F.col("reasons"), F.struct(*RAW).alias("raw"))
     is_usable = F.col("reasons") == ""
     checked = typed.withColumn("reasons", F.when(is_usable, storage_problems()).otherwise(F.col("reasons")))
@@ -66,12 +66,12 @@ def maintain_airline_mart(
         release.replace("kpi_fare_by_airline", mart.withColumn("built_at", utc_now()))
 
     with state_on_disk(raw.sparkSession):
-        return sinks.publish(drop_repeats(narrow, "content").drop("content"), "airline_mart", fold_in)
+        return sinks.publish(narrow.dropDuplicates(["content"]).drop("content"), "airline_mart", fold_in)
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream ``raw_fares`` through the row rules, and return the table that each row ended up in."""
-    sinks = Sinks(Warehouse.scratch(spark))
+    sinks = Sinks(warehouse or Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
     backfill_table(raw, lambda stream: route_rows(sinks, stream, lookups))
     clean, rejects = (
@@ -80,17 +80,17 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.union(rejects)
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream ``raw_fares`` without its copies, and count the rows kept per batch and airline."""
-    sinks = Sinks(Warehouse.scratch(spark))
+    sinks = Sinks(warehouse or Warehouse.scratch(spark))
     backfill_table(read_table(spark, data_dir, "raw_fares"), lambda stream: keep_distinct_rows(sinks, stream))
     kept = sinks.warehouse.read("distinct_rows").fillna({"airline": ""})
     return kept.groupBy("batch_id", "airline").agg(F.count("*").alias("rows_kept"))
 
 
-def stream_airline_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airline_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream ``raw_fares`` into the airline fare mart, and return the mart as last published."""
-    sinks = Sinks(Warehouse.scratch(spark))
+    sinks = Sinks(warehouse or Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
     backfill_table(raw, lambda stream: maintain_airline_mart(sinks, stream, lookups))
     return sinks.warehouse.read("kpi_fare_by_airline").drop("avg_base_fare_bdt", "avg_tax_bdt", "built_at")

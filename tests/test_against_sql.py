@@ -1,12 +1,12 @@
 """Every job that has an SQL statement beside it returns what that statement does."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import faremart
+from faremart.jobs import all_jobs
 from tests.comparing import assert_matches_sql
 
 # On so little data a job mostly waits for Spark to plan and schedule, so several are run at a time.
@@ -14,13 +14,10 @@ JOBS_AT_ONCE = 5
 
 
 def _stated_jobs():
-    for found in pkgutil.walk_packages(faremart.__path__, "faremart."):
-        if found.name.endswith("_sql") and not found.name.endswith(".shared_sql"):
-            jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, statement in vars(importlib.import_module(found.name)).items():
-                job = getattr(jobs, name.lower(), None)
-                if name.isupper() and getattr(job, "__module__", None) == jobs.__name__:
-                    yield pytest.param(job, statement, id=job.__name__)
+    for name, job in all_jobs().items():
+        beside = f"{job.__module__}_sql"
+        if find_spec(beside) and (statement := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(job, statement, id=name)
 
 
 @pytest.fixture(scope="module")
