@@ -3,36 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faremart.functions.text import matches
-
 # A quote opens a field only as its first character; anywhere else it is ordinary text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
-
-_PARSER_OPTIONS = {"escape": '"', "lineSep": "\n"}
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
 
-# Spark's CSV parser gives up on a record with more fields than this.
+# Spark's CSV parser gives up on a record with more fields than this, and takes this character for a line's end.
 _PARSER_MAX_FIELDS = 20_480
+_PARSER_LINE_END = chr(0xFFFF)
 
 
 def leading_fields(record: Column, width: int) -> Column:
-    """The record's first fields, as a struct of text. An empty field and an absent one are both null."""
-    without_surplus = F.regexp_extract(record, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}", 0)
-    parsable = F.when(F.octet_length(record) < _PARSER_MAX_FIELDS, record).otherwise(without_surplus)
-    return F.from_csv(parsable, ", ".join(f"field_{i} string" for i in range(width)), _PARSER_OPTIONS)
+    """The record's first fields as a struct, from Spark's CSV parser.
 
+    An empty field and an absent one are both null, as are all fields of a record that the parser would misread.
+    """
+    is_parsable = (F.octet_length(record) < _PARSER_MAX_FIELDS) & ~record.contains(_PARSER_LINE_END)
+    layout = ", ".join(f"field_{i} string" for i in range(width))
+    return F.from_csv(F.when(is_parsable, record), layout, {"escape": '"'})
 
-def field_count(record: Column) -> Column:
-    """How many fields the record has, empty ones included."""
-    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
 
+def all_fields(record: Column) -> Column:
+    """Exactly the fields that any record has, as an array. This is slower than ``leading_fields``."""
 
-def header_names(header: Column) -> Column:
-    """All names in a header record, however many. A null or empty header has none."""
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    def unquoted(name: Column) -> Column:
-        inner = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit('""'), F.lit('"'))
-        return F.when(matches(name, _QUOTED), inner).otherwise(name)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"))
+    return F.transform(as_written, unquoted)
 
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(f",({_FIELD})"))
-    return F.when(header != "", F.transform(as_written, unquoted)).otherwise(F.array())
+
+def header_names(header: Column) -> Column:
+    """All names in a header record, however many. A null or empty header has none."""
+    return F.when(header != "", all_fields(header)).otherwise(F.array())

@@ -15,9 +15,6 @@ from faremart.schemas import FIELDS, ROW_KEY
 
 DUPLICATE_ROW = "DUPLICATE_ROW"
 
-# Row numbers are unique in a batch, so a block of this many numbers holds at most as many copies.
-ROWS_PER_BLOCK = 100_000
-
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """The key and fields of each batch's rows without their later copies, which collapse before the shuffle."""
@@ -30,13 +27,17 @@ def first_copies(rows: DataFrame) -> DataFrame:
 
 
 def _digests(raw: DataFrame, **about_content: Column) -> DataFrame:
-    """Each row's key, content digest and block, partitioned so that a set of copies is spread by block."""
+    """Each row's key, content digest and block, partitioned so that a set of copies is spread by block.
+
+    A row's block is the square root of its number. Of a batch of n rows, neither one block nor the list of all
+    blocks is then longer than about twice the square root of n.
+    """
     # With keys that cannot be null, the join in ``running`` adds no filter, and its sides share one shuffle.
     row_num = F.coalesce("raw_row_num", F.lit(0))
     return raw.select(
         content_digest(FIELDS).alias("content"),
         F.coalesce("batch_id", F.lit("")).alias("batch_id"),
-        F.coalesce(F.floor(row_num / ROWS_PER_BLOCK), F.lit(0)).alias("block"),
+        F.coalesce(F.floor(F.signum(row_num) * F.sqrt(F.abs(row_num.cast("double")))), F.lit(0)).alias("block"),
         row_num.alias("raw_row_num"),
         *[value.alias(name) for name, value in about_content.items()],
     ).repartition("content", "batch_id", *about_content, "block")

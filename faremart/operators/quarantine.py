@@ -64,7 +64,9 @@ def reasons_per_row(rejects: DataFrame) -> DataFrame:
 
 def clean_rows(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break none of the rules and are not later copies, in one scan and one shuffle."""
-    return first_copies(with_reasons(raw, lookups, rules).where(F.col("reasons") == ""))
+    # As a plain filter, the rules and what follows would be generated as one method too large for the JIT.
+    kept_if_clean = F.explode(F.when(F.col("reasons") == "", F.array(F.lit(True))))
+    return first_copies(with_reasons(raw, lookups, rules).select("*", kept_if_clean))
 
 
 def without_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:

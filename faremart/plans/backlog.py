@@ -21,10 +21,10 @@ from faremart.plans.rejects import publish_rejects
 from faremart.schemas import MONEY_TOTAL, ROUTE, TEXT_WIDTHS
 from faremart.session import concurrently
 from faremart.settings import DEFAULTS, RELAXED, Settings
-from faremart.sources.archive import archived_file_id, restore_extracts
+from faremart.sources.archive import archived_delivery
 from faremart.sources.extracts import Delivery
 from faremart.sources.lookups import landed_with_lookups, read_lookups
-from faremart.sources.scratch import materialize
+from faremart.sources.scratch import materialize, temporary_folder
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
 
@@ -196,8 +196,9 @@ def requested_refreshes(spark: SparkSession, data_dir: str, warehouse: Warehouse
         F.max_by("file_id", F.struct("delivered_at", "file_id")).alias("extract")
     )
     requests = read_table(spark, data_dir, "refresh_runs").join(by_path, "source_csv_path", "left")
-    delivery = Delivery.read(spark, restore_extracts(spark, data_dir), archived_file_id)
-    return run_requests(warehouse or Warehouse.scratch(spark), requests, delivery, read_lookups(spark, data_dir))
+    with temporary_folder(spark) as scratch:
+        delivery = archived_delivery(spark, data_dir, scratch)
+        return run_requests(warehouse or Warehouse.scratch(spark), requests, delivery, read_lookups(spark, data_dir))
 
 
 def refresh_landed_batches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

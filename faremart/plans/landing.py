@@ -10,11 +10,11 @@ from faremart.functions.times import utc_now
 from faremart.operators.headers import header_problems
 from faremart.operators.lookups import Lookups, review_entries
 from faremart.session import concurrently
-from faremart.sources.archive import archived_file_id, restore_extracts
+from faremart.sources.archive import archived_delivery
 from faremart.sources.exports import EXACT_CSV
 from faremart.sources.extracts import Delivery
 from faremart.sources.lookups import read_lookup_csv
-from faremart.sources.scratch import materialize_measured, scratch_folder
+from faremart.sources.scratch import materialize_measured, scratch_folder, temporary_folder
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
 
@@ -76,8 +76,8 @@ def seed(warehouse: Warehouse, airports_csv: str, allowed_values_csv: str) -> tu
 
 def land_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land the archived deliveries from CSV, and return their records as read back."""
-    delivery = Delivery.read(spark, restore_extracts(spark, data_dir), archived_file_id)
-    raw = land(warehouse or Warehouse.scratch(spark), delivery)
+    with temporary_folder(spark) as scratch:
+        raw = land(warehouse or Warehouse.scratch(spark), archived_delivery(spark, data_dir, scratch))
     return raw.select(F.col("extract").alias("file_id"), "raw_row_num", *schemas.FIELDS)
 
 

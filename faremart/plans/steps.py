@@ -16,35 +16,30 @@ from faremart.plans.marts import publish_all_marts
 from faremart.plans.refresh import Refresh, mart_overview, table_inventory
 from faremart.schemas import AMOUNTS, CATEGORY_FIELDS, FIELDS, MONEY_TOTAL, RAW_AMOUNTS, ROUTE, ROW_KEY
 from faremart.settings import NUMBER_PATTERN, RELAXED, Settings
-from faremart.sources.archive import archived_file_id, restore_extracts
-from faremart.sources.extracts import Delivery
+from faremart.sources.archive import archived_delivery, archived_file_id, restored_extracts
 from faremart.sources.lookups import landed_with_lookups, read_lookups
 from faremart.sources.scratch import materialize
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    return Delivery.read(spark, restore_extracts(spark, data_dir), archived_file_id)
-
-
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records and characters of text each accepted CSV file gives."""
     characters = F.sum(F.length(F.concat_ws("", *FIELDS)))
-    files = _delivery(spark, data_dir).records().groupBy(F.col("extract").alias("file_id"))
+    files = archived_delivery(spark, data_dir).records().groupBy(F.col("extract").alias("file_id"))
     return files.agg(F.count("*").alias("records"), characters.alias("characters"))
 
 
 def column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted file and landing column, the records that its header and their length supplied it for."""
-    files = _delivery(spark, data_dir).records().groupBy(F.col("extract").alias("file_id"))
+    files = archived_delivery(spark, data_dir).records().groupBy(F.col("extract").alias("file_id"))
     supplied = files.agg(*[F.count(field).alias(field) for field in FIELDS])
     return supplied.unpivot("file_id", list(FIELDS), "column_name", "records")
 
 
 def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """When all files land as one batch: the file behind each row number, and the row's fingerprint."""
-    records = _delivery(spark, data_dir).records(as_one_batch=True)
+    records = archived_delivery(spark, data_dir).records(as_one_batch=True)
     return records.select("raw_row_num", F.col("extract").alias("file_id"), fingerprint(FIELDS).alias("fingerprint"))
 
 
@@ -311,9 +306,10 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_refresh(spark: SparkSession, data_dir: str, settings: Settings = RELAXED) -> DataFrame:
     """How far a refresh from all archived deliveries gets: its status, and the rows in each of its tables."""
     warehouse, status = Warehouse.scratch(spark), "published"
+    run = Refresh(warehouse, "gated_refresh", read_lookups(spark, data_dir), settings)
     try:
-        run = Refresh(warehouse, "gated_refresh", read_lookups(spark, data_dir), settings)
-        run.from_csv(restore_extracts(spark, data_dir), archived_file_id)
+        with restored_extracts(spark, data_dir) as folder:
+            run.from_csv(folder, archived_file_id)
     except RefreshError as error:
         status = error.status
     inventory = table_inventory(warehouse, ("raw", "rejects", "staging", "fact", *marts.MART_NAMES))

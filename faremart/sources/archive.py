@@ -1,22 +1,25 @@
 """Deliveries that were archived as two tables, ``extract_files`` and ``extract_lines``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.operators.joins import broadcast_if_small
-from faremart.sources.scratch import scratch_folder
+from faremart.sources.extracts import Delivery
+from faremart.sources.scratch import temporary_folder
 from faremart.sources.tables import read_table
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def restore_extracts(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """Write the archived deliveries back out as CSV, in a new folder, and return that folder.
+def restore_extracts(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write the archived deliveries back out as CSV, in a new folder.
 
     Each delivery becomes a subfolder of chunks that concatenate to the original, so that even a very large
     one is written in parallel. Read them with ``archived_file_id`` as the extract's name.
     """
-    folder = folder or f"{scratch_folder(spark)}/extracts"
     files = read_table(spark, data_dir, "extract_files")
     # Readers take one leading mark for the file's encoding signature, so a mark in the text needs another.
     header = F.regexp_replace(F.coalesce("header_line", F.lit("")), rf"\A{_BYTE_ORDER_MARK}", "$0$0")
@@ -34,9 +37,22 @@ def restore_extracts(spark: SparkSession, data_dir: str, folder: str | None = No
         .write.partitionBy("file_id")
         .text(folder)
     )
-    return folder
 
 
 def archived_file_id(path: Column) -> Column:
     """The ``file_id`` of the delivery that a restored chunk belongs to."""
     return F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).cast("long")
+
+
+@contextmanager
+def restored_extracts(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder that holds the archived deliveries as CSV for as long as the block runs."""
+    with temporary_folder(spark) as scratch:
+        restore_extracts(spark, data_dir, f"{scratch}/extracts")
+        yield f"{scratch}/extracts"
+
+
+def archived_delivery(spark: SparkSession, data_dir: str, scratch: str | None = None) -> Delivery:
+    """The archived deliveries as read from CSV, each named by its ``file_id``."""
+    with restored_extracts(spark, data_dir) as folder:
+        return Delivery.read(spark, folder, archived_file_id, scratch)

@@ -51,7 +51,8 @@ def write_returned_rows(rejected: DataFrame, folder: str) -> None:
     """Write raw rows with their ``reasons`` as CSV in the source layout, in one subfolder per batch."""
     columns = [F.col(name).alias(header) for header, name in _RETURNED_COLUMNS.items()]
     (
-        rejected.select("batch_id", *columns)
+        # Not every file system takes every character in a name.
+        rejected.select(F.url_encode("batch_id").alias("batch_id"), *columns)
         .hint("rebalance", "batch_id")
         .write.partitionBy("batch_id")
         .options(**EXACT_CSV, lineSep="\n")
@@ -63,4 +64,5 @@ def read_returned_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Read such files back. CSV has no null, so a null field comes back as the empty string."""
     layout = {**dict.fromkeys(_RETURNED_COLUMNS, "string"), "Row Number": "bigint", "batch_id": "string"}
     rows = spark.read.schema(ddl(layout)).options(**EXACT_CSV, lineSep="\n").csv(folder)
-    return rows.toDF(*_RETURNED_COLUMNS.values(), "batch_id").fillna("")
+    named = rows.toDF(*_RETURNED_COLUMNS.values(), "batch_id")
+    return named.withColumn("batch_id", F.url_decode("batch_id")).fillna("")

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from faremart.errors import MissingFile
-from faremart.functions.csv import field_count, leading_fields
+from faremart.functions.csv import all_fields, leading_fields
 from faremart.operators.headers import check_headers, header_problems
 from faremart.operators.joins import broadcast_if_small, bytes_in_memory
 from faremart.schemas import FIELDS
@@ -162,13 +162,12 @@ def _bind_fields(records: DataFrame) -> DataFrame:
         .withColumn("parsed", leading_fields(F.col("record"), len(FIELDS)))
         .withColumn("texts", F.array("parsed.*"))
     )
-    # A record whose last expected field has text is not short, which spares counting its fields.
+    # If the last expected field has text, none is absent, and the parser's nulls are all empty fields.
     is_complete = F.expr("get(texts, array_max(positions)) IS NOT NULL")
-    width = F.when(is_complete, len(FIELDS)).otherwise(field_count(F.col("record")))
     texts = ", ".join(f"coalesce(parsed.field_{i}, '')" for i in range(len(FIELDS)))
+    given = F.when(is_complete, F.expr(f"array({texts})")).otherwise(all_fields(F.col("record")))
     fields = [f"get(given, get(positions, {i})) AS {name}" for i, name in enumerate(FIELDS)]
-    given = parsed.withColumn("given", F.slice(F.expr(f"array({texts})"), 1, width))
-    return given.selectExpr("extract", "raw_row_num", *fields)
+    return parsed.withColumn("given", given).selectExpr("extract", "raw_row_num", *fields)
 
 
 def _without_carriage_return(line: Column) -> Column:

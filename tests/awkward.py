@@ -60,7 +60,7 @@ def _raw_fares(rng):
         "c unstorable": distinct_raw_rows(5) + [raw_row(days_before_departure="1.5")],
         "d free": distinct_raw_rows(5) + [raw_row(total_fare_bdt="0")],
         "e all bad": [raw_row(airline=None)] * 3,
-        "007": rng.sample(faulty, 10),
+        "007 é": rng.sample(faulty, 10),
     }
     rows = []
     for batch_id, members in batches.items():

@@ -4,6 +4,7 @@ import pytest
 
 from faremart import schemas
 from faremart.cli import main
+from faremart.sources.databases import embedded_database
 from tests.builders import AIRPORTS, ALLOWED, csv_line, distinct_raw_rows, raw_row, write_csv
 
 
@@ -60,3 +61,26 @@ def test_one_unsound_lookup_keeps_both_from_being_published(run, seed, airports)
 def test_mistakes_are_reported_by_their_status(run, tmp_path):
     assert run("seed", "--airports", f"{tmp_path}/a.csv", "--allowed-values", f"{tmp_path}/b.csv")[2].startswith("no_file")
     assert run("refresh", "fares.csv", "--run-id", "early")[2].startswith("no_table")
+
+
+def test_settings_can_come_from_a_file_and_are_checked_first(run, tmp_path):
+    (tmp_path / "settings").write_text("--fare-tolerance=-1\n")
+    assert run("refresh", "fares.csv", "--run-id", "early", f"@{tmp_path}/settings")[2].startswith("bad_parameter")
+
+
+def test_any_listed_job_can_be_run_into_the_warehouse(spark, run, sample_dir, tmp_path):
+    assert "kpi_fare_by_airline" in run("jobs")[1]
+    assert run("run", "kpi_fare_by_airline", sample_dir, "--output", f"{tmp_path}/result")[0] == 0
+    airlines = spark.read.parquet(f"{tmp_path}/result").count()
+    assert f"|{airlines} " in run("sql", "SELECT count(*) FROM kpi_fare_by_airline")[1]
+    assert run("run", "no_such_job", sample_dir)[2].startswith("bad_parameter")
+
+
+def test_published_tables_are_pushed_to_a_database(spark, run, seed, tmp_path):
+    seed(AIRPORTS)
+    with embedded_database(spark) as database:
+        (tmp_path / "analytics.toml").write_text(f'url = "{database.url}"\ntext_type = "VARCHAR(255)"')
+        for _ in range(2):
+            status, output, _ = run("push", f"{tmp_path}/analytics.toml", "--tables", "airports")
+        assert (status, json.loads(output), database.count("airports")) == (0, {"airports": 4}, 4)
+        assert run("push", f"{tmp_path}/analytics.toml")[2].startswith("no_table")

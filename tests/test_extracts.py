@@ -24,10 +24,11 @@ def landed(spark, path, **options):
     return [tuple(row) for row in records.orderBy("extract", "raw_row_num").drop("extract").collect()]
 
 
-@pytest.mark.parametrize("terminator", ["\n", "\r\n"])
-def test_one_file_in_many_splits_keeps_its_records_and_their_order(spark, tmp_path, configure, terminator):
+@pytest.mark.parametrize(("terminator", "lines_per_batch"), [("\n", 7), ("\r\n", 10_000)])
+def test_one_file_in_many_splits_keeps_its_records_in_order(spark, tmp_path, configure, terminator, lines_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_batch)
     rng = random.Random(terminator)
-    pieces = ["", " ", "a", "é😀", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", "#", "\t", "x" * 40 + "\n"]
+    pieces = ["", " ", "a", "é😀", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", "#", "\t", "\uffff", "x" * 40 + "\n"]
 
     def record():
         values = ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.choice([1, 5, 17, 17, 20]))]

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faremart.errors import BadParameter
-from faremart.functions.csv import field_count, header_names
+from faremart.functions.csv import all_fields, header_names
 from faremart.functions.digests import content_digest, fingerprint
 from faremart.functions.numbers import mean_money, must_fit, premium_pct
 from faremart.functions.text import stripped
@@ -75,7 +75,7 @@ def test_separators_in_the_text_forge_the_fingerprint_but_not_the_digest(spark):
 def test_header_names_are_those_that_the_csv_module_reads(spark, names, quoting):
     line = csv_line(names, quoting=quoting)
     assert next(csv.reader([line])) == names
-    assert evaluate(spark, header_names(F.lit(line)), field_count(F.lit(line))) == [names, len(names)]
+    assert evaluate(spark, header_names(F.lit(line)), all_fields(F.lit(line))) == [names, names]
 
 
 @pytest.mark.parametrize(

@@ -76,8 +76,7 @@ def test_a_rule_of_ones_own_is_applied_like_any_other(table):
     assert explain_breaches(raw, [rule]).collect() == [("b1", 1, "RETIRED_AIRCRAFT", "retired", '{"type":"Kite 100"}')]
 
 
-def test_copies_are_numbered_through_many_blocks(table, monkeypatch):
-    monkeypatch.setattr(duplicates, "ROWS_PER_BLOCK", 4)
+def test_copies_are_numbered_through_many_blocks(table):
     rows = [raw_row(number, airline=[None, "", "A"][number % 3]) for number in range(60, 0, -1)]
     rows.append(raw_row(99, airline="A", batch_id="b2"))
     found = duplicates.occurrences(table("raw_fares", rows)).collect()
