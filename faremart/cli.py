@@ -19,7 +19,7 @@ from faremart.plans.refresh import Refresh, table_inventory
 from faremart.plans.transfer import push_tables
 from faremart.session import build_session
 from faremart.settings import Settings
-from faremart.sources.catalog import run_sql
+from faremart.sources.catalog import expose, run_sql
 from faremart.sources.databases import Database
 from faremart.sources.lookups import published_lookups
 from faremart.sources.warehouse import Warehouse
@@ -70,6 +70,11 @@ def _push(options: argparse.Namespace) -> None:
     print(json.dumps(push_tables(warehouse, database, options.tables)))
 
 
+def _expose(options: argparse.Namespace) -> None:
+    """Point views in Spark's catalog at the published tables."""
+    expose(_warehouse(options), options.namespace)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run a statement over the published tables."""
     warehouse = _warehouse(options)
@@ -139,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     pushing.add_argument("connection", type=Path, help="a TOML file with the JDBC url and a table of properties")
     pushing.add_argument("--tables", nargs="+", default=["fact", *MART_NAMES])
 
+    command("expose", _expose).add_argument("namespace")
+
     querying = command("sql", _sql)
     querying.add_argument("statement")
     querying.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")

@@ -16,9 +16,14 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(rf"\A(?:{pattern})\z")), F.lit(False))
 
 
+def strip(text: Column | str) -> Column:
+    """The text without surrounding Unicode white space."""
+    return F.regexp_replace(text, _SURROUNDING_WHITE_SPACE, "")
+
+
 def stripped(text: Column | str) -> Column:
-    """The text without surrounding Unicode white space, or null if nothing is left."""
-    return F.nullif(F.regexp_replace(text, _SURROUNDING_WHITE_SPACE, ""), F.lit(""))
+    """The same, but null if nothing is left."""
+    return F.nullif(strip(text), F.lit(""))
 
 
 def airport_key(code: Column | str) -> Column:

@@ -36,6 +36,7 @@ class _Segment:
     wording: tuple[str, ...] = ()
 
     def split(self, cut: Row) -> list["_Segment"]:
+        """The sales that meet one more condition, and those that do not."""
         if cut.attribute == _LEAD:
             test, sides = F.col(_LEAD) <= int(cut.value), (f"{_LEAD} <= {cut.value}", f"{_LEAD} > {cut.value}")
         else:

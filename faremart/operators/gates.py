@@ -116,7 +116,7 @@ def storage_findings(typed: DataFrame) -> DataFrame:
     return values.union(keys).select(*ROW_KEY, parts[0].alias("column_name"), parts[1].alias("problem"))
 
 
-def failed_batches(typed: DataFrame) -> DataFrame:
+def failed_batches(typed: DataFrame, assertions: Sequence[Assertion] = FARE_ASSERTIONS) -> DataFrame:
     """One row per batch that fails a check: whether it is ``unstorable``, and all its ``failures`` in words."""
     findings = storage_findings(typed).groupBy("batch_id", "column_name", "problem").count()
     unstorable = findings.select(
@@ -124,7 +124,8 @@ def failed_batches(typed: DataFrame) -> DataFrame:
         F.lit(True).alias("unstorable"),
         F.format_string("%s: %s in %d rows", "column_name", "problem", "count").alias("failure"),
     )
-    out_of_range = check_columns(typed).where(~F.col("passed")).select(
+    failed = check_columns(typed, assertions).where("NOT passed")
+    out_of_range = failed.select(
         "batch_id",
         F.lit(False).alias("unstorable"),
         F.format_string("%s: %s is %s", "column_name", "measure", F.col("observed").cast("string")),
@@ -153,6 +154,7 @@ def schema_drift(live_columns: DataFrame, declared: Sequence[str] = tuple(FACT))
 
 
 def describe_drift(table: str, missing: Sequence[str], extra: Sequence[str]) -> str:
+    """How a table differs from its declaration, in words."""
     if missing or extra:
         return f"{table} has drifted: missing {list(missing)}, extra {list(extra)}"
     return f"{table} has drifted: its columns are in another order"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremart.functions.text import is_blank, label_key, matches, stripped
+from faremart.functions.text import is_blank, label_key, matches, strip, stripped
 from faremart.functions.times import MICROS_PER_SECOND, micros_between
 from faremart.operators.lookups import airport_codes, listed_labels
 from faremart.schemas import CATEGORY_FIELDS, FIELDS, ROUTE, ROW_KEY
@@ -88,8 +88,8 @@ def airport_consistency(fares: DataFrame, airports_as_text: DataFrame) -> DataFr
         .agg(F.sum("count").alias("count"))
     )
     entries = airports_as_text.select(
-        F.upper(stripped("airport_code")).alias("airport_code"),
-        stripped("airport_name").alias("airport_name"),
+        F.upper(strip("airport_code")).alias("airport_code"),
+        strip("airport_name").alias("airport_name"),
         F.expr("stack(2, 'source', is_origin, 'destination', is_destination) AS (airport_role, flag)"),
     )
     names = entries.select("airport_code", "airport_name", F.lit(True).alias("name_listed")).distinct()

@@ -46,10 +46,13 @@ def explain_breaches(rows: DataFrame, rules: Sequence[Rule], lookups: Lookups |
     )
 
 
-def reject_records(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
-    """One record per row and broken rule, over all twelve rules. A duplicate's record has no payload."""
+def reject_records(
+    raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, extra_rules: Sequence[Rule] = ()
+) -> DataFrame:
+    """One record per row and broken rule, over the twelve rules and any more. A duplicate's record has no payload."""
+    breaches = explain_breaches(raw, [*row_rules(settings), *extra_rules], lookups)
     copies = later_copies(raw).select(*ROW_KEY, "reason_code", "reason_detail")
-    return explain_breaches(raw, row_rules(settings), lookups).unionByName(copies, allowMissingColumns=True)
+    return breaches.unionByName(copies, allowMissingColumns=True)
 
 
 def joined_codes(codes: Column) -> Column:

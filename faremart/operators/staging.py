@@ -29,6 +29,7 @@ def text_columns() -> dict[str, Column]:
 
 
 def time_columns(settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """Departure and arrival as zone-less times."""
     return {
         f"{event}_at": parse_time(F.col(f"{event}_datetime"), settings.time_pattern, settings.time_format)
         for event in ("departure", "arrival")
@@ -36,6 +37,7 @@ def time_columns(settings: Settings = DEFAULTS) -> dict[str, Column]:
 
 
 def measure_columns() -> dict[str, Column]:
+    """The duration to four places, and the lead time if it is written as a whole number."""
     return {name: F.col(name).try_cast(TYPED[name]) for name in ("duration_hrs", "days_before_departure")}
 
 

@@ -1,6 +1,6 @@
 """What the exact jobs in ``audits`` must return, as DuckDB SQL."""
 
-from faremart.plans.shared_sql import ALL_FIELDS, FARE, LOOKUPS, numeric, ratio, strip, text_list, trim
+from faremart.plans.shared_sql import ALL_FIELDS, FARE, LOOKUPS, bare, numeric, ratio, strip, text_list, trim
 from faremart.schemas import CATEGORY_FIELDS, FIELDS
 
 
@@ -58,7 +58,7 @@ QUALIFY first_batch_id < batch_id"""
 
 AIRPORT_CONSISTENCY_AUDIT = f"""
 WITH entries AS (
-    SELECT upper({strip("airport_code")}) AS code, {strip("airport_name")} AS listed_name,
+    SELECT upper({bare("airport_code")}) AS code, {bare("airport_name")} AS listed_name,
            {strip("is_origin")} AS is_origin, {strip("is_destination")} AS is_destination
     FROM ref_airports),
 uses AS (
@@ -85,7 +85,8 @@ WHERE abs(gap_seconds) > 60"""
 
 AIRLINE_SPELLING_GROUPS = f"""
 WITH RECURSIVE spellings AS (
-    SELECT airline, count(*) AS bookings, replace(lower(airline), ' ', '') AS folded FROM fare_history GROUP BY airline),
+    SELECT airline, count(*) AS bookings, replace(lower(airline), ' ', '') AS folded
+    FROM fare_history GROUP BY airline),
 links AS MATERIALIZED (
     SELECT a.airline AS one, b.airline AS other
     FROM spellings a JOIN spellings b ON {_one_edit_apart("a.folded", "b.folded")}),

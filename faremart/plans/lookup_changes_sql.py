@@ -18,7 +18,8 @@ _DECIDING_FIRST = "ORDER BY changed_at DESC, change_id DESC, lookup_detail NULLS
 _ENTRIES = f"""{_EDITS},
 entries AS (
     SELECT field_name, lookup_value, lookup_detail, change_id FROM edits
-    QUALIFY row_number() OVER (PARTITION BY field_name, lookup_value {_DECIDING_FIRST}) = 1 AND change_type = 'upsert')"""
+    QUALIFY row_number() OVER (PARTITION BY field_name, lookup_value {_DECIDING_FIRST}) = 1
+        AND change_type = 'upsert')"""
 
 MERGE_LOOKUP_CHANGES = f"WITH {_ENTRIES} FROM entries"
 

@@ -1,4 +1,4 @@
-"""What those jobs in ``network`` that plain SQL can state must return, as DuckDB SQL."""
+"""What the jobs in ``network`` must return, as DuckDB SQL."""
 
 ONWARD_CONNECTIONS = """
 SELECT a.batch_id, a.raw_row_num, count(b.batch_id) AS onward_rows,
@@ -8,6 +8,39 @@ FROM fare_history a LEFT JOIN fare_history b
  AND b.departure_at BETWEEN a.arrival_at + INTERVAL 1 HOUR AND a.arrival_at + INTERVAL 6 HOUR
 GROUP BY ALL"""
 
+CHEAPEST_FARE_PATHS = """
+WITH RECURSIVE legs AS (
+    SELECT source_code AS a, destination_code AS b, min(total_fare_reported_bdt) AS price
+    FROM fare_history WHERE a <> b AND total_fare_reported_bdt > 0 GROUP BY ALL),
+walks AS (
+    SELECT a, b, 1 AS legs, price::DECIMAL(18, 2) AS price FROM legs
+    UNION ALL
+    SELECT w.a, l.b, w.legs + 1, min(w.price + l.price) FROM walks w JOIN legs l ON l.a = w.b AND l.b <> w.a
+    WHERE w.legs < (SELECT count(DISTINCT a) FROM legs) GROUP BY ALL)
+SELECT a AS source_code, b AS destination_code, min(price) AS cheapest_bdt,
+       arg_min(legs, (price, legs)) AS cheapest_legs, min(legs) AS fewest_legs,
+       (min(price) FILTER (legs = 1))::DECIMAL(12, 2) AS direct_bdt
+FROM walks GROUP BY a, b"""
+
+# The error shrinks by the damping factor with every step, so after 200 it is below 1e-14.
+AIRPORT_IMPORTANCE = """
+WITH RECURSIVE routes AS (
+    SELECT source_code AS a, destination_code AS b, count(*) AS bookings FROM fare_history GROUP BY ALL),
+airports AS (
+    SELECT code, sum(outgoing)::BIGINT AS outgoing_bookings, sum(incoming)::BIGINT AS incoming_bookings,
+           1 / count(*) OVER () AS even_share
+    FROM (SELECT a AS code, bookings AS outgoing, 0 AS incoming FROM routes UNION ALL SELECT b, 0, bookings FROM routes)
+    GROUP BY code),
+moves AS MATERIALIZED (
+    SELECT x.code AS a, y.code AS b, 0.15 * x.even_share + 0.85 * CASE WHEN x.outgoing_bookings = 0 THEN x.even_share
+                                     ELSE coalesce(bookings, 0) / x.outgoing_bookings END AS chance
+    FROM airports x JOIN airports y ON true LEFT JOIN routes r ON r.a = x.code AND r.b = y.code),
+scores AS (
+    SELECT code, 0 AS step, even_share AS score FROM airports
+    UNION ALL SELECT b, step + 1, sum(score * chance) FROM scores JOIN moves ON a = code WHERE step < 200 GROUP BY ALL)
+SELECT code AS airport_code, score, outgoing_bookings, incoming_bookings
+FROM scores JOIN airports USING (code) WHERE step = 200"""
+
 ROUTE_NETWORK_GROUPS = """
 WITH RECURSIVE routes AS (SELECT DISTINCT source_code AS a, destination_code AS b FROM fare_history),
 links AS (FROM routes UNION SELECT b, a FROM routes),

@@ -27,7 +27,8 @@ SELECT grouping(airline, travel_class, seasonality)::INTEGER AS grouping_level,
        count(DISTINCT (source_code, destination_code)) AS routes, count(*) FILTER ({IS_FLAGGED}) AS discrepancy_rows
 FROM fare_history GROUP BY CUBE (airline, travel_class, seasonality) HAVING count(*) > 0"""
 
-_SORTED_MARKETS = f"markets AS (SELECT {_MARKET}, count(*) AS n, list_sort(list({FARE})) AS sorted FROM fares GROUP BY ALL)"
+_SORTED_MARKETS = f"""
+markets AS (SELECT {_MARKET}, count(*) AS n, list_sort(list({FARE})) AS sorted FROM fares GROUP BY ALL)"""
 
 ROUTE_FARE_PERCENTILES = f"""
 WITH {_FOLDED}, {_SORTED_MARKETS}

@@ -13,31 +13,43 @@ FINGERPRINT = "md5(concat_ws(chr(31), " + ", ".join(f"coalesce({field}, chr(30))
 
 
 def text_list(values) -> str:
+    """A list literal of texts that hold no quote."""
     return "[" + ", ".join(f"'{value}'" for value in values) + "]"
 
 
-def strip(text: str) -> str:
+def bare(text: str) -> str:
+    """The text without surrounding Unicode white space."""
     white = r"[\pZ\t-\r\x{85}]+"
-    return f"nullif(regexp_replace({text}, '^{white}|{white}$', '', 'g'), '')"
+    return f"regexp_replace({text}, '^{white}|{white}$', '', 'g')"
+
+
+def strip(text: str) -> str:
+    """The same, but null if nothing is left."""
+    return f"nullif({bare(text)}, '')"
 
 
 def trim(text: str) -> str:
+    """The text without surrounding spaces."""
     return f"trim({text}, ' ')"
 
 
 def blank(text: str) -> str:
+    """Null, empty or only spaces."""
     return f"(coalesce({trim(text)}, '') = '')"
 
 
 def numeric(text: str) -> str:
+    """Whether the whole text is a plain decimal number."""
     return f"coalesce(regexp_full_match({text}, '[+-]?[0-9]+([.][0-9]+)?'), false)"
 
 
 def small_integer(text: str) -> str:
+    """Optionally signed digits as a smallint, or null."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS SMALLINT) END"
 
 
 def real_time(text: str) -> str:
+    """The time that the text names in the feed's exact form, or null."""
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
 
@@ -50,10 +62,12 @@ def ratio(numerator: str, denominator: str, places: int) -> str:
 
 
 def mean(amount: str, over: str = "") -> str:
+    """The mean of an amount, rounded once to money."""
     return f"{ratio(f'sum({amount}) {over} * 100', f'count(*) {over} * 100', 2)}::DECIMAL(12, 2)"
 
 
 def premium(total: str, rows: str, base_total: str, base_rows: str) -> str:
+    """By how many percent one mean exceeds another; 0 without a base."""
     gap = f"100 * (({total} * 100)::HUGEINT * {base_rows} - ({base_total} * 100)::HUGEINT * {rows})"
     return f"CASE WHEN {base_total} <> 0 THEN {ratio(gap, f'({base_total} * 100)::HUGEINT * {rows}', 3)} ELSE 0 END"
 
@@ -67,10 +81,12 @@ allowed AS (
 
 
 def listed_airport(code: str) -> str:
+    """Whether a raw code is among the ``airports``."""
     return f"EXISTS (FROM airports WHERE code = upper({trim(code)}))"
 
 
 def listed_label(field: str) -> str:
+    """Whether a raw category field is among the ``allowed`` values."""
     return f"EXISTS (FROM allowed WHERE field = '{field}' AND label = lower({trim(field)}))"
 
 
@@ -170,6 +186,7 @@ def breaches(*codes: str, raw: str = "raw_fares") -> str:
 
 
 def occurrences(raw: str = "raw_fares") -> str:
+    """Each row with its number among its batch's identical rows."""
     return f"""
     SELECT *, row_number() OVER copies AS occurrence, min(raw_row_num) OVER copies AS first_row_num,
            'DUPLICATE_ROW' AS reason_code, 'occurrence #' || occurrence || ' of an identical row' AS reason_detail
@@ -248,7 +265,9 @@ def _csv_fields(record: str) -> str:
                 FOR field IN regexp_extract_all(',' || {record}, ',("(?:[^"]|"")*"|[^,]*)', 1)]"""
 
 
-_BOUND_FIELDS = ", ".join(f"fields[list_position(names, '{name}')] AS {field}" for name, field in FIELD_OF_HEADER.items())
+_BOUND_FIELDS = ", ".join(
+    f"fields[list_position(names, '{name}')] AS {field}" for name, field in FIELD_OF_HEADER.items()
+)
 
 LANDED = f"""
 headers AS (
@@ -272,6 +291,7 @@ one_batch AS MATERIALIZED (
 
 
 def fare_mart(fact: str) -> str:
+    """The airline fare mart of a fact table."""
     return f"""
     SELECT airline, count(*) AS bookings, {mean(FARE)} AS avg_total_fare_bdt,
            min({FARE}) AS min_total_fare_bdt, max({FARE}) AS max_total_fare_bdt,
@@ -282,8 +302,9 @@ def fare_mart(fact: str) -> str:
 
 def marts(fact: str) -> str:
     """The four marts of a fact table as named queries, and their ``overview``."""
-    regular = f"FROM {fact} WHERE seasonality = 'Regular'"
-    over_regular = premium(f"sum({FARE})", "count(*)", f"(SELECT sum({FARE}) {regular})", f"(SELECT count(*) {regular})")
+    figures = (f"sum({FARE})", "count(*)")
+    regular = [f"(SELECT {figure} FROM {fact} WHERE seasonality = 'Regular')" for figure in figures]
+    over_regular = premium(*figures, *regular)
     return f"""
 kpi_fare_by_airline AS ({fare_mart(fact)}),
 kpi_seasonal_variation AS (

@@ -1,10 +1,11 @@
-"""The layers in Spark's catalog: as declared tables, and as names that a user's SQL can use."""
+"""The layers in Spark's catalog: as declared tables, and as views that a user's SQL can name."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart import schemas
+from faremart.sources.warehouse import Warehouse
 
 DECLARED_TABLES = {
     "airports": schemas.AIRPORTS,
@@ -28,6 +29,19 @@ def declare(spark: SparkSession, namespace: str, location: str) -> None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(namespace, name)} ({schemas.ddl(columns)}) USING parquet")
 
 
+def expose(warehouse: Warehouse, namespace: str) -> None:
+    """Point a catalog view at each published table, for readers that have only SQL. Repeat it after a release."""
+    spark, stored = warehouse.spark, warehouse.tables()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified(namespace)}")
+    for name, table in stored.items():
+        if table.schema and table.parts:
+            folders = [qualified("parquet", warehouse.root.path(folder)) for folder in table.parts.values()]
+            rows = " UNION ALL ".join(f"SELECT * FROM {folder}" for folder in folders)
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(namespace, name)} AS {rows}")
+            # Unlike replacing a view, altering it leaves no moment at which it does not exist.
+            spark.sql(f"ALTER VIEW {qualified(namespace, name)} AS {rows}")
+
+
 def run_sql(spark: SparkSession, statement: str, layers: Mapping[str, DataFrame]) -> DataFrame:
     """Answer a statement over the named layers, which stay registered as temporary views of the session."""
     for name, layer in layers.items():

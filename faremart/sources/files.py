@@ -15,9 +15,11 @@ class Folder:
         self.location = self._root.toString()
 
     def path(self, name: str) -> str:
+        """The full path, as Spark's readers and writers take it."""
         return f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
         return self._store.exists(self._resolve(name))
 
     def names(self, name: str = ".") -> list[str]:
@@ -27,9 +29,11 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._resolve(name)))
 
     def create(self, name: str) -> None:
+        """Make a subfolder, and any above it that are missing."""
         self._store.mkdirs(self._resolve(name))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._store.open(self._resolve(name))
         try:
             return bytes(stream.readAllBytes()).decode()

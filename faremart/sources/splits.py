@@ -51,8 +51,11 @@ def mark_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, pieces in groupby(_cut_between_splits(batches), key=lambda piece: (piece["path"][0], piece["start"][0])):
         first, inside, records = None, np.array([[False], [True]]), np.array([[0], [0]])
         for piece in pieces:
-            first = first or piece[:1].to_pylist()[0]
             after = _ends_inside(piece["line"], inside)
+            if first is None:
+                [first] = piece[:1].to_pylist()
+                # A header that goes on in the next line keeps its break, so that its last name cannot pass.
+                first["first_line"] = first["line"] + (b"\n" if after[0, 0] else b"")
             before = np.hstack([inside, after[:, :-1]])
             empty = np.asarray(pc.is_in(piece["line"], pa.array([b"", b"\r"])))
             counts = records + np.cumsum(~before & ~empty, axis=1)
@@ -61,7 +64,7 @@ def mark_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = {"split": np.full(len(piece), first["position"]), "summary": pa.nulls(len(piece), _SUMMARY)}
             marks = _per_case(record=np.ma.array(counts, mask=~before & empty), fragment=before | after)
             yield pa.record_batch({"position": piece["position"], "line": piece["line"], **lines, **marks}, MARKED)
-        summary = {**first, "first_line": first["line"], **_per_case(records=records[:, 0], open=inside[:, 0])}
+        summary = {**first, **_per_case(records=records[:, 0], open=inside[:, 0])}
         yield pa.RecordBatch.from_pylist([{"split": first["position"], "summary": summary}], MARKED)
 
 

@@ -43,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self._abandoned: list[str] = []
+        self._last_seen: tuple[int, dict[str, StoredTable]] = (0, {})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -108,19 +109,24 @@ class Warehouse:
         return tables[name]
 
     def _latest_release(self) -> tuple[int, dict[str, StoredTable]]:
-        files = [name for name in self.root.names(_RELEASES) if name.endswith(".json")]
-        if not files:
-            return 0, {}
-        listed = json.loads(self.root.read_text(f"{_RELEASES}/{files[-1]}"))
-        tables = {name: StoredTable(**table) for name, table in listed.items()}
-        return int(files[-1].removesuffix(".json")), tables
+        """Releases are numbered without gaps, so they are listed only until the first one has been seen."""
+        seen, tables = self._last_seen
+        files = [] if seen else self.root.names(_RELEASES)
+        number = max((int(name.removesuffix(".json")) for name in files if name.endswith(".json")), default=seen)
+        while self.root.exists(_release_file(number + 1)):
+            number += 1
+        if number != seen:
+            listed = json.loads(self.root.read_text(_release_file(number)))
+            tables = {name: StoredTable(**table) for name, table in listed.items()}
+            self._last_seen = (number, tables)
+        return number, dict(tables)
 
     def _commit(self, release: "Release", number: int) -> None:
         draft = f"{_RELEASES}/{uuid.uuid4().hex}.draft"
         listed = {name: asdict(table) for name, table in release.tables.items()}
         self.root.write_text(draft, json.dumps(listed))
         try:
-            self.root.rename(draft, f"{_RELEASES}/{number:012d}.json")
+            self.root.rename(draft, _release_file(number))
         except FileExistsError as taken:
             self.root.remove(draft)
             self._discard(release)
@@ -211,8 +217,10 @@ class Release:
         return {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in children}
 
 
-def _read(
-    spark: SparkSession, root: Folder, table: StoredTable, parts: Collection[str] | None = None
-) -> DataFrame:
+def _release_file(number: int) -> str:
+    return f"{_RELEASES}/{number:012d}.json"
+
+
+def _read(spark: SparkSession, root: Folder, table: StoredTable, parts: Collection[str] | None = None) -> DataFrame:
     folders = [root.path(folder) for part, folder in table.parts.items() if parts is None or part in parts]
     return spark.read.schema(StructType.fromJson(table.schema)).parquet(*folders)

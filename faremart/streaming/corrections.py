@@ -27,24 +27,25 @@ def apply_corrections(sinks: Sinks, feed: DataFrame, fares: DataFrame) -> Stream
     micro-batch reads only the fare batches that it mentions, and writes only their parts again.
     """
     spark = fares.sparkSession
+    batches = materialize(fares.select("batch_id").distinct().withColumn("part", _batch_part()))
 
     def upsert(release: Release, micro_batch: DataFrame) -> None:
         with temporary_folder(spark) as scratch:
-            _upsert(release, materialize(micro_batch, scratch), fares)
+            arrived = materialize(micro_batch, scratch)
+            parts = dict(batches.join(arrived.select("batch_id").distinct(), "batch_id").collect())
+            meant = fares.where(F.col("batch_id").isin(list(parts))).select(*ROW_KEY, *AMOUNTS)
+            _upsert(release, arrived, meant, set(parts.values()))
 
     with state_on_disk(spark):
         return sinks.publish(drop_repeats(feed, "correction_id"), "fare_corrections", upsert)
 
 
-def _upsert(release: Release, arrived: DataFrame, fares: DataFrame) -> None:
-    parts = dict(arrived.select("batch_id").dropna().distinct().select("batch_id", _batch_part()).collect())
-    meant = fares.where(F.col("batch_id").isin(list(parts))).select(*ROW_KEY, *AMOUNTS)
-    touched = set(parts.values())
-    earlier = release.read("corrected_fares", touched) if "corrected_fares" in release.tables else None
+def _upsert(release: Release, arrived: DataFrame, meant: DataFrame, parts: set[str]) -> None:
+    earlier = release.read("corrected_fares", parts) if "corrected_fares" in release.tables else None
     rows = corrections.with_effects(meant, corrections.net_effects(arrived, earlier), "inner")
     concurrently(
-        fares.sparkSession,
-        lambda: release.replace_parts("corrected_fares", rows, _batch_part(), touched),
+        meant.sparkSession,
+        lambda: release.replace_parts("corrected_fares", rows, _batch_part(), parts),
         lambda: release.append("corrections_set_aside", corrections.set_aside(meant, arrived)),
     )
 

@@ -11,7 +11,8 @@ from tests.builders import AIRPORTS, ALLOWED, HEADERS, csv_line, csv_record, dis
 SPRING_FORWARD = datetime(2026, 3, 8)
 
 _NUMBERS = [
-    *("+5", "-0.0", "0", "-1", "1e5", ".5", "5.", " 5", "5\n", "1,000", "N/A", "48", "48.00000000004", "48.00000000005"),
+    *("+5", "-0.0", "0", "-1", "1e5", ".5", "5.", " 5", "5\n", "1,000", "N/A"),
+    *("48", "48.00000000004", "48.00000000005"),
     *("-0.00000000004", "-0.00000000005", "1.00499999999999", "10.0", "32767", "32768", "9999999999.994"),
     *("9999999999.995", "1150.01", "1150.0100000001", "1150.00575", "116149.99", "116150", "9" * 60, "-" + "9" * 60),
     "1." + "3" * 200,
@@ -73,7 +74,8 @@ def _raw_fares(rng):
 
 def _extracts():
     backwards, short = HEADERS[::-1], [name for name in HEADERS if name != "Class"]
-    odd_lines = ["", "   ", ",,,", '""', "Alder Air,AAA", csv_line(HEADERS), csv_record(raw_row()) + ",more," + "x" * 3000]
+    too_wide = csv_record(raw_row()) + ",more," + "x" * 3000
+    odd_lines = ["", "   ", ",,,", '""', "Alder Air,AAA", csv_line(HEADERS), too_wide]
     named = [csv_record(raw_row(source_name=name)) for name in (*_NAMES, 'a\n\n"b"\n,c')]
     files = {
         -1: (csv_line(HEADERS), [csv_record(row) for row in distinct_raw_rows(30)] + named + odd_lines),
@@ -85,6 +87,7 @@ def _extracts():
         14: ("\N{BYTE ORDER MARK}" + csv_line(HEADERS), [csv_record(raw_row())]),
         15: ("", [csv_line(HEADERS), csv_record(raw_row())]),
         16: (None, []),
+        17: (csv_line([*HEADERS[:-1], f"{HEADERS[-1]}\n"]), [csv_record(raw_row())]),
     }
     return {
         "extract_files": [(n, f"in box/{n}.csv", SPRING_FORWARD, header) for n, (header, _) in files.items()],
@@ -95,22 +98,26 @@ def _extracts():
 
 def _refresh_runs():
     requests = [(n, None, None) for n in (-1, 2, 10, 11, 12, 13, 14, 15, 16, 404)]
-    requests += [(-1, None, "1"), (10, None, "1"), (11, "0.3", "0"), (11, "0.2999", None), (2, "-1", None), (2, None, "2")]
+    requests += [(-1, None, "1"), (10, None, "1"), (11, "0.3", "0"), (11, "0.2999", None)]
+    requests += [(2, "-1", None), (2, None, "2")]
     runs = [
         (f"run {i:02d}", SPRING_FORWARD, f"in box/{n}.csv", *[value and Decimal(value) for value in values])
         for i, (n, *values) in enumerate(requests)
     ]
-    return runs + [("x" * 65, SPRING_FORWARD, "in box/2.csv", None, None), ("no path", SPRING_FORWARD, None, None, None)]
+    long_id = ("x" * 65, SPRING_FORWARD, "in box/2.csv", None, None)
+    return [*runs, long_id, ("no path", SPRING_FORWARD, None, None, None)]
 
 
 def _fare_history(rng):
-    airlines = ["Alder Air"] * 6 + ["alder air", "AlderAir", "Alder Ai", "Aldér Ai", "Birch Jet", "Birch Jets", "", "Ｚ", "😀"]
+    airlines = ["Alder Air"] * 6 + ["alder air", "AlderAir", "Alder Ai", "Aldér Ai", "Birch Jet", "Birch Jets"]
+    airlines += ["", "Ｚ", "😀"]
     routes = [("AAA", "BBB")] * 5 + [("BBB", "AAA"), ("BBB", "CCC"), ("BBB", "DDD"), ("CCC", "CCC"), ("EEE", "FFF")] * 2
     totals = ["0", "-20.01", "0.01", "250", "999.99", "1000", "1000", "1000.01", "4000", "4000.01", "64000.25"]
     rows = []
     for number in range(400):
         source, destination = rng.choice(routes)
-        departure = SPRING_FORWARD + timedelta(days=rng.choice([0, 0, 0, 1, 2, 27, 28, 31, 365]), hours=rng.randrange(14))
+        day = rng.choice([0, 0, 0, 1, 2, 27, 28, 31, 365])
+        departure = SPRING_FORWARD + timedelta(days=day, hours=rng.randrange(14))
         total = rng.choice(totals)
         gap = timedelta(seconds=rng.choice([0, 0, 0, 0, 60, 60.5, -60.5, 3540, 3661, -3600]))
         rows.append(
@@ -133,7 +140,8 @@ def _fare_history(rng):
                 loaded_at=SPRING_FORWARD - timedelta(days=rng.randrange(2)),
             )
         )
-    return rows + [fare(1, batch_id="é", airline="Only Once", source_code="NEW", departure_at=datetime(1969, 12, 31, 23))]
+    before_1970 = datetime(1969, 12, 31, 23)
+    return [*rows, fare(1, batch_id="é", airline="Only Once", source_code="NEW", departure_at=before_1970)]
 
 
 def _fare_corrections(rng, history):
@@ -187,7 +195,8 @@ def tables(seed=1):
         "ref_airports": AIRPORTS
         + [(" aaa\t", "AAA field", "0", "x"), ("\N{IDEOGRAPHIC SPACE}fff", None, "99999", "-0"), (None, "x", "", None)],
         "ref_allowed_values": ALLOWED
-        + [(" STOPOVERS ", "one stop\n", "+2"), ("stopovers", "Regular", "1.5"), (None, "Cargo", None), ("other", "x", "")],
+        + [(" STOPOVERS ", "one stop\n", "+2"), ("stopovers", "Regular", "1.5")]
+        + [(None, "Cargo", None), ("other", "x", "")],
         "lookup_changes": _lookup_changes(rng),
         "fare_history": history,
         "fare_corrections": _fare_corrections(rng, history),

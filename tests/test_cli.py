@@ -21,8 +21,9 @@ def run(spark, tmp_path, capsys):
 @pytest.fixture
 def seed(run, tmp_path):
     def with_airports(airports):
-        for name, header, rows in [("airports", schemas.AIRPORTS, airports), ("allowed", schemas.ALLOWED_VALUES, ALLOWED)]:
-            (tmp_path / f"{name}.csv").write_text("\n".join(map(csv_line, [header, *rows])))
+        files = {"airports": [schemas.AIRPORTS, *airports], "allowed": [schemas.ALLOWED_VALUES, *ALLOWED]}
+        for name, rows in files.items():
+            (tmp_path / f"{name}.csv").write_text("\n".join(map(csv_line, rows)))
         return run("seed", "--airports", f"{tmp_path}/airports.csv", "--allowed-values", f"{tmp_path}/allowed.csv")
 
     return with_airports
@@ -59,7 +60,8 @@ def test_one_unsound_lookup_keeps_both_from_being_published(run, seed, airports)
 
 
 def test_mistakes_are_reported_by_their_status(run, tmp_path):
-    assert run("seed", "--airports", f"{tmp_path}/a.csv", "--allowed-values", f"{tmp_path}/b.csv")[2].startswith("no_file")
+    absent = f"{tmp_path}/absent.csv"
+    assert run("seed", "--airports", absent, "--allowed-values", absent)[2].startswith("no_file")
     assert run("refresh", "fares.csv", "--run-id", "early")[2].startswith("no_table")
 
 

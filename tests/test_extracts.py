@@ -5,11 +5,15 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from faremart.errors import MissingFile
 from faremart.schemas import FIELD_OF_HEADER, FIELDS, REQUIRED_HEADERS
 from faremart.sources.extracts import Delivery, read_lines
+from faremart.sources.splits import mark_lines
 from tests.builders import HEADERS, csv_line, csv_record, distinct_raw_rows, raw_row, write_csv
 
 
@@ -43,6 +47,19 @@ def test_one_file_in_many_splits_keeps_its_records_in_order(spark, tmp_path, con
     assert landed(spark, tmp_path) == read_plainly(text)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text(alphabet='a,"', max_size=6), min_size=1, max_size=12), st.integers(1, 5))
+def test_lines_are_grouped_as_the_standard_library_groups_them_however_quotes_fall(lines, lines_per_batch):
+    rows = [{"line": line.encode(), "path": "f", "start": 0, "position": n} for n, line in enumerate(lines)]
+    batches = pa.Table.from_pylist(rows).to_batches(lines_per_batch)
+    *marked, last = pa.Table.from_batches(mark_lines(batches)).to_pylist()
+
+    reader = csv.reader(f"{line}\n" for line in lines)
+    last_lines = [reader.line_num for record in reader if record]
+    assert list({row["record_0"]: row["position"] + 1 for row in marked if row["record_0"]}.values()) == last_lines
+    assert last["summary"]["records_0"] == len(last_lines)
+
+
 def test_a_stray_quote_swallows_no_other_record(spark, tmp_path, configure):
     lines = [csv_line(HEADERS), 'Alder Air,AAA,5" seats', *[csv_record(row) for row in distinct_raw_rows(50)]]
     text = "\n".join([*lines, 'Birch Jet,5" seats,"two\nlines",BBB', 'Cedar,"BBB"'])

@@ -34,7 +34,8 @@ def total(hundredths):
 
 def test_a_mean_just_below_a_tie_is_not_rounded_twice(spark):
     rows = 10**12
-    means = [mean_money(total(sign * hundredths), F.lit(rows)) for sign in (1, -1) for hundredths in (rows // 2 - 1, rows // 2)]
+    sums = [sign * hundredths for sign in (1, -1) for hundredths in (rows // 2 - 1, rows // 2)]
+    means = [mean_money(total(hundredths), F.lit(rows)) for hundredths in sums]
     assert evaluate(spark, *means) == [0, Decimal("0.01"), 0, Decimal("-0.01")]
 
 
@@ -55,7 +56,8 @@ def test_a_figure_that_does_not_fit_fails_by_name(spark, configure, ansi):
 
 def test_times_in_a_daylight_saving_gap_stay_as_written(spark):
     usual = parse_time(F.lit("2026-03-08 02:30:00"))
-    custom = [parse_time(F.lit(text), "[0-9/]+ [0-9.]+", "dd/MM/yyyy HH.mm") for text in ("08/03/2026 02.30", "30/02/2026 02.30")]
+    texts = ("08/03/2026 02.30", "30/02/2026 02.30")
+    custom = [parse_time(F.lit(text), "[0-9/]+ [0-9.]+", "dd/MM/yyyy HH.mm") for text in texts]
     assert evaluate(spark, usual, *custom) == [datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 2, 30), None]
 
 

@@ -20,8 +20,9 @@ def test_a_mean_on_a_tie_rounds_away_from_zero(cells):
 
 
 def test_the_season_baseline_is_the_label_spelled_exactly(cells):
-    rows = cells(fare(1, "100"), fare(2, "200"), fare(3, "50", seasonality="regular"), fare(4, "200", seasonality="Fair"))
-    found = {row.seasonality: (row.is_peak_season, row.vs_regular_pct) for row in marts.seasonal_variation(rows).collect()}
+    others = [fare(3, "50", seasonality="regular"), fare(4, "200", seasonality="Fair")]
+    mart = marts.seasonal_variation(cells(fare(1, "100"), fare(2, "200"), *others))
+    found = {row.seasonality: (row.is_peak_season, row.vs_regular_pct) for row in mart.collect()}
     assert found == {"Regular": (False, 0), "regular": (False, Decimal("-66.667")), "Fair": (True, Decimal("33.333"))}
 
 
@@ -56,5 +57,5 @@ def test_the_route_mart_takes_only_the_new_batches_of_an_offer(table, warehouse)
     first, second = fare(1, "100"), fare(1, "200", batch_id="b2", airline="Birch Jet")
     for offer in ([first], [first, second], [second]):
         fold_into_route_mart(warehouse, table("fare_history", offer))
-    mart = warehouse.read("kpi_popular_routes")
-    assert mart.select("bookings", "avg_total_fare_bdt", "airlines_serving", "previous_rank").collect() == [(2, 150, 2, 1)]
+    [route] = warehouse.read("kpi_popular_routes").collect()
+    assert (route.bookings, route.avg_total_fare_bdt, route.airlines_serving, route.previous_rank) == (2, 150, 2, 1)

@@ -74,7 +74,8 @@ def test_factor_effects_are_the_ridge_solution(table, monkeypatch, rows, fetched
     monkeypatch.setattr(effects, "FETCHED_PAIRS", fetched_pairs)
     fares = awkward.tables()["fare_history"][:rows]
     found = {row[:2]: row[2:] for row in effects.factor_effects(table("fare_history", fares)).collect()}
-    assert found == {level: pytest.approx(figures, rel=1e-9) for level, figures in ridge_by_least_squares(fares).items()}
+    expected = ridge_by_least_squares(fares)
+    assert found == {level: pytest.approx(figures, rel=1e-9) for level, figures in expected.items()}
 
 
 def test_discrepancy_risk_ranks_flagged_rows_first_and_is_calibrated(spark, training_dir, history):
@@ -148,7 +149,12 @@ def test_the_forecast_beats_each_routes_mean(spark, training_dir, history):
 
 @pytest.mark.parametrize(
     ("sizes", "forecast"),
-    [([5, 5, 5], []), ([2, 9, 9, 9], [2, 2, 2]), ([2, 4, 6, 1, 10, 1, 1, 1], [12, 14, 16]), ([9, 5, 7, 7, 7], [1, 0, 0])],
+    [
+        ([5, 5, 5], []),
+        ([2, 9, 9, 9], [2, 2, 2]),
+        ([2, 4, 6, 1, 10, 1, 1, 1], [12, 14, 16]),
+        ([9, 5, 7, 7, 7], [1, 0, 0]),
+    ],
 )
 def test_the_forecast_follows_the_trend_of_earlier_batches_only(table, sizes, forecast):
     rows = [fare(n, batch_id=str(batch)) for batch, size in enumerate(sizes) for n in range(size)]
@@ -160,8 +166,10 @@ def test_planted_markup_rules_are_found_and_their_conditions_run(table):
     rng = random.Random(5)
     rows = []
     for number in range(3000):
-        source, airline, lead = rng.choice(["Web", "Agent's Desk", "Reseller", "App"]), rng.choice("ABCD"), rng.randrange(20)
-        total = "118" if source == "Reseller" else "107.5" if (source, airline) == ("Agent's Desk", "B") and lead < 8 else "100"
+        source = rng.choice(["Web", "Agent's Desk", "Reseller", "App"])
+        airline, lead = rng.choice("ABCD"), rng.randrange(20)
+        is_late_at_desk = (source, airline) == ("Agent's Desk", "B") and lead < 8
+        total = "118" if source == "Reseller" else "107.5" if is_late_at_desk else "100"
         sale = {"booking_source": source, "airline": airline, "days_before_departure": lead}
         rows.append(fare(number, total, base_fare_bdt=Decimal(100), **sale))
     fares = table("fare_history", rows)

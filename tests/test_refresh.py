@@ -1,12 +1,16 @@
 """The whole job, from CSV files to marts."""
 
+import operator
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from faremart import errors, schemas
+from faremart.operators.gates import Assertion
 from faremart.operators.marts import MART_NAMES
+from faremart.operators.rules import Rule
 from faremart.plans import refresh
 from faremart.plans.backlog import refresh_batches, requested_refreshes, stage_passing_batches
 from faremart.plans.refresh import Refresh, Summary
@@ -90,8 +94,19 @@ def test_a_run_that_dies_among_the_marts_publishes_nothing_and_can_resume(wareho
 def test_resuming_under_another_tolerance_does_not_reuse_stale_flags(warehouse, lookups, half_bad):
     Refresh(warehouse, "run", lookups, RELAXED).from_csv(half_bad)
     assert warehouse.read("fact").where("has_fare_discrepancy").count() == 1
+    before = locations(warehouse, "raw", "rejects")
     Refresh(warehouse, "run", lookups, Settings("0.6", fare_tolerance=500), resume=True).from_csv(half_bad)
     assert warehouse.read("fact").where("NOT has_fare_discrepancy").count() == 13
+    assert locations(warehouse, "raw", "rejects") == before
+
+
+def test_a_refresh_takes_rules_and_assertions_of_its_own(table, warehouse, lookups):
+    last_minute = Rule("LAST_MINUTE", F.col("days_before_departure") == "1", F.lit("booked too late"), {})
+    at_most_two_days = Assertion("days_before_departure", "max", operator.le, 2)
+    run = Refresh(warehouse, "run", lookups, RELAXED, extra_rules=[last_minute], assertions=[at_most_two_days])
+    with pytest.raises(errors.FailedChecks, match="days_before_departure: max is 3"):
+        run.from_records(table("raw_fares", distinct_raw_rows(3)))
+    assert warehouse.read("rejects").select("raw_row_num", "reason_code").collect() == [(1, "LAST_MINUTE")]
 
 
 @pytest.mark.parametrize(
@@ -104,8 +119,9 @@ def test_resuming_under_another_tolerance_does_not_reuse_stale_flags(warehouse,
     ],
 )
 def test_rows_that_fail_a_check_publish_nothing(warehouse, lookups, tmp_path, rows, error, message):
+    run = Refresh(warehouse, "run", lookups, Settings(reject_rate_threshold=1))
     with pytest.raises(error, match=message):
-        Refresh(warehouse, "run", lookups, Settings(reject_rate_threshold=1)).from_csv(write_csv(tmp_path / "f.csv", rows))
+        run.from_csv(write_csv(tmp_path / "f.csv", rows))
     assert not any(name in warehouse for name in PUBLISHED)
 
 

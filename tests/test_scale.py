@@ -1,6 +1,7 @@
 """What makes the jobs hold up on a cluster: lean plans, hot keys spread over tasks, and a way beyond broadcasts."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,19 @@ from faremart.operators import duplicates, joins
 from faremart.operators.quarantine import explain_breaches, tally
 from faremart.operators.rules import row_rules
 from faremart.operators.staging import staged_rows
-from faremart.plans import audits, landing, landing_sql, marts, network, network_sql, pricing, pricing_sql
-from faremart.plans import rejects, staging, staging_sql
+from faremart.plans import (
+    audits,
+    landing,
+    landing_sql,
+    marts,
+    network,
+    network_sql,
+    pricing,
+    pricing_sql,
+    rejects,
+    staging,
+    staging_sql,
+)
 from faremart.sources.extracts import Delivery
 from faremart.sources.lookups import landed_with_lookups
 from faremart.streaming.duplicates import thin_out, with_content
@@ -72,7 +84,7 @@ def test_staging_takes_one_scan_and_one_shuffle(plan, landed):
     assert (steps.count("raw_fares.parquet"), steps.count("Exchange hashpartitioning")) == (1, 1)
 
 
-@pytest.mark.parametrize("validate", [staged_rows, lambda *landed: tally(*landed, ["batch_id"])], ids=["stage", "count"])
+@pytest.mark.parametrize("validate", [staged_rows, partial(tally, by=["batch_id"])], ids=["stage", "count"])
 def test_the_generated_code_for_validation_can_be_compiled(plan, landed, validate):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(validate(*landed), "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT

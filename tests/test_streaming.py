@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from faremart.streaming.corrections import apply_corrections
 from faremart.streaming.landing import watch_folder
 from faremart.streaming.monitoring import track_bursts
 from faremart.streaming.runner import Sinks
-from faremart.streaming.validation import keep_distinct_rows, maintain_airline_mart
+from faremart.streaming.validation import keep_distinct_rows, maintain_airline_mart, route_rows
 from tests.builders import HEADERS, arrow_table, distinct_raw_rows, fare, raw_row, write_csv
 from tests.comparing import bag
 
@@ -66,10 +67,32 @@ def test_each_file_lands_once_even_if_its_micro_batch_is_offered_twice(sinks, tm
     watch_folder(sinks, str(folder)).awaitTermination()
 
     landed = sinks.warehouse.read("landed").selectExpr("right(extract, 5)", "raw_row_num", "days_before_departure")
-    assert bag(landed.collect()) == [(name, n, str(n)) for name, rows in [("a.csv", 2), ("b.csv", 3)] for n in range(1, rows + 1)]
+    numbers = {"a.csv": (1, 2), "b.csv": (1, 2, 3)}
+    assert bag(landed.collect()) == [(name, n, str(n)) for name in numbers for n in numbers[name]]
     assert sinks.warehouse.read("refused_files").select("problem", "header_name").collect() == [("missing", "Airline")]
 
 
+def test_landing_a_micro_batch_leaves_nothing_in_the_scratch_folder(spark, sinks, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    write_csv(tmp_path / "inbox" / "a.csv", distinct_raw_rows(2))
+    watch_folder(sinks, str(tmp_path / "inbox")).awaitTermination()
+    assert set(scratch.iterdir()) == before
+
+
+def test_each_row_is_routed_once_even_if_its_micro_batch_is_offered_twice(sinks, raw, lookups, monkeypatch):
+    raw.deliver(raw_row(1))
+    die_after_publishing(monkeypatch, lambda: route_rows(sinks, raw.stream, lookups))
+    assert sinks.warehouse.read("rejects").isEmpty()
+    raw.deliver(raw_row(2), raw_row(3, total_fare_bdt=" N/A"))
+    route_rows(sinks, raw.stream, lookups).awaitTermination()
+
+    routed = sinks.warehouse.snapshot()
+    assert bag(routed["clean"].select("raw_row_num").collect()) == [(1,), (2,)]
+    assert routed["rejects"].select("raw_row_num", "total_fare_bdt").collect() == [(3, " N/A")]
+    assert sinks.warehouse.unused_folders() == []
+
+
 def test_a_copy_is_recognised_after_a_restart_however_late(sinks, raw):
     years_earlier = datetime(2001, 1, 1)
     waves = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faremart.errors import ConcurrentWrite, MissingTable
 from faremart.plans.layers import adhoc_sql, ordered_export
 from faremart.plans.rejects import rejected_rows_export
-from faremart.sources.catalog import DECLARED_TABLES, declare
+from faremart.sources.catalog import DECLARED_TABLES, declare, expose
 from faremart.sources.scratch import materialize
 from faremart.sources.tables import INPUT_TABLES
 from faremart.sources.warehouse import Warehouse
@@ -76,6 +76,16 @@ def test_declaring_creates_typed_tables_and_alters_none(spark, tmp_path):
     assert spark.table("declared.staging").dtypes == list(DECLARED_TABLES["staging"].items())
 
 
+def test_a_catalog_view_follows_its_table_each_time_that_it_is_exposed(spark, warehouse):
+    warehouse.publish("numbers", spark.range(2))
+    expose(warehouse, "exposed")
+    with warehouse.release() as release:
+        release.replace("numbers", spark.range(5, 8), F.col("id") % 2)
+    assert ids(spark.table("exposed.numbers")) == [0, 1]
+    expose(warehouse, "exposed")
+    assert sorted(spark.table("exposed.numbers").collect()) == [(5,), (6,), (7,)]
+
+
 def test_sql_reaches_lookups_and_marts(spark, sample_dir):
     statement = """SELECT (SELECT sum(bookings) FROM kpi_popular_routes) = (SELECT count(*) FROM fact),
                           (SELECT count(*) > 0 FROM airports), (SELECT count(*) > 0 FROM allowed_values)"""
