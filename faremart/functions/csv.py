@@ -11,25 +11,29 @@ _PARSER_MAX_FIELDS = 20_480
 _PARSER_LINE_END = chr(0xFFFF)
 
 
+def is_parsable(record: Column) -> Column:
+    """Whether ``leading_fields`` can be trusted with the record."""
+    return (F.octet_length(record) < _PARSER_MAX_FIELDS) & ~record.contains(_PARSER_LINE_END)
+
+
 def leading_fields(record: Column, width: int) -> Column:
-    """The record's first fields as a struct, from Spark's CSV parser.
+    """The record's first fields as a struct, from Spark's CSV parser. Empty and absent ones are both null."""
+    return F.from_csv(record, ", ".join(f"field_{i} string" for i in range(width)), {"escape": '"'})
+
 
-    An empty field and an absent one are both null, as are all fields of a record that the parser would misread.
-    """
-    is_parsable = (F.octet_length(record) < _PARSER_MAX_FIELDS) & ~record.contains(_PARSER_LINE_END)
-    layout = ", ".join(f"field_{i} string" for i in range(width))
-    return F.from_csv(F.when(is_parsable, record), layout, {"escape": '"'})
+def fields_as_written(record: Column) -> Column:
+    """All of the record's fields as an array, still with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"))
 
 
 def all_fields(record: Column) -> Column:
-    """Exactly the fields that any record has, as an array. This is slower than ``leading_fields``."""
+    """All fields of any record as an array. This is slower than ``leading_fields``."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"))
-    return F.transform(as_written, unquoted)
+    return F.transform(fields_as_written(record), unquoted)
 
 
 def header_names(header: Column) -> Column:

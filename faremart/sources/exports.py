@@ -22,6 +22,9 @@ EXACT_CSV = {
 # The columns of the files that go back to the data owner: the source layout, and why each row came back.
 _RETURNED_COLUMNS = {**FIELD_OF_HEADER, "Row Number": "raw_row_num", "Reasons": "reasons"}
 
+# Further rows go to a further file. Each then opens in a spreadsheet, and is little work for one task.
+_RETURNED_ROWS_PER_FILE = 50_000
+
 # Spark pads a file's task number to five digits, so names sort in task order only up to here.
 _MOST_ORDERED_FILES = 100_000
 
@@ -50,14 +53,9 @@ def read_ordered(spark: SparkSession, folder: str) -> DataFrame:
 def write_returned_rows(rejected: DataFrame, folder: str) -> None:
     """Write raw rows with their ``reasons`` as CSV in the source layout, in one subfolder per batch."""
     columns = [F.col(name).alias(header) for header, name in _RETURNED_COLUMNS.items()]
-    (
-        # Not every file system takes every character in a name.
-        rejected.select(F.url_encode("batch_id").alias("batch_id"), *columns)
-        .hint("rebalance", "batch_id")
-        .write.partitionBy("batch_id")
-        .options(**EXACT_CSV, lineSep="\n")
-        .csv(folder)
-    )
+    # Not every file system takes every character in a name.
+    files = rejected.select(F.url_encode("batch_id").alias("batch_id"), *columns).write.partitionBy("batch_id")
+    files.options(**EXACT_CSV, lineSep="\n", maxRecordsPerFile=_RETURNED_ROWS_PER_FILE).csv(folder)
 
 
 def read_returned_rows(spark: SparkSession, folder: str) -> DataFrame:

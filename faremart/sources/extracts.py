@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from faremart.errors import MissingFile
-from faremart.functions.csv import all_fields, leading_fields
+from faremart.functions.csv import all_fields, fields_as_written, is_parsable, leading_fields
 from faremart.operators.headers import check_headers, header_problems
 from faremart.operators.joins import broadcast_if_small, bytes_in_memory
 from faremart.schemas import FIELDS
@@ -25,6 +25,8 @@ from faremart.sources.splits import MARKED, mark_lines
 ExtractOf = Callable[[Column], Column]
 """Names the extract that a file's path belongs to. Files of one extract are its chunks, in name order."""
 
+_RECORD = ("extract", "raw_row_num", "positions")
+
 
 def each_file(path: Column) -> Column:
     """Every file is an extract of its own, named by its path."""
@@ -87,7 +89,11 @@ class Delivery:
         splits = self._splits.where("accepted").select(
             "split", "extract", "split_no", "begins_inside", "positions", rows_before
         )
-        return _bind_fields(_assemble_records(self._lines.join(broadcast_if_small(splits, self._splits_size), "split")))
+        lines = _number_records(self._lines.join(broadcast_if_small(splits, self._splits_size), "split"))
+        is_ordinary = ~F.col("fragment") & is_parsable(F.col("line"))
+        records = _parse_single_lines(lines.where(is_ordinary)).union(_join_up_and_parse(lines.where(~is_ordinary)))
+        by_header = [f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(FIELDS)]
+        return records.selectExpr("extract", "raw_row_num", *by_header)
 
     def _refuse_files_without_lines(self, paths: list[str], extract_of: ExtractOf) -> None:
         """A file of no bytes shows only in the listing, which unlike a line's path spells out an empty host name."""
@@ -141,33 +147,34 @@ def _chain_splits(lines: DataFrame, extract_of: ExtractOf) -> DataFrame:
     )
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Drop headers and empty lines, number the rest, and join up the records that span lines."""
-    keys = ["extract", "raw_row_num", "positions"]
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Drop headers and empty lines, and give every other line the number of its record."""
     marks = {"line": F.col("line").cast("string"), "record": _as_begun("record"), "fragment": _as_begun("fragment")}
-    numbered = (
+    return (
         lines.withColumns(marks)
         .where("record IS NOT NULL AND (split_no > 1 OR record > 1)")
         .withColumn("raw_row_num", F.expr("rows_before + record - int(split_no = 1)"))
     )
-    joined_up = F.expr(r"array_join(sort_array(collect_list(struct(split_no, position, line))).line, '\n') AS line")
-    spanning = numbered.where("fragment").groupBy(*keys).agg(joined_up)
-    return numbered.where("NOT fragment").select(*keys, "line").union(spanning)
 
 
-def _bind_fields(records: DataFrame) -> DataFrame:
-    """Parse each record, and pick every field from the position that its own header gives it."""
+def _parse_single_lines(lines: DataFrame) -> DataFrame:
+    """The ``fields`` of ordinary records, from Spark's CSV parser."""
     parsed = (
-        records.withColumn("record", _without_carriage_return(F.col("line")))
-        .withColumn("parsed", leading_fields(F.col("record"), len(FIELDS)))
+        lines.withColumn("line", _without_carriage_return(F.col("line")))
+        .withColumn("parsed", leading_fields(F.col("line"), len(FIELDS)))
         .withColumn("texts", F.array("parsed.*"))
     )
-    # If the last expected field has text, none is absent, and the parser's nulls are all empty fields.
+    # A record whose last expected field has text is not short, which spares counting its fields.
     is_complete = F.expr("get(texts, array_max(positions)) IS NOT NULL")
+    width = F.when(is_complete, len(FIELDS)).otherwise(F.size(fields_as_written(F.col("line"))))
     texts = ", ".join(f"coalesce(parsed.field_{i}, '')" for i in range(len(FIELDS)))
-    given = F.when(is_complete, F.expr(f"array({texts})")).otherwise(all_fields(F.col("record")))
-    fields = [f"get(given, get(positions, {i})) AS {name}" for i, name in enumerate(FIELDS)]
-    return parsed.withColumn("given", given).selectExpr("extract", "raw_row_num", *fields)
+    return parsed.select(*_RECORD, F.slice(F.expr(f"array({texts})"), 1, width).alias("fields"))
+
+
+def _join_up_and_parse(lines: DataFrame) -> DataFrame:
+    """The ``fields`` of any records, however many lines and splits they span."""
+    record = F.expr(r"array_join(sort_array(collect_list(struct(split_no, position, line))).line, '\n')")
+    return lines.groupBy(*_RECORD).agg(all_fields(_without_carriage_return(record)).alias("fields"))
 
 
 def _without_carriage_return(line: Column) -> Column:

@@ -7,13 +7,13 @@ from faremart.functions.digests import content_digest
 from faremart.schemas import FIELDS
 
 
-def thin_out(rows: DataFrame, key: str) -> DataFrame:
+def thin_out(rows: DataFrame, *key: str) -> DataFrame:
     """Keep one row per ``key`` and Arrow batch, in the task that reads them. Only the key leaves the JVM.
 
     Streaming deduplication has no step before its shuffle, so all copies of a row would meet in one task.
     """
     is_first_here = F.pandas_udf(lambda keys: ~keys.duplicated(), "boolean").asNondeterministic()
-    return rows.withColumn("_is_first", is_first_here(key)).where("_is_first").drop("_is_first")
+    return rows.withColumn("_is_first", is_first_here(F.struct(*key))).where("_is_first").drop("_is_first")
 
 
 def drop_repeats(rows: DataFrame, key: str) -> DataFrame:

@@ -40,20 +40,32 @@ def keep_distinct_rows(sinks: Sinks, raw: DataFrame) -> StreamingQuery:
         return sinks.publish(kept, "distinct_rows", lambda release, rows: release.append("distinct_rows", rows))
 
 
+def mart_inputs(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each row's ``content`` and what the airline mart needs of it, or else its ``reasons`` and ``raw`` text.
+
+    This comes before the shuffle that finds copies, so that only unusable rows carry their text through it.
+    """
+    # Copies share their reasons. Naming them keeps the rules in a generated method apart from the typing.
+    marked = thin_out(with_reasons(with_content(raw), lookups, row_rules(settings)), "content", "reasons")
+    typed = typed_rows(marked, lookups, settings, F.col("content"), F.col("reasons"), F.struct(*RAW).alias("raw"))
+    return typed.withColumn("problems", storage_problems()).selectExpr(
+        "content",
+        "if(reasons = '', problems, reasons) AS reasons",
+        "if(reasons = '' AND problems = '', NULL, raw) AS raw",
+        "airline",
+        *AMOUNTS,
+        "has_fare_discrepancy",
+    )
+
+
 def maintain_airline_mart(
     sinks: Sinks, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Publish ``kpi_fare_by_airline`` after every micro-batch, and append unusable rows to ``set_aside``.
 
-    Copies count once in both. Rows are validated and typed before the shuffle that finds copies, so that only
-    the unusable ones carry their text through it.
+    Copies count once in both.
     """
-    marked = thin_out(with_reasons(with_content(raw), lookups, row_rules(settings)), "content")
-    typed = typed_rows(marked, lookups, settings, F.col("content"), F.col("reasons"), F.struct(*RAW).alias("raw"))
     is_usable = F.col("reasons") == ""
-    checked = typed.withColumn("reasons", F.when(is_usable, storage_problems()).otherwise(F.col("reasons")))
-    text = F.when(~is_usable, F.col("raw")).alias("raw")
-    narrow = checked.select("content", "reasons", text, "airline", *AMOUNTS, "has_fare_discrepancy")
 
     def fold_in(release: Release, micro_batch: DataFrame) -> None:
         with cached(micro_batch) as arrived:
@@ -65,8 +77,9 @@ def maintain_airline_mart(
         mart = fare_by_airline(release.read("airline_cells"))
         release.replace("kpi_fare_by_airline", mart.withColumn("built_at", utc_now()))
 
+    distinct = mart_inputs(raw, lookups, settings).dropDuplicates(["content"]).drop("content")
     with state_on_disk(raw.sparkSession):
-        return sinks.publish(narrow.dropDuplicates(["content"]).drop("content"), "airline_mart", fold_in)
+        return sinks.publish(distinct, "airline_mart", fold_in)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from faremart.plans import (
 from faremart.sources.extracts import Delivery
 from faremart.sources.lookups import landed_with_lookups
 from faremart.streaming.duplicates import thin_out, with_content
+from faremart.streaming.validation import mart_inputs
 from tests.builders import raw_row, write_csv
 from tests.comparing import assert_matches_sql
 
@@ -84,7 +85,7 @@ def test_staging_takes_one_scan_and_one_shuffle(plan, landed):
     assert (steps.count("raw_fares.parquet"), steps.count("Exchange hashpartitioning")) == (1, 1)
 
 
-@pytest.mark.parametrize("validate", [staged_rows, partial(tally, by=["batch_id"])], ids=["stage", "count"])
+@pytest.mark.parametrize("validate", [staged_rows, partial(tally, by=["batch_id"]), mart_inputs])
 def test_the_generated_code_for_validation_can_be_compiled(plan, landed, validate):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(validate(*landed), "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT
