@@ -13,6 +13,7 @@ from pathlib import Path
 from faremart.errors import BadParameter, InvalidLookups, RefreshError
 from faremart.jobs import all_jobs, publishes
 from faremart.operators.marts import MART_NAMES
+from faremart.plans.backlog import refresh_batches
 from faremart.plans.landing import seed
 from faremart.plans.lookup_changes import replay
 from faremart.plans.refresh import Refresh, table_inventory
@@ -63,6 +64,13 @@ def _watch(options: argparse.Namespace) -> None:
     watch_folder(Sinks(_warehouse(options), options.interval), options.folder).awaitTermination()
 
 
+def _promote(options: argparse.Namespace) -> None:
+    """Take the batches that watch has landed through the gates, and publish the newest one that passes."""
+    settings, warehouse = _settings(options), _warehouse(options)
+    outcomes = refresh_batches(warehouse, warehouse.read("landed"), published_lookups(warehouse), settings)
+    outcomes.orderBy("batch_id", ascending=False).show(truncate=False)
+
+
 def _push(options: argparse.Namespace) -> None:
     """Replace tables of a relational database with the published ones, each all or nothing."""
     warehouse = _warehouse(options)
@@ -140,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("folder")
     watching.add_argument("--interval", help="such as '1 minute'; without it, land what is there and stop")
 
+    command("promote", _promote, takes_settings=True)
+
     pushing = command("push", _push)
     pushing.add_argument("connection", type=Path, help="a TOML file with the JDBC url and a table of properties")
     pushing.add_argument("--tables", nargs="+", default=["fact", *MART_NAMES])

@@ -31,6 +31,12 @@ class BadHeader(RefreshError):
     status = "bad_header"
 
 
+class MalformedFile(RefreshError):
+    """A file opens a quoted field and does not close it."""
+
+    status = "malformed_file"
+
+
 class InvalidLookups(RefreshError):
     """A lookup is empty, or has an incomplete or repeated entry."""
 

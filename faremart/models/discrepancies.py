@@ -28,6 +28,9 @@ _FEATURES = {
 
 _HASHED_FEATURES = 2**14
 
+# Further passes only refine the coefficients of rare labels, and no longer lower the held-out loss.
+_PASSES = 30
+
 
 def _described(fares: DataFrame) -> DataFrame:
     features = {name: F.expr(expression) for name, expression in _FEATURES.items()}
@@ -55,7 +58,7 @@ def discrepancy_risk(training: DataFrame, fares: DataFrame) -> DataFrame:
 def _fit(counts: DataFrame, rows: int) -> PipelineModel:
     stages = [
         FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="count", regParam=2 / rows, standardization=False, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=2 / rows, standardization=False, maxIter=_PASSES),
     ]
     # A freshly fitted model holds its session, which Spark cannot send to tasks once it has observed metrics.
     saved = f"{scratch_folder(counts.sparkSession)}/model"

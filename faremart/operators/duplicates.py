@@ -16,13 +16,15 @@ from faremart.schemas import FIELDS, ROW_KEY
 DUPLICATE_ROW = "DUPLICATE_ROW"
 
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """The key and fields of each batch's rows without their later copies, which collapse before the shuffle."""
-    # A hash as the leading key keeps comparisons cheap when the aggregate has to sort and spill.
+def first_copies(rows: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
+    """Each batch's rows without their later copies, which collapse before the shuffle.
+
+    Only the key and the fields to ``keep`` are shuffled and returned.
+    """
     return (
-        rows.groupBy(F.xxhash64(*FIELDS), "batch_id", *FIELDS)
+        rows.groupBy(content_digest(FIELDS), "batch_id", *keep)
         .agg(F.min("raw_row_num").alias("raw_row_num"))
-        .select(*ROW_KEY, *FIELDS)
+        .select(*ROW_KEY, *keep)
     )
 
 
@@ -80,7 +82,7 @@ def resent(raw: DataFrame) -> DataFrame:
         group=["content"],
         block=["batch_id", "block"],
         order=["raw_row_num"],
-        worth_keeping=F.lit(False),
+        worth_keeping=_has_copies(),
         first=least(F.struct(*ROW_KEY)),
     )
     return origins.where(F.col("first.batch_id") < F.col("batch_id")).select(
@@ -97,27 +99,37 @@ def near_copies(raw: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     row are grouped, and only with a field of the other half left out. Halves take alternate fields, which
     gives each a time and an amount and so makes it nearly unique.
     """
-    halves = (fields[0::2], fields[1::2])
-    keys = F.array(*[F.xxhash64(F.lit(side), "batch_id", *half) for side, half in enumerate(halves)])
+    even, odd = list(fields[0::2]), list(fields[1::2])
+    keys = F.array(*[F.xxhash64(F.lit(side), "batch_id", *half) for side, half in enumerate((even, odd))])
     shared = raw.select(F.explode(keys).alias("key")).groupBy("key").count().where("count > 1").select("key")
-    keyed = raw.select(*ROW_KEY, *fields, F.posexplode(keys).alias("side", "key"))
+
+    def by_side(if_even_agrees: Column, if_odd_agrees: Column) -> Column:
+        return F.when(F.col("side") == 0, if_even_agrees).otherwise(if_odd_agrees)
+
+    halves = raw.select("*", F.posexplode(keys).alias("side", "key")).select(
+        *ROW_KEY,
+        "side",
+        "key",
+        by_side(content_digest(even), content_digest(odd)).alias("half"),
+        by_side(F.array(*odd), F.array(*even)).alias("rest"),
+    )
     # Exact copies are merged first, so each of the rows that are left is a variant of its own.
     variants = (
-        attach(keyed, shared, ["key"], "left_semi")
-        .groupBy("key", "side", "batch_id", *fields)
+        attach(halves, shared, ["key"], "left_semi")
+        .groupBy("half", "side", "batch_id", "rest")
         .agg(F.min("raw_row_num").alias("first_row_num"), F.count("*").alias("row_count"))
     )
 
-    other_half = F.when(F.col("side") == 0, F.lit(list(halves[1]))).otherwise(F.lit(list(halves[0])))
+    others = {f"other_{place}": F.expr(f"if(place = {place}, NULL, get(rest, {place}))") for place in range(len(even))}
     return (
-        variants.withColumn("differing_field", F.explode(other_half))
-        .withColumns({field: F.expr(f"if(differing_field = '{field}', NULL, {field})") for field in fields})
-        .groupBy(content_digest(fields).alias("others"), "batch_id", "differing_field")
+        variants.select("*", F.posexplode(by_side(F.lit(odd), F.lit(even))).alias("place", "differing_field"))
+        .withColumns(others)
+        .groupBy("half", content_digest(list(others)).alias("others"), "batch_id", "differing_field")
         .agg(
             F.min("first_row_num").alias("first_row_num"),
             F.sum("row_count").alias("row_count"),
             F.count("*").alias("variants"),
         )
         .where("variants > 1")
-        .drop("others")
+        .drop("half", "others")
     )

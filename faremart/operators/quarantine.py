@@ -33,6 +33,14 @@ def with_reasons(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule]) -> Dat
     return looked_up(raw, lookups, rules).select(*raw.columns, reasons(rules).alias("reasons"))
 
 
+def where_reasons(marked: DataFrame, condition: Column) -> DataFrame:
+    """Filter rows on the ``reasons`` that they have just been given.
+
+    Under a plain filter, Spark would generate the rules and what follows as one method too large for the JIT.
+    """
+    return marked.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def explain_breaches(rows: DataFrame, rules: Sequence[Rule], lookups: Lookups | None = None) -> DataFrame:
     """One reject record per row and broken rule. Details and payloads are built only for those."""
     code = F.col("reason_code")
@@ -65,11 +73,9 @@ def reasons_per_row(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy(*ROW_KEY).agg(joined_codes(F.collect_list("reason_code")).alias("reasons"))
 
 
-def clean_rows(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that break none of the rules and are not later copies, in one scan and one shuffle."""
-    # As a plain filter, the rules and what follows would be generated as one method too large for the JIT.
-    kept_if_clean = F.explode(F.when(F.col("reasons") == "", F.array(F.lit(True))))
-    return first_copies(with_reasons(raw, lookups, rules).select("*", kept_if_clean))
+def clean_rows(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule], keep: Sequence[str] = FIELDS) -> DataFrame:
+    """The fields to ``keep`` of the rows that break no rule and are not later copies, in one scan and one shuffle."""
+    return first_copies(where_reasons(with_reasons(raw, lookups, rules), F.col("reasons") == ""), keep)
 
 
 def without_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:

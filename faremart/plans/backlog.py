@@ -14,12 +14,11 @@ from faremart.operators import gates
 from faremart.operators.joins import attach, broadcast_if_small
 from faremart.operators.lookups import Lookups
 from faremart.operators.marts import as_cells, condense
-from faremart.operators.quarantine import tally, tally_stored, without_rejects
+from faremart.operators.quarantine import tally_stored, without_rejects
 from faremart.operators.staging import fare_gap, staged_rows, typed_rows
 from faremart.plans.refresh import Refresh, Summary, attempt
 from faremart.plans.rejects import publish_rejects
 from faremart.schemas import MONEY_TOTAL, ROUTE, TEXT_WIDTHS
-from faremart.session import concurrently
 from faremart.settings import DEFAULTS, RELAXED, Settings
 from faremart.sources.archive import archived_delivery
 from faremart.sources.extracts import Delivery
@@ -116,33 +115,30 @@ def run_requests(warehouse: Warehouse, requests: DataFrame, delivery: Delivery,
         }
     )
     wanted = broadcast_if_small(requests.select("extract", "batch_id").distinct())
-    landed = materialize(delivery.records().join(wanted, "extract"))
-    outcomes = materialize(_request_outcomes(requests.join(delivery.headers, "extract", "left"), landed, lookups))
-
     order = ("triggered_at", "run_id")
-    live = _last(outcomes.where(F.col("status") == "published"), *order)
-    last_landed = _last(outcomes.where(~F.col("status").isin(*_NEVER_LANDED)), *order)
-
-    def execute(request: Row) -> Summary:
-        settings = Settings(request.reject_rate_threshold, request.fare_tolerance)
-        records = landed.where(F.col("batch_id") == request.batch_id)
-        return Refresh(warehouse, request.run_id, lookups, settings).from_records(records)
 
-    if live:
-        execute(live)
-    if last_landed != live:
-        attempt(lambda: execute(last_landed))
+    with temporary_folder(warehouse.spark) as scratch:
+        landed = materialize(delivery.records().join(wanted, "extract"), scratch)
+        with_headers = requests.join(delivery.headers, "extract", "left")
+        outcomes = materialize(_request_outcomes(with_headers, landed, lookups, scratch))
+        live = _last(outcomes.where(F.col("status") == "published"), *order)
+        last_landed = _last(outcomes.where(~F.col("status").isin(*_NEVER_LANDED)), *order)
+
+        def execute(request: Row) -> Summary:
+            settings = Settings(request.reject_rate_threshold, request.fare_tolerance)
+            records = landed.where(F.col("batch_id") == request.batch_id)
+            return Refresh(warehouse, request.run_id, lookups, settings).from_records(records)
+
+        if live:
+            execute(live)
+        if last_landed != live:
+            attempt(lambda: execute(last_landed))
     counts = ("rows_ingested", "rows_rejected", "fact_rows", "discrepancy_rows")
     return outcomes.select("run_id", "status", *counts, _is_row(live, "run_id").alias("is_live"))
 
 
-def _request_outcomes(requests: DataFrame, landed: DataFrame, lookups: Lookups) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in ("rows_ingested", "rows_rejected")]
-    counts, staged = concurrently(
-        landed.sparkSession,
-        lambda: materialize(tally(landed, lookups, ["batch_id"]).groupBy("batch_id").agg(*totals)),
-        lambda: materialize(staged_rows(landed, lookups, DEFAULTS, F.abs(fare_gap()).alias("gap"))),
-    )
+def _request_outcomes(requests: DataFrame, landed: DataFrame, lookups: Lookups, scratch: str) -> DataFrame:
+    staged = materialize(staged_rows(landed, lookups, DEFAULTS, F.abs(fare_gap()).alias("gap")), scratch)
     tolerances = requests.groupBy("batch_id").agg(F.collect_set("fare_tolerance").alias("tolerances"))
     exceeded = F.filter("tolerances", lambda tolerance: F.col("gap") > tolerance)
     flagged = (
@@ -152,13 +148,14 @@ def _request_outcomes(requests: DataFrame, landed: DataFrame, lookups: Lookups)
         .agg(F.count("*").alias("flagged"))
     )
     measured = (
-        requests.join(counts, "batch_id", "left")
+        requests.join(landed.groupBy("batch_id").agg(F.count("*").alias("landed")), "batch_id", "left")
+        .join(staged.groupBy("batch_id").agg(F.count("*").alias("clean")), "batch_id", "left")
         .join(gates.failed_batches(staged), "batch_id", "left")
         .join(flagged, ["batch_id", "fare_tolerance"], "left")
-        .fillna(0, ["rows_ingested", "rows_rejected", "flagged"])
+        .fillna(0, ["landed", "clean", "flagged"])
     )
 
-    ingested, rejected, threshold = F.col("rows_ingested"), F.col("rows_rejected"), F.col("reject_rate_threshold")
+    ingested, rejected, threshold = F.col("landed"), F.col("landed") - F.col("clean"), F.col("reject_rate_threshold")
     id_too_long = F.length("run_id") > TEXT_WIDTHS["batch_id"]
     status = (
         F.when((F.col("fare_tolerance") < 0) | ~threshold.between(0, 1), "bad_parameter")

@@ -1,6 +1,7 @@
 """Getting inputs in: landing delivered CSV files as text, and seeding the two lookups."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,13 @@ def as_raw(records: DataFrame, batch_id: Column, *extra: Column) -> DataFrame:
 
 
 def as_batches(delivery: Delivery) -> DataFrame:
-    """A delivery's records as raw rows, with each ``extract`` as a batch of its own."""
-    return as_raw(delivery.records(), F.col("extract").cast("string"), F.col("extract"))
+    """A delivery's records as raw rows, with each ``extract`` as a batch of its own.
+
+    Batch ids sort by the time of landing, and are short enough to be stored however long a file's path is.
+    """
+    name = F.left(F.sha2(F.col("extract").cast("string"), 256), F.lit(16))
+    batch_id = F.concat_ws("_", F.lit(f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"), name)
+    return as_raw(delivery.records(), batch_id, F.col("extract"))
 
 
 def report_refused(delivery: Delivery) -> list[str]:

@@ -15,6 +15,7 @@ from faremart.operators.duplicates import later_copies
 from faremart.operators.gates import reject_rates
 from faremart.operators.joins import attach
 from faremart.operators.lookups import Lookups
+from faremart.operators.repairs import proposed_repairs
 from faremart.operators.sampling import stratified_sample
 from faremart.schemas import FIELDS, ROW_KEY
 from faremart.settings import DEFAULTS, Settings
@@ -129,6 +130,11 @@ def reject_audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed
     return stratified_sample(keys, ["batch_id", "reason_code"], "raw_row_num", size, seed)
 
 
+def repairable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rewrites, such as trimming a number, that would let rejected rows pass. Nothing is changed."""
+    return proposed_repairs(*landed_with_lookups(spark, data_dir))
+
+
 def rejected_rows_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the rejected rows for their owner as CSV, with their reasons, and return them as read back."""
     warehouse = warehouse or Warehouse.scratch(spark)

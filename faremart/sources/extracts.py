@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from faremart.errors import MissingFile
+from faremart.errors import MalformedFile, MissingFile
 from faremart.functions.csv import all_fields, fields_as_written, is_parsable, leading_fields
 from faremart.operators.headers import check_headers, header_problems
 from faremart.operators.joins import broadcast_if_small, bytes_in_memory
@@ -25,6 +25,9 @@ from faremart.sources.splits import MARKED, mark_lines
 ExtractOf = Callable[[Column], Column]
 """Names the extract that a file's path belongs to. Files of one extract are its chunks, in name order."""
 
+# A record is joined up in one task. Whole splits inside one, to this many bytes, mean that a quote was left open.
+MOST_QUOTED_BYTES = 32 * 1024 * 1024
+
 _RECORD = ("extract", "raw_row_num", "positions")
 
 
@@ -60,7 +63,10 @@ class Delivery:
             files=F.expr("count_if(start = 0)"),
             accepted=F.expr("count_if(accepted)"),
             refused=F.expr("count_if(NOT accepted)"),
+            unclosed=F.expr(f"min(if(accepted AND bytes_in_quotes > {MOST_QUOTED_BYTES}, string(extract), NULL))"),
         )
+        if found["unclosed"]:
+            raise MalformedFile(f"extract {found['unclosed']} has a quote that is not closed")
         self._splits_size = found["size"]
         self.headers = self._splits.where("split_no = 1").select("extract", "header_line", "accepted")
         self.any_accepted = found["accepted"] > 0
@@ -79,6 +85,14 @@ class Delivery:
         """What is wrong with the header of each refused extract."""
         return header_problems(self.headers, "extract")
 
+    def row_ranges(self) -> DataFrame:
+        """The row numbers that each extract's records get as one batch, to trace a row back to its file."""
+        extracts = self._splits.where("rows > 0").groupBy("extract")
+        return extracts.agg(
+            F.expr("min(rows_before_in_batch) + 1 AS first_row_num"),
+            F.expr("max(rows_before_in_batch + rows) AS last_row_num"),
+        )
+
     def records(self, as_one_batch: bool = False) -> DataFrame:
         """The records of the accepted extracts: ``extract``, ``raw_row_num`` and the 17 fields.
 
@@ -142,6 +156,8 @@ def _chain_splits(lines: DataFrame, extract_of: ExtractOf) -> DataFrame:
         "positions",
         "begins_inside",
         (F.size("problems") == 0).alias("accepted"),
+        F.expr("sum(if(begins_inside AND records = 0, bytes, 0))").over(order).alias("bytes_in_quotes"),
+        landing.alias("rows"),
         rows_before(order).alias("rows_before"),
         rows_before(Window.orderBy("extract", "split_no")).alias("rows_before_in_batch"),
     )

@@ -25,9 +25,15 @@ def _per_case(**columns) -> dict:
 
 _COUNTS, _FLAGS = [pa.int64()] * 2, [pa.bool_()] * 2
 
-# Where a split lies, how many records begin in it, and whether it ends inside quotes.
+# Where a split lies, its bytes of text, how many records begin in it, and whether it ends inside quotes.
 _SUMMARY = pa.struct(
-    {"path": pa.string(), "start": pa.int64(), "first_line": pa.binary(), **_per_case(records=_COUNTS, open=_FLAGS)}
+    {
+        "path": pa.string(),
+        "start": pa.int64(),
+        "first_line": pa.binary(),
+        "bytes": pa.int64(),
+        **_per_case(records=_COUNTS, open=_FLAGS),
+    }
 )
 
 # ``record`` counts the records begun in the split so far, and is null for an empty line between records.
@@ -49,23 +55,27 @@ def mark_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Each split is named by its first position, and is followed by one more row that holds its ``summary``.
     """
     for _, pieces in groupby(_cut_between_splits(batches), key=lambda piece: (piece["path"][0], piece["start"][0])):
-        first, inside, records = None, np.array([[False], [True]]), np.array([[0], [0]])
-        for piece in pieces:
-            after = _ends_inside(piece["line"], inside)
-            if first is None:
-                [first] = piece[:1].to_pylist()
-                # A header that goes on in the next line keeps its break, so that its last name cannot pass.
-                first["first_line"] = first["line"] + (b"\n" if after[0, 0] else b"")
-            before = np.hstack([inside, after[:, :-1]])
-            empty = np.asarray(pc.is_in(piece["line"], pa.array([b"", b"\r"])))
-            counts = records + np.cumsum(~before & ~empty, axis=1)
-            inside, records = after[:, -1:], counts[:, -1:]
-
-            lines = {"split": np.full(len(piece), first["position"]), "summary": pa.nulls(len(piece), _SUMMARY)}
-            marks = _per_case(record=np.ma.array(counts, mask=~before & empty), fragment=before | after)
-            yield pa.record_batch({"position": piece["position"], "line": piece["line"], **lines, **marks}, MARKED)
-        summary = {**first, **_per_case(records=records[:, 0], open=inside[:, 0])}
-        yield pa.RecordBatch.from_pylist([{"split": first["position"], "summary": summary}], MARKED)
+        yield from _mark_split(pieces)
+
+
+def _mark_split(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first, size, inside, records = None, 0, np.array([[False], [True]]), np.array([[0], [0]])
+    for piece in pieces:
+        after = _ends_inside(piece["line"], inside)
+        if first is None:
+            [first] = piece[:1].to_pylist()
+            # A header that goes on in the next line keeps its break, so that its last name cannot pass.
+            first["first_line"] = first["line"] + (b"\n" if after[0, 0] else b"")
+        before = np.hstack([inside, after[:, :-1]])
+        empty = np.asarray(pc.is_in(piece["line"], pa.array([b"", b"\r"])))
+        counts = records + np.cumsum(~before & ~empty, axis=1)
+        size, inside, records = size + piece["line"].nbytes, after[:, -1:], counts[:, -1:]
+
+        lines = {"split": np.full(len(piece), first["position"]), "position": piece["position"], "line": piece["line"]}
+        marks = _per_case(record=np.ma.array(counts, mask=~before & empty), fragment=before | after)
+        yield pa.record_batch({**lines, **marks, "summary": pa.nulls(len(piece), _SUMMARY)}, MARKED)
+    summary = {**first, "bytes": size, **_per_case(records=records[:, 0], open=inside[:, 0])}
+    yield pa.RecordBatch.from_pylist([{"split": first["position"], "summary": summary}], MARKED)
 
 
 def _cut_between_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,3 +86,14 @@ def test_published_tables_are_pushed_to_a_database(spark, run, seed, tmp_path):
             status, output, _ = run("push", f"{tmp_path}/analytics.toml", "--tables", "airports")
         assert (status, json.loads(output), database.count("airports")) == (0, {"airports": 4}, 4)
         assert run("push", f"{tmp_path}/analytics.toml")[2].startswith("no_table")
+
+
+def test_of_the_watched_files_the_newest_sound_one_goes_live(run, seed, tmp_path):
+    seed(AIRPORTS)
+    inbox = tmp_path / "inbox"
+    for name, airline in [("z" * 100, "Older Air"), ("m", "Newer Air"), ("a", "")]:
+        write_csv(inbox / f"{name}.csv", [raw_row(airline=airline)])
+        assert run("watch", str(inbox))[0] == 0
+    output = run("promote")[1]
+    assert (output.count("published"), output.count("blocked")) == (2, 1)
+    assert "Newer Air" in run("sql", "SELECT airline FROM fact")[1]

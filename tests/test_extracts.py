@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faremart.errors import MissingFile
+from faremart.errors import MalformedFile, MissingFile
 from faremart.schemas import FIELD_OF_HEADER, FIELDS, REQUIRED_HEADERS
+from faremart.sources import extracts
 from faremart.sources.extracts import Delivery, read_lines
 from faremart.sources.splits import mark_lines
 from tests.builders import HEADERS, csv_line, csv_record, distinct_raw_rows, raw_row, write_csv
@@ -77,6 +78,15 @@ def test_a_file_that_breaks_off_inside_quotes_still_lands_its_last_record(spark,
     ]
 
 
+def test_a_quote_left_open_fails_the_file_before_one_task_gets_the_rest(spark, tmp_path, configure, monkeypatch):
+    lines = [csv_line(HEADERS), 'Alder Air,"AAA', *[csv_record(row) for row in distinct_raw_rows(50)]]
+    (tmp_path / "fares.csv").write_text("\n".join(lines))
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    monkeypatch.setattr(extracts, "MOST_QUOTED_BYTES", 3000)
+    with pytest.raises(MalformedFile, match="fares.csv"):
+        Delivery.read(spark, str(tmp_path))
+
+
 def test_very_many_surplus_fields_are_dropped(spark, tmp_path):
     text = f"{csv_line(HEADERS)}\n{csv_record(raw_row(airline='A, B'))}{',x' * 30_000}\n"
     (tmp_path / "fares.csv").write_text(text)
@@ -94,6 +104,8 @@ def test_files_are_bound_by_their_own_headers_and_numbered_through(spark, tmp_pa
     expected = [(number, *map(row.get, FIELDS)) for number, row in enumerate(rows, 1)]
     assert landed(spark, tmp_path, as_one_batch=True) == expected
     assert [row[0] for row in landed(spark, tmp_path)] == [1, 2, 1, 1]
+    ranges = Delivery.read(spark, str(tmp_path)).row_ranges().orderBy("extract").drop("extract")
+    assert ranges.collect() == [(1, 2), (3, 3), (4, 4)]
 
 
 def test_refused_files_are_reported_even_if_they_have_no_bytes(spark, tmp_path):
