@@ -4,77 +4,116 @@ Each pass ends in a scratch table, which cuts the lineage and survives a lost ex
 that decide whether to go on are measured with it.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremart.operators.joins import broadcast_if_small, measured_side
+from faremart.operators.joins import broadcast_if_small, bytes_in_memory, measured_side
 from faremart.schemas import MONEY_TOTAL
 from faremart.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_PASS = 8
 
 
-def _nodes(edges: DataFrame, *keys: str) -> DataFrame:
-    return edges.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
 
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("dst AS src", "src AS dst")
 
-def _forward(edges: DataFrame, layer: str) -> DataFrame:
-    return edges.select(F.lit(layer).alias("layer"), "src", "dst")
 
+def _own_label() -> Column:
+    """Labels are compared in hash order, so that no way of naming the nodes makes them slow to spread."""
+    return F.struct(F.xxhash64("node").alias("hash"), "node").alias("label")
 
-def _backward(edges: DataFrame, layer: str) -> DataFrame:
-    return edges.select(F.lit(layer).alias("layer"), F.col("dst").alias("src"), F.col("src").alias("dst"))
 
+def _until_settled(labels: DataFrame, next_labels: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat a pass until every ``label`` equals its ``earlier`` one."""
+    while True:
+        labels, measured = materialize_measured(next_labels(labels), changed=F.expr("count_if(label != earlier)"))
+        labels = labels.drop("earlier")
+        if not measured["changed"]:
+            return labels
 
-def _least_ancestors(edges: DataFrame) -> DataFrame:
-    """In each ``layer`` of edges, label every node with the first node, in hash order, that reaches it.
 
-    A node hears from its predecessors and from the node that it is labelled with. In hash order that
-    shortcut crosses a chain in a number of passes that grows with the logarithm of its length.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, named after one member, ignoring the edges' direction.
+
+    A node takes the least label among its neighbours and the node that it is labelled with, and hands that on to
+    the latter. Whole groups thus merge at once, and the passes grow with the logarithm of a chain's length.
     """
-    edges = materialize(edges)
-    labels = _nodes(edges, "layer").withColumn("label", F.struct(F.xxhash64("node").alias("hash"), "node"))
-    changed = True
-    while changed:
-        itself_and_label = labels.select("layer", F.explode(F.array("node", "label.node")), "node")
-        heard = edges.union(itself_and_label).join(labels.withColumnRenamed("node", "src"), ["layer", "src"])
-        own = F.when(F.col("src") == F.col("dst"), F.col("label"))
-        updated = heard.groupBy("layer", F.col("dst").alias("node")).agg(
-            F.min("label").alias("label"), (F.min("label") != F.min(own)).alias("changed")
+    links = materialize(edges.select("src", "dst").union(_reversed(edges)).distinct())
+
+    def next_labels(labels: DataFrame) -> DataFrame:
+        itself_and_label = labels.selectExpr("explode(array(node, label.node))", "node")
+        heard = links.union(itself_and_label).join(labels.withColumnRenamed("node", "src"), "src")
+        best = heard.groupBy("dst").agg(F.expr("min(label) AS label"), F.expr("min(if(src = dst, label, NULL)) AS own"))
+        return (
+            best.withColumn("node", F.explode(F.array("dst", "own.node")))
+            .groupBy("node")
+            .agg(F.expr("min(label) AS label"), F.expr("min(if(node = dst, own, NULL)) AS earlier"))
         )
-        labels, measured = materialize_measured(updated, changed=F.count_if("changed"))
-        labels, changed = labels.drop("changed"), measured["changed"]
-    return labels.select("layer", "node", F.col("label.node").alias("label"))
 
+    labels = _until_settled(_nodes(links).select("node", _own_label()), next_labels)
+    return labels.selectExpr("node", "label.node AS component")
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named after one member, ignoring the edges' direction."""
-    labels = _least_ancestors(_forward(edges, "both").union(_backward(edges, "both")))
-    return labels.select("node", F.col("label").alias("component"))
+
+def _first_relatives(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the first ``ancestor`` that reaches it, and the first ``descendant`` that it reaches.
+
+    Besides its predecessors, a node hears from one ``far`` relative, which is twice as far away after each pass.
+    """
+    links = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
+    ends = links.selectExpr("forward", "stack(2, dst, src, src, NULL) AS (node, predecessor)")
+    start = ends.groupBy("forward", "node").agg(_own_label(), F.expr("coalesce(min(predecessor), node) AS far"))
+
+    def next_labels(labels: DataFrame) -> DataFrame:
+        itself_and_far = labels.selectExpr("forward", "stack(2, node, node, false, far, node, true)")
+        heard = links.withColumn("is_far", F.lit(False)).union(itself_and_far)
+        return (
+            heard.join(labels.withColumnRenamed("node", "src"), ["forward", "src"])
+            .groupBy("forward", F.col("dst").alias("node"))
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("min(if(is_far, far, NULL)) AS far"),
+                F.expr("min(if(src = dst, label, NULL)) AS earlier"),
+            )
+        )
+
+    directions = _until_settled(start, next_labels).groupBy("node")
+    return directions.agg(
+        F.max_by("label.node", "forward").alias("ancestor"), F.min_by("label.node", "forward").alias("descendant")
+    )
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``component`` of nodes that it can both reach and be reached from.
 
-    A node whose first ancestor is also its first descendant belongs with that node. Members of a component
-    agree on both, so an edge between nodes that disagree can be dropped. That repeats on what is left.
+    Nodes with edges both ways are merged first, which leaves little of a route network. Of the rest, a node
+    whose first ancestor is also its first descendant belongs with that node. Members of a component agree on
+    both, so an edge between nodes that disagree can be dropped. That repeats on what is left.
     """
+    edges = edges.select("src", "dst")
+    both_ways = edges.intersect(_reversed(edges)).union(_nodes(edges).select("node", "node"))
+    merged = connected_components(both_ways).toDF("member", "node")
+    between = edges.join(merged.toDF("src", "from_node"), "src").join(merged.toDF("dst", "to_node"), "dst")
+    remaining = between.selectExpr("from_node AS src", "to_node AS dst").where("src != dst").distinct()
+
     ends = ("ancestor", "descendant")
-    settled = _nodes(edges).select("node", F.col("node").alias("component")).limit(0)
-    remaining, edges_left = edges, True
-    while edges_left:
-        labels = _least_ancestors(_forward(remaining, "ancestor").union(_backward(remaining, "descendant")))
-        marks = labels.groupBy("node").agg(
-            *[F.min(F.when(F.col("layer") == end, F.col("label"))).alias(end) for end in ends]
-        )
+    settled = merged.selectExpr("node", "node AS component").limit(0)
+    while True:
+        remaining, measured = materialize_measured(remaining.select("src", "dst"), edges=F.count("*"))
+        if not measured["edges"]:
+            break
+        marks = _first_relatives(remaining)
         settled = settled.union(marks.where("ancestor = descendant").select("node", "ancestor"))
         unsettled = marks.where("ancestor != descendant")
-        within = remaining.join(unsettled.toDF("src", *ends), "src").join(unsettled.toDF("dst", *ends), ["dst", *ends])
-        remaining, measured = materialize_measured(within.select("src", "dst"), edges=F.count("*"))
-        edges_left = measured["edges"]
-    component = F.coalesce("component", "node").alias("component")
-    return _nodes(edges).join(settled, "node", "left").select("node", component)
+        from_unsettled = remaining.join(unsettled.toDF("src", *ends), "src")
+        remaining = from_unsettled.join(unsettled.toDF("dst", *ends), ["dst", *ends])
+    return merged.join(settled, "node", "left").selectExpr("member AS node", "coalesce(component, node) AS component")
 
 
 def cheapest_paths(legs: DataFrame) -> DataFrame:
@@ -86,27 +125,32 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
     """
     one = F.lit(1)
     single = legs.select("src", "dst", F.col("price").cast(MONEY_TOTAL), one.alias("legs"), one.alias("hops"))
-    single, measured = materialize_measured(single, frontier=F.count("*"))
-    best, known_length, leg_count = single, 1, measured["frontier"]
 
     def has_length(length: int) -> Column:
         return (F.col("legs") == length) | (F.col("hops") == length)
 
+    def stored(paths: DataFrame, length: int) -> tuple[DataFrame, dict]:
+        return materialize_measured(paths, frontier=F.count_if(has_length(length)), size=bytes_in_memory(paths))
+
+    single, of_legs = stored(single, 1)
+    best, measured, known_length = single, of_legs, 1
     while measured["frontier"]:
-        onward, added = (best, known_length) if measured["frontier"] <= leg_count else (single, 1)
-        first, second = best.where(has_length(known_length)).alias("a"), broadcast_if_small(onward).alias("b")
-        extended = first.join(second, F.expr("a.dst = b.src AND a.src != b.dst")).selectExpr(
+        if measured["frontier"] <= of_legs["frontier"]:
+            onward, added = broadcast_if_small(best, measured["size"]), known_length
+        else:
+            onward, added = broadcast_if_small(single, of_legs["size"]), 1
+        frontier = best.where(has_length(known_length))
+        extended = frontier.alias("a").join(onward.alias("b"), F.expr("a.dst = b.src AND a.src != b.dst"))
+        longer = extended.selectExpr(
             "a.src", "b.dst", f"CAST(a.price + b.price AS {MONEY_TOTAL})", "a.legs + b.legs", "a.hops + b.hops"
         )
         merged = (
-            best.union(extended)
+            best.union(longer)
             .groupBy("src", "dst")
             .agg(F.min(F.struct("price", "legs")).alias("cheapest"), F.min("hops").alias("hops"))
         )
         known_length += added
-        best, measured = materialize_measured(
-            merged.select("src", "dst", "cheapest.*", "hops"), frontier=F.count_if(has_length(known_length))
-        )
+        best, measured = stored(merged.select("src", "dst", "cheapest.*", "hops"), known_length)
     return best
 
 

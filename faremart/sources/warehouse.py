@@ -94,6 +94,10 @@ class Warehouse:
         while self._abandoned:
             self.root.remove(self._abandoned.pop())
 
+    def merge_appends(self, name: str) -> None:
+        """Write a table that has grown by many appends as one folder. A stream that feeds it resumes as before."""
+        self.publish(name, self.read(name), **self._table(name).origin)
+
     def unused_folders(self) -> list[str]:
         """Folders that no published table uses. A retention job may drop them once their readers are done."""
         used = {folder for table in self.tables().values() for folder in table.parts.values()}

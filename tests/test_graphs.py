@@ -5,10 +5,12 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from faremart.operators import graphs
 from faremart.plans.network import airport_importance, cheapest_fare_paths, route_network_groups
 from faremart.plans.network_sql import ROUTE_NETWORK_GROUPS
 from tests.builders import fare, write_tables
@@ -76,3 +78,12 @@ def test_page_rank_is_the_solution_of_its_equations(spark, network):
 def test_groups_are_those_of_the_transitive_closure(spark, network):
     _, data_dir = network
     assert_matches_sql(route_network_groups(spark, data_dir), data_dir, ROUTE_NETWORK_GROUPS)
+
+
+@pytest.mark.parametrize("find_components", [graphs.connected_components, graphs.strong_components])
+def test_a_long_ring_is_crossed_in_few_passes(spark, find_components):
+    ring = spark.range(1000).selectExpr("string(id) AS src", "string((id + 1) % 1000) AS dst")
+    with patch.object(graphs, "materialize_measured", wraps=graphs.materialize_measured) as passes:
+        sizes = find_components(ring).groupBy("component").count().collect()
+    assert [size for _, size in sizes] == [1000]
+    assert passes.call_count <= 20

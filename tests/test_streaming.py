@@ -84,13 +84,14 @@ def test_each_row_is_routed_once_even_if_its_micro_batch_is_offered_twice(sinks,
     raw.deliver(raw_row(1))
     die_after_publishing(monkeypatch, lambda: route_rows(sinks, raw.stream, lookups))
     assert sinks.warehouse.read("rejects").isEmpty()
+    assert sinks.warehouse.unused_folders() == []
+    sinks.warehouse.merge_appends("clean")
     raw.deliver(raw_row(2), raw_row(3, total_fare_bdt=" N/A"))
     route_rows(sinks, raw.stream, lookups).awaitTermination()
 
     routed = sinks.warehouse.snapshot()
     assert bag(routed["clean"].select("raw_row_num").collect()) == [(1,), (2,)]
     assert routed["rejects"].select("raw_row_num", "total_fare_bdt").collect() == [(3, " N/A")]
-    assert sinks.warehouse.unused_folders() == []
 
 
 def test_a_copy_is_recognised_after_a_restart_however_late(sinks, raw):
