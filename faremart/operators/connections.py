@@ -2,20 +2,26 @@
 
 A hub's pairs grow with the square of its traffic. But every layover window is equally long, so if time is cut
 into blocks of that length, each window is the tail of one block and the head of the next. Running aggregates,
-backward and forward through each airport's blocks, then answer all arrivals after one shuffle.
+backward and forward through each airport's blocks, then answer all arrivals after one shuffle. Should a block be
+too busy for one task, its sweeps are cut into stretches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faremart.functions.times import from_micros, to_micros
 from faremart.operators.joins import attach
+from faremart.operators.running import in_ranges
 from faremart.schemas import FARE, ROW_KEY
 
 # An arrival at ``airport`` from ``other``, whose window opens at ``time``; or a departure to ``other`` then.
 _EVENT = ["time", "airport", "other"]
+_SWEEP = ["block", "airport", "forward"]
+
+# If no airport has many more distinct events than this in a block, every sweep is left whole.
+MOST_EVENTS_PER_BLOCK = 200_000
 
 
 def onward_flights(
@@ -29,15 +35,21 @@ def onward_flights(
         F.col("destination_code").alias("airport"),
         F.col("source_code").alias("other"),
     )
-    departures = fares.groupBy(
+    departures = fares.select(
+        FARE,
         to_micros(F.col("departure_at")).alias("time"),
         F.col("source_code").alias("airport"),
         F.col("destination_code").alias("other"),
-    ).agg(F.count("*").alias("flights"), F.min(FARE).alias("fare"))
+    )
 
-    events = _sweep_events(departures, arrivals.select(*_EVENT).distinct(), (longest - shortest) // microsecond)
+    width = (longest - shortest) // microsecond
+    traffic = arrivals.select(*_EVENT).union(departures.select(*_EVENT))
+    roughly_distinct = F.approx_count_distinct(F.xxhash64("time", "other"), rsd=0.2).alias("events")
+    blocks = traffic.groupBy(_block_of(F.col("time"), width), "airport").agg(roughly_distinct)
+    is_quiet = blocks.where(F.col("events") > MOST_EVENTS_PER_BLOCK).isEmpty()
+    events = _sweep_events(departures, arrivals, width)
     answers = (
-        _answer_halves(events)
+        _answer_halves(events.withColumn("stretch", F.lit(0)) if is_quiet else _cut_into_stretches(events))
         .groupBy(*_EVENT)
         .agg(
             F.sum("flights").alias("onward_rows"),
@@ -48,27 +60,52 @@ def onward_flights(
     return attach(arrivals, answers, _EVENT).drop(*_EVENT)
 
 
+def _block_of(instant: Column, width: int) -> Column:
+    return instant - F.pmod(instant, F.lit(width))
+
+
 def _sweep_events(departures: DataFrame, arrivals: DataFrame, width: int) -> DataFrame:
-    """Every event twice: at its ``place`` in a backward sweep of one ``block``, and in a forward sweep of one."""
-    events = departures.withColumn("departs", F.col("time")).unionByName(
-        arrivals.withColumn("flights", F.lit(0)), allowMissingColumns=True
+    """Each distinct event twice: at its ``place`` in a backward sweep of one ``block``, and in a forward one."""
+    flights = departures.groupBy(*_EVENT).agg(F.count("*").alias("flights"), F.min(FARE).alias("fare"))
+    events = flights.withColumn("departs", F.col("time")).unionByName(
+        arrivals.select(*_EVENT).distinct().withColumn("flights", F.lit(0)), allowMissingColumns=True
     )
     forward, is_arrival = F.col("forward"), F.col("flights") == 0
     instant = F.col("time") + F.when(forward & is_arrival, width).otherwise(0)
     return events.withColumn("forward", F.explode(F.lit([False, True]))).withColumns(
         {
             "is_arrival": is_arrival,
-            "block": instant - F.pmod(instant, F.lit(width)),
+            "block": _block_of(instant, width),
             "place": F.when(forward, instant).otherwise(-instant),
         }
     )
 
 
+def _cut_into_stretches(events: DataFrame) -> DataFrame:
+    """Cut long sweeps up. Each ``stretch`` opens with one event per destination that sums up its earlier flights."""
+    cut = in_ranges(events, [*_SWEEP, "place", "is_arrival"], "stretch")
+    merges = {"flights": F.sum, "fare": F.min, "departs": F.min}
+    sums = cut.groupBy(*_SWEEP, "other", "stretch").agg(*[merge(name).alias(name) for name, merge in merges.items()])
+    spans = cut.groupBy(*_SWEEP).agg(F.min("stretch").alias("first"), F.max("stretch").alias("last"))
+
+    so_far = Window.partitionBy(*_SWEEP, "other").orderBy("stretch")
+    openings = (
+        attach(sums, spans.where("first < last"), _SWEEP)
+        .withColumns({name: merge(name).over(so_far) for name, merge in merges.items()})
+        .withColumn("holds_until", F.coalesce(F.lead("stretch").over(so_far), "last"))
+        .where("stretch < holds_until")
+        .withColumn("stretch", F.expr("explode(sequence(stretch + 1, holds_until))"))
+        .select(*_SWEEP, "other", "stretch", *merges, F.lit(False).alias("is_arrival"))
+    )
+    # Having no place, they sort first.
+    return cut.unionByName(openings, allowMissingColumns=True)
+
+
 def _answer_halves(events: DataFrame) -> DataFrame:
     """For each arrival and half of its window, the departures' ``flights``, least ``fare`` and first ``departs``."""
 
     def so_far(*keys: str) -> WindowSpec:
-        sweep = Window.partitionBy("block", "airport", "forward", *keys).orderBy("place", "is_arrival", "other")
+        sweep = Window.partitionBy(*_SWEEP, "stretch", *keys).orderBy("place", "is_arrival", "other")
         return sweep.rowsBetween(Window.unboundedPreceding, 0)
 
     events = _least_to_elsewhere(events, ("fare", "departs"), so_far())

@@ -44,13 +44,21 @@ def where_reasons(marked: DataFrame, condition: Column) -> DataFrame:
 def explain_breaches(rows: DataFrame, rules: Sequence[Rule], lookups: Lookups | None = None) -> DataFrame:
     """One reject record per row and broken rule. Details and payloads are built only for those."""
     code = F.col("reason_code")
-    explained = [F.when(code == rule.code, F.array(rule.detail, rule.payload)) for rule in rules]
+    is_broken = [code.eqNullSafe(rule.code) for rule in rules]
+
+    def of_broken_rule(choices: Sequence[Column]) -> Column:
+        return F.coalesce(*map(F.when, is_broken, choices))
+
     return (
         (looked_up(rows, lookups, rules) if lookups else rows)
         .withColumn("reasons", reasons(rules))
         .selectExpr("*", "explode(split(nullif(reasons, ''), ',')) AS reason_code")
-        .select(*ROW_KEY, code, F.coalesce(*explained).alias("explained"))
-        .selectExpr(*ROW_KEY, "reason_code", "explained[0] AS reason_detail", "explained[1] AS payload")
+        .select(
+            *ROW_KEY,
+            code,
+            of_broken_rule([rule.detail for rule in rules]).alias("reason_detail"),
+            F.to_json(of_broken_rule([rule.payload for rule in rules])).alias("payload"),
+        )
     )
 
 

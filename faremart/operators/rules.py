@@ -44,9 +44,9 @@ class Rule:
 
     @cached_property
     def payload(self) -> Column:
-        """The evidence as a JSON object, nulls included."""
-        fields = [F.col(field).alias(key) for key, field in self.evidence.items()]
-        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+        """The evidence as a map of raw values, nulls included."""
+        keys = F.lit(list(self.evidence)).cast("array<string>")
+        return F.map_from_arrays(keys, F.array(*self.evidence.values()))
 
 
 @cache
@@ -71,7 +71,7 @@ def completeness_rules() -> list[Rule]:
     """Every field needs a value."""
     # Finding no empty text among values that include a null gives null, so only a complete row gives false.
     is_complete = F.array_contains(F.array(*map(F.trim, FIELDS)), "").eqNullSafe(False)
-    detail = F.concat_ws(",", *[F.when(is_blank(field), field) for field in FIELDS])
+    detail = F.concat_ws(",", *[F.expr(f"if(trim({field}) > '', NULL, '{field}')") for field in FIELDS])
     return [Rule("MISSING_REQUIRED", ~is_complete, detail, {"airline": "airline", **_ROUTE, **_FARES})]
 
 

@@ -71,12 +71,14 @@ def running(
     )
 
 
-def running_over_ranges(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running
-) -> DataFrame:
-    """``running`` for an order that has no natural blocks, which a range partitioning then supplies.
+def in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Cut the rows into even ranges of an order, numbered in the named column.
 
-    The ranges come from a sample, so they are stored: both readers of the rows must see the same ones.
+    The ranges come from a sample, so they are stored: all readers of the rows must see the same ones.
     """
-    ranges = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    return running(ranges, group, ["_range"], order, **measures).drop("_range")
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
+def running_over_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+    """``running`` for an order that has no natural blocks."""
+    return running(in_ranges(rows, [*group, *order], "_range"), group, ["_range"], order, **measures).drop("_range")

@@ -96,7 +96,8 @@ class Warehouse:
 
     def merge_appends(self, name: str) -> None:
         """Write a table that has grown by many appends as one folder. A stream that feeds it resumes as before."""
-        self.publish(name, self.read(name), **self._table(name).origin)
+        with self.release(**self._table(name).origin) as release:
+            release.replace(name, release.read(name))
 
     def unused_folders(self) -> list[str]:
         """Folders that no published table uses. A retention job may drop them once their readers are done."""

@@ -1,13 +1,15 @@
 """What makes the jobs hold up on a cluster: lean plans, hot keys spread over tasks, and a way beyond broadcasts."""
 
+import random
 import re
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from faremart.operators import duplicates, joins
-from faremart.operators.quarantine import explain_breaches, tally
+from faremart.operators import connections, duplicates, joins
+from faremart.operators.quarantine import explain_breaches, reject_records, tally
 from faremart.operators.rules import row_rules
 from faremart.operators.staging import staged_rows
 from faremart.plans import (
@@ -27,7 +29,7 @@ from faremart.sources.extracts import Delivery
 from faremart.sources.lookups import landed_with_lookups
 from faremart.streaming.duplicates import thin_out, with_content
 from faremart.streaming.validation import mart_inputs
-from tests.builders import raw_row, write_csv
+from tests.builders import fare, raw_row, write_csv, write_tables
 from tests.comparing import assert_matches_sql
 
 # The JVM leaves a method of more bytes than this to its interpreter.
@@ -85,7 +87,7 @@ def test_staging_takes_one_scan_and_one_shuffle(plan, landed):
     assert (steps.count("raw_fares.parquet"), steps.count("Exchange hashpartitioning")) == (1, 1)
 
 
-@pytest.mark.parametrize("validate", [staged_rows, partial(tally, by=["batch_id"]), mart_inputs])
+@pytest.mark.parametrize("validate", [reject_records, staged_rows, partial(tally, by=["batch_id"]), mart_inputs])
 def test_the_generated_code_for_validation_can_be_compiled(plan, landed, validate):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(validate(*landed), "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT
@@ -121,6 +123,22 @@ def test_a_stream_thins_out_the_copies_of_one_row_before_its_shuffle(stuck_feed)
     assert 1 <= thin_out(with_content(stuck_feed), "content").count() <= COPIES / 1000
 
 
+def test_connections_stand_when_a_busy_hub_is_cut_into_stretches(spark, tmp_path, monkeypatch, configure):
+    rng, noon = random.Random(2), datetime(2025, 2, 1, 12)
+    rows = []
+    for number in range(1500):
+        source, destination = rng.sample(["HUB", rng.choice("AAAAAAAABBBC")], 2)
+        departure, arrival = (noon + timedelta(minutes=3 * rng.randrange(160)) for _ in range(2))
+        flight = {"source_code": source, "destination_code": destination}
+        rows.append(fare(number, str(rng.randrange(5000)), departure_at=departure, arrival_at=arrival, **flight))
+    data_dir = write_tables(tmp_path, fare_history=rows)
+
+    monkeypatch.setattr(connections, "MOST_EVENTS_PER_BLOCK", 100)
+    configure("spark.sql.shuffle.partitions", 40)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_matches_sql(network.onward_connections(spark, data_dir), data_dir, network_sql.ONWARD_CONNECTIONS)
+
+
 def test_a_side_is_judged_by_its_size_in_memory_however_well_it_compresses(spark, plan, monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 100_000)
