@@ -20,7 +20,7 @@ from faremart.plans.refresh import Refresh, table_inventory
 from faremart.plans.transfer import push_tables
 from faremart.session import build_session
 from faremart.settings import Settings
-from faremart.sources.catalog import expose, run_sql
+from faremart.sources.catalog import declare, expose, run_sql
 from faremart.sources.databases import Database
 from faremart.sources.lookups import published_lookups
 from faremart.sources.warehouse import Warehouse
@@ -78,6 +78,11 @@ def _push(options: argparse.Namespace) -> None:
     print(json.dumps(push_tables(warehouse, database, options.tables)))
 
 
+def _declare(options: argparse.Namespace) -> None:
+    """Create the six typed layers as catalog tables where they are absent."""
+    declare(build_session(options.master), options.namespace, options.location)
+
+
 def _expose(options: argparse.Namespace) -> None:
     """Point views in Spark's catalog at the published tables."""
     expose(_warehouse(options), options.namespace)
@@ -154,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
     pushing.add_argument("connection", type=Path, help="a TOML file with the JDBC url and a table of properties")
     pushing.add_argument("--tables", nargs="+", default=["fact", *MART_NAMES])
 
+    declaring = command("declare", _declare)
+    declaring.add_argument("namespace")
+    declaring.add_argument("location")
+
     command("expose", _expose).add_argument("namespace")
 
     querying = command("sql", _sql)

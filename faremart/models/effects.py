@@ -1,18 +1,21 @@
 """What airline, season, class, stops and route each add to a fare, which plain means confound.
 
 The log fare is an intercept plus one effect per factor, fitted by ridge regression with a penalty of 1. Spark
-reduces the rows to the normal equations: how often each two levels occur together. Their size depends on the
-number of levels, not of rows, and conjugate gradients solve them to full precision.
+reduces the rows to the normal equations, whose size depends on the number of levels and not of rows. With the
+intercept solved for and put in, each level's equation is
+
+    (bookings + 1) * effect + sum(shared rows * other level's effect) - bookings * effects per row = target
+
+Conjugate gradients solve them to full precision: in memory if they are few, and otherwise as joins.
 """
 
-from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremart.operators.joins import attach
 from faremart.schemas import FARE
 from faremart.sources.scratch import materialize, materialize_measured
 from faremart.sources.tables import read_table
@@ -25,82 +28,92 @@ _FACTORS = {
     "route": "concat(source_code, '>', destination_code)",
 }
 
-# Up to this many co-occurrence counts are fetched once. More stay on the cluster, at one job per solver step.
+# The equations are fetched if at most this many pairs of levels share rows. That bounds the levels too.
 FETCHED_PAIRS = 2_000_000
 
-Product = Callable[[np.ndarray], np.ndarray]
+# The system's eigenvalues are at least 1, so the length of the residual bounds the error.
+_RESIDUAL = 1e-11
 
 
 def factor_effects(fares: DataFrame) -> DataFrame:
     """One row per factor and level, and one for the intercept, with the ``multiplier`` that it puts on a fare."""
     keys = [F.expr(f"concat('{factor}=', {level}) AS {factor}") for factor, level in _FACTORS.items()]
-    sums = (F.count("*").alias("bookings"), F.sum(F.log(FARE)).alias("log_sum"))
-    cells = materialize(fares.where(F.col(FARE) > 0).groupBy(*keys).agg(*sums))
-    levels = (
-        cells.select(F.explode(F.array(*_FACTORS)).alias("key"), "bookings", "log_sum")
-        .groupBy("key")
-        .agg(F.sum("bookings").alias("bookings"), F.sum("log_sum").alias("log_sum"))
-        .toArrow()
-        .to_pandas()
-        .set_index("key")
-        .sort_index()
+    alike = fares.where(F.col(FARE) > 0).groupBy(*keys)
+    sums = {name: F.sum(name) for name in ("bookings", "log_sum")}
+    cells, total = materialize_measured(
+        alike.agg(F.count("*").alias("bookings"), F.sum(F.log(FARE)).alias("log_sum")), **sums
     )
-    layout = "factor string, factor_level string, bookings bigint, multiplier double"
-    if levels.empty:
+    if not (rows := total["bookings"]):
+        layout = "factor string, factor_level string, bookings bigint, multiplier double"
         return fares.sparkSession.createDataFrame([], layout)
 
-    counts = levels["bookings"].to_numpy(float)
-    rows = counts.sum() / len(_FACTORS)
-    mean = levels["log_sum"].sum() / counts.sum()
-    together = _co_occurrence_product(cells, levels.index)
-
-    def normal_product(effects: np.ndarray) -> np.ndarray:
-        """The normal equations, with the intercept solved for and put in."""
-        return (counts + 1) * effects + together(effects) - counts * (counts @ effects) / rows
-
-    solution = _conjugate_gradients(normal_product, levels["log_sum"].to_numpy() - counts * mean, counts + 1)
-    factors, _, names = zip(*[key.partition("=") for key in levels.index])
-    # Each factor's effects sum to zero. Only the penalty says so, and against billions of rows rounding drowns it.
-    effects = solution - pd.Series(solution).groupby(list(factors)).transform("mean").to_numpy()
-
-    fitted = list(zip(factors, names, levels["bookings"].tolist(), np.exp(effects).tolist()))
-    intercept = ("intercept", "", round(rows), float(np.exp(mean - counts @ effects / rows)))
-    return fares.sparkSession.createDataFrame([intercept, *fitted], layout)
-
-
-def _co_occurrence_product(cells: DataFrame, keys: pd.Index) -> Product:
-    """Multiplication by the symmetric matrix of how many rows each two levels share."""
+    mean = total["log_sum"] / rows
+    levels = (
+        cells.withColumn("key", F.explode(F.array(*_FACTORS)))
+        .groupBy("key")
+        .agg(sums["bookings"].alias("bookings"), (sums["log_sum"] - sums["bookings"] * mean).alias("target"))
+    )
     both = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations(_FACTORS, 2)]
-    shared = cells.select(F.inline(F.array(*both)), "bookings").groupBy("a", "b").agg(F.sum("bookings").alias("rows"))
+    shared = cells.select(F.inline(F.array(*both)), "bookings").groupBy("a", "b").agg(sums["bookings"].alias("shared"))
     pairs, size = materialize_measured(shared, pairs=F.count("*"))
 
-    if size["pairs"] <= FETCHED_PAIRS:
-        fetched = pairs.toArrow().to_pandas()
-        a, b, rows = keys.get_indexer(fetched["a"]), keys.get_indexer(fetched["b"]), fetched["rows"].to_numpy(float)
-        return lambda x: np.bincount(a, rows * x[b], len(keys)) + np.bincount(b, rows * x[a], len(keys))
-
-    entries = pairs.selectExpr("stack(2, a, b, b, a) AS (key, other)", "rows")
+    solve = _solve_in_memory if size["pairs"] <= FETCHED_PAIRS else _solve_by_joins
+    return _as_multipliers(solve(levels, pairs, rows), rows, mean)
 
-    def on_cluster(x: np.ndarray) -> np.ndarray:
-        vector = cells.sparkSession.createDataFrame(list(zip(keys, x.tolist())), "other string, x double")
-        product = entries.join(vector, "other").groupBy("key").agg(F.sum(F.col("rows") * F.col("x")).alias("y"))
-        return product.toArrow().to_pandas().set_index("key")["y"].reindex(keys).to_numpy()
 
-    return on_cluster
+def _solve_in_memory(levels: DataFrame, pairs: DataFrame, rows: int) -> DataFrame:
+    table, fetched = levels.toArrow().to_pandas().set_index("key"), pairs.toArrow().to_pandas()
+    a, b = (table.index.get_indexer(fetched[end]) for end in "ab")
+    counts, shared = table["bookings"].to_numpy(float), fetched["shared"].to_numpy(float)
 
+    def product(x: np.ndarray) -> np.ndarray:
+        together = np.bincount(a, shared * x[b], len(x)) + np.bincount(b, shared * x[a], len(x))
+        return (counts + 1) * x + together - counts * (counts @ x) / rows
 
-def _conjugate_gradients(product: Product, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Solve a system whose eigenvalues are at least 1, so that the residual bounds the error."""
-    solution, residual = np.zeros_like(target), target
-    direction, previous_size = np.zeros_like(target), 1.0
-    while np.linalg.norm(residual) > 1e-11:
-        scaled = residual / diagonal
+    effect, residual = np.zeros(len(table)), table["target"].to_numpy()
+    direction, previous_size = np.zeros(len(table)), 1.0
+    while np.linalg.norm(residual) > _RESIDUAL:
+        scaled = residual / (counts + 1)
         size = residual @ scaled
         direction = scaled + size / previous_size * direction
         image = product(direction)
         step = size / (direction @ image)
-        solution, residual, previous_size = solution + step * direction, residual - step * image, size
-    return solution
+        effect, residual, previous_size = effect + step * direction, residual - step * image, size
+    solved = zip(table.index, table["bookings"].tolist(), effect.tolist())
+    return levels.sparkSession.createDataFrame(list(solved), "key string, bookings bigint, effect double")
+
+
+def _solve_by_joins(levels: DataFrame, pairs: DataFrame, rows: int) -> DataFrame:
+    """The same steps over a table of levels. Only a few sums are fetched."""
+    entries = pairs.selectExpr("stack(2, a, b, b, a) AS (key, other)", "shared")
+    bookings, residual, direction, image = map(F.col, ("bookings", "residual", "direction", "image"))
+    scaled = residual / (bookings + 1)
+    state = materialize(levels.selectExpr("key", "bookings", "0D AS effect", "target AS residual", "0D AS direction"))
+    previous_size = 1.0
+    while True:
+        squared_length, size = state.agg(F.sum(residual * residual), F.sum(residual * scaled)).first()
+        if squared_length <= _RESIDUAL**2:
+            return state.select("key", "bookings", "effect")
+        state = state.withColumn("direction", scaled + size / previous_size * direction)
+        [per_row] = state.agg(F.sum(bookings * direction) / rows).first()
+        others = entries.join(state.selectExpr("key AS other", "direction"), "other")
+        together = others.groupBy("key").agg(F.sum(F.col("shared") * direction).alias("together"))
+        product = (bookings + 1) * direction + F.col("together") - bookings * per_row
+        state, measured = materialize_measured(
+            state.join(together, "key").withColumn("image", product).drop("together"), slope=F.sum(direction * image)
+        )
+        step, previous_size = size / measured["slope"], size
+        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
+
+
+def _as_multipliers(solved: DataFrame, rows: int, mean: float) -> DataFrame:
+    parts = F.split("key", "=", 2)
+    levels = solved.select(parts[0].alias("factor"), parts[1].alias("factor_level"), "bookings", "effect")
+    # Each factor's effects sum to zero. Only the penalty says so, and against billions of rows rounding drowns it.
+    drifts = levels.groupBy("factor").agg(F.avg("effect").alias("drift"))
+    effects = attach(levels, drifts, ["factor"]).withColumn("effect", F.expr("effect - drift")).drop("drift")
+    intercept = effects.agg(F.lit("intercept"), F.lit(""), F.lit(rows), mean - F.expr("sum(bookings * effect)") / rows)
+    return effects.union(intercept).withColumn("multiplier", F.exp("effect")).drop("effect")
 
 
 def fare_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:

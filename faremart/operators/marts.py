@@ -2,7 +2,8 @@
 
 Marts are built from cells: rows of figures that can be merged. ``as_cells`` makes one of each fact row, at
 no cost. ``condense`` merges them to a coarser grain, so that one scan of the fact table can feed every mart,
-and a stored set of cells can take in a new batch.
+and a stored set of cells can take in a new batch. Windows run only over finished mart rows: one per season,
+airline or route, however many bookings there are.
 """
 
 from collections.abc import Sequence

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremart.errors import NotReconciled
 from faremart.functions.times import utc_now
 from faremart.operators import lookup_changes
 from faremart.operators.lookups import Lookups
@@ -40,6 +41,9 @@ def replay(warehouse: Warehouse, raw: DataFrame, settings: Settings = DEFAULTS)
     Only the two rules that read the lookups are applied again; all other reject records stand.
     """
     lookups, before, staging = published_lookups(warehouse), warehouse.read("rejects"), warehouse.read("staging")
+    batch_id, staged_batch_id = (warehouse.tables()[name].origin.get("batch_id") for name in ("rejects", "staging"))
+    if batch_id != staged_batch_id:
+        raise NotReconciled(f"batch {batch_id} was never staged; resume its refresh instead")
     rules = [rule for rule in row_rules(settings) if rule.code in LOOKUP_REASONS]
     reads_lookups, record_key = F.col("reason_code").isin(*LOOKUP_REASONS), [*ROW_KEY, "reason_code"]
     fresh = (
@@ -48,7 +52,7 @@ def replay(warehouse: Warehouse, raw: DataFrame, settings: Settings = DEFAULTS)
         .withColumn("rejected_at", F.coalesce("rejected_at", utc_now()))
     )
 
-    with warehouse.release() as release:
+    with warehouse.release(batch_id=batch_id) as release:
         release.replace("rejects", before.where(~reads_lookups).unionByName(fresh))
         release.replace("replay_outcomes", _changed_rows(before, release.read("rejects")))
         outcomes = release.read("replay_outcomes")

@@ -24,6 +24,9 @@ from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
 
 
+# Landing
+
+
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records and characters of text each accepted CSV file gives."""
     characters = F.sum(F.length(F.concat_ws("", *FIELDS)))
@@ -44,6 +47,9 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("raw_row_num", F.col("extract").alias("file_id"), fingerprint(FIELDS).alias("fingerprint"))
 
 
+# Lookups
+
+
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport list as it is cleaned and typed, with how often the landed rows name each entry."""
     raw, lookups = landed_with_lookups(spark, data_dir)
@@ -84,6 +90,9 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.unlisted_airports(raw, lookups.airports).select("airport_code")
 
 
+# The rules, one at a time
+
+
 def _breaches_of(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
     raw, lookups = landed_with_lookups(spark, data_dir)
     return quarantine.explain_breaches(raw, [rule for rule in rules.row_rules() if rule.code == code], lookups)
@@ -160,6 +169,9 @@ def duplicate_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select(*ROW_KEY, "reason_code", "reason_detail")
 
 
+# Reject records
+
+
 def all_reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reject record in full, without publishing them."""
     return quarantine.reject_records(*landed_with_lookups(spark, data_dir))
@@ -206,6 +218,9 @@ def exclude_rejects_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.without_rejects(raw, rejected).select(*raw.columns)
 
 
+# Typing
+
+
 def _derived(rows: DataFrame, columns: dict[str, Column], *only: str) -> DataFrame:
     return rows.select(*ROW_KEY, *[columns[name].alias(name) for name in only or columns])
 
@@ -271,6 +286,9 @@ def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.groupBy("batch_id", "column_name", "problem").agg(F.count("*").alias("row_count"))
 
 
+# Marts and publishing
+
+
 def _history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.stored_cells(read_table(spark, data_dir, "fare_history"))
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from faremart import schemas
 from faremart.sources.warehouse import Warehouse
@@ -34,12 +35,14 @@ def expose(warehouse: Warehouse, namespace: str) -> None:
     spark, stored = warehouse.spark, warehouse.tables()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified(namespace)}")
     for name, table in stored.items():
-        if table.schema and table.parts:
-            folders = [qualified("parquet", warehouse.root.path(folder)) for folder in table.parts.values()]
-            rows = " UNION ALL ".join(f"SELECT * FROM {folder}" for folder in folders)
-            spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(namespace, name)} AS {rows}")
-            # Unlike replacing a view, altering it leaves no moment at which it does not exist.
-            spark.sql(f"ALTER VIEW {qualified(namespace, name)} AS {rows}")
+        if not table.schema:
+            continue
+        folders = [qualified("parquet", warehouse.root.path(folder)) for folder in table.parts.values()]
+        no_rows = f"SELECT inline(CAST(array() AS array<{StructType.fromJson(table.schema).simpleString()}>))"
+        rows = " UNION ALL ".join(f"SELECT * FROM {folder}" for folder in folders) or no_rows
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(namespace, name)} AS {rows}")
+        # Unlike replacing a view, altering it leaves no moment at which it does not exist.
+        spark.sql(f"ALTER VIEW {qualified(namespace, name)} AS {rows}")
 
 
 def run_sql(spark: SparkSession, statement: str, layers: Mapping[str, DataFrame]) -> DataFrame:

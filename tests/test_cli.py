@@ -97,3 +97,9 @@ def test_of_the_watched_files_the_newest_sound_one_goes_live(run, seed, tmp_path
     output = run("promote")[1]
     assert (output.count("published"), output.count("blocked")) == (2, 1)
     assert "Newer Air" in run("sql", "SELECT airline FROM fact")[1]
+
+
+def test_layers_can_be_declared_and_exposed_in_the_catalog(spark, run, seed, tmp_path):
+    seed(AIRPORTS)
+    assert run("declare", "own_loads", f"{tmp_path}/own")[0] == run("expose", "published")[0] == 0
+    assert (spark.table("own_loads.airports").count(), spark.table("published.airports").count()) == (0, 4)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from faremart.errors import NotReconciled, TooManyRejects
 from faremart.operators import lookup_changes
 from faremart.operators.staging import staged_rows
 from faremart.plans.corrections import (
@@ -18,10 +19,11 @@ from faremart.plans.corrections import fare_versions as publish_versions
 from faremart.plans.corrections_sql import FARE_VERSIONS
 from faremart.plans.lookup_changes import airports_as_of_ingest, merge_changes, replay, replay_rejects
 from faremart.plans.lookup_changes_sql import AIRPORTS_AS_OF_INGEST
+from faremart.plans.refresh import Refresh
 from faremart.schemas import FARE
 from faremart.sources.lookups import published_lookups
 from faremart.sources.tables import read_table
-from tests.builders import AIRPORTS, ALLOWED, fare
+from tests.builders import AIRPORTS, ALLOWED, fare, raw_row
 from tests.comparing import assert_matches_sql, bag
 
 EARLY, LATE = datetime(2025, 3, 1), datetime(2025, 3, 2)
@@ -108,6 +110,14 @@ def test_a_replay_leaves_the_staging_that_the_new_lookups_would_have_built(spark
     assert [bag(warehouse.read(name).collect()) for name in ("staging", "rejects")] == stored
 
 
+def test_a_replay_never_mixes_a_blocked_batch_into_an_earlier_staging(table, warehouse, lookups):
+    warehouse.publish("staging", staged_rows(table("raw_fares", [raw_row()]), lookups), batch_id="monday")
+    with pytest.raises(TooManyRejects):
+        Refresh(warehouse, "tuesday", lookups).from_records(table("raw_fares", [raw_row(source_code="XYZ")]))
+    with pytest.raises(NotReconciled, match="tuesday was never staged"):
+        replay(warehouse, warehouse.read("raw"))
+
+
 def test_an_airport_with_many_versions_is_looked_up_by_sorting(spark, awkward_dir, monkeypatch, configure):
     monkeypatch.setattr(lookup_changes, "FEW_VERSIONS", 1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -84,6 +84,10 @@ def test_a_catalog_view_follows_its_table_each_time_that_it_is_exposed(spark, wa
     assert ids(spark.table("exposed.numbers")) == [0, 1]
     expose(warehouse, "exposed")
     assert sorted(spark.table("exposed.numbers").collect()) == [(5,), (6,), (7,)]
+    with warehouse.release() as release:
+        release.replace("numbers", spark.range(0), F.col("id") % 2)
+    expose(warehouse, "exposed")
+    assert ids(spark.table("exposed.numbers").select("id")) == []
 
 
 def test_sql_reaches_lookups_and_marts(spark, sample_dir):
