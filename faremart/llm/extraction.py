@@ -1,8 +1,9 @@
 """Extracting the main text of web pages, by removing what their host repeats from page to page.
 
 The pages of a host become one stream of tags and words. Its suffix array shows the long substrings that different
-pages share. Blocks that those cover are the host's template, and the unique runs are left. The markup then has its
-say on what no repetition can show, such as a reader's comment or an advert that appears only once.
+pages share. A place in the host's layout whose text they mostly cover is boilerplate, even where it rotates as
+adverts do; so is any block that most pages have. The unique runs are left. The markup then has its say on what no
+repetition can show, such as a reader's comment or the menu of a host with a single page.
 """
 
 from collections import Counter
@@ -25,18 +26,18 @@ _RESULT = "page_id bigint, url string, text string, n_chars bigint, n_template_w
 # Articles quote and copy each other. So inside one, a passage is template only if nearly all pages have it.
 _ARTICLE_SHARE = 0.9
 _ARTICLE_PAGES = 8
-# A block goes if more of its words than this are covered, which allows for a date or a name in a template.
+# A block or a place in the layout counts as covered above this share of its words, which allows for dates and names.
 _COVERED_SHARE = 0.6
 
 
 def extract_text(
-    pages: DataFrame, repeat_tokens: int = 6, template_share: float = 0.3, group_bytes: int = 4 * 1024 * 1024
+    pages: DataFrame, repeat_tokens: int = 6, template_share: float = 0.5, group_bytes: int = 4 * 1024 * 1024
 ) -> DataFrame:
     """Each ``page_id`` and ``url`` with the main ``text`` of its ``html``, as one line per block, and ``n_chars``.
 
-    A substring is template if it has ``repeat_tokens`` tags and words or more, and occurs on ``template_share`` of
-    the host's different pages, two at least. ``n_template_words`` counts the words that went for that reason. A host
-    with more than ``group_bytes`` is dealt by hash into groups of that size, in which those shares are alike.
+    A repeat has ``repeat_tokens`` tags and words or more. Among a page's own text it is removed only if it occurs
+    on ``template_share`` of the host's different pages. ``n_template_words`` counts the words that repeats removed.
+    A host with more than ``group_bytes`` is dealt by hash into groups of that size, in which the shares are alike.
 
     Null or empty html gives an empty text. Pages without a readable host are treated as one host. Rows without an
     id take no part, and of rows with the same id only the greatest html does. Other columns are ignored.
@@ -66,10 +67,13 @@ def _extract(group: pa.Table, repeat_tokens: int, template_share: float) -> pa.T
     identities = np.array([contents.setdefault(texts, len(contents)) for texts in own_texts])
     sharing = sharing_counts(words.hashes(), words.offsets[page_offsets], identities, repeat_tokens)
 
-    def covered_blocks(least_pages: float) -> np.ndarray:
+    def covered_words(least_pages: float) -> np.ndarray:
         covered = arrays.covered(np.flatnonzero(sharing >= least_pages), repeat_tokens, len(words))
         covered[words.offsets[:-1]] = False
-        return arrays.sums(covered, words.offsets) > _COVERED_SHARE * (words.counts - 1)
+        return arrays.sums(covered, words.offsets)
+
+    def covered_blocks(least_pages: float) -> np.ndarray:
+        return covered_words(least_pages) > _COVERED_SHARE * (words.counts - 1)
 
     def words_per_page(blocks: np.ndarray) -> np.ndarray:
         return arrays.sums((words.counts - 1) * blocks, page_offsets)
@@ -79,7 +83,8 @@ def _extract(group: pa.Table, repeat_tokens: int, template_share: float) -> pa.T
     # An article that is mostly covered is a near copy of the others, and stays whole.
     is_original = np.repeat(2 * words_per_page(nearly_everywhere) < words_per_page(in_article), np.diff(page_offsets))
     frequent = covered_blocks(max(2, template_share * len(contents)))
-    template = np.where(in_article, nearly_everywhere & is_original, frequent)
+    in_layout = _in_covered_slots([block.slot for page in pages for block in page], words.counts - 1, covered_words(2))
+    template = np.where(in_article, nearly_everywhere & is_original, frequent | in_layout)
 
     texts = list(map(_main_text, pages, np.split(template, page_offsets[1:-1])))
     return pa.table(
@@ -93,6 +98,13 @@ def _extract(group: pa.Table, repeat_tokens: int, template_share: float) -> pa.T
     )
 
 
+def _in_covered_slots(slots: list[int], words: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """Which blocks lie in a slot that is covered over all pages. The one with the most unique words never counts."""
+    _, numbers = np.unique(slots, return_inverse=True)
+    words, covered = np.bincount(numbers, words), np.bincount(numbers, covered)
+    return ((covered > _COVERED_SHARE * words) & (words - covered < (words - covered).max()))[numbers]
+
+
 def _main_text(page: list[Block], template: np.ndarray) -> str:
     """The unique blocks of the page's longest article; without one, of its main part or of all of it."""
     blocks = [block for block, gone in zip(page, template.tolist(), strict=True) if block.text and not gone]

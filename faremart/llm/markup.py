@@ -35,14 +35,15 @@ _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 
 
 class Block(NamedTuple):
-    """A block tag and the text that follows it, which may be empty."""
+    """A block tag and the text that follows it. Blocks under the same tags and classes have the same ``slot``."""
 
     tag: str
-    text: str
-    is_furniture: bool
-    is_links: bool
-    is_main: bool
-    article: int
+    text: str = ""
+    is_furniture: bool = False
+    is_links: bool = False
+    is_main: bool = False
+    article: int = 0
+    slot: int = 0
 
 
 class _Element(NamedTuple):
@@ -53,6 +54,7 @@ class _Element(NamedTuple):
     is_link: bool = False
     is_main: bool = False
     article: int = 0
+    slot: int = 0
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -77,9 +79,12 @@ def read_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
-def _described(attributes: str) -> tuple[str, bool]:
+def _attributes(text: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(text.lower())}
+
+
+def _described(values: dict[str, str]) -> tuple[str, bool]:
     """The kind of furniture that an element's attributes declare, if any, and whether they declare the main text."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return "hidden", False
     if values.get("role") == "main" or values.get("itemprop") == "articlebody":
@@ -102,7 +107,7 @@ class _Page:
         self._texts.append((decoded, self._open[-1]))
 
     def begin_block(self, tag: str) -> None:
-        self.blocks.append(self._block() if self._texts else Block(self._tag, "", False, False, False, 0))
+        self.blocks.append(self._block() if self._texts else Block(self._tag))
         self._tag, self._texts = tag, []
 
     def _block(self) -> Block:
@@ -112,15 +117,19 @@ class _Page:
         whole = " ".join("".join(text for text, _ in shown).split())
         linked = sum(len(text.strip()) for text, element in shown if element.is_link)
         _, element = max(shown, key=lambda each: len(each[0]))
-        return Block(self._tag, whole, is_furniture, 2 * linked > len(whole), element.is_main, element.article)
+        place = element.is_main, element.article, element.slot
+        return Block(self._tag, whole, is_furniture, 2 * linked > len(whole), *place)
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self.close("p")
             if name in _ITEMS and self._open[-1].name in _ITEMS:
                 self.close(self._open[-1].name)
-        _, furniture, is_link, is_main, article = self._open[-1]
-        own, declares_main = _described(attributes) if attributes and name not in ("html", "body") else ("", False)
+        _, furniture, is_link, is_main, article, slot = self._open[-1]
+        values = _attributes(attributes) if attributes and name not in ("html", "body") else {}
+        own, declares_main = _described(values) if values else ("", False)
+        if name in _BLOCKS:
+            slot = hash((slot, name, values.get("class") or values.get("id")))
         if declares_main or name == "main":
             furniture, is_main = "", True
         elif furniture == "header" and name in ("h1", "h2") and (article or is_main):
@@ -129,7 +138,7 @@ class _Page:
             furniture = own or (name if name in _FURNITURE else furniture)
         if name == "article" and not article:
             article = self._articles = self._articles + 1
-        self._open.append(_Element(name, furniture, is_link or name == "a", is_main, article))
+        self._open.append(_Element(name, furniture, is_link or name == "a", is_main, article, slot))
         self._open_counts[name] += 1
 
     def close(self, name: str) -> None:
