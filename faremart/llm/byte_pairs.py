@@ -11,9 +11,9 @@ import tiktoken
 from faremart.errors import BadParameter
 from faremart.llm.arrays import offsets_of
 
-# How byte-level BPE splits a text before merging. Runs of white space are taken in atomic groups, which keeps the
-# regex engine's stack small however long they are.
-_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>(?:\s(?!\S)){1,4096})+|\s"
+# How byte-level BPE splits a text before merging. Long runs of white space are taken in blocks, or they would
+# overflow the stack of the regex engine.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s"
 
 # ASCII white space after a character that is not white space. No token spans such a place, and the tokens on one
 # side never depend on the other. The last two conditions rule out the white space of UTF-8.
@@ -70,7 +70,7 @@ def mend_joins(encoding: tiktoken.Encoding, sizes: np.ndarray, text: bytes, part
     for join in offsets[offsets_of([len(part) for part in parts])[1:-1]].tolist():
         floor, reach = int(offsets[done]), 16
         while floor < join < len(text):
-            before = _FIRM_BOUNDARY.search(text, max(join - reach, floor), join)
+            before = join - reach > floor and _FIRM_BOUNDARY.search(text, join - reach, join)
             if before or join - reach <= floor:
                 after = _FIRM_BOUNDARY.search(text, join + reach // 2)
                 begin, end = before.start() if before else floor, after.start() if after else len(text)
