@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, by adaptive multi-match prefixes (Wang, Li and Feng, 2012).
 
 Order every document's shingles from rare to frequent. If a link needs an overlap of ``o``, then the prefixes that
-leave out the last ``o - m`` shingles share at least ``m``. The classic filter has ``m = 1``. Here each document
-lengthens its prefix for as long as reading more posting lists is cheaper than verifying the candidates that the
-further matches would rule out.
+leave out the last ``o - m`` shingles share at least ``m``. Candidates come from the classic filter, with ``m = 1``.
+Each document then lengthens its prefix for as long as comparing it with its candidates is estimated to cost less
+than verifying those that the further matches would rule out.
 """
 
 from fractions import Fraction
@@ -87,7 +87,8 @@ class JaccardJoin:
     def _with_prefixes(self, held: DataFrame) -> DataFrame:
         """Per document that shares enough to have a link: its ``weights`` by token, and its cheapest ``prefix``.
 
-        ``suffix`` counts the shingles after the prefix, and ``shared`` all that any other document has.
+        ``suffix`` counts the shingles after that prefix. ``openers`` are the tokens of the classic one, each with
+        the ``rest`` of the shingles from it on.
         """
         above, below = self._threshold.as_integer_ratio()
         whole = Window.partitionBy("doc_id")
@@ -95,44 +96,49 @@ class JaccardJoin:
         ends = held.withColumns(
             {
                 "needed": F.expr(f"({above} * size + {below - 1}) div {below}"),
-                "shared": F.sum("weight").over(whole),
                 "tokens": F.count("*").over(whole),
+                "length": F.count("*").over(so_far),
                 "suffix": F.sum("weight").over(whole) - F.sum("weight").over(so_far),
-                "postings": F.sum(F.expr("double(frequency - 1)")).over(so_far),
                 "hits": F.sum(F.expr("double(frequency - 1) * weight")).over(so_far),
             }
         )
-        # A prefix that ends here asks for ``needed - suffix`` matches, and only so many partners can have that
-        # many of its hits. Verifying one of them reads all tokens.
-        cost = "if(needed > suffix, postings + tokens * least(postings, hits / (needed - suffix)), double('inf'))"
+        candidates = F.sum(F.expr("if(suffix + weight >= needed, double(frequency - 1), 0)")).over(whole)
+        # A prefix that ends here asks for ``needed - suffix`` matches, and only so many candidates can have that
+        # many of its hits. Verifying one of those reads all tokens.
+        cost = "if(needed > suffix, candidates * length + least(candidates, hits / (needed - suffix)) * tokens, NULL)"
         profiles = (
-            ends.where("shared >= needed")
-            .groupBy("doc_id", "size", "shared")
+            ends.withColumn("candidates", candidates)
+            .where("candidates > 0")
+            .groupBy("doc_id", "size", "needed")
             .agg(
-                F.expr(f"min(struct({cost} AS cost, suffix)).suffix AS suffix"),
-                F.expr("collect_list(struct(token, weight, suffix)) AS held"),
+                F.expr(f"min(struct(coalesce({cost}, double('inf')), suffix)).suffix AS suffix"),
+                F.expr("max(hits) / size AS typicality"),
+                F.expr("collect_list(struct(token, weight, suffix + weight AS rest)) AS held"),
             )
         )
-        return profiles.withColumns(
-            {
-                "weights": F.expr("map_from_arrays(held.token, held.weight)"),
-                "prefix": F.expr("transform(filter(held, t -> t.suffix >= suffix), t -> struct(t.token, t.weight))"),
-            }
-        ).drop("held")
+        return profiles.selectExpr(
+            "doc_id",
+            "size",
+            "suffix",
+            "typicality",
+            "filter(held, t -> t.rest >= needed) AS openers",
+            "map_from_entries(transform(filter(held, t -> t.rest > suffix), t -> (t.token, t.weight))) AS prefix",
+            "map_from_arrays(held.token, held.weight) AS weights",
+        )
 
     def _postings(self) -> DataFrame:
-        """The prefixes by ``token``, with the number ``listed`` and the list's most typical document as ``leader``."""
-        postings = self._profiles.selectExpr("doc_id", "size", "shared", "suffix", "inline(prefix) AS (token, weight)")
+        """The openers by ``token``, with the number ``listed`` and the list's most typical document as ``leader``."""
+        postings = self._profiles.selectExpr("doc_id", "size", "typicality", "inline(openers)")
         lists = postings.groupBy("token").agg(
             F.expr("count(*) AS listed"),
             F.expr("min(size) AS least_size"),
-            F.expr("min_by(doc_id, struct(size - shared, doc_id)) AS leader"),
+            F.expr("max_by(doc_id, struct(typicality, doc_id)) AS leader"),
         )
         postings = attach(postings, lists.where("listed > 1"), ["token"])
-        return postings.where(f"shared >= {self._least_overlap('size', 'least_size')}")
+        return postings.where(f"rest >= {self._least_overlap('size', 'least_size')}")
 
     def _candidates(self, postings: DataFrame) -> DataFrame:
-        """Pairs from different families whose prefixes match often enough.
+        """Pairs from different families that share a token from which on both still have enough shingles.
 
         In any list, one of such a pair is an ``outsider`` to the leader's family, so only those look for partners.
         """
@@ -140,36 +146,34 @@ class JaccardJoin:
             F.expr(f"ceil(count_if(outsider) / {_TILE}) AS downs"), F.expr(f"ceil(count(*) / {_TILE}) AS acrosses")
         )
         postings = attach(postings, grids.where("downs > 0"), ["token"])
-        columns = ("token", "doc_id", "size", "shared", "suffix", "family", "outsider", "weight")
+        columns = ("token", "doc_id", "size", "rest", "family", "outsider")
 
         def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
             spread = (f"pmod(xxhash64(doc_id), {own}) AS own", f"explode(sequence(0, {every} - 1)) AS each")
             return side.selectExpr(*columns, *spread).toDF(*columns, own, every)
 
         seekers, partners = tiled(postings.where("outsider"), "downs", "acrosses"), tiled(postings, "acrosses", "downs")
-        overlap = self._least_overlap("a.size", "b.size")
-        matches = (
+        return (
             seekers.alias("a")
             .join(partners.alias("b"), ["token", "downs", "acrosses"])
             .where("a.family != b.family AND (NOT b.outsider OR a.doc_id < b.doc_id)")
-            .where(f"least(a.shared, b.shared) >= {overlap}")
-            .selectExpr(
-                "least(a.doc_id, b.doc_id) AS doc_a",
-                "greatest(a.doc_id, b.doc_id) AS doc_b",
-                f"{overlap} - greatest(a.suffix, b.suffix) AS required",
-                "a.weight",
-            )
+            .where(f"least(a.rest, b.rest) >= {self._least_overlap('a.size', 'b.size')}")
+            .selectExpr("least(a.doc_id, b.doc_id)", "greatest(a.doc_id, b.doc_id)")
+            .distinct()
         )
-        counted = matches.groupBy("doc_a", "doc_b", "required").agg(F.sum("weight").alias("matched"))
-        return counted.where("matched >= required").select("doc_a", "doc_b")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        pairs, profiles = pairs.toDF("doc_a", "doc_b"), self._profiles.select("doc_id", "size", "weights")
+        """The links among the pairs. Only those whose prefixes match often enough are joined to their whole sets."""
+        least = self._least_overlap("size_a", "size_b")
+        matched = self._with_overlap(pairs.toDF("doc_a", "doc_b"), "prefix")
+        likely = matched.where(f"overlap >= {least} - greatest(suffix_a, suffix_b)").select("doc_a", "doc_b")
+        links = self._with_overlap(likely, "weights").where(f"overlap >= {least}")
+        return links.selectExpr("doc_a", "doc_b", "overlap", "overlap / (size_a + size_b - overlap) AS similarity")
+
+    def _with_overlap(self, pairs: DataFrame, tokens: str) -> DataFrame:
+        profiles = self._profiles.select("doc_id", "size", "suffix", tokens)
         for side in "ab":
-            pairs = pairs.join(profiles.toDF(f"doc_{side}", f"size_{side}", f"weights_{side}"), f"doc_{side}")
-        common = "map_values(map_zip_with(weights_a, weights_b, (token, a, b) -> if(a = b, a, 0)))"
-        return (
-            pairs.withColumn("overlap", F.expr(f"aggregate({common}, 0L, (total, weight) -> total + weight)"))
-            .where(f"overlap >= {self._least_overlap('size_a', 'size_b')}")
-            .selectExpr("doc_a", "doc_b", "overlap", "overlap / (size_a + size_b - overlap) AS similarity")
-        )
+            names = [f"{name}_{side}" for name in ("doc", "size", "suffix", "tokens")]
+            pairs = pairs.join(profiles.toDF(*names), names[0])
+        common = "map_values(map_zip_with(tokens_a, tokens_b, (token, a, b) -> if(a = b, a, 0)))"
+        return pairs.withColumn("overlap", F.expr(f"aggregate({common}, 0L, (total, weight) -> total + weight)"))
