@@ -2,12 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremart.models.fares import HELD_OUT_BATCHES
+from faremart.models.fares import EVERY_LABEL, HELD_OUT_BATCHES
 from faremart.operators.batches import split_newest
 from faremart.operators.staging import has_discrepancy
 from faremart.schemas import ROW_KEY
@@ -26,10 +26,9 @@ _FEATURES = {
     "channel_and_lead_band": f"concat_ws('/', lower(booking_source), {_LEAD_BAND})",
 }
 
-_HASHED_FEATURES = 2**14
-
-# Further passes only refine the coefficients of rare labels, and no longer lower the held-out loss.
-_PASSES = 30
+# The fit ends once a pass improves the loss by less than this share. One that has not got there in time fails.
+_TOLERANCE = 1e-5
+_MOST_PASSES = 2000
 
 
 def _described(fares: DataFrame) -> DataFrame:
@@ -56,13 +55,19 @@ def discrepancy_risk(training: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def _fit(counts: DataFrame, rows: int) -> PipelineModel:
+    labels = ", ".join(f"concat_ws('=', '{name}', {name})" for name in _FEATURES)
+    regression = LogisticRegression(weightCol="count", regParam=2 / rows, standardization=False)
     stages = [
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="count", regParam=2 / rows, standardization=False, maxIter=_PASSES),
+        SQLTransformer(statement=f"SELECT *, array({labels}) AS labels FROM __THIS__"),
+        CountVectorizer(inputCol="labels", outputCol="features", vocabSize=EVERY_LABEL),
+        regression.setParams(tol=_TOLERANCE, maxIter=_MOST_PASSES),
     ]
+    model = Pipeline(stages=stages).fit(counts)
+    if model.stages[-1].summary.totalIterations >= _MOST_PASSES:
+        raise RuntimeError(f"the discrepancy model has not converged in {_MOST_PASSES} passes")
     # A freshly fitted model holds its session, which Spark cannot send to tasks once it has observed metrics.
     saved = f"{scratch_folder(counts.sparkSession)}/model"
-    Pipeline(stages=stages).fit(counts).save(saved)
+    model.save(saved)
     return PipelineModel.load(saved)
 
 

@@ -1,20 +1,18 @@
 """What airline, season, class, stops and route each add to a fare, which plain means confound.
 
-The log fare is an intercept plus one effect per factor, fitted by ridge regression with a penalty of 1. Spark
-reduces the rows to the normal equations, whose size depends on the number of levels and not of rows. With the
-intercept solved for and put in, each level's equation is
+The log fare is an intercept plus one effect per factor, fitted by ridge regression with a penalty of 1. Routes
+are many, but no row has two. So a route's effect follows from the effects of the other factors' labels,
 
-    (bookings + 1) * effect + sum(shared rows * other level's effect) - bookings * effects per row = target
+    route effect = (route's target - sum(rows shared with a label * label's effect)) / (route's bookings + 1)
 
-Conjugate gradients solve them to full precision: in memory if they are few, and otherwise as joins.
+Spark puts that into the labels' normal equations. Those few are solved at once, and a join gives the routes.
 """
 
-from itertools import combinations
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremart.errors import BadParameter
 from faremart.operators.joins import attach
 from faremart.schemas import FARE
 from faremart.sources.scratch import materialize, materialize_measured
@@ -28,11 +26,10 @@ _FACTORS = {
     "route": "concat(source_code, '>', destination_code)",
 }
 
-# The equations are fetched if at most this many pairs of levels share rows. That bounds the levels too.
-FETCHED_PAIRS = 2_000_000
+# The labels' equations are fetched, which takes 128 MB for this many. More are refused.
+MOST_LABELS = 4000
 
-# The system's eigenvalues are at least 1, so the length of the residual bounds the error.
-_RESIDUAL = 1e-11
+_LABELS = "array('intercept=', airline, seasonality, travel_class, stopovers)"
 
 
 def factor_effects(fares: DataFrame) -> DataFrame:
@@ -48,62 +45,37 @@ def factor_effects(fares: DataFrame) -> DataFrame:
         return fares.sparkSession.createDataFrame([], layout)
 
     mean = total["log_sum"] / rows
-    levels = (
-        cells.withColumn("key", F.explode(F.array(*_FACTORS)))
-        .groupBy("key")
-        .agg(sums["bookings"].alias("bookings"), (sums["log_sum"] - sums["bookings"] * mean).alias("target"))
-    )
-    both = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations(_FACTORS, 2)]
-    shared = cells.select(F.inline(F.array(*both)), "bookings").groupBy("a", "b").agg(sums["bookings"].alias("shared"))
-    pairs, size = materialize_measured(shared, pairs=F.count("*"))
-
-    solve = _solve_in_memory if size["pairs"] <= FETCHED_PAIRS else _solve_by_joins
-    return _as_multipliers(solve(levels, pairs, rows), rows, mean)
-
-
-def _solve_in_memory(levels: DataFrame, pairs: DataFrame, rows: int) -> DataFrame:
-    table, fetched = levels.toArrow().to_pandas().set_index("key"), pairs.toArrow().to_pandas()
-    a, b = (table.index.get_indexer(fetched[end]) for end in "ab")
-    counts, shared = table["bookings"].to_numpy(float), fetched["shared"].to_numpy(float)
-
-    def product(x: np.ndarray) -> np.ndarray:
-        together = np.bincount(a, shared * x[b], len(x)) + np.bincount(b, shared * x[a], len(x))
-        return (counts + 1) * x + together - counts * (counts @ x) / rows
-
-    effect, residual = np.zeros(len(table)), table["target"].to_numpy()
-    direction, previous_size = np.zeros(len(table)), 1.0
-    while np.linalg.norm(residual) > _RESIDUAL:
-        scaled = residual / (counts + 1)
-        size = residual @ scaled
-        direction = scaled + size / previous_size * direction
-        image = product(direction)
-        step = size / (direction @ image)
-        effect, residual, previous_size = effect + step * direction, residual - step * image, size
-    solved = zip(table.index, table["bookings"].tolist(), effect.tolist())
-    return levels.sparkSession.createDataFrame(list(solved), "key string, bookings bigint, effect double")
-
-
-def _solve_by_joins(levels: DataFrame, pairs: DataFrame, rows: int) -> DataFrame:
-    """The same steps over a table of levels. Only a few sums are fetched."""
-    entries = pairs.selectExpr("stack(2, a, b, b, a) AS (key, other)", "shared")
-    bookings, residual, direction, image = map(F.col, ("bookings", "residual", "direction", "image"))
-    scaled = residual / (bookings + 1)
-    state = materialize(levels.selectExpr("key", "bookings", "0D AS effect", "target AS residual", "0D AS direction"))
-    previous_size = 1.0
-    while True:
-        squared_length, size = state.agg(F.sum(residual * residual), F.sum(residual * scaled)).first()
-        if squared_length <= _RESIDUAL**2:
-            return state.select("key", "bookings", "effect")
-        state = state.withColumn("direction", scaled + size / previous_size * direction)
-        [per_row] = state.agg(F.sum(bookings * direction) / rows).first()
-        others = entries.join(state.selectExpr("key AS other", "direction"), "other")
-        together = others.groupBy("key").agg(F.sum(F.col("shared") * direction).alias("together"))
-        product = (bookings + 1) * direction + F.col("together") - bookings * per_row
-        state, measured = materialize_measured(
-            state.join(together, "key").withColumn("image", product).drop("together"), slope=F.sum(direction * image)
-        )
-        step, previous_size = size / measured["slope"], size
-        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
+    cells = cells.selectExpr("route", f"{_LABELS} AS labels", "bookings", f"log_sum - bookings * {mean}D AS target")
+    totals = F.sum("bookings").alias("bookings"), F.sum("target").alias("target")
+    routes = materialize(cells.groupBy("route").agg(*totals))
+    shared = materialize(cells.withColumn("key", F.explode("labels")).groupBy("route", "key").agg(*totals))
+    labels = _solve_labels(cells, routes, shared)
+
+    explained = shared.join(F.broadcast(labels.select("key", "effect")), "key").groupBy("route")
+    explained = explained.agg(F.expr("sum(bookings * effect) AS explained"))
+    solved = routes.join(explained, "route").selectExpr("route", "bookings", "(target - explained) / (bookings + 1)")
+    return _as_multipliers(labels.where("key != 'intercept='").union(solved), rows, mean)
+
+
+def _solve_labels(cells: DataFrame, routes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each label's ``key``, ``bookings`` and ``effect``. ``shared`` has the totals of each route and label."""
+    via_route = shared.join(routes.selectExpr("route", "bookings + 1D AS weight", "target AS route_target"), "route")
+    target = F.expr("sum(target - bookings * route_target / weight)")
+    labels = via_route.groupBy("key").agg(F.sum("bookings"), target).take(MOST_LABELS + 1)
+    if len(labels) > MOST_LABELS:
+        raise BadParameter(f"there are over {MOST_LABELS} airlines, seasons, classes and stopover labels")
+    keys, bookings, targets = zip(*labels)
+
+    direct = cells.selectExpr("explode(labels) AS key", "labels", "double(bookings) AS entry")
+    others = shared.selectExpr("route", "key AS other", "bookings AS other_bookings")
+    indirect = via_route.join(others, "route").selectExpr("key", "other", "-bookings / weight * other_bookings")
+    entries = direct.selectExpr("key", "explode(labels) AS other", "entry").union(indirect)
+    entries = entries.groupBy("key", "other").agg(F.sum("entry").alias("entry"))
+    place, matrix = {key: number for number, key in enumerate(keys)}, np.diag([float(k != "intercept=") for k in keys])
+    for key, equation in entries.groupBy("key").agg(F.collect_list(F.struct("other", "entry"))).toLocalIterator():
+        matrix[place[key], [place[term.other] for term in equation]] += [term.entry for term in equation]
+    solved = zip(keys, bookings, np.linalg.solve(matrix, targets).tolist())
+    return cells.sparkSession.createDataFrame(list(solved), "key string, bookings bigint, effect double")
 
 
 def _as_multipliers(solved: DataFrame, rows: int, mean: float) -> DataFrame:

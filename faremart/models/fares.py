@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 
 HELD_OUT_BATCHES = 4
 
+# As the size of a vocabulary, this drops no label.
+EVERY_LABEL = 2**31 - 1
+
 _LABELS = ("airline", "travel_class", "seasonality", "stopovers", *ROUTE)
 
 # Numeric features as SQL, so that they are saved with the model. Each is held to a plausible range, which also
@@ -42,7 +45,8 @@ _LOG_FARE_RANGE = (-4.6, 23.0)
 def train_fare_model(fares: DataFrame) -> PipelineModel | None:
     """Fit on the rows with a positive fare; None if there are none. No amount is a feature.
 
-    The model adds ``log_expected``. A label that it has not seen counts as an average one.
+    The model adds ``log_expected``. A label that it has not seen counts as an average one. The solution is exact;
+    MLlib refuses to work it out for more than 4,096 labels.
     """
     labels = ", ".join(f"concat_ws('=', '{name}', lower({name}))" for name in _LABELS)
     numbers = ", ".join(f"{expression} AS {name}" for name, expression in _NUMBERS.items())
@@ -59,9 +63,9 @@ def train_fare_model(fares: DataFrame) -> PipelineModel | None:
     regression = LinearRegression(labelCol="log_fare", predictionCol="log_expected", weightCol="sales")
     stages = [
         SQLTransformer(statement=f"SELECT *, array({labels}) AS labels FROM __THIS__"),
-        CountVectorizer(inputCol="labels", outputCol="label_flags"),
+        CountVectorizer(inputCol="labels", outputCol="label_flags", vocabSize=EVERY_LABEL),
         VectorAssembler(inputCols=["label_flags", *_NUMBERS], outputCol="features"),
-        regression.setParams(regParam=1 / seen["sales"], standardization=False),
+        regression.setParams(regParam=1 / seen["sales"], standardization=False, solver="normal"),
     ]
     return PipelineModel([add_numbers, *Pipeline(stages=stages).fit(cells).stages])
 

@@ -1,7 +1,7 @@
 """Readable rules that say which sales are marked up and by how much, for the data owner to confirm.
 
-For each common markup percentage a small decision tree is grown, one level per Spark job, over counts of alike
-sales. A leaf in which that markup is much commoner than overall becomes a rule.
+For each markup percentage a decision tree is grown over counts of alike sales, until no further condition is worth
+its length. A leaf in which that markup is much commoner than overall becomes a rule.
 """
 
 from dataclasses import dataclass
@@ -18,12 +18,11 @@ from faremart.sources.tables import read_table
 _LABELS = ("booking_source", "airline", "travel_class", "seasonality", "stopovers")
 _LEAD = "days_before_departure"
 
-# What keeps the list short and readable.
-_LEAST_SHARE_OF_MARKUPS = 0.05
-_MOST_CONDITIONS = 3
-_MOST_LISTED_VALUES = 16
 _LEAST_LIFT = 2
 
+# One Spark job looks for the next condition of this many segments.
+_SEGMENTS_PER_JOB = 128
+
 
 @dataclass(frozen=True)
 class _Segment:
@@ -32,29 +31,36 @@ class _Segment:
     markup: Decimal
     rows: int
     hits: int
-    test: Column
     wording: tuple[str, ...] = ()
 
+    def condition(self) -> str:
+        """SQL for the segment's sales."""
+        return " AND ".join(self.wording) or "true"
+
+    def precedence(self) -> tuple:
+        """Sorts the segments with the most hits first."""
+        return -self.hits, self.markup, self.wording
+
     def split(self, cut: Row) -> list["_Segment"]:
         """The sales that meet one more condition, and those that do not."""
         if cut.attribute == _LEAD:
-            test, sides = F.col(_LEAD) <= int(cut.value), (f"{_LEAD} <= {cut.value}", f"{_LEAD} > {cut.value}")
+            sides = (f"{_LEAD} <= {cut.value}", f"{_LEAD} > {cut.value}")
         else:
-            listed = ", ".join("'" + value.replace("'", "''") + "'" for value in sorted(cut.values))
-            test = F.col(cut.attribute).isin(cut.values)
+            quoted = (value.replace("\\", "\\\\").replace("'", "''") for value in sorted(cut.values))
+            listed = ", ".join(f"'{value}'" for value in quoted)
             sides = (f"lower({cut.attribute}) IN ({listed})", f"lower({cut.attribute}) NOT IN ({listed})")
-        other_rows, other_hits = self.rows - cut.rows, self.hits - cut.hits
         return [
-            _Segment(self.markup, cut.rows, cut.hits, self.test & test, (*self.wording, sides[0])),
-            _Segment(self.markup, other_rows, other_hits, self.test & ~test, (*self.wording, sides[1])),
+            _Segment(self.markup, cut.rows, cut.hits, (*self.wording, sides[0])),
+            _Segment(self.markup, self.rows - cut.rows, self.hits - cut.hits, (*self.wording, sides[1])),
         ]
 
 
-def markup_rules(fares: DataFrame) -> DataFrame:
-    """One row per rule. Its ``condition`` is SQL over the fare columns, so the owner can run it as it is.
+def markup_rules(fares: DataFrame, most_rules: int = 50) -> DataFrame:
+    """The ``most_rules`` that explain the most rows. A ``condition`` is SQL that the owner can run as it is.
 
     ``confidence`` is the share of matching rows that have the markup, ``coverage`` the share of rows with the
-    markup that match, and ``lift`` how many times commoner the markup is under the condition than overall.
+    markup that match, and ``lift`` how many times commoner the markup is under the condition than overall. If the
+    rules leave marked-up rows unexplained, a last row without a condition counts them.
     """
     markup = F.when(has_discrepancy(), F.nullif(markup_pct(), F.lit(0))).alias("markup")
     sales, seen = materialize_measured(
@@ -63,21 +69,30 @@ def markup_rules(fares: DataFrame) -> DataFrame:
         marked_up=F.sum(F.when(F.col("markup").isNotNull(), F.col("count"))),
     )
     levels = sales.dropna(subset="markup").groupBy("markup").agg(F.sum("count").alias("hits"))
-    common = dict(levels.where(F.col("hits") >= _LEAST_SHARE_OF_MARKUPS * (seen["marked_up"] or 0)).collect())
-
-    leaves, growing = [], [_Segment(level, seen["rows"], hits, F.lit(True)) for level, hits in common.items()]
-    for _ in range(_MOST_CONDITIONS):
-        cuts = _best_cuts(sales, growing) if growing else {}
-        leaves += [segment for index, segment in enumerate(growing) if index not in cuts]
-        growing = [side for index, cut in cuts.items() for side in growing[index].split(cut) if side.hits]
+    hits_of = dict(levels.collect())
+
+    def lift(leaf: _Segment) -> float:
+        return leaf.hits / hits_of[leaf.markup] * seen["rows"] / leaf.rows
+
+    leaves, waiting = [], [_Segment(level, seen["rows"], hits) for level, hits in hits_of.items()]
+    while waiting:
+        waiting.sort(key=_Segment.precedence)
+        growing, waiting = waiting[:_SEGMENTS_PER_JOB], waiting[_SEGMENTS_PER_JOB:]
+        cuts = _best_cuts(sales, growing)
+        waiting += [side for index, cut in cuts.items() for side in growing[index].split(cut) if side.hits]
+        grown = [segment for index, segment in enumerate(growing) if index not in cuts]
+        leaves += [leaf for leaf in grown if lift(leaf) >= _LEAST_LIFT or 2 * leaf.hits > leaf.rows]
+        leaves = sorted(leaves, key=_Segment.precedence)[:most_rules]
+        if len(leaves) == most_rules:
+            # No part of a segment has more hits than the whole, so the others cannot get into the list.
+            waiting = [segment for segment in waiting if leaves and segment.hits >= leaves[-1].hits]
 
     rules = []
-    for leaf in sorted(leaves + growing, key=lambda leaf: (-leaf.hits, leaf.markup, leaf.wording)):
-        confidence, coverage = leaf.hits / leaf.rows, leaf.hits / common[leaf.markup]
-        lift = coverage * seen["rows"] / leaf.rows
-        if coverage >= _LEAST_SHARE_OF_MARKUPS and (lift >= _LEAST_LIFT or confidence > 0.5):
-            condition = " AND ".join(leaf.wording) or "true"
-            rules.append((len(rules) + 1, condition, leaf.markup, leaf.rows, leaf.hits, confidence, coverage, lift))
+    for number, leaf in enumerate(leaves, 1):
+        shares = leaf.hits / leaf.rows, leaf.hits / hits_of[leaf.markup], lift(leaf)
+        rules.append((number, leaf.condition(), leaf.markup, leaf.rows, leaf.hits, *shares))
+    if unexplained := (seen["marked_up"] or 0) - sum(leaf.hits for leaf in leaves):
+        rules.append((len(rules) + 1, None, None, None, unexplained, None, unexplained / seen["marked_up"], None))
     return fares.sparkSession.createDataFrame(
         rules,
         "rule_no int, condition string, markup_pct decimal(18,1), matching_rows bigint, marked_up_rows bigint, "
@@ -92,11 +107,11 @@ def _log_likelihood(hits: Column, rows: Column) -> Column:
 def _best_cuts(sales: DataFrame, segments: list[_Segment]) -> dict[int, Row]:
     """For each segment, by its index, the condition that best separates its hits, if any is worth its length.
 
-    Candidates are the lead times up to some day, and the few labels with the highest hit rates.
+    Candidates are the lead times up to some day, and any number of the labels with the highest hit rates.
     """
     memberships = [
-        F.when(segment.test, F.struct(F.lit(index).alias("segment"), F.lit(segment.markup).alias("wanted")))
-        for index, segment in enumerate(segments)
+        F.expr(f"if({each.condition()}, struct({index} AS segment, {each.markup}BD AS wanted), NULL)")
+        for index, each in enumerate(segments)
     ]
     hits = F.when(F.col("markup") == F.col("wanted"), F.col("count")).otherwise(0)
     values = (
@@ -115,19 +130,15 @@ def _best_cuts(sales: DataFrame, segments: list[_Segment]) -> dict[int, Row]:
     order = F.when(is_lead, F.col("value").try_cast("double")).otherwise(-hits / (rows + all_rows / all_hits))
     ranked = totals.withColumn("rank", F.row_number().over(attribute.orderBy(order, "value")))
     so_far = attribute.orderBy("rank")
-    cuts = ranked.where(is_lead | (F.col("rank") <= _MOST_LISTED_VALUES)).withColumns(
-        {
-            "rows": F.sum(rows).over(so_far),
-            "hits": F.sum(hits).over(so_far),
-            "values": F.collect_list(F.when(~is_lead, F.col("value"))).over(so_far),
-        }
-    )
+    cuts = ranked.withColumns({"rows": F.sum(rows).over(so_far), "hits": F.sum(hits).over(so_far)})
 
     gain = _log_likelihood(hits, rows) + _log_likelihood(all_hits - hits, all_rows - rows)
-    cost = _log_likelihood(all_hits, all_rows) + F.log(all_rows) * (F.size("values") / 2 + 1)
-    worthwhile = cuts.withColumn("worth", gain - cost).where(F.col("worth") > 0)
-    best = F.max(F.struct("worth", "attribute", "value", "values", "rows", "hits"))
-    return dict(worthwhile.groupBy("segment").agg(best).collect())
+    cost = _log_likelihood(all_hits, all_rows) + F.log(all_rows) * F.when(is_lead, 1).otherwise(F.col("rank") / 2 + 1)
+    best = F.max(F.struct((gain - cost).alias("worth"), "attribute", "rank", "value", "rows", "hits"))
+    chosen = cuts.withColumn("best", best.over(Window.partitionBy("segment")))
+    chosen = chosen.where("best.worth > 0 AND attribute = best.attribute AND rank <= best.rank")
+    listed = chosen.groupBy("segment", "best").agg(F.collect_list("value").alias("values"))
+    return {cut.segment: cut for cut in listed.select("segment", "best.*", "values").collect()}
 
 
 def markup_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

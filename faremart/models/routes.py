@@ -13,8 +13,8 @@ from faremart.sources.tables import read_table
 # k-means can leave a segment empty. It is then started again from another seed, this often at most.
 _SEEDS = 20
 
-# The trend is drawn through this many of the latest batches.
-_TREND_BATCHES = 36
+# A start that has not settled after this many passes is given up like one that leaves a segment empty.
+_MOST_PASSES = 1000
 
 
 def segment_routes(fares: DataFrame, segments: int = 5) -> DataFrame:
@@ -48,21 +48,22 @@ def segment_routes(fares: DataFrame, segments: int = 5) -> DataFrame:
 
 def _k_means(points: DataFrame, segments: int) -> list[list[float]]:
     for seed in range(_SEEDS):
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+        model = KMeans(k=segments, seed=seed, maxIter=_MOST_PASSES, tol=0.005).fit(points)
+        if model.summary.numIter < _MOST_PASSES and sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return [centre.tolist() for centre in model.clusterCenters()]
-    raise RuntimeError(f"k-means found no {segments} non-empty segments")
+    raise RuntimeError(f"k-means settled on no {segments} non-empty segments")
 
 
 def forecast_bookings(fares: DataFrame, horizon: int = 3) -> DataFrame:
     """Hold out the last batches, and set each earlier route's forecast for them beside what came.
 
-    Most routes are too thin for a trend of their own. So the total is projected, and split by each route's share.
+    Most routes are too thin for a trend of their own. So the totals of all earlier batches are projected, and
+    split by each route's share.
     """
     counts = materialize(fares.groupBy("batch_id", *ROUTE).agg(F.count("*").alias("bookings")))
     totals = counts.groupBy("batch_id").agg(F.sum("bookings").alias("bookings"))
-    latest = totals.orderBy(F.desc("batch_id")).take(horizon + _TREND_BATCHES)[::-1]
-    known, held_out = latest[:-horizon], [batch.batch_id for batch in latest[-horizon:]]
+    series = totals.orderBy("batch_id").collect()
+    known, held_out = series[:-horizon], [batch.batch_id for batch in series[-horizon:]]
     projected = _project([batch.bookings for batch in known], horizon) if known else [0.0] * horizon
 
     training = counts.where(~F.col("batch_id").isin(held_out))
@@ -84,10 +85,13 @@ def forecast_bookings(fares: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def _project(totals: list[int], horizon: int) -> list[float]:
-    """Continue a series along its Theil-Sen line, which a half-delivered batch does not bend."""
+    """Continue a series along its repeated-median line, which a half-delivered batch does not bend."""
     values, steps = np.array(totals, float), np.arange(len(totals))
-    earlier, later = np.triu_indices(len(totals), 1)
-    slope = np.median((values[later] - values[earlier]) / (later - earlier)) if len(totals) > 1 else 0.0
+
+    def slope_from(step: int) -> float:
+        return np.median(np.delete(values - values[step], step) / np.delete(steps - step, step))
+
+    slope = np.median([slope_from(step) for step in steps]) if len(totals) > 1 else 0.0
     level = np.median(values - slope * steps)
     return np.maximum(level + slope * (len(totals) + np.arange(horizon)), 0).tolist()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faremart.operators.joins import broadcast_if_small, bytes_in_memory, measured_side
 from faremart.schemas import MONEY_TOTAL
-from faremart.sources.scratch import materialize, materialize_measured
+from faremart.sources.scratch import Passes, materialize, materialize_measured
 
 _STEPS_PER_PASS = 8
 
@@ -32,8 +32,9 @@ def _own_label() -> Column:
 
 def _until_settled(labels: DataFrame, next_labels: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Repeat a pass until every ``label`` equals its ``earlier`` one."""
+    passes = Passes(labels.sparkSession)
     while True:
-        labels, measured = materialize_measured(next_labels(labels), changed=F.expr("count_if(label != earlier)"))
+        labels, measured = passes.store(next_labels(labels), changed=F.expr("count_if(label != earlier)"))
         labels = labels.drop("earlier")
         if not measured["changed"]:
             return labels
@@ -129,10 +130,11 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
     def has_length(length: int) -> Column:
         return (F.col("legs") == length) | (F.col("hops") == length)
 
-    def stored(paths: DataFrame, length: int) -> tuple[DataFrame, dict]:
-        return materialize_measured(paths, frontier=F.count_if(has_length(length)), size=bytes_in_memory(paths))
+    def measures(paths: DataFrame, length: int) -> dict[str, Column]:
+        return {"frontier": F.count_if(has_length(length)), "size": bytes_in_memory(paths)}
 
-    single, of_legs = stored(single, 1)
+    single, of_legs = materialize_measured(single, **measures(single, 1))
+    passes = Passes(legs.sparkSession)
     best, measured, known_length = single, of_legs, 1
     while measured["frontier"]:
         if measured["frontier"] <= of_legs["frontier"]:
@@ -150,7 +152,8 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("price", "legs")).alias("cheapest"), F.min("hops").alias("hops"))
         )
         known_length += added
-        best, measured = stored(merged.select("src", "dst", "cheapest.*", "hops"), known_length)
+        merged = merged.select("src", "dst", "cheapest.*", "hops")
+        best, measured = passes.store(merged, **measures(merged, known_length))
     return best
 
 

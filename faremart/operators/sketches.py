@@ -11,40 +11,53 @@ from faremart.schemas import FARE, FIELDS, OFFER
 _REGISTER_BITS = 15
 
 # A quantile's rank is off by at most the rows divided by this.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 # With this many counters, a value's count is off by less than 0.1% of the rows.
 _VALUES_TRACKED = 3000
 
+# The tasks' summaries are merged in this many groups first, so that no one task has to take them all.
+_MERGE_GROUPS = 1024
 
-def _per_column(rows: DataFrame, columns: Sequence[str], figures: Callable[[Column], list[Column]]) -> DataFrame:
-    """Aggregate all columns side by side, then turn the one resulting row into one per column."""
-    summaries = [F.struct(F.lit(name).alias("column_name"), *figures(F.col(name))) for name in columns]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+def _per_column(
+    rows: DataFrame, columns: Sequence[str], summarise: Callable[[Column], Column], merge: Column
+) -> DataFrame:
+    """One row per ``column_name``, with ``all_rows``, its ``filled_rows`` and the ``merge`` of its summaries."""
+    summaries = [F.struct(F.lit(name), F.count(name), summarise(F.col(name))) for name in columns]
+    groups = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    return (
+        groups.agg(F.count("*").alias("rows"), F.array(*summaries).alias("summaries"))
+        .select("rows", F.inline("summaries").alias("column_name", "filled", "summary"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("all_rows"), F.sum("filled").alias("filled_rows"), merge.alias("summary"))
+    )
 
 
 def column_cardinality(rows: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
     """Each column's non-null values, and an estimate of how many of them are different."""
 
-    def figures(column: Column) -> list[Column]:
+    def sketch(column: Column) -> Column:
         # The sketch skips empty text, which is a value like any other here, so it is fed a hash.
-        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
-        return [F.count(column).alias("filled_rows"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")]
+        return F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
 
-    return _per_column(rows, columns, figures)
+    # One row of nulls counts for nothing, and gives even an empty table a row for each column.
+    padded = rows.select(*columns).unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+    merged = _per_column(padded, columns, sketch, F.hll_union_agg("summary"))
+    return merged.select("column_name", "filled_rows", F.hll_sketch_estimate("summary").alias("distinct_estimate"))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str] = FIELDS, share: float = 0.0075) -> DataFrame:
     """The values estimated to fill more than ``share`` of the rows: by default all above 1%, none below 0.5%."""
 
-    def figures(column: Column) -> list[Column]:
-        # No more than 1 / share values can be that frequent; twice as many leaves room for the error.
-        top = F.call_function("approx_top_k", column, F.lit(int(2 / share)), F.lit(_VALUES_TRACKED))
-        return [top.alias("top"), F.count("*").alias("all_rows")]
+    def counters(column: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", column, F.lit(_VALUES_TRACKED))
 
+    # No more than 1 / share values can be that frequent; twice as many leaves room for the error.
+    top = F.expr(f"approx_top_k_estimate(summary, {int(2 / share)})")
     return (
-        _per_column(rows, columns, figures)
-        .select("column_name", "all_rows", F.inline("top").alias("raw_value", "rows_estimate"))
+        _per_column(rows, columns, counters, F.expr(f"approx_top_k_combine(summary, {_VALUES_TRACKED})"))
+        .select("column_name", "all_rows", F.inline(top).alias("raw_value", "rows_estimate"))
         .where(F.col("raw_value").isNotNull() & (F.col("rows_estimate") > F.col("all_rows") * share))
         .drop("all_rows")
     )

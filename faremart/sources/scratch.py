@@ -5,7 +5,7 @@ A written table survives the loss of any executor, cuts the lineage, and tells t
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,13 +48,27 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         root.remove(name)
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None, divided_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, and return them as read from a new table ``within`` a scratch folder."""
     path = f"{within or scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(divided_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """The tables of a loop in which each pass reads only the one before, which is then removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder, self._count = Folder(spark, scratch_folder(spark)), 0
+
+    def store(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+        """As ``materialize_measured``. The table that was stored before can no longer be read afterwards."""
+        stored = materialize_measured(rows, self._folder.path(str(self._count + 1)), **measures)
+        self._folder.remove(str(self._count))
+        self._count += 1
+        return stored
+
+
 def materialize_measured(rows: DataFrame, within: str | None = None, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows, and take the named aggregates over them in the same pass."""
     observation = Observation()

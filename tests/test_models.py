@@ -69,9 +69,8 @@ def ridge_by_least_squares(rows):
     return dict(zip(levels, zip(design.sum(axis=0), np.exp(solution))))
 
 
-@pytest.mark.parametrize(("rows", "fetched_pairs"), [(400, effects.FETCHED_PAIRS), (5, 0)], ids=["fetched", "on Spark"])
-def test_factor_effects_are_the_ridge_solution(table, monkeypatch, rows, fetched_pairs):
-    monkeypatch.setattr(effects, "FETCHED_PAIRS", fetched_pairs)
+@pytest.mark.parametrize("rows", [400, 5])
+def test_factor_effects_are_the_ridge_solution(table, rows):
     fares = awkward.tables()["fare_history"][:rows]
     found = {row[:2]: row[2:] for row in effects.factor_effects(table("fare_history", fares)).collect()}
     expected = ridge_by_least_squares(fares)
@@ -154,10 +153,11 @@ def test_the_forecast_beats_each_routes_mean(spark, training_dir, history):
         ([2, 9, 9, 9], [2, 2, 2]),
         ([2, 4, 6, 1, 10, 1, 1, 1], [12, 14, 16]),
         ([9, 5, 7, 7, 7], [1, 0, 0]),
+        ([*range(1, 71), *[70] * 29], [97, 98, 99]),
     ],
 )
 def test_the_forecast_follows_the_trend_of_earlier_batches_only(table, sizes, forecast):
-    rows = [fare(n, batch_id=str(batch)) for batch, size in enumerate(sizes) for n in range(size)]
+    rows = [fare(n, batch_id=f"{batch:02}") for batch, size in enumerate(sizes) for n in range(size)]
     found = forecast_bookings(table("fare_history", rows)).orderBy("batch_id").collect()
     assert [row.forecast_bookings for row in found] == pytest.approx(forecast)
 
@@ -179,3 +179,13 @@ def test_planted_markup_rules_are_found_and_their_conditions_run(table):
     assert rules[0].condition == "lower(booking_source) IN ('reseller')"
     assert [fares.where(rule.condition).count() for rule in rules] == [rule.matching_rows for rule in rules]
     assert markup_rules(fares.where(f"{FARE} = 100")).isEmpty()
+
+
+def test_rare_markups_get_rules_too_and_a_short_list_reports_the_rest(table):
+    sales = [(f"channel {n % 60}", 101 + n % 60 if n % 60 < 25 else 150 if n % 60 < 45 else 100) for n in range(1200)]
+    rows = [fare(0, str(total), base_fare_bdt=Decimal(100), booking_source=source) for source, total in sales]
+    rules = markup_rules(table("fare_history", rows)).orderBy("rule_no").collect()
+    assert [rule.markup_pct for rule in rules] == [50, *range(1, 26)]
+    assert {(rule.confidence, rule.coverage) for rule in rules} == {(1, 1)}
+    short = markup_rules(table("fare_history", rows), most_rules=2).orderBy("rule_no").collect()
+    assert [(rule.markup_pct, rule.marked_up_rows) for rule in short] == [(50, 400), (1, 20), (None, 480)]
