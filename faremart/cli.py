@@ -10,12 +10,15 @@ from dataclasses import asdict, fields
 from itertools import groupby
 from pathlib import Path
 
-from faremart.errors import BadParameter, InvalidLookups, RefreshError
+from pyspark.sql import DataFrame
+
+from faremart.errors import BadParameter, InvalidLookups, MissingTable, RefreshError
 from faremart.jobs import all_jobs, publishes
 from faremart.operators.marts import MART_NAMES
 from faremart.plans.backlog import refresh_batches
 from faremart.plans.landing import seed
 from faremart.plans.lookup_changes import replay
+from faremart.plans.recovery import migrate_fact, restore_run
 from faremart.plans.refresh import Refresh, table_inventory
 from faremart.plans.transfer import push_tables
 from faremart.session import build_session
@@ -23,6 +26,7 @@ from faremart.settings import Settings
 from faremart.sources.catalog import declare, expose, run_sql
 from faremart.sources.databases import Database
 from faremart.sources.lookups import published_lookups
+from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Warehouse
 from faremart.streaming.landing import watch_folder
 from faremart.streaming.runner import Sinks
@@ -38,11 +42,15 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse)
 
 
+def _show_all(rows: DataFrame) -> None:
+    rows.show(rows.count(), truncate=False)
+
+
 def _seed(options: argparse.Namespace) -> None:
     """Publish the airport list and the allowed values from CSV files: both, or neither."""
     entries, published = seed(_warehouse(options), options.airports, options.allowed_values)
     if not published:
-        entries.where("NOT is_valid").show(truncate=False)
+        _show_all(entries.where("NOT is_valid"))
         raise InvalidLookups("a lookup is empty or has invalid entries")
 
 
@@ -68,7 +76,28 @@ def _promote(options: argparse.Namespace) -> None:
     """Take the batches that watch has landed through the gates, and publish the newest one that passes."""
     settings, warehouse = _settings(options), _warehouse(options)
     outcomes = refresh_batches(warehouse, warehouse.read("landed"), published_lookups(warehouse), settings)
-    outcomes.orderBy("batch_id", ascending=False).show(truncate=False)
+    _show_all(outcomes.orderBy("batch_id", ascending=False))
+
+
+def _migrate(options: argparse.Namespace) -> None:
+    """Give a drifted fact table its declared columns, deriving those that it lacks."""
+    settings, warehouse = _settings(options), _warehouse(options)
+    migrate_fact(warehouse, published_lookups(warehouse), settings)
+
+
+def _retire(options: argparse.Namespace) -> None:
+    """Stop publishing a table, so that the next run creates it anew. Its files are kept."""
+    with _warehouse(options).release() as release:
+        if options.table not in release.tables:
+            raise MissingTable(f"there is no table {options.table}")
+        release.retire(options.table)
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    """Replace the fact table, rejects and marts with those of a run that a data folder has archived."""
+    settings, warehouse = _settings(options), _warehouse(options)
+    archive = [read_table(warehouse.spark, options.data_dir, name) for name in ("fare_history", "history_rejects")]
+    print(json.dumps(asdict(restore_run(warehouse, options.run_id, *archive, published_lookups(warehouse), settings))))
 
 
 def _push(options: argparse.Namespace) -> None:
@@ -155,6 +184,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("promote", _promote, takes_settings=True)
 
+    command("migrate", _migrate, takes_settings=True)
+    command("retire", _retire).add_argument("table")
+
+    rolling_back = command("rollback", _rollback, takes_settings=True)
+    rolling_back.add_argument("data_dir")
+    rolling_back.add_argument("--run-id", required=True)
+
     pushing = command("push", _push)
     pushing.add_argument("connection", type=Path, help="a TOML file with the JDBC url and a table of properties")
     pushing.add_argument("--tables", nargs="+", default=["fact", *MART_NAMES])

@@ -67,6 +67,12 @@ class SchemaDrift(RefreshError):
     status = "schema_drift"
 
 
+class RefusedLoad(RefreshError):
+    """A database would not take rows that break its keys or not-null columns."""
+
+    status = "refused_load"
+
+
 class NotReconciled(RefreshError):
     """Counts that must agree do not."""
 

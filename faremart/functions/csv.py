@@ -12,8 +12,10 @@ _PARSER_LINE_END = chr(0xFFFF)
 
 
 def is_parsable(record: Column) -> Column:
-    """Whether ``leading_fields`` can be trusted with the record."""
-    return (F.octet_length(record) < _PARSER_MAX_FIELDS) & ~record.contains(_PARSER_LINE_END)
+    """Whether ``leading_fields`` reads the record as ``all_fields`` does. They differ on quotes within a field."""
+    field = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+    is_well_quoted = ~record.contains('"') | record.rlike(rf"\A{field}(?:,{field})*+\r?\z")
+    return (F.octet_length(record) < _PARSER_MAX_FIELDS) & ~record.contains(_PARSER_LINE_END) & is_well_quoted
 
 
 def leading_fields(record: Column, width: int) -> Column:

@@ -8,7 +8,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremart.errors import EmptyBatch, NotReconciled, SchemaDrift, TooManyRejects
+from faremart.errors import EmptyBatch, NotReconciled, TooManyRejects
 from faremart.functions.numbers import count_ratio
 from faremart.operators.marts import MART_NAMES
 from faremart.operators.quarantine import count_by_reason
@@ -79,31 +79,34 @@ FARE_ASSERTIONS = (
 )
 
 
-def check_columns(typed: DataFrame, assertions: Sequence[Assertion] = FARE_ASSERTIONS) -> DataFrame:
-    """One row per batch and assertion, all measured in one pass. Having nothing to measure fails."""
-
-    def outcome(assertion: Assertion) -> Column:
-        observed = _MEASURES[assertion.measure](assertion.column)
-        return F.struct(
-            F.lit(assertion.column).alias("column_name"),
-            F.lit(assertion.measure).alias("measure"),
-            observed.cast("decimal(18,4)").alias("observed"),
-            assertion.holds(observed, assertion.bound).eqNullSafe(True).alias("passed"),
-        )
+def _outcome(assertion: Assertion) -> Column:
+    """An aggregate for what an assertion observes, and whether it passes. Having nothing to measure fails."""
+    observed = _MEASURES[assertion.measure](assertion.column)
+    return F.struct(
+        F.lit(assertion.column).alias("column_name"),
+        F.lit(assertion.measure).alias("measure"),
+        observed.cast("decimal(18,4)").alias("observed"),
+        assertion.holds(observed, assertion.bound).eqNullSafe(True).alias("passed"),
+    )
+
 
-    outcomes = typed.groupBy("batch_id").agg(F.array(*map(outcome, assertions)).alias("outcomes"))
+def check_columns(typed: DataFrame, assertions: Sequence[Assertion] = FARE_ASSERTIONS) -> DataFrame:
+    """One row per batch and assertion, all measured in one pass."""
+    outcomes = typed.groupBy("batch_id").agg(F.array(*map(_outcome, assertions)).alias("outcomes"))
     return outcomes.select("batch_id", F.inline("outcomes"))
 
 
+# SQL for each way in which a value cannot be stored, by its column and the problem's name.
+_UNSTORABLE = {
+    **{(name, "no_value"): f"{name} IS NULL" for name in TYPED},
+    **{(name, "too_long"): f"octet_length({name}) > {n} AND length({name}) > {n}" for name, n in TEXT_WIDTHS.items()},
+}
+
+
 @cache
 def storage_problems() -> Column:
     """A typed row's values that cannot be stored, as ``column:problem`` joined by commas; empty if none."""
-    absent = [F.when(F.isnull(name), f"{name}:no_value") for name in TYPED]
-    too_long = [
-        F.when((F.octet_length(name) > width) & (F.length(name) > width), f"{name}:too_long")
-        for name, width in TEXT_WIDTHS.items()
-    ]
-    return F.concat_ws(",", *absent, *too_long)
+    return F.concat_ws(",", *[F.when(F.expr(test), ":".join(problem)) for problem, test in _UNSTORABLE.items()])
 
 
 def storage_findings(typed: DataFrame) -> DataFrame:
@@ -117,28 +120,29 @@ def storage_findings(typed: DataFrame) -> DataFrame:
 
 
 def failed_batches(typed: DataFrame, assertions: Sequence[Assertion] = FARE_ASSERTIONS) -> DataFrame:
-    """One row per batch that fails a check: whether it is ``unstorable``, and all its ``failures`` in words."""
-    findings = storage_findings(typed).groupBy("batch_id", "column_name", "problem").count()
-    unstorable = findings.select(
-        "batch_id",
-        F.lit(True).alias("unstorable"),
-        F.format_string("%s: %s in %d rows", "column_name", "problem", "count").alias("failure"),
-    )
-    failed = check_columns(typed, assertions).where("NOT passed")
-    out_of_range = failed.select(
-        "batch_id",
-        F.lit(False).alias("unstorable"),
-        F.format_string("%s: %s is %s", "column_name", "measure", F.col("observed").cast("string")),
+    """One row per batch that fails a check: whether it is ``unstorable``, and all its ``failures`` in words.
+
+    One pass measures all values. A second reads only the keys.
+    """
+    counts = ", ".join(f"('{name}: {problem}', count_if({test}))" for (name, problem), test in _UNSTORABLE.items())
+    measured = typed.groupBy("batch_id").agg(
+        F.expr(f"array({counts}) AS counts"), F.array(*map(_outcome, assertions)).alias("outcomes")
     )
+    failures = ["transform(filter(counts, c -> c.col2 > 0), c -> (true, concat(c.col1, ' in ', c.col2, ' rows')))"]
+    if assertions:
+        wording = "format_string('%s: %s is %s', o.column_name, o.measure, string(o.observed))"
+        failures.append(f"transform(filter(outcomes, o -> NOT o.passed), o -> (false, {wording}))")
+    repeated = typed.groupBy(*reversed(ROW_KEY)).count().where("count > 1").groupBy("batch_id").count()
     return (
-        unstorable.union(out_of_range)
+        measured.selectExpr("batch_id", f"inline(concat({', '.join(failures)})) AS (unstorable, failure)")
+        .union(repeated.selectExpr("batch_id", "true", "concat('raw_row_num: repeated_key in ', count, ' rows')"))
         .groupBy("batch_id")
         .agg(F.bool_or("unstorable").alias("unstorable"), F.sort_array(F.collect_list("failure")).alias("failures"))
     )
 
 
 def schema_drift(live_columns: DataFrame, declared: Sequence[str] = tuple(FACT)) -> DataFrame:
-    """Compare each site's catalog listing with the declared column names and their order."""
+    """Compare each site's catalog listing, its ``live`` columns, with the declared names and their order."""
     in_order = F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name")))
     sites = live_columns.groupBy("site_name").agg(in_order["column_name"].alias("live"))
     live, expected = F.col("live"), F.lit(list(declared))
@@ -150,24 +154,10 @@ def schema_drift(live_columns: DataFrame, declared: Sequence[str] = tuple(FACT))
         missing.alias("missing_columns"),
         extra.alias("extra_columns"),
         ((live != expected) & (F.size(missing) + F.size(extra) == 0)).alias("order_differs"),
+        live,
     )
 
 
-def describe_drift(table: str, missing: Sequence[str], extra: Sequence[str]) -> str:
-    """How a table differs from its declaration, in words."""
-    if missing or extra:
-        return f"{table} has drifted: missing {list(missing)}, extra {list(extra)}"
-    return f"{table} has drifted: its columns are in another order"
-
-
-def require_columns(table: str, live: Sequence[str], declared: Sequence[str]) -> None:
-    """Refuse to write to a table whose column names or order are not the declared ones."""
-    if list(live) != list(declared):
-        missing = [name for name in declared if name not in live]
-        extra = [name for name in live if name not in declared]
-        raise SchemaDrift(describe_drift(table, missing, extra))
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its ``row_count`` and the ``bookings`` that it accounts for."""
 
@@ -182,13 +172,15 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [counted(name, table) for name, table in tables.items()])
 
 
+_MART_COUNTS = dict(zip(MART_NAMES, ("fare_mart_rows", "season_mart_rows", "bookings_mart_rows", "route_mart_rows")))
+
+
 def reconcile(fact: DataFrame, marts: Mapping[str, DataFrame], expected_rows: int) -> DataFrame:
     """One row of counts from the written fact table and marts, with the ``verdict`` on them."""
 
     def figure(table: str, name: str = "row_count") -> Column:
         return F.max(F.when(F.col("table_name") == table, F.col(name)))
 
-    labels = ("fare_mart_rows", "season_mart_rows", "bookings_mart_rows", "route_mart_rows")
     booked = figure("kpi_bookings_by_airline", "bookings")
     verdict = (
         F.when(F.min("row_count") == 0, "empty_table")
@@ -198,14 +190,15 @@ def reconcile(fact: DataFrame, marts: Mapping[str, DataFrame], expected_rows: in
     )
     return row_counts({"fact": fact, **marts}).agg(
         figure("fact").alias("fact_rows"),
-        *[figure(mart).alias(label) for mart, label in zip(MART_NAMES, labels)],
+        *[figure(mart).alias(label) for mart, label in _MART_COUNTS.items()],
         booked.alias("booked"),
         verdict.alias("verdict"),
     )
 
 
-def require_reconciled(fact: DataFrame, marts: Mapping[str, DataFrame], expected_rows: int) -> None:
-    """Refuse a fact table and marts that are empty, or that do not account for the rows transferred."""
+def require_reconciled(fact: DataFrame, marts: Mapping[str, DataFrame], expected_rows: int) -> dict[str, int]:
+    """Return each mart's rows, unless a table is empty or they do not account for the rows transferred."""
     outcome = reconcile(fact, marts, expected_rows).first()
     if outcome.verdict != "ok":
         raise NotReconciled(f"{expected_rows} rows were transferred, but found {outcome.asDict()}")
+    return {mart: outcome[label] for mart, label in _MART_COUNTS.items()}

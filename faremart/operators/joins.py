@@ -26,14 +26,17 @@ def bytes_in_memory(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *lengths])}), 0)")
 
 
+def is_small(side: DataFrame, size: int | None = None) -> bool:
+    """Whether a stored side may be broadcast. Its ``size`` is measured here unless it is known."""
+    return (side.agg(bytes_in_memory(side)).first()[0] if size is None else size) <= BROADCAST_MAX_BYTES
+
+
 def broadcast_if_small(side: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark a stored side for broadcast if it is small. Its ``size`` is measured here unless it is known.
+    """Mark a stored side for broadcast if it is small.
 
     A larger side is shuffled, and adaptive execution splits the hot keys.
     """
-    if size is None:
-        size = side.agg(bytes_in_memory(side)).first()[0]
-    return F.broadcast(side) if size <= BROADCAST_MAX_BYTES else side
+    return F.broadcast(side) if is_small(side, size) else side
 
 
 def measured_side(summary: DataFrame) -> DataFrame:

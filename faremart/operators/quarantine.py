@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from faremart.functions.digests import content_digest
 from faremart.operators.duplicates import DUPLICATE_ROW, first_copies, later_copies
+from faremart.operators.joins import is_small
 from faremart.operators.lookups import Lookups
 from faremart.operators.rules import Rule, row_rules
 from faremart.schemas import FIELDS, ROW_KEY
 from faremart.settings import DEFAULTS, Settings
+from faremart.sources.scratch import materialize
 
 
 def reasons(rules: Sequence[Rule]) -> Column:
@@ -81,15 +83,25 @@ def reasons_per_row(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy(*ROW_KEY).agg(joined_codes(F.collect_list("reason_code")).alias("reasons"))
 
 
-def clean_rows(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule], keep: Sequence[str] = FIELDS) -> DataFrame:
-    """The fields to ``keep`` of the rows that break no rule and are not later copies, in one scan and one shuffle."""
-    return first_copies(where_reasons(with_reasons(raw, lookups, rules), F.col("reasons") == ""), keep)
+def clean_rows(raw: DataFrame, lookups: Lookups, rules: Sequence[Rule], keep: Sequence[str] | None = None) -> DataFrame:
+    """The rows that break no rule and are not later copies.
+
+    A few fields to ``keep`` ride along with the digests, which takes one scan. Whole rows are not shuffled to find
+    their copies: those are found from digests and keys first.
+    """
+    sound = where_reasons(with_reasons(raw, lookups, rules), F.col("reasons") == "")
+    if keep:
+        return first_copies(sound, keep)
+    return without_rejects(sound, materialize(later_copies(raw).select(*ROW_KEY)))
 
 
-def without_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:
-    """The rows that have no record among stored rejects."""
+def without_rejects(raw: DataFrame, rejects: DataFrame, are_few: bool | None = None) -> DataFrame:
+    """The rows that have no record among stored rejects. Their keys are measured, and broadcast if they are few."""
+    keys = rejects.select(*ROW_KEY)
+    if is_small(keys) if are_few is None else are_few:
+        keys = F.broadcast(keys)
     # With the row number as the leading key, a sort for the join rarely has to compare batch ids.
-    return raw.join(rejects.select(*ROW_KEY), list(reversed(ROW_KEY)), "left_anti")
+    return raw.join(keys, list(reversed(ROW_KEY)), "left_anti")
 
 
 def tally(raw: DataFrame, lookups: Lookups, by: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions.numbers import rounded_ratio
-from faremart.functions.text import airport_key, label_key
+from faremart.functions.text import airport_key, label_key, stripped
 from faremart.functions.times import parse_time
 from faremart.operators.lookups import Lookups
 from faremart.operators.quarantine import clean_rows
@@ -95,6 +95,21 @@ def with_flags(fares: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def with_derived_columns(fares: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add those derived columns that stored rows lack, from their rounded amounts. What does not fit is null."""
+    computed = F.col("base_fare_bdt") + F.col("tax_surcharge_bdt")
+    derived = {
+        "total_fare_computed_bdt": computed.try_cast(MONEY),
+        "fare_variance_bdt": (F.col(FARE) - computed).try_cast(MONEY),
+        "has_fare_discrepancy": has_discrepancy(settings),
+        "fare_variance_pct": _percent_of(F.col(FARE) - computed, computed),
+        "is_peak_season": is_peak_season(settings),
+    }
+    if "stopover_count" not in fares.columns:
+        fares = lookups.with_stopover_count(fares, F.lower(stripped("stopovers")))
+    return fares.withColumns({name: value for name, value in derived.items() if name not in fares.columns})
+
+
 @cache
 def _typed_columns(settings: Settings) -> list[Column | str]:
     derived = {

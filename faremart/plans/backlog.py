@@ -29,7 +29,7 @@ from faremart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_NEVER_LANDED = ("bad_parameter", "no_file", "bad_header")
+_NEVER_LANDED = ("bad_parameter", "no_file", "bad_header", "malformed_file")
 
 
 def stage_passing_batches(
@@ -160,6 +160,7 @@ def _request_outcomes(requests: DataFrame, landed: DataFrame, lookups: Lookups,
     status = (
         F.when((F.col("fare_tolerance") < 0) | ~threshold.between(0, 1), "bad_parameter")
         .when(F.col("accepted").isNull(), "no_file")
+        .when(F.col("is_unclosed"), "malformed_file")
         .when(~F.col("accepted"), "bad_header")
         .when(ingested == 0, "empty")
         .when(rejected > ingested * threshold, "blocked")
@@ -194,7 +195,7 @@ def requested_refreshes(spark: SparkSession, data_dir: str, warehouse: Warehouse
     )
     requests = read_table(spark, data_dir, "refresh_runs").join(by_path, "source_csv_path", "left")
     with temporary_folder(spark) as scratch:
-        delivery = archived_delivery(spark, data_dir, scratch)
+        delivery = archived_delivery(spark, data_dir, scratch, only=requests.selectExpr("extract AS file_id"))
         return run_requests(warehouse or Warehouse.scratch(spark), requests, delivery, read_lookups(spark, data_dir))
 
 

@@ -28,23 +28,29 @@ def _months_of(fares: DataFrame) -> set[str]:
 
 
 def merge_corrections(warehouse: Warehouse, fares: DataFrame, feed: DataFrame) -> DataFrame:
-    """Publish the corrected fares as the fact table, together with the corrections that were set aside.
+    """Publish the corrected fares as ``merged_fact``, together with the corrections that were set aside.
 
-    The feed is cumulative: it holds every correction so far, and merging it again changes nothing.
+    The feed is cumulative: it holds every correction so far, and merging it again changes nothing. The keys of
+    ``deleted_fares`` are kept for that, so that their corrections are not taken for ones without a row.
     """
     merged = corrections.corrected(fares, feed).withColumn("has_fare_discrepancy", has_discrepancy())
     with warehouse.release() as release:
-        release.replace_all({"fact": merged, "corrections_set_aside": corrections.set_aside(fares, feed)})
-    return release.read("fact")
+        known = fares.select(*ROW_KEY)
+        if "deleted_fares" in release.tables:
+            known = known.union(release.read("deleted_fares"))
+        deleted = known.join(feed.where("change_type = 'delete'"), list(ROW_KEY), "left_semi").distinct()
+        unused = corrections.set_aside(known, feed)
+        release.replace_all({"merged_fact": merged, "deleted_fares": deleted, "corrections_set_aside": unused})
+    return release.read("merged_fact")
 
 
-def reload_batch(warehouse: Warehouse, batch_id: str, rows: DataFrame) -> None:
+def reload_batch(warehouse: Warehouse, batch_id: str, rows: DataFrame, table: str = "fact") -> None:
     """Replace one batch in a fact table that is divided by month. Only its months are written again."""
     in_batch = F.col("batch_id") == batch_id
     with warehouse.release() as release:
-        months = _months_of(release.read("fact").where(in_batch).unionByName(rows))
-        kept = release.read("fact", months).where(~in_batch)
-        release.replace_parts("fact", kept.unionByName(rows), departure_month(), months)
+        months = _months_of(release.read(table).where(in_batch).unionByName(rows))
+        kept = release.read(table, months).where(~in_batch)
+        release.replace_parts(table, kept.unionByName(rows), departure_month(), months)
 
 
 def upsert_offers(warehouse: Warehouse, load: DataFrame) -> None:
@@ -121,13 +127,13 @@ def partitioned_fact_reload(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse.scratch(spark)
     history, feed = _history_and_feed(spark, data_dir)
     with warehouse.release() as release:
-        release.replace("fact", history, departure_month())
+        release.replace("fact_by_month", history, departure_month())
     reloaded = newest_batches(history)
     for batch_id in reloaded:
         in_batch = F.col("batch_id") == batch_id
         rows = corrections.corrected(history.where(in_batch), feed.where(in_batch))
-        reload_batch(warehouse, batch_id, rows.drop("updates_applied"))
-    months = warehouse.read("fact").groupBy(departure_month().alias("departure_month"))
+        reload_batch(warehouse, batch_id, rows.drop("updates_applied"), "fact_by_month")
+    months = warehouse.read("fact_by_month").groupBy(departure_month().alias("departure_month"))
     return months.agg(
         F.count("*").alias("bookings"),
         F.sum(FARE).cast(MONEY_TOTAL).alias("total_fare_bdt"),

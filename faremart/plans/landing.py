@@ -21,9 +21,6 @@ from faremart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The log shows this many header problems. The ``refused_files`` table has them all.
-_PROBLEMS_LOGGED = 50
-
 
 def as_raw(records: DataFrame, batch_id: Column, *extra: Column) -> DataFrame:
     """Stamp numbered records with their batch and ingest time, in the layout of the raw table."""
@@ -42,21 +39,20 @@ def as_batches(delivery: Delivery) -> DataFrame:
 
 
 def report_refused(delivery: Delivery) -> list[str]:
-    """Log why extracts were refused, and return those messages."""
-    if not delivery.any_refused:
-        return []
-    problems = delivery.problems().take(_PROBLEMS_LOGGED)
-    messages = [f"extract {extract}: {problem} header {name!r}" for extract, problem, name in problems]
-    log.warning("refused %s", "; ".join(messages))
+    """Log every reason why an extract was refused, and return those messages."""
+    messages = []
+    for extract, problem, name in delivery.problems().toLocalIterator() if delivery.any_refused else ():
+        messages.append(f"extract {extract}: {problem}" + ("" if name is None else f" header {name!r}"))
+        log.warning("refused %s", messages[-1])
     return messages
 
 
 def land(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Replace the raw table with a delivery's records, and ``refused_files`` with its header problems."""
+    """Replace ``landed_extracts`` with a delivery's records, and ``refused_files`` with its problems."""
     report_refused(delivery)
     with warehouse.release() as release:
-        release.replace_all({"raw": as_batches(delivery), "refused_files": delivery.problems()})
-    return release.read("raw")
+        release.replace_all({"landed_extracts": as_batches(delivery), "refused_files": delivery.problems()})
+    return release.read("landed_extracts")
 
 
 def seed(warehouse: Warehouse, airports_csv: str, allowed_values_csv: str) -> tuple[DataFrame, bool]:

@@ -40,8 +40,8 @@ def publish_all_marts(warehouse: Warehouse, cells: DataFrame, settings: Settings
 def fold_into_route_mart(warehouse: Warehouse, fares: DataFrame) -> None:
     """Add whole batches of fares to the route mart, without reading the fares of earlier ones.
 
-    Beside the mart lie its cells, one per route, airline and spelling, and the ids of the batches in them.
-    A batch that is already there is ignored.
+    Beside the mart lie its cells, one per route, airline and spelling, the ids of the batches in them, and the
+    ranks from before the last addition. A batch that is already there is ignored.
     """
     additions = marts.condense(marts.stored_cells(fares), ["batch_id", *marts.ROUTE_GRAIN])
     is_update = "route_batches" in warehouse
@@ -52,16 +52,14 @@ def fold_into_route_mart(warehouse: Warehouse, fares: DataFrame) -> None:
         return
 
     cells, batches = additions.drop("batch_id"), additions.select("batch_id").distinct()
+    earlier_cells = warehouse.read("route_cells") if is_update else cells.limit(0)
     if is_update:
-        cells = cells.unionByName(warehouse.read("route_cells"))
         batches = batches.union(warehouse.read("route_batches"))
-        earlier_mart = warehouse.read("kpi_popular_routes")
-    else:
-        earlier_mart = marts.popular_routes(cells).limit(0)
-    ranks = earlier_mart.select(*ROUTE, F.col("rank_position").alias("previous_rank"))
+    cells = marts.condense(cells.unionByName(earlier_cells), marts.ROUTE_GRAIN)
+    ranks = marts.popular_routes(earlier_cells).select(*ROUTE, F.col("rank_position").alias("previous_rank"))
     with warehouse.release() as release:
-        release.replace_all({"route_cells": marts.condense(cells, marts.ROUTE_GRAIN), "route_batches": batches})
-        mart = marts.popular_routes(release.read("route_cells")).join(ranks, list(ROUTE), "left")
+        release.replace_all({"route_cells": cells, "route_batches": batches, "previous_route_ranks": ranks})
+        mart = marts.popular_routes(release.read("route_cells"))
         release.replace("kpi_popular_routes", mart.withColumn("built_at", utc_now()))
 
 
@@ -130,6 +128,5 @@ def incremental_route_mart(spark: SparkSession, data_dir: str, warehouse: Wareho
     earlier, newest = split_newest(read_table(spark, data_dir, "fare_history"))
     for fares in (earlier, newest, newest):
         fold_into_route_mart(warehouse, fares)
-    return warehouse.read("kpi_popular_routes").select(
-        *ROUTE, "bookings", "avg_total_fare_bdt", "airlines_serving", "rank_position", "previous_rank"
-    )
+    routes = warehouse.read("kpi_popular_routes").join(warehouse.read("previous_route_ranks"), list(ROUTE), "left")
+    return routes.select(*ROUTE, "bookings", "avg_total_fare_bdt", "airlines_serving", "rank_position", "previous_rank")

@@ -12,6 +12,7 @@ from faremart.functions.text import label_key
 from faremart.functions.times import utc_now
 from faremart.operators import quarantine, rules
 from faremart.operators.duplicates import later_copies
+from faremart.operators.follow_up import follow_up
 from faremart.operators.gates import reject_rates
 from faremart.operators.joins import attach
 from faremart.operators.lookups import Lookups
@@ -135,6 +136,12 @@ def repairable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposed_repairs(*landed_with_lookups(spark, data_dir))
 
 
+def reject_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each rejected row's offer has arrived clean since, so that only what is still missing is asked for."""
+    raw, lookups = landed_with_lookups(spark, data_dir)
+    return follow_up(raw, quarantine.reject_records(raw, lookups))
+
+
 def rejected_rows_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the rejected rows for their owner as CSV, with their reasons, and return them as read back."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -12,7 +12,7 @@ from faremart.errors import RefreshError
 from faremart.functions.digests import fingerprint
 from faremart.functions.text import airport_key, label_key, matches
 from faremart.operators import duplicates, gates, marts, profiling, quarantine, rules, staging
-from faremart.operators.batches import split_newest
+from faremart.operators.batches import newest_batches
 from faremart.plans.marts import publish_all_marts
 from faremart.plans.refresh import Refresh, mart_overview, table_inventory
 from faremart.schemas import AMOUNTS, CATEGORY_FIELDS, FIELDS, MONEY_TOTAL, RAW_AMOUNTS, ROUTE, ROW_KEY
@@ -273,11 +273,10 @@ def fare_variance_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return _derived(_numbers_only(spark, data_dir), staging.fare_columns(), "fare_variance_pct")
 
 
-def batch_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, its landed rows and whether the filter for the current run, the newest one, keeps them."""
-    earlier, current = split_newest(read_table(spark, data_dir, "raw_fares"))
-    rows = earlier.withColumn("is_kept", F.lit(False)).union(current.withColumn("is_kept", F.lit(True)))
-    return rows.groupBy("batch_id", "is_kept").agg(F.count("*").alias("row_count"))
+def batch_filter(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The landed rows of one run, by default the newest. The filter reaches the scan."""
+    raw = read_table(spark, data_dir, "raw_fares")
+    return raw.where(F.col("batch_id").isin(newest_batches(raw) if run_id is None else [run_id]))
 
 
 def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,7 @@ FARE_VARIANCE = _typed("total_fare_computed_bdt", "fare_variance_bdt")
 FARE_DISCREPANCY_FLAG = _typed("has_fare_discrepancy")
 FARE_VARIANCE_PCT = _typed("fare_variance_pct")
 
-BATCH_FILTER = """
-SELECT batch_id, batch_id = max(batch_id) OVER () AS is_kept, count(*) AS row_count FROM raw_fares GROUP BY batch_id"""
+BATCH_FILTER = "SELECT * FROM raw_fares WHERE batch_id = (SELECT max(batch_id) FROM raw_fares)"
 
 TABLE_CONSTRAINTS = f"""
 WITH {validated()} SELECT batch_id, column_name, problem, count(*) AS row_count FROM findings GROUP BY ALL"""

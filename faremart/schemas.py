@@ -1,6 +1,8 @@
 """Declared names and types of every layer. Nothing in the library infers a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+
+from faremart.errors import SchemaDrift
 
 # The fare feed's CSV headers, and the column that each one lands in.
 FIELD_OF_HEADER = {
@@ -101,6 +103,15 @@ TYPED = {
 # Staging and fact have the same layout.
 FACT = {**TYPED, "loaded_at": "timestamp_ntz"}
 
+# The primary keys of the tables that are served from a database. None of their columns may be null there.
+KEYS = {
+    "fact": ROW_KEY,
+    "kpi_fare_by_airline": ("airline",),
+    "kpi_seasonal_variation": ("seasonality",),
+    "kpi_bookings_by_airline": ("airline",),
+    "kpi_popular_routes": ROUTE,
+}
+
 # The most code points that a typed text column may hold.
 TEXT_WIDTHS = {
     "batch_id": 64,
@@ -120,3 +131,20 @@ TEXT_WIDTHS = {
 def ddl(columns: Mapping[str, str]) -> str:
     """Write a layout as the schema text that Spark's readers and CREATE TABLE take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def describe_drift(table: str, live: Sequence[str], declared: Sequence[str], remedy: str | None = None) -> str:
+    """How a table differs from its declaration, and the way out, in words. The default remedy is a warehouse's."""
+    missing = [name for name in declared if name not in live]
+    extra = [name for name in live if name not in declared]
+    reordered = f"its columns are in another order, {list(live)} and not {list(declared)}"
+    if remedy is None:
+        migrate = "`faremart migrate` to keep its rows, or " if table == "fact" else ""
+        remedy = f"Run {migrate}`faremart retire {table}` to have the next run create it anew"
+    return f"{table} has drifted: {f'missing {missing}, extra {extra}' if missing or extra else reordered}. {remedy}"
+
+
+def require_columns(table: str, live: Sequence[str], declared: Sequence[str], remedy: str | None = None) -> None:
+    """Refuse to write to a table whose column names or order are not the declared ones."""
+    if list(live) != list(declared):
+        raise SchemaDrift(describe_drift(table, live, declared, remedy))

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.operators.joins import broadcast_if_small
@@ -14,13 +14,15 @@ from faremart.sources.tables import read_table
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def restore_extracts(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Write the archived deliveries back out as CSV, in a new folder.
+def restore_extracts(spark: SparkSession, data_dir: str, folder: str, only: DataFrame | None = None) -> None:
+    """Write the archived deliveries, or ``only`` those with a listed ``file_id``, back out as CSV in a new folder.
 
     Each delivery becomes a subfolder of chunks that concatenate to the original, so that even a very large
     one is written in parallel. Read them with ``archived_file_id`` as the extract's name.
     """
     files = read_table(spark, data_dir, "extract_files")
+    if only is not None:
+        files = files.join(only, "file_id", "left_semi")
     # Readers take one leading mark for the file's encoding signature, so a mark in the text needs another.
     header = F.regexp_replace(F.coalesce("header_line", F.lit("")), rf"\A{_BYTE_ORDER_MARK}", "$0$0")
     headers = files.select("file_id", F.lit(None).cast("long").alias("line_no"), header.alias("line"))
@@ -45,14 +47,16 @@ def archived_file_id(path: Column) -> Column:
 
 
 @contextmanager
-def restored_extracts(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def restored_extracts(spark: SparkSession, data_dir: str, only: DataFrame | None = None) -> Iterator[str]:
     """A folder that holds the archived deliveries as CSV for as long as the block runs."""
     with temporary_folder(spark) as scratch:
-        restore_extracts(spark, data_dir, f"{scratch}/extracts")
+        restore_extracts(spark, data_dir, f"{scratch}/extracts", only)
         yield f"{scratch}/extracts"
 
 
-def archived_delivery(spark: SparkSession, data_dir: str, scratch: str | None = None) -> Delivery:
+def archived_delivery(
+    spark: SparkSession, data_dir: str, scratch: str | None = None, only: DataFrame | None = None
+) -> Delivery:
     """The archived deliveries as read from CSV, each named by its ``file_id``."""
-    with restored_extracts(spark, data_dir) as folder:
+    with restored_extracts(spark, data_dir, only) as folder:
         return Delivery.read(spark, folder, archived_file_id, scratch)

@@ -6,7 +6,7 @@ One row per split then settles whether it begins inside a quoted field, and how
 Spark's CSV parser takes the records apart. Only the few that span lines are ever shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from faremart.errors import MalformedFile, MissingFile
+from faremart.errors import MissingFile
 from faremart.functions.csv import all_fields, fields_as_written, is_parsable, leading_fields
 from faremart.operators.headers import check_headers, header_problems
 from faremart.operators.joins import broadcast_if_small, bytes_in_memory
 from faremart.schemas import FIELDS
+from faremart.sources.files import Folder, literal_glob
 from faremart.sources.scratch import materialize, materialize_measured
 from faremart.sources.splits import MARKED, mark_lines
 
 ExtractOf = Callable[[Column], Column]
 """Names the extract that a file's path belongs to. Files of one extract are its chunks, in name order."""
 
-# A record is joined up in one task. Whole splits inside one, to this many bytes, mean that a quote was left open.
-MOST_QUOTED_BYTES = 32 * 1024 * 1024
+# Markers that Hadoop's writers leave beside their data.
+_MARKERS = ("/_SUCCESS", ".crc")
 
 _RECORD = ("extract", "raw_row_num", "positions")
 
@@ -39,7 +40,7 @@ def each_file(path: Column) -> Column:
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, each with the split that it came from."""
     try:
-        text = reader.option("recursiveFileLookup", True).text(path, lineSep="\n")
+        text = reader.option("recursiveFileLookup", True).text(literal_glob(path), lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingFile(f"no fare extract at {path}") from None
@@ -50,27 +51,40 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 class Delivery:
-    """A set of extracts. The files are read once, into a ``scratch`` folder, so all later steps see the same bytes."""
-
-    def __init__(self, lines: DataFrame, extract_of: ExtractOf = each_file, scratch: str | None = None):
+    """A set of extracts. The files are read once, into a ``scratch`` folder, so all later steps see the same bytes.
+
+    An extract is refused whole if its header is unsound or it ends inside quotes. The others land all the same.
+    ``passed_over`` names files that the reader would not open, which are reported too.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        extract_of: ExtractOf = each_file,
+        scratch: str | None = None,
+        passed_over: Sequence[str] = (),
+    ):
         numbered = lines.withColumn("position", F.monotonically_increasing_id())
-        self._lines = materialize(numbered.mapInArrow(mark_lines, from_arrow_schema(MARKED)), scratch)
-        splits = _chain_splits(self._lines, extract_of)
+        marked = numbered.mapInArrow(mark_lines, from_arrow_schema(MARKED))
+        # The few other lines are stored apart, so that gathering them does not read all the text again.
+        is_plain = (~F.col("fragment_0") & is_parsable(F.col("line").cast("string"))).eqNullSafe(True)
+        self._lines = materialize(marked.withColumn("is_plain", is_plain), scratch, divided_by=["is_plain"])
+        splits = _chain_splits(self._lines.where("NOT is_plain"), extract_of)
         self._splits, found = materialize_measured(
             splits,
             scratch,
             size=bytes_in_memory(splits.drop("start", "header_line")),
             files=F.expr("count_if(start = 0)"),
+            rows=F.sum("rows"),
             accepted=F.expr("count_if(accepted)"),
             refused=F.expr("count_if(NOT accepted)"),
-            unclosed=F.expr(f"min(if(accepted AND bytes_in_quotes > {MOST_QUOTED_BYTES}, string(extract), NULL))"),
+            begun_inside=F.expr("collect_list(if(accepted AND begins_inside, split, NULL))"),
         )
-        if found["unclosed"]:
-            raise MalformedFile(f"extract {found['unclosed']} has a quote that is not closed")
-        self._splits_size = found["size"]
-        self.headers = self._splits.where("split_no = 1").select("extract", "header_line", "accepted")
+        self._splits_size, self._begun_inside, self._passed_over = found["size"], found["begun_inside"], passed_over
+        self.headers = self._splits.where("split_no = 1").select("extract", "header_line", "accepted", "is_unclosed")
+        self.rows, self.splits = found["rows"] or 0, found["accepted"]
         self.any_accepted = found["accepted"] > 0
-        self.any_refused = found["refused"] > 0
+        self.any_refused = found["refused"] + len(passed_over) > 0
         if len(paths := lines.inputFiles()) > found["files"]:
             self._refuse_files_without_lines(paths, extract_of)
 
@@ -79,11 +93,18 @@ class Delivery:
         cls, spark: SparkSession, path: str, extract_of: ExtractOf = each_file, scratch: str | None = None
     ) -> "Delivery":
         """Read a CSV file, or all files below a folder."""
-        return cls(read_lines(spark.read, path), extract_of, scratch)
+        lines = read_lines(spark.read, path)
+        hidden = [found for found in Folder(spark, path).hidden_paths() if not found.endswith(_MARKERS)]
+        return cls(lines, extract_of, scratch, hidden)
 
     def problems(self) -> DataFrame:
-        """What is wrong with the header of each refused extract."""
-        return header_problems(self.headers, "extract")
+        """Why each refused ``extract``, named as text, did not land: a ``problem``, and the ``header_name`` if any."""
+        in_headers = header_problems(self.headers.withColumn("extract", F.col("extract").cast("string")), "extract")
+        unclosed = self.headers.where("is_unclosed").selectExpr("string(extract)", "'unclosed_quote'", "NULL")
+        problems = in_headers.union(unclosed)
+        if hidden := [(path, "hidden_name", None) for path in self._passed_over]:
+            return problems.union(problems.sparkSession.createDataFrame(hidden, problems.schema))
+        return problems
 
     def row_ranges(self) -> DataFrame:
         """The row numbers that each extract's records get as one batch, to trace a row back to its file."""
@@ -103,9 +124,15 @@ class Delivery:
         splits = self._splits.where("accepted").select(
             "split", "extract", "split_no", "begins_inside", "positions", rows_before
         )
-        lines = _number_records(self._lines.join(broadcast_if_small(splits, self._splits_size), "split"))
-        is_ordinary = ~F.col("fragment") & is_parsable(F.col("line"))
-        records = _parse_single_lines(lines.where(is_ordinary)).union(_join_up_and_parse(lines.where(~is_ordinary)))
+        splits = broadcast_if_small(splits, self._splits_size)
+
+        def numbered(lines: DataFrame) -> DataFrame:
+            return _number_records(lines.join(splits, "split"))
+
+        plain, others = self._lines.where("is_plain"), self._lines.where("NOT is_plain")
+        if self._begun_inside:
+            others = others.union(plain.where(F.col("split").isin(self._begun_inside) & F.col("fragment_1")))
+        records = _parse_single_lines(numbered(plain).where("NOT fragment")).union(_join_up_and_parse(numbered(others)))
         by_header = [f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(FIELDS)]
         return records.selectExpr("extract", "raw_row_num", *by_header)
 
@@ -115,7 +142,7 @@ class Delivery:
         files = self._lines.sparkSession.createDataFrame(listed, "path string")
         extracts = files.select(extract_of(F.col("path")).alias("extract")).distinct()
         self.headers = extracts.join(self.headers, "extract", "left").fillna({"accepted": False})
-        self.any_refused = not self.headers.where("NOT accepted").isEmpty()
+        self.any_refused |= not self.headers.where("NOT accepted").isEmpty()
 
 
 def _as_begun(name: str) -> Column:
@@ -142,12 +169,17 @@ def _chain_splits(lines: DataFrame, extract_of: ExtractOf) -> DataFrame:
     chained = _with_beginnings(splits, order).withColumns(
         {"split_no": F.row_number().over(order), "header_line": header_line, "records": _as_begun("records")}
     )
-    landing = F.expr("if(size(problems) = 0, records - int(split_no = 1), 0)")
+    whole_extract = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends_inside = F.last(_as_begun("open")).over(whole_extract)
+    judged = check_headers(chained.withColumn("ends_inside", ends_inside)).selectExpr(
+        "*", "size(problems) = 0 AND NOT ends_inside AS accepted", "size(problems) = 0 AND ends_inside AS is_unclosed"
+    )
+    landing = F.expr("if(accepted, records - int(split_no = 1), 0)")
 
     def rows_before(window: WindowSpec) -> Column:
         return F.sum(landing).over(window.rowsBetween(Window.unboundedPreceding, 0)) - landing
 
-    return check_headers(chained).select(
+    return judged.select(
         "split",
         "extract",
         "start",
@@ -155,8 +187,8 @@ def _chain_splits(lines: DataFrame, extract_of: ExtractOf) -> DataFrame:
         "header_line",
         "positions",
         "begins_inside",
-        (F.size("problems") == 0).alias("accepted"),
-        F.expr("sum(if(begins_inside AND records = 0, bytes, 0))").over(order).alias("bytes_in_quotes"),
+        "accepted",
+        "is_unclosed",
         landing.alias("rows"),
         rows_before(order).alias("rows_before"),
         rows_before(Window.orderBy("extract", "split_no")).alias("rows_before_in_batch"),

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so they reach every store that Spark itself can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._resolve(name)))
 
+    def hidden_paths(self) -> list[str]:
+        """What Spark's readers pass over at any depth, as its name begins with a dot or an underscore."""
+        pattern, found = literal_glob(self.location), []
+        while self._store.globStatus(self._path_class(f"{pattern}/*")):
+            found += self._store.globStatus(self._path_class(f"{pattern}/[._]*"))
+            pattern += "/[!._]*"
+        return [entry.getPath().toString() for entry in found]
+
     def create(self, name: str) -> None:
         """Make a subfolder, and any above it that are missing."""
         self._store.mkdirs(self._resolve(name))
@@ -63,3 +73,14 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._path_class(self._root, name)
+
+
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
+def listing_digest(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of the files at or below the paths. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(literal_glob, paths)))
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]

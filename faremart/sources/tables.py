@@ -40,6 +40,7 @@ INPUT_TABLES = {
         "lookup_detail": "string",
     },
     "fare_history": {name: kind for name, kind in schemas.FACT.items() if name not in _NOT_KEPT_IN_HISTORY},
+    "history_rejects": schemas.REJECTS,
     "fare_corrections": {
         "correction_id": "bigint",
         "batch_id": "string",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faremart.errors import ConcurrentWrite, MissingTable
+from faremart.schemas import require_columns
 from faremart.session import concurrently
 from faremart.sources.files import Folder
 from faremart.sources.scratch import scratch_folder
@@ -26,6 +27,9 @@ _RELEASES = "_releases"
 _WHOLE = "all"
 _PART = "part"
 
+Writer = Callable[[DataFrame, str], None]
+"""Writes rows as Parquet to a new folder."""
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -144,7 +148,10 @@ class Warehouse:
 
 
 class Release:
-    """Writes that readers cannot see yet. Open one with ``Warehouse.release``."""
+    """Writes that readers cannot see yet. Open one with ``Warehouse.release``.
+
+    A write that would change a table's columns is refused, unless the table is retired first.
+    """
 
     def __init__(self, spark: SparkSession, root: Folder, tables: dict[str, StoredTable], origin: dict):
         self._spark = spark
@@ -161,9 +168,14 @@ class Release:
         """Replace a whole table, with one folder per value of ``part_by`` if given. Returns its row count."""
         return self._write(name, rows, _WHOLE if part_by is None else part_by, kept={})
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables side by side. Returns their row counts."""
-        return self._each(self.replace, tables)
+    def replace_all(self, tables: Mapping[str, DataFrame], **writers: Writer) -> dict[str, int]:
+        """Replace several tables side by side, some by ``writers`` of their own. Returns their row counts."""
+        return self._each(lambda name, rows: self._write(name, rows, _WHOLE, {}, writers.get(name)), tables)
+
+    def retire(self, *names: str) -> None:
+        """Stop publishing those of the tables that exist. Their files stay, for readers that still use them."""
+        for name in names:
+            self.tables.pop(name, None)
 
     def replace_parts(self, name: str, rows: DataFrame, part_by: Column, parts: Collection[str]) -> int:
         """Put ``rows`` in place of the named parts. The files of all other parts are left alone."""
@@ -180,6 +192,8 @@ class Release:
 
     def append_routed(self, names: Collection[str], rows: DataFrame, name_of: Column) -> None:
         """Add each row to that one of the named tables which ``name_of`` gives it, all in one pass."""
+        for name in names:
+            self._require_layout(name, rows, with_types=True)
         written = self._write_divided(self._new_folder("+".join(names)), rows, name_of)
         for name in names:
             added = {uuid.uuid4().hex: written[name]} if name in written else {}
@@ -203,12 +217,24 @@ class Release:
         self.new_folders.append(folder)
         return folder
 
-    def _write(self, name: str, rows: DataFrame, part: str | Column, kept: dict[str, str]) -> int:
+    def _require_layout(self, name: str, rows: DataFrame, with_types: bool) -> None:
+        """Types count only where old files are kept, since those are read under the new schema."""
+
+        def columns(schema: StructType) -> list[str]:
+            return [column.simpleString() if with_types else column.name for column in schema]
+
+        if name in self.tables and self.tables[name].schema:
+            require_columns(name, columns(StructType.fromJson(self.tables[name].schema)), columns(rows.schema))
+
+    def _write(
+        self, name: str, rows: DataFrame, part: str | Column, kept: dict[str, str], writer: Writer | None = None
+    ) -> int:
+        self._require_layout(name, rows, with_types=bool(kept))
         folder = self._new_folder(name)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
         if isinstance(part, str):
-            counted.write.parquet(self._root.path(folder))
+            (writer or _write_plainly)(counted, self._root.path(folder))
             written = {part: folder}
         else:
             written = self._write_divided(folder, counted, part)
@@ -222,6 +248,10 @@ class Release:
         return {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in children}
 
 
+def _write_plainly(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
 def _release_file(number: int) -> str:
     return f"{_RELEASES}/{number:012d}.json"
 

@@ -1,13 +1,15 @@
 """Bringing a new streaming job up to date from stored data."""
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faremart.sources.files import Folder
-from faremart.sources.scratch import scratch_folder
+from faremart.errors import BadParameter
+from faremart.sources.files import Folder, listing_digest
+from faremart.sources.warehouse import Warehouse
 
 # A backfill takes in this much per micro-batch, which bounds the work that a failure can undo.
 _BYTES_PER_TRIGGER = 64 * 1024**3
@@ -16,34 +18,49 @@ _BYTES_PER_TRIGGER = 64 * 1024**3
 class Backfill:
     """Feeds stored data to a streaming job in waves. The job stops after each, and restarts from its checkpoint.
 
-    Write the data below ``waiting``; each subfolder then arrives whole in ``inbox``.
+    The ``inbox`` and what still waits for it lie in the warehouse, as that checkpoint does. So a backfill that is
+    begun again goes on where it stopped, and one that has finished adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, waves: int = 2):
-        self._folder = Folder(spark, scratch_folder(spark))
+    def __init__(self, warehouse: Warehouse, name: str, waves: int = 2):
+        self._spark, self._waves = warehouse.spark, waves
+        self._folder = Folder(warehouse.spark, warehouse.root.path(f"_backfills/{name}"))
         self._folder.create("inbox")
-        self.waves = waves
-        self.waiting = self._folder.path("waiting")
         self.inbox = self._folder.path("inbox")
 
+    def prepare(self, write: Callable[[str], object], *sources: DataFrame) -> None:
+        """Have ``write`` put the data of the sources in a new folder, once. Each subfolder will arrive whole."""
+        digest = listing_digest(self._spark, *[path for source in sources for path in source.inputFiles()])
+        if not self._folder.exists("waiting"):
+            draft = uuid.uuid4().hex
+            try:
+                write(self._folder.path(draft))
+                self._folder.write_text(f"{draft}/_source", digest)
+                self._folder.rename(draft, "waiting")
+            finally:
+                self._folder.remove(draft)
+        if self._folder.read_text("waiting/_source") != digest:
+            raise BadParameter(f"{self._folder.location} was filled from other files; use a new warehouse")
+
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         """Let each wave arrive, and have the query that ``start`` starts take it in."""
         arrivals = [name for name in self._folder.names("waiting") if not name.startswith(("_", "."))]
-        if not arrivals:
+        if not arrivals and not self._folder.names("inbox"):
             # Without any file there would be no micro-batch, and the job's tables would never be created.
             self._folder.write_text("inbox/nothing", "")
-        for wave in range(self.waves):
-            for name in arrivals[wave :: self.waves]:
+        for wave in range(self._waves):
+            for name in arrivals[wave :: self._waves]:
                 self._folder.rename(f"waiting/{name}", f"inbox/{name}")
             start().awaitTermination()
 
 
-def backfill_table(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], waves: int = 2) -> None:
+def backfill_table(
+    warehouse: Warehouse, name: str, rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], waves: int = 2
+) -> None:
     """Stream all rows of a table through a job. They are dealt evenly into waves, regardless of their times."""
-    spark = rows.sparkSession
-    backfill = Backfill(spark, waves)
+    spark, backfill = rows.sparkSession, Backfill(warehouse, name, waves)
     dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
-    dealt.write.partitionBy("wave").parquet(backfill.waiting)
+    backfill.prepare(dealt.write.partitionBy("wave").parquet, rows)
     stream = (
         spark.readStream.schema(rows.schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=_BYTES_PER_TRIGGER)

@@ -5,56 +5,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faremart.operators import corrections
+from faremart.operators.joins import broadcast_if_small, bytes_in_memory
 from faremart.schemas import AMOUNTS, ROW_KEY
 from faremart.session import concurrently
-from faremart.sources.scratch import materialize, temporary_folder
+from faremart.sources.scratch import materialize, materialize_measured, temporary_folder
 from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Release, Warehouse
 from faremart.streaming.backfill import backfill_table
 from faremart.streaming.duplicates import drop_repeats
 from faremart.streaming.runner import Sinks, state_on_disk
 
+# A part of the stored table holds the corrected ones among this many consecutive rows of a batch.
+_ROWS_PER_PART = 2**27
 
-def _batch_part() -> Column:
-    """A folder name for each batch, whatever its id holds."""
-    return F.sha2("batch_id", 224)
+
+def _part() -> Column:
+    """A folder name for each range of a batch's rows, whatever the batch's id holds."""
+    return F.expr(f"concat(sha2(batch_id, 224), '-', raw_row_num div {_ROWS_PER_PART})")
 
 
 def apply_corrections(sinks: Sinks, feed: DataFrame, fares: DataFrame) -> StreamingQuery:
     """Upsert corrected rows into ``corrected_fares``, and append unusable corrections to ``corrections_set_aside``.
 
     Each stored row keeps the time and id of its latest amounts, so a late correction finds its place. A
-    micro-batch reads only the fare batches that it mentions, and writes only their parts again.
+    micro-batch looks up only the fares that it is the first to correct, and writes only the parts that it touches.
     """
     spark = fares.sparkSession
-    batches = materialize(fares.select("batch_id").distinct().withColumn("part", _batch_part()))
 
     def upsert(release: Release, micro_batch: DataFrame) -> None:
         with temporary_folder(spark) as scratch:
-            arrived = materialize(micro_batch, scratch)
-            parts = dict(batches.join(arrived.select("batch_id").distinct(), "batch_id").collect())
-            meant = fares.where(F.col("batch_id").isin(list(parts))).select(*ROW_KEY, *AMOUNTS)
-            _upsert(release, arrived, meant, set(parts.values()))
+            _upsert(release, materialize(micro_batch, scratch), fares.select(*ROW_KEY, *AMOUNTS), scratch)
 
     with state_on_disk(spark):
         return sinks.publish(drop_repeats(feed, "correction_id"), "fare_corrections", upsert)
 
 
-def _upsert(release: Release, arrived: DataFrame, meant: DataFrame, parts: set[str]) -> None:
-    earlier = release.read("corrected_fares", parts) if "corrected_fares" in release.tables else None
+def _upsert(release: Release, arrived: DataFrame, fares: DataFrame, scratch: str) -> None:
+    earlier, known = None, fares.limit(0)
+    if "corrected_fares" in release.tables:
+        touched = arrived.where(_part().isin(list(release.tables["corrected_fares"].parts)))
+        earlier = release.read("corrected_fares", touched.agg(F.collect_set(_part())).first()[0])
+        known = earlier.select(fares.columns)
+    new_keys = arrived.select(*ROW_KEY).subtract(known.select(*ROW_KEY))
+    meant = known.union(_look_up(fares, new_keys, scratch))
+    meant, found = materialize_measured(meant, scratch, parts=F.collect_set(_part()))
     rows = corrections.with_effects(meant, corrections.net_effects(arrived, earlier), "inner")
     concurrently(
         meant.sparkSession,
-        lambda: release.replace_parts("corrected_fares", rows, _batch_part(), parts),
+        lambda: release.replace_parts("corrected_fares", rows, _part(), found["parts"]),
         lambda: release.append("corrections_set_aside", corrections.set_aside(meant, arrived)),
     )
 
 
+def _look_up(fares: DataFrame, keys: DataFrame, scratch: str) -> DataFrame:
+    """The fares with these keys. The keys' ranges reach the scan, and without any key nothing is read."""
+    ranges = {name: F.array(F.min(name), F.max(name)) for name in ROW_KEY}
+    keys, found = materialize_measured(keys, scratch, size=bytes_in_memory(keys), **ranges)
+    for name in ROW_KEY:
+        fares = fares.where(F.col(name).between(*found[name]))
+    return fares.join(broadcast_if_small(keys, found["size"]), list(ROW_KEY), "left_semi")
+
+
 def stream_fare_corrections(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream ``fare_corrections`` against ``fare_history``, and return the rows that they changed or deleted."""
     sinks, history = Sinks(warehouse or Warehouse.scratch(spark)), read_table(spark, data_dir, "fare_history")
     feed = read_table(spark, data_dir, "fare_corrections")
-    backfill_table(feed, lambda stream: apply_corrections(sinks, stream, history))
+    backfill_table(sinks.warehouse, "fare_corrections", feed, lambda stream: apply_corrections(sinks, stream, history))
     is_deleted = F.col("deletes") > 0
     return sinks.warehouse.read("corrected_fares").select(
         *ROW_KEY,

@@ -9,6 +9,7 @@ from faremart.plans.landing import as_batches
 from faremart.sources.archive import archived_file_id, restore_extracts
 from faremart.sources.extracts import Delivery, ExtractOf, each_file, read_lines
 from faremart.sources.scratch import temporary_folder
+from faremart.sources.tables import read_table
 from faremart.sources.warehouse import Release, Warehouse
 from faremart.streaming.backfill import Backfill
 from faremart.streaming.runner import Sinks
@@ -17,6 +18,7 @@ from faremart.streaming.runner import Sinks
 def watch_folder(sinks: Sinks, folder: str, extract_of: ExtractOf = each_file) -> StreamingQuery:
     """Append each arriving extract to ``landed``, as a batch of its own. Extracts must arrive whole.
 
+    So upload a file under a name that begins with a dot or an underscore, which is not watched, and then rename it.
     ``arrivals`` records every extract's header, and ``refused_files`` why one was not landed.
     """
 
@@ -32,8 +34,10 @@ def watch_folder(sinks: Sinks, folder: str, extract_of: ExtractOf = each_file) -
 
 def stream_land_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Let the archived deliveries arrive in a watched folder, and sum up what each of them landed."""
-    warehouse, backfill = warehouse or Warehouse.scratch(spark), Backfill(spark)
-    restore_extracts(spark, data_dir, backfill.waiting)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    backfill = Backfill(warehouse, "landing")
+    archive = [read_table(spark, data_dir, name) for name in ("extract_files", "extract_lines")]
+    backfill.prepare(lambda folder: restore_extracts(spark, data_dir, folder), *archive)
     backfill.run(lambda: watch_folder(Sinks(warehouse), backfill.inbox, archived_file_id))
 
     [incomplete] = completeness_rules()

@@ -81,7 +81,7 @@ def stream_reject_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Stream ``raw_fares``, and return each batch's reject rate hour by hour."""
     sinks = Sinks(warehouse or Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
-    backfill_table(raw, lambda stream: monitor_reject_rate(sinks, stream, lookups))
+    backfill_table(sinks.warehouse, "reject_rate", raw, lambda stream: monitor_reject_rate(sinks, stream, lookups))
     return sinks.warehouse.read("hourly_reject_rates")
 
 
@@ -89,5 +89,5 @@ def stream_load_bursts(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Stream ``raw_fares``, and return each batch's bursts of loading, which reveal stalls and stragglers."""
     sinks = Sinks(warehouse or Warehouse.scratch(spark))
     arrivals = read_table(spark, data_dir, "raw_fares").select("batch_id", "raw_row_num", "ingested_at")
-    backfill_table(arrivals, lambda stream: track_bursts(sinks, stream))
+    backfill_table(sinks.warehouse, "load_bursts", arrivals, lambda stream: track_bursts(sinks, stream))
     return sinks.warehouse.read("load_bursts")

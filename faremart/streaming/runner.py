@@ -1,12 +1,13 @@
 """Running streaming queries that publish to a warehouse."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from faremart.session import configured
 from faremart.sources.warehouse import Release, Warehouse
 
 # State in RocksDB, of which each micro-batch uploads only its changes.
@@ -56,14 +57,6 @@ class Sinks:
         )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Queries started in this block keep their state off the heap, unless the session has chosen otherwise."""
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return configured(spark, _STATE_ON_DISK)

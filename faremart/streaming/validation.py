@@ -21,14 +21,14 @@ from faremart.streaming.backfill import backfill_table
 from faremart.streaming.duplicates import drop_repeats, thin_out, with_content
 from faremart.streaming.runner import Sinks, state_on_disk
 
-_DESTINATIONS = ("clean", "rejects")
+_DESTINATIONS = {"clean": "clean", "rejects": "rejected_rows"}
 
 
 def route_rows(sinks: Sinks, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> StreamingQuery:
-    """Append each row, with its raw values and its reasons, to ``clean`` or to ``rejects``. No state is kept."""
+    """Append each row, with its raw values and its reasons, to ``clean`` or ``rejected_rows``. No state is kept."""
 
     def route(release: Release, marked: DataFrame) -> None:
-        release.append_routed(_DESTINATIONS, marked, F.when(F.col("reasons") == "", "clean").otherwise("rejects"))
+        release.append_routed(_DESTINATIONS.values(), marked, F.expr("if(reasons = '', 'clean', 'rejected_rows')"))
 
     return sinks.publish(with_reasons(raw, lookups, row_rules(settings)), "quarantine", route)
 
@@ -86,9 +86,10 @@ def stream_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Stream ``raw_fares`` through the row rules, and return the table that each row ended up in."""
     sinks = Sinks(warehouse or Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
-    backfill_table(raw, lambda stream: route_rows(sinks, stream, lookups))
+    backfill_table(sinks.warehouse, "quarantine", raw, lambda stream: route_rows(sinks, stream, lookups))
     clean, rejects = (
-        sinks.warehouse.read(name).select(*ROW_KEY, F.lit(name).alias("sink"), "reasons") for name in _DESTINATIONS
+        sinks.warehouse.read(name).select(*ROW_KEY, F.lit(sink).alias("sink"), "reasons")
+        for sink, name in _DESTINATIONS.items()
     )
     return clean.union(rejects)
 
@@ -96,7 +97,8 @@ def stream_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def stream_deduplicate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream ``raw_fares`` without its copies, and count the rows kept per batch and airline."""
     sinks = Sinks(warehouse or Warehouse.scratch(spark))
-    backfill_table(read_table(spark, data_dir, "raw_fares"), lambda stream: keep_distinct_rows(sinks, stream))
+    raw = read_table(spark, data_dir, "raw_fares")
+    backfill_table(sinks.warehouse, "distinct_rows", raw, lambda stream: keep_distinct_rows(sinks, stream))
     kept = sinks.warehouse.read("distinct_rows").fillna({"airline": ""})
     return kept.groupBy("batch_id", "airline").agg(F.count("*").alias("rows_kept"))
 
@@ -105,5 +107,5 @@ def stream_airline_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Stream ``raw_fares`` into the airline fare mart, and return the mart as last published."""
     sinks = Sinks(warehouse or Warehouse.scratch(spark))
     raw, lookups = landed_with_lookups(spark, data_dir)
-    backfill_table(raw, lambda stream: maintain_airline_mart(sinks, stream, lookups))
+    backfill_table(sinks.warehouse, "airline_mart", raw, lambda stream: maintain_airline_mart(sinks, stream, lookups))
     return sinks.warehouse.read("kpi_fare_by_airline").drop("avg_base_fare_bdt", "avg_tax_bdt", "built_at")

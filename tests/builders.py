@@ -1,6 +1,7 @@
 """Small, sound rows to build test input from. All airlines, airports and fares are made up."""
 
 import csv
+import gzip
 import io
 import re
 from datetime import datetime
@@ -100,6 +101,15 @@ def write_csv(path, rows, headers=HEADERS):
     return str(path)
 
 
+def write_open_quotes(folder):
+    """Write a small, a large and a compressed file, each damaged on purpose by a quote that is never closed."""
+    small = f'{csv_line(HEADERS)}\nAlder Air,"cut'
+    large = "\n".join([small, *map(csv_record, distinct_raw_rows(50))])
+    (folder / "small.csv").write_text(small)
+    (folder / "large.csv").write_text(large)
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(large.encode()))
+
+
 def _arrow_type(declared):
     if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", declared):
         return pa.decimal128(*map(int, decimal.groups()))

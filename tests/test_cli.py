@@ -5,7 +5,7 @@ import pytest
 from faremart import schemas
 from faremart.cli import main
 from faremart.sources.databases import embedded_database
-from tests.builders import AIRPORTS, ALLOWED, csv_line, distinct_raw_rows, raw_row, write_csv
+from tests.builders import AIRPORTS, ALLOWED, csv_line, distinct_raw_rows, fare, raw_row, write_csv, write_tables
 
 
 @pytest.fixture
@@ -103,3 +103,13 @@ def test_layers_can_be_declared_and_exposed_in_the_catalog(spark, run, seed, tmp
     seed(AIRPORTS)
     assert run("declare", "own_loads", f"{tmp_path}/own")[0] == run("expose", "published")[0] == 0
     assert (spark.table("own_loads.airports").count(), spark.table("published.airports").count()) == (0, 4)
+
+
+def test_a_drifted_table_can_be_migrated_or_retired_and_a_run_restored(run, seed, warehouse, table, tmp_path):
+    seed(AIRPORTS)
+    warehouse.publish("fact", table("fare_history", [fare()]))
+    restore = ("rollback", write_tables(tmp_path, fare_history=[fare()]), "--run-id", "b1")
+    assert "schema_drift" in run(*restore)[2]
+    assert run("migrate")[0] == 0
+    assert json.loads(run(*restore)[1])["mart_rows"]["kpi_popular_routes"] == 1
+    assert [run("retire", "fact")[0] for _ in range(2)] == [0, 1]

@@ -46,6 +46,7 @@ def test_a_merge_sets_aside_what_it_cannot_use_and_can_be_repeated(table, wareho
     set_aside = warehouse.read("corrections_set_aside").select("correction_id", "reason")
     assert bag(set_aside.collect()) == [(5, "unknown_type"), (6, "no_such_row")]
     assert merge_corrections(warehouse, merged, feed).collect() == merged.collect()
+    assert warehouse.read("corrections_set_aside").count() == 2
 
 
 def test_versions_carry_across_the_ranges_that_a_much_corrected_row_spans(spark, awkward_dir, configure):

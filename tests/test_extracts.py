@@ -10,12 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faremart.errors import MalformedFile, MissingFile
+from faremart.errors import MissingFile
 from faremart.schemas import FIELD_OF_HEADER, FIELDS, REQUIRED_HEADERS
-from faremart.sources import extracts
 from faremart.sources.extracts import Delivery, read_lines
 from faremart.sources.splits import mark_lines
-from tests.builders import HEADERS, csv_line, csv_record, distinct_raw_rows, raw_row, write_csv
+from tests.builders import HEADERS, csv_line, csv_record, distinct_raw_rows, raw_row, write_csv, write_open_quotes
 
 
 def read_plainly(text):
@@ -69,22 +68,30 @@ def test_a_stray_quote_swallows_no_other_record(spark, tmp_path, configure):
     assert landed(spark, tmp_path) == read_plainly(text)
 
 
-def test_a_file_that_breaks_off_inside_quotes_still_lands_its_last_record(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(csv_line(HEADERS) + '\nAlder Air,"cut\noff')
-    write_csv(tmp_path / "b.csv", [raw_row()])
-    assert [row[:3] for row in landed(spark, tmp_path, as_one_batch=True)] == [
-        (1, "Alder Air", "cut\noff"),
-        (2, "Alder Air", "AAA"),
-    ]
+def test_a_file_that_ends_inside_quotes_is_refused_at_any_size_and_the_others_land(spark, tmp_path, configure):
+    write_open_quotes(tmp_path)
+    write_csv(tmp_path / "sound.csv", [raw_row()])
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    delivery = Delivery.read(spark, str(tmp_path))
+    assert delivery.records(as_one_batch=True).select("raw_row_num", "source_code").collect() == [(1, "AAA")]
+    problems = sorted((path.rpartition("/")[2], problem) for path, problem, _ in delivery.problems().collect())
+    assert problems == [(name, "unclosed_quote") for name in ("large.csv", "packed.csv.gz", "small.csv")]
 
 
-def test_a_quote_left_open_fails_the_file_before_one_task_gets_the_rest(spark, tmp_path, configure, monkeypatch):
-    lines = [csv_line(HEADERS), 'Alder Air,"AAA', *[csv_record(row) for row in distinct_raw_rows(50)]]
-    (tmp_path / "fares.csv").write_text("\n".join(lines))
-    configure("spark.sql.files.maxPartitionBytes", 1000)
-    monkeypatch.setattr(extracts, "MOST_QUOTED_BYTES", 3000)
-    with pytest.raises(MalformedFile, match="fares.csv"):
-        Delivery.read(spark, str(tmp_path))
+def test_a_record_is_read_alike_at_any_length(spark, tmp_path):
+    lines = [f"{field},AAA,{'x' * length}" for field in ('"x"y', '"x" ', 'x"y', ' "x"') for length in (1, 30_000)]
+    text = "\n".join([csv_line(HEADERS), *lines])
+    (tmp_path / "fares.csv").write_text(text)
+    assert landed(spark, tmp_path) == read_plainly(text)
+
+
+def test_odd_file_names_land_or_are_reported(spark, tmp_path):
+    folder = tmp_path / "batch {a,b}"
+    assert len(landed(spark, write_csv(folder / "fares [1].csv", [raw_row()]))) == 1
+    write_csv(folder / "more" / "_late.csv", [raw_row()])
+    (folder / "_SUCCESS").touch()
+    [(path, problem, _)] = Delivery.read(spark, str(folder)).problems().collect()
+    assert path.endswith("/more/_late.csv") and problem == "hidden_name"
 
 
 def test_very_many_surplus_fields_are_dropped(spark, tmp_path):

@@ -8,6 +8,7 @@ from faremart.operators import gates
 from faremart.operators.marts import all_marts, as_cells
 from faremart.operators.staging import staged_rows, with_flags
 from faremart.plans.rejects import reject_rate_gate
+from faremart.schemas import require_columns
 from tests.builders import fare, raw_row, write_tables
 
 
@@ -78,9 +79,9 @@ def test_assertions_are_a_list_that_callers_may_replace(table):
     ("live", "message"), [("ac", r"missing \['b'\]"), ("abcd", r"extra \['d'\]"), ("bac", "another order")]
 )
 def test_drift_names_its_cause(live, message):
-    gates.require_columns("fact", list("abc"), list("abc"))
+    require_columns("fact", list("abc"), list("abc"))
     with pytest.raises(SchemaDrift, match=message):
-        gates.require_columns("fact", list(live), list("abc"))
+        require_columns("fact", list(live), list("abc"))
 
 
 @pytest.mark.parametrize(

@@ -57,5 +57,5 @@ def test_the_route_mart_takes_only_the_new_batches_of_an_offer(table, warehouse)
     first, second = fare(1, "100"), fare(1, "200", batch_id="b2", airline="Birch Jet")
     for offer in ([first], [first, second], [second]):
         fold_into_route_mart(warehouse, table("fare_history", offer))
-    [route] = warehouse.read("kpi_popular_routes").collect()
+    [route] = warehouse.read("kpi_popular_routes").join(warehouse.read("previous_route_ranks"), "source_code").collect()
     assert (route.bookings, route.avg_total_fare_bdt, route.airlines_serving, route.previous_rank) == (2, 150, 2, 1)

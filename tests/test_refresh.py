@@ -53,7 +53,8 @@ def batches_in(warehouse, name):
 
 def test_a_relaxed_run_publishes_and_a_strict_one_then_leaves_that_alone(warehouse, lookups, half_bad):
     summary = Refresh(warehouse, "relaxed", lookups, RELAXED).from_csv(half_bad)
-    assert summary == Summary("relaxed", 26, 13, summary.rejects_by_reason, 13)
+    mart_rows = dict(zip(MART_NAMES, (2, 2, 2, 1)))
+    assert summary == Summary("relaxed", 26, 13, 0.5, summary.rejects_by_reason, 13, mart_rows)
     assert (len(summary.rejects_by_reason), sum(summary.rejects_by_reason.values())) == (12, 14)
     for name, layout in {"raw": schemas.RAW, "rejects": schemas.REJECTS, "fact": schemas.FACT}.items():
         assert warehouse.read(name).dtypes == list(layout.items())
@@ -75,6 +76,12 @@ def test_resuming_under_a_higher_threshold_neither_lands_nor_validates_again(war
     assert locations(warehouse, "raw", "rejects") == before
 
 
+def test_a_file_that_has_changed_is_landed_again_on_resuming(warehouse, lookups, tmp_path):
+    for rows in (5, 9):
+        Refresh(warehouse, "run", lookups, resume=True).land(write_csv(tmp_path / "f [1].csv", distinct_raw_rows(rows)))
+        assert warehouse.read("raw").count() == rows
+
+
 def test_a_run_that_dies_among_the_marts_publishes_nothing_and_can_resume(warehouse, lookups, half_bad, monkeypatch):
     def lose_the_cluster(*arguments):
         raise ConnectionError
@@ -134,9 +141,17 @@ def test_a_missing_file_or_a_bad_header_writes_nothing(warehouse, lookups, tmp_p
     assert warehouse.tables() == {}
 
 
+def test_every_refused_file_is_reported_when_none_can_land(warehouse, lookups, tmp_path):
+    for number in range(60):
+        write_csv(tmp_path / "files" / f"{number}.csv", SOUND, HEADERS[1:])
+    with pytest.raises(errors.BadHeader) as refusal:
+        Refresh(warehouse, "run", lookups).from_csv(str(tmp_path / "files"))
+    assert str(refusal.value).count("missing header 'Airline'") == 60
+
+
 def test_a_drifted_fact_table_is_not_replaced(spark, table, warehouse, lookups):
     warehouse.publish("fact", spark.range(1))
-    with pytest.raises(errors.SchemaDrift, match=r"extra \['id'\]"):
+    with pytest.raises(errors.SchemaDrift, match=r"extra \['id'\].*faremart migrate.*faremart retire fact"):
         Refresh(warehouse, "run", lookups).from_records(table("raw_fares", [raw_row()]))
     assert warehouse.read("fact").columns == ["id"]
 
@@ -160,16 +175,18 @@ def test_requests_leave_the_tables_of_the_last_landed_and_the_live_run(spark, wa
     day = datetime(2026, 1, 1)
     data_dir = write_tables(
         tmp_path,
-        extract_files=[(1, "good", day, csv_line(HEADERS)), (2, "bad", day, csv_line(HEADERS))],
-        extract_lines=[(1, 1, csv_record(raw_row(total_fare_bdt="1151"))), (2, 1, "Alder Air")],
+        extract_files=[(n, path, day, csv_line(HEADERS)) for n, path in enumerate(["good", "bad", "cut"], 1)],
+        extract_lines=[(1, 1, csv_record(raw_row(total_fare_bdt="1151"))), (2, 1, "Alder Air"), (3, 1, '"open')],
         refresh_runs=[
             ("1 superseded", day, "good", None, None),
             ("2 live", day, "good", Decimal(5), None),
             ("3 blocked", day, "bad", None, None),
             ("4 no file", day, "lost", None, None),
+            ("5 malformed", day, "cut", None, None),
         ],
     )
-    requested_refreshes(spark, data_dir, warehouse)
+    statuses = [row.status for row in requested_refreshes(spark, data_dir, warehouse).orderBy("run_id").collect()]
+    assert statuses == ["published", "published", "blocked", "no_file", "malformed_file"]
     assert batches_in(warehouse, "raw") == batches_in(warehouse, "rejects") == {"3 blocked"}
     assert warehouse.read("fact").select("batch_id", "has_fare_discrepancy").collect() == [("2 live", False)]
     assert warehouse.read("kpi_fare_by_airline").select("bookings", "discrepancy_row_count").collect() == [(1, 0)]

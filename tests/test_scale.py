@@ -25,6 +25,7 @@ from faremart.plans import (
     staging,
     staging_sql,
 )
+from faremart.plans.refresh import Refresh
 from faremart.sources.extracts import Delivery
 from faremart.sources.lookups import landed_with_lookups
 from faremart.streaming.duplicates import thin_out, with_content
@@ -82,9 +83,30 @@ def test_repeats_are_found_in_one_scan(spark, sample_dir, plan, job):
     assert plan(job(spark, sample_dir)).count("raw_fares.parquet") == 1
 
 
-def test_staging_takes_one_scan_and_one_shuffle(plan, landed):
+def test_staging_does_not_shuffle_its_text_to_find_copies(plan, landed):
     steps = plan(staged_rows(*landed))
-    assert (steps.count("raw_fares.parquet"), steps.count("Exchange hashpartitioning")) == (1, 1)
+    assert (steps.count("raw_fares.parquet"), steps.count("Exchange hashpartitioning")) == (1, 0)
+
+
+def test_many_rejects_are_sent_to_the_landed_rows(warehouse, lookups, tmp_path, plan, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", -1)
+    rows = [raw_row(days_before_departure=str(number if number % 3 else -1)) for number in range(1, 100)]
+    run = Refresh(warehouse, "run", lookups)
+    run.land(write_csv(tmp_path / "fares.csv", rows))
+    run.quarantine()
+    with run._clean_rows() as clean:
+        [shuffled] = re.findall(r"Exchange.*?FileScan parquet \[(.*?)\]", plan(clean), re.DOTALL)
+    assert re.fullmatch(r"raw_row_num#\w+", shuffled)
+    run.stage()
+    assert sorted(row.raw_row_num for row in warehouse.read("staging").collect()) == [n for n in range(100) if n % 3]
+
+
+@pytest.mark.parametrize("job", [audits.approx_column_cardinality, audits.approx_frequent_values])
+def test_sketches_are_merged_in_two_levels(spark, sample_dir, plan, job):
+    steps = plan(job(spark, sample_dir))
+    assert steps.count("Exchange hashpartitioning") == 2 and "SinglePartition" not in steps
 
 
 @pytest.mark.parametrize("validate", [reject_records, staged_rows, partial(tally, by=["batch_id"]), mart_inputs])
@@ -109,6 +131,7 @@ def test_a_sample_is_cut_down_before_its_shuffle(spark, sample_dir, plan):
 def test_landing_shuffles_only_the_records_that_span_lines(spark, tmp_path, plan):
     steps = plan(Delivery.read(spark, write_csv(tmp_path / "fares.csv", [raw_row()])).records())
     assert steps.count("Exchange hashpartitioning") == steps.count("partial_collect_list") == 1
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*, is_plain", steps)) == 1
 
 
 def test_the_copies_of_one_row_are_numbered_by_many_tasks(stuck_feed, configure):

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from importlib import import_module
 from itertools import count
 from pathlib import Path
 
@@ -9,16 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faremart.errors import BadParameter
+from faremart.jobs import all_jobs
 from faremart.schemas import FARE, ddl
 from faremart.sources.tables import INPUT_TABLES
 from faremart.sources.warehouse import Warehouse
 from faremart.streaming.corrections import apply_corrections
 from faremart.streaming.landing import watch_folder
-from faremart.streaming.monitoring import track_bursts
+from faremart.streaming.monitoring import stream_load_bursts, track_bursts
 from faremart.streaming.runner import Sinks
 from faremart.streaming.validation import keep_distinct_rows, maintain_airline_mart, route_rows
-from tests.builders import HEADERS, arrow_table, distinct_raw_rows, fare, raw_row, write_csv
-from tests.comparing import bag
+from tests.builders import HEADERS, arrow_table, distinct_raw_rows, fare, raw_row, write_csv, write_open_quotes
+from tests.comparing import assert_matches_sql, bag
 
 NOON = datetime(2026, 1, 5, 12)
 
@@ -58,6 +61,32 @@ def die_after_publishing(monkeypatch, start):
         start().awaitTermination()
 
 
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_job_that_is_called_again_after_dying_or_finishing_doubles_nothing(
+    spark, sample_dir, warehouse, monkeypatch, configure, name
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    job = all_jobs()[name]
+    statement = getattr(import_module(f"{job.__module__}_sql"), name.upper())
+    die_after_publishing(monkeypatch, lambda: job(spark, sample_dir, warehouse))
+    for _ in range(2):
+        assert_matches_sql(job(spark, sample_dir, Warehouse(spark, warehouse.root.location)), sample_dir, statement)
+
+
+def test_a_finished_backfill_refuses_other_data(spark, sample_dir, awkward_dir, warehouse):
+    stream_load_bursts(spark, sample_dir, warehouse)
+    with pytest.raises(BadParameter, match="other files"):
+        stream_load_bursts(spark, awkward_dir, warehouse)
+
+
+def test_the_watcher_records_files_with_an_open_quote_and_carries_on(sinks, tmp_path):
+    write_csv(tmp_path / "inbox" / "sound.csv", [raw_row()])
+    write_open_quotes(tmp_path / "inbox")
+    watch_folder(sinks, str(tmp_path / "inbox")).awaitTermination()
+    assert sinks.warehouse.read("landed").count() == 1
+    assert sinks.warehouse.read("refused_files").select("problem").collect() == [("unclosed_quote",)] * 3
+
+
 def test_each_file_lands_once_even_if_its_micro_batch_is_offered_twice(sinks, tmp_path, monkeypatch):
     folder = tmp_path / "inbox"
     write_csv(folder / "b.csv", distinct_raw_rows(3))
@@ -83,7 +112,7 @@ def test_landing_a_micro_batch_leaves_nothing_in_the_scratch_folder(spark, sinks
 def test_each_row_is_routed_once_even_if_its_micro_batch_is_offered_twice(sinks, raw, lookups, monkeypatch):
     raw.deliver(raw_row(1))
     die_after_publishing(monkeypatch, lambda: route_rows(sinks, raw.stream, lookups))
-    assert sinks.warehouse.read("rejects").isEmpty()
+    assert sinks.warehouse.read("rejected_rows").isEmpty()
     assert sinks.warehouse.unused_folders() == []
     sinks.warehouse.merge_appends("clean")
     raw.deliver(raw_row(2), raw_row(3, total_fare_bdt=" N/A"))
@@ -91,7 +120,7 @@ def test_each_row_is_routed_once_even_if_its_micro_batch_is_offered_twice(sinks,
 
     routed = sinks.warehouse.snapshot()
     assert bag(routed["clean"].select("raw_row_num").collect()) == [(1,), (2,)]
-    assert routed["rejects"].select("raw_row_num", "total_fare_bdt").collect() == [(3, " N/A")]
+    assert routed["rejected_rows"].select("raw_row_num", "total_fare_bdt").collect() == [(3, " N/A")]
 
 
 def test_a_copy_is_recognised_after_a_restart_however_late(sinks, raw):

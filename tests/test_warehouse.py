@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from faremart.errors import ConcurrentWrite, MissingTable
+from faremart.errors import ConcurrentWrite, MissingTable, SchemaDrift
 from faremart.plans.layers import adhoc_sql, ordered_export
 from faremart.plans.rejects import rejected_rows_export
 from faremart.sources.catalog import DECLARED_TABLES, declare, expose
@@ -50,6 +50,17 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.unused_folders() == []
 
 
+def test_another_layout_is_refused_until_the_table_is_retired(spark, warehouse):
+    warehouse.publish("numbers", spark.range(2))
+    with pytest.raises(SchemaDrift, match="retire numbers"):
+        warehouse.publish("numbers", spark.range(2).toDF("other"))
+    with pytest.raises(SchemaDrift), warehouse.release() as release:
+        release.append("numbers", spark.range(2).selectExpr("string(id) AS id"))
+    with warehouse.release() as release:
+        release.retire("numbers")
+    assert warehouse.publish("numbers", spark.range(2).toDF("other")).columns == ["other"]
+
+
 def test_parts_are_replaced_dropped_and_read_by_name(spark, warehouse):
     part = F.concat(F.lit("a/b="), (F.col("id") % 3).cast("string"))
     with warehouse.release() as release:
