@@ -27,6 +27,8 @@ _KINDS = np.arange(256).clip(max=128)
 for _alike in (string.ascii_uppercase, string.ascii_lowercase, string.digits):
     _KINDS[list(_alike.encode())] = ord(_alike[0])
 
+# A vote weighs its cosine to this power, so that two close examples of a rare kind outvote many distant ones.
+_SHARPNESS = 8
 # So many cosines are held at a time.
 _BLOCK_PRODUCTS = 2**19
 
@@ -72,11 +74,13 @@ def _term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
         pairs = arrays.rolling_hashes(hashes, 2) + arrays.mix(owners[1:] + owners[:-1])
         order = np.argsort(pairs)
         _, occurrences = arrays.runs(pairs[order])
-        repeats = np.zeros(len(words), bool)
-        repeats[1:][order] = np.repeat(occurrences > 1, occurrences)
+        # 2 for a word that ends a pair which its text has again, and 1 more if it equals the word before.
+        repeats = np.zeros(len(words), int)
+        repeats[1:][order] = 2 * np.repeat(occurrences > 1, occurrences)
+        repeats[1:] += (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
 
         first, last = _KINDS[words.data[words.starts]], _KINDS[words.data[words.starts + words.lengths - 1]]
-        forms = arrays.mix(first << 16 | last << 8 | np.minimum(words.lengths // 4, 4) << 1 | repeats)
+        forms = arrays.mix(first << 16 | last << 8 | np.minimum(words.lengths // 4, 4) << 2 | repeats)
         terms = np.stack([hashes % _WORD_TERMS, forms % _FORM_TERMS + _WORD_TERMS]).view(np.int64) + owners * _TERMS
         yield np.bincount(terms.ravel(), minlength=len(words.counts) * _TERMS).reshape(-1, _TERMS).astype(np.int32)
 
@@ -116,7 +120,7 @@ def _vote(model: SimpleNamespace, counts: np.ndarray) -> np.ndarray:
         # The margin keeps rounding from deciding between equal examples.
         least = np.partition(cosines, -model.neighbours, axis=1)[:, [-model.neighbours]] - 1e-12
         texts, voters = np.divmod(np.flatnonzero(cosines >= least.clip(min=1e-9)), len(model.labels))
-        weights = cosines[texts, voters]
+        weights = cosines[texts, voters] ** _SHARPNESS
         good, total = (np.bincount(texts, each, len(cosines)) for each in (weights * model.labels[voters], weights))
         np.divide(good, total, out=scores[block], where=total > 0)
     return scores.round(12)

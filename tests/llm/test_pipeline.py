@@ -11,7 +11,7 @@ from faremart.sources.scratch import materialize
 
 
 def test_each_stage_takes_effect_and_odd_rows_come_through(spark, training_dir, documents):
-    sample, labels, benchmark = (read_corpus(spark, training_dir, name) for name in ("documents", "labels", "benchmark"))
+    sample, labels, benchmark = (read_corpus(spark, training_dir, t) for t in ("documents", "labels", "benchmark"))
     good = sample.join(labels, "doc_id").where("quality = 1 AND lang = 'en' AND NOT text RLIKE '[0-9]'")
     vocabulary, rng = " ".join(sorted(row.text for row in good.collect())).split(), random.Random(1)
     plain, private, leaking, long_text = (" ".join(rng.choices(vocabulary, k=count)) for count in (300, 300, 300, 9000))

@@ -34,7 +34,7 @@ def test_blocked_votes_are_those_of_brute_force():
     examples /= np.linalg.norm(examples, axis=1, keepdims=True)
     model = SimpleNamespace(projection=np.eye(6), examples=examples, labels=labels, prior=0.5, neighbours=7)
     cosines = np.sqrt(counts / counts.sum(axis=1, keepdims=True)) @ examples.T
-    expected = [np.average(labels[np.argsort(row)[-7:]], weights=np.sort(row)[-7:]) for row in cosines]
+    expected = [np.average(labels[np.argsort(row)[-7:]], weights=np.sort(row)[-7:] ** 8) for row in cosines]
     assert _vote(model, counts) == pytest.approx(expected)
 
 
