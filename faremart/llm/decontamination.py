@@ -3,6 +3,9 @@
 Items of about the same length form a class. Every window of that many words in a document is hashed by repeated
 random walks (see ``random_walks``), and where it collides with an item, the exact edit distance decides. The texts
 are never shuffled.
+
+Walks seldom get back in step after dozens of edits. So a long item is indexed as several segments, one of which
+must have no more than its share of the edits, and is verified whole.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -26,7 +29,8 @@ from faremart.operators.joins import attach
 
 _LEAKS = pa.schema(dict.fromkeys(("doc_id", "item_id", "edits", "first_word", "n_words"), pa.int64()))
 
-# The longest item of a class is at most this many times as long as the shortest.
+_SEGMENT_WORDS = 64
+# The longest segment of a class is at most this many times as long as the shortest.
 _CLASS_RATIO = 1.25
 _VOCABULARY_SLOTS = 2**20
 
@@ -94,28 +98,50 @@ def _slots(words: np.ndarray) -> np.ndarray:
     return words.view(np.int64) & _VOCABULARY_SLOTS - 1
 
 
+def _allowed_edits(lengths: np.ndarray, edit_rate: float) -> np.ndarray:
+    return np.floor(lengths * edit_rate + 1e-9).astype(int)
+
+
 def _build_index(items: pa.Table, edit_rate: float, recall: float) -> SimpleNamespace:
     words, offsets = _read(items["text"])
     lengths = np.diff(offsets) - 1
-    allowed = np.floor(lengths * edit_rate + 1e-9).astype(int)
     vocabulary = np.zeros(_VOCABULARY_SLOTS, bool)
     vocabulary[_slots(words[words != 0])] = True
+    return SimpleNamespace(
+        ids=items["item_id"].to_pylist(),
+        words=words,
+        offsets=offsets,
+        lengths=lengths,
+        allowed=_allowed_edits(lengths, edit_rate),
+        vocabulary=vocabulary,
+        classes=list(_classes(words, *_segments(offsets[:-1], lengths), edit_rate, recall)),
+    )
+
 
-    classes, left = [], np.flatnonzero(lengths)
+def _segments(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The item, start and length of each segment, when items are cut evenly into as few as need be."""
+    counts = -(-lengths // _SEGMENT_WORDS)
+    items, numbers = np.repeat(np.arange(len(counts)), counts), arrays.ranges(np.zeros_like(counts), counts)
+    begins, ends = (lengths[items] * cut // counts[items] for cut in (numbers, numbers + 1))
+    return items, starts[items] + begins, ends - begins
+
+
+def _classes(
+    words: np.ndarray, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edit_rate: float, recall: float
+) -> Iterator[SimpleNamespace]:
+    allowed, left = _allowed_edits(lengths, edit_rate), np.arange(len(items))
     while len(left):
         width = int(lengths[left].min())
         fits = lengths[left] <= width * _CLASS_RATIO
         members, left = left[fits], left[~fits]
         edits = int(allowed[members].max())
-        # The shortest item that may have this many edits has the most of them inside the window.
-        hardest = int(lengths[members][allowed[members] == edits].min())
-        walks = walks_for(width, hardest, edits, recall)
-        tables = [(walk, build_table(walk, words, offsets[members], width)) for walk in walks]
-        classes.append(SimpleNamespace(width=width, edits=edits, members=members, tables=tables))
-    ids = items["item_id"].to_pylist()
-    return SimpleNamespace(
-        ids=ids, words=words, offsets=offsets, lengths=lengths, allowed=allowed, vocabulary=vocabulary, classes=classes
-    )
+        # The shortest segment that may have this many edits has the most of them inside the window.
+        walks = walks_for(width, int(lengths[members][allowed[members] == edits].min()), edits, recall)
+
+        contents = arrays.rolling_hashes(words, width)[starts[members]] + arrays.mix(items[members])
+        distinct = members[np.unique(contents, return_index=True)[1]]
+        tables = [(walk, build_table(walk, words, starts[distinct], width)) for walk in walks]
+        yield SimpleNamespace(width=width, edits=edits, items=items[distinct], tables=tables)
 
 
 def _candidates(index: SimpleNamespace, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +155,8 @@ def _candidates(index: SimpleNamespace, words: np.ndarray, offsets: np.ndarray)
         ends = np.minimum(starts + group.width, offsets[offsets.searchsorted(starts, "right")])
         starts = starts[known[ends] - known[starts] >= group.width - group.edits]
         for walk, table in group.tables if len(starts) else ():
-            items, windows = collisions(walk, table, words, starts, group.width)
-            pairs.append(group.members[items] * len(words) + windows)
+            segments, windows = collisions(walk, table, words, starts, group.width)
+            pairs.append(group.items[segments] * len(words) + windows)
     return np.divmod(np.unique(np.concatenate(pairs)), len(words))
 
 
@@ -142,7 +168,7 @@ def _search(batches: Iterable[pa.RecordBatch], broadcast: Broadcast) -> Iterator
 
         # A colliding window may be some way off its passage. The stretches around windows are merged if they touch.
         texts, lengths = offsets.searchsorted(starts, "right") - 1, index.lengths[items]
-        begins = np.maximum(starts - lengths, offsets[texts])
+        begins = np.maximum(starts - lengths - index.allowed[items], offsets[texts])
         ends = np.minimum(starts + 2 * lengths, offsets[texts + 1] - 1)
         firsts, counts = arrays.runs(items, texts, np.cumsum(begins > np.roll(ends, 1)))
 

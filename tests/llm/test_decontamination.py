@@ -40,6 +40,14 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is(corpus_
     assert found <= truth and len(found) >= 0.97 * len(truth) and 600 <= len(truth) < 700
 
 
+def test_very_long_items_are_verified_whole(corpus_table, documents):
+    rng = random.Random(2)
+    item = prose(rng, 5000)
+    texts = [edited(rng, item, 700), item[: len(item) // 2], "la " * 20_000]
+    leaks = find_leaks(documents(enumerate(texts)), corpus_table("benchmark", [(1, item), (2, "la " * 10_000)]))
+    assert sorted(row[:2] for row in leaks.collect()) == [(0, 1), (2, 2)]
+
+
 def test_odd_rows_and_several_blocks(corpus_table, documents):
     item, filler = "Wie heißt der größte Fluss Österreichs, in Metern gemessen?", "la " * 100_000
     items = [(1, item), (1, item), (None, "lone"), (2, None), (3, "?!"), (4, "a b c d e f g h")]
