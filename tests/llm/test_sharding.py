@@ -4,7 +4,7 @@ import pytest
 import xxhash
 
 from faremart.errors import BadParameter
-from faremart.llm.queries import document_shards
+from faremart.llm.__main__ import main
 from faremart.llm.sharding import assign_shards, lookup_table, write_shards
 from tests.comparing import bag
 
@@ -47,5 +47,6 @@ def test_odd_rows_are_written_and_read_back(documents, tmp_path):
     assert write_shards(documents([]), str(tmp_path / "none"), NAMES).collect() == []
 
 
-def test_the_job_lists_every_document_once(spark, sample_dir):
-    assert sorted(row.doc_id for row in document_shards(spark, sample_dir).collect()) == list(range(200))
+def test_the_job_lists_every_document_once_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["document_shards", sample_dir, f"{tmp_path}/listed"])
+    assert sorted(row.doc_id for row in spark.read.parquet(f"{tmp_path}/listed").collect()) == list(range(200))
