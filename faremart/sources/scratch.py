@@ -7,12 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from faremart.errors import BadParameter
 from faremart.sources.files import Folder
 
+# Stands in for the shared folder under a local master, and goes when the application ends.
+_LOCAL_ROOT = f"faremart-{uuid.uuid4().hex}"
+
 
 def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -21,8 +25,10 @@ def _shared_root(spark: SparkSession) -> Folder:
         return Folder(spark, configured)
     if not context.master.startswith("local"):
         raise BadParameter("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="faremart-"))
-    return Folder(spark, context.getCheckpointDir())
+    local = Folder(spark, Path(tempfile.gettempdir()).as_uri())
+    local.create(_LOCAL_ROOT)
+    local.remove_on_exit(_LOCAL_ROOT)
+    return Folder(spark, local.path(_LOCAL_ROOT))
 
 
 def _new_name() -> str:
