@@ -58,6 +58,11 @@ def encode(encoding: tiktoken.Encoding, text: bytes) -> np.ndarray:
     return encoding.encode_to_numpy(text.decode(), allowed_special="all", disallowed_special=()).view(np.int32)
 
 
+def decode(encoding: tiktoken.Encoding, ids: np.ndarray) -> bytes:
+    """The UTF-8 text of the ids, special tokens included. A broken character becomes U+FFFD."""
+    return encoding.decode(ids.tolist()).encode()
+
+
 def mend_joins(encoding: tiktoken.Encoding, sizes: np.ndarray, text: bytes, parts: Sequence[np.ndarray]) -> np.ndarray:
     """The ids of a whole text, from those of its consecutive ``parts``.
 

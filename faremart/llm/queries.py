@@ -1,10 +1,7 @@
 """Each corpus operator as a job over a data folder, with the settings that suit a production corpus."""
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,20 +49,11 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     if not tokenizer_dir:
         raise BadParameter("set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
     tokenizer = CorpusTokenizer(docs.sparkSession, os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    return tokenizer.encode(docs).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-        "reused_bytes",
-        "token_ids",
+    return tokenizer.encode(docs, digests=True).selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "decoded_sha256", "reused_bytes", "token_ids"
     )
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in np.asarray(lists)], pa.string())
-
-
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies and near copies, at a similarity of 0.8 over shingles of five words."""
     return JaccardJoin(read_corpus(spark, data_dir, "documents")).components()

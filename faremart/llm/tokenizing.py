@@ -5,6 +5,7 @@ that occurs more than once in the corpus is encoded a single time. A document ta
 between them, and mends the joins, which gives exactly the ids of its whole text.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from faremart.errors import BadParameter
 from faremart.llm import arrays
-from faremart.llm.byte_pairs import encode, load_encoding, mend_joins, token_sizes
+from faremart.llm.byte_pairs import decode, encode, load_encoding, mend_joins, token_sizes
 from faremart.llm.corpus import one_row_per_id
 from faremart.operators.joins import attach
 from faremart.sources.scratch import materialize
@@ -40,9 +41,12 @@ class CorpusTokenizer:
         self._vocabulary = spark.sparkContext.broadcast((encoding, token_sizes(encoding)))
         self._chunk_bytes = chunk_bytes
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, digests: bool = False) -> DataFrame:
         """Each ``doc_id`` with the ``token_ids`` of its whole ``text``, and its ``reused_bytes`` in shared chunks.
 
+        ``digests`` adds what a reader can check its copy by: ``ids_sha256``, over the ids as little-endian 32-bit
+        numbers, and ``decoded_sha256``, over the text that they decode to.
+
         A null or empty text has no ids. No special token is added, but the string of one becomes that token. Rows
         without an id take no part, and of rows with the same id only the greatest text does. Other columns are
         ignored.
@@ -63,9 +67,12 @@ class CorpusTokenizer:
 
         # Texts cross the shuffle compressed, which takes a third less than Spark's own codec.
         packed = docs.mapInArrow(_compress, "doc_id bigint, text binary")
-        return packed.join(reused, "doc_id", "left").mapInArrow(
-            lambda batches: _assemble(batches, vocabulary), "doc_id bigint, token_ids array<int>, reused_bytes bigint"
-        )
+        joined = packed.join(reused, "doc_id", "left")
+        layout = "doc_id bigint, token_ids array<int>, reused_bytes bigint"
+        if not digests:
+            return joined.mapInArrow(lambda batches: _assemble(batches, vocabulary), layout)
+        layout += ", ids_sha256 string, decoded_sha256 string"
+        return joined.mapInArrow(lambda batches: _with_digests(_assemble(batches, vocabulary), vocabulary), layout)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of a list of ids, special tokens included. Broken UTF-8 becomes U+FFFD, and null stays null."""
@@ -73,7 +80,7 @@ class CorpusTokenizer:
 
         def decoded(lists: pa.Array) -> pa.Array:
             encoding, _ = vocabulary.value
-            texts = (None if ids is None else encoding.decode(ids.tolist()).encode() for ids in np.asarray(lists))
+            texts = (None if ids is None else decode(encoding, ids) for ids in np.asarray(lists))
             return pa.array(texts, pa.string(), size=len(lists))
 
         return F.arrow_udf(decoded, "string")(token_ids)
@@ -140,3 +147,12 @@ def _assemble(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Itera
                 "reused_bytes": [sum(chunk["size"] for chunk in chunks) for chunks in reused],
             }
         )
+
+
+def _with_digests(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    encoding, _ = vocabulary.value
+    for batch in batches:
+        lists = np.asarray(batch["token_ids"])
+        of_ids = pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists])
+        of_texts = pa.array([hashlib.sha256(decode(encoding, ids)).hexdigest() for ids in lists])
+        yield batch.append_column("ids_sha256", of_ids).append_column("decoded_sha256", of_texts)
