@@ -22,7 +22,7 @@ from faremart.llm.words import LOWER_CASE, Words
 from faremart.sources.scratch import materialize
 
 # The shingles of this much text are counted together.
-_PART_BYTES = 8 * 1024 * 1024
+_PART_BYTES = 4 * 1024 * 1024
 
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "size": pa.int64(), "fingerprint": _LONGS, "cliques": _LONGS})
