@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremart.llm.arrays import PIECE_BYTES
 from faremart.operators.joins import measured_side
 
 CORPUS_TABLES = {
@@ -15,9 +16,20 @@ CORPUS_TABLES = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# Spark's batches are sized for short rows. Of documents they hold tens of megabytes, in the JVM and again in Python.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the ``CORPUS_TABLES``, with any further columns that it has."""
+    """Read one of the ``CORPUS_TABLES``, with any further columns that it has.
+
+    The session is given ``SMALL_BATCHES`` from here on, unless it has chosen those settings itself.
+    """
+    for setting, value in SMALL_BATCHES.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
