@@ -41,7 +41,7 @@ def as_batches(delivery: Delivery) -> DataFrame:
 def report_refused(delivery: Delivery) -> list[str]:
     """Log every reason why an extract was refused, and return those messages."""
     messages = []
-    for extract, problem, name in delivery.problems().toLocalIterator() if delivery.any_refused else ():
+    for extract, problem, name in delivery.problems().collect() if delivery.any_refused else ():
         messages.append(f"extract {extract}: {problem}" + ("" if name is None else f" header {name!r}"))
         log.warning("refused %s", messages[-1])
     return messages
