@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 # A task works on this much text at a time, or on one longer text.
 PIECE_BYTES = 2 * 1024 * 1024
@@ -97,6 +98,20 @@ def parcels(parts: np.ndarray, origin: int, **columns: np.ndarray) -> pa.RecordB
     return pa.record_batch({**address, **lists})
 
 
+def packed(lists: pa.ListArray) -> pa.Array:
+    """Lists of integers that change by small steps, compressed. The steps are laid out byte by byte."""
+    compress = zstandard.ZstdCompressor(1).compress
+    steps = (np.ediff1d(values, to_begin=values[:1]) for values in np.asarray(lists.cast(pa.list_(pa.int64()))))
+    return pa.array([compress(each.view(np.uint8).reshape(-1, 8).tobytes("F")) for each in steps], pa.binary())
+
+
+def unpacked(blobs: pa.ChunkedArray) -> np.ndarray:
+    """The values of all ``packed`` lists, one list after the other."""
+    planes = map(zstandard.ZstdDecompressor().decompress, blobs.to_pylist())
+    lists = [np.frombuffer(each, np.uint8).reshape(8, -1).T.copy().view(np.int64).cumsum() for each in planes]
+    return np.concatenate([np.zeros(0, np.int64), *lists])
+
+
 def with_schema(rows: pa.RecordBatch | pa.Table, schema: pa.Schema) -> pa.Table:
     """The rows with just the schema's columns, and null in those that they lack."""
     columns = [rows[c.name] if c.name in rows.schema.names else pa.nulls(len(rows), c.type) for c in schema]

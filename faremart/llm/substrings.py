@@ -23,7 +23,7 @@ from faremart.llm.corpus import one_row_per_id, parts_for
 from faremart.llm.recompression import anchors
 from faremart.llm.words import Words
 
-_PARCEL = "part bigint, origin bigint, starts array<int>"
+_PARCEL = "part bigint, origin bigint, starts binary"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, text string,"
     " removed array<struct<first_word: bigint, n_words: bigint>>"
@@ -55,13 +55,13 @@ def remove_repeats(docs: DataFrame, window_words: int = 20, part_bytes: int = 4
         return dealt.toDF(*dealt.columns).groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(step, schema)
 
     named = dealt.groupBy("part").applyInArrow(
-        lambda part: _name_anchors(part, window_words, parts), f"{_PARCEL}, windows array<smallint>, keys array<int>"
+        lambda part: _name_anchors(part, window_words, parts), f"{_PARCEL}, windows binary, keys array<int>"
     )
-    suspects = named.groupBy("part").applyInArrow(_shared_anchors, f"{_PARCEL}, windows array<smallint>")
+    suspects = named.groupBy("part").applyInArrow(_shared_anchors, f"{_PARCEL}, windows binary")
     printed = with_texts(
         suspects,
         lambda part, answers: _fingerprint(part, answers, window_words, parts),
-        f"{_PARCEL}, doc_ids array<bigint>, keys array<bigint>",
+        f"{_PARCEL}, doc_ids binary, keys array<bigint>",
     )
     repeats = printed.groupBy("part").applyInArrow(_later_windows, _PARCEL)
     return with_texts(repeats, lambda part, answers: _cut(part, answers, window_words), _RESULT)
@@ -82,22 +82,29 @@ def _ask(part: pa.Table, owners: np.ndarray, keys: np.ndarray, **columns: np.nda
     sent = np.concatenate([asked, repeated])
     groups = np.concatenate([owners[asked].view(np.int64), np.full(len(repeated), -1 - origin)])
     entries = {name: values[sent] for name, values in {**columns, "keys": keys}.items()}
-    return pa.table(arrays.parcels(groups, origin, **entries))
+    return _parcels(groups, origin, **entries)
+
+
+def _parcels(parts: np.ndarray, origin: int, **entries: np.ndarray) -> pa.Table:
+    """Entries are in the order of their positions, so all of their columns but the keys compress well."""
+    parcels = arrays.parcels(parts, origin, **entries)
+    columns = dict(zip(parcels.schema.names, parcels.columns, strict=True))
+    return pa.table(columns | {name: arrays.packed(columns[name]) for name in entries if name != "keys"})
 
 
 def _answer(group: pa.Table, chosen: np.ndarray, *columns: str) -> pa.Table:
     """Send the chosen entries back to the parts that they came from."""
     chosen = np.sort(chosen)
     origins = np.repeat(np.asarray(group["origin"]), arrays.list_lengths(group["keys"]))
-    entries = {name: arrays.flattened(group[name])[chosen] for name in columns}
-    return pa.table(arrays.parcels(origins[chosen], group["part"][0].as_py(), **entries))
+    entries = {name: arrays.unpacked(group[name])[chosen] for name in columns}
+    return _parcels(origins[chosen], group["part"][0].as_py(), **entries)
 
 
 def _name_anchors(part: pa.Table, width: int, parts: int) -> pa.Table:
     _, words = _read(part)
     names, starts, windows = anchors(words.hashes(), words.window_starts(width), width, _ANCHOR_WORDS)
     owners, keys = (names >> np.uint64(32)) % parts, names.astype(np.int32)
-    return _ask(part, owners, keys, starts=starts.astype(np.int32), windows=windows.astype(np.int16))
+    return _ask(part, owners, keys, starts=starts, windows=windows)
 
 
 def _shared_anchors(group: pa.Table) -> pa.Table:
@@ -110,23 +117,23 @@ def _shared_anchors(group: pa.Table) -> pa.Table:
 def _fingerprint(part: pa.Table, suspects: pa.Table, width: int, parts: int) -> pa.Table:
     ids, words = _read(part)
     is_suspect = np.zeros(len(words), bool)
-    is_suspect[arrays.ranges(arrays.flattened(suspects["starts"]), arrays.flattened(suspects["windows"]))] = True
+    is_suspect[arrays.ranges(arrays.unpacked(suspects["starts"]), arrays.unpacked(suspects["windows"]))] = True
     starts, hashes = np.flatnonzero(is_suspect), words.hashes()
     owners = arrays.mix(arrays.rolling_hashes(hashes, width, _ROUTING_BASE)[starts]) % parts
     keys = arrays.rolling_hashes(hashes, width)[starts].view(np.int64)
-    return _ask(part, owners, keys, starts=starts.astype(np.int32), doc_ids=ids[words.owners()[starts]])
+    return _ask(part, owners, keys, starts=starts, doc_ids=ids[words.owners()[starts]])
 
 
 def _later_windows(group: pa.Table) -> pa.Table:
-    starts, doc_ids, keys = (arrays.flattened(group[name]) for name in ("starts", "doc_ids", "keys"))
-    order = np.lexsort((starts, doc_ids, keys))
+    keys = arrays.flattened(group["keys"])
+    order = np.lexsort((arrays.unpacked(group["starts"]), arrays.unpacked(group["doc_ids"]), keys))
     firsts, _ = arrays.runs(keys[order])
     return _answer(group, np.delete(order, firsts), "starts")
 
 
 def _cut(part: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
     ids, words = _read(part)
-    gone, owners = arrays.covered(arrays.flattened(repeats["starts"]), width, len(words)), words.owners()
+    gone, owners = arrays.covered(arrays.unpacked(repeats["starts"]), width, len(words)), words.owners()
     starts, lengths = arrays.runs(gone, owners)
     starts, lengths = starts[gone[starts]], lengths[gone[starts]]
     spans = pa.StructArray.from_arrays([starts - words.offsets[owners[starts]], lengths], ["first_word", "n_words"])
