@@ -7,6 +7,7 @@ repetition can show, such as a reader's comment or the menu of a host with a sin
 """
 
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ _ARTICLE_SHARE = 0.9
 _ARTICLE_PAGES = 8
 # A block or a place in the layout counts as covered above this share of its words, which allows for dates and names.
 _COVERED_SHARE = 0.6
+# So many pages show a template as well as any number would.
+_GROUP_PAGES = 256
 
 
 def extract_text(
@@ -37,7 +40,7 @@ def extract_text(
 
     A repeat has ``repeat_tokens`` tags and words or more. Among a page's own text it is removed only if it occurs
     on ``template_share`` of the host's different pages. ``n_template_words`` counts the words that repeats removed.
-    A host with more than ``group_bytes`` is dealt by hash into groups of that size, in which the shares are alike.
+    A large host is dealt by hash into groups of some hundred pages or ``group_bytes``, whose shares are alike.
 
     Null or empty html gives an empty text. Pages without a readable host are treated as one host. Rows without an
     id take no part, and of rows with the same id only the greatest html does. Other columns are ignored.
@@ -46,8 +49,8 @@ def extract_text(
         raise BadParameter("repeat_tokens must be positive, and template_share above 0 and at most 1")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"//(?:[^/?#@]*@)?([^/?#]*)", 1))
     pages = one_row_per_id(pages, "page_id", "html", "url").withColumn("host", host)
-    size = F.sum(F.expr("coalesce(octet_length(html), 0) + coalesce(octet_length(url), 0) + 64L"))
-    large = pages.groupBy("host").agg(F.ceil(size / group_bytes).alias("groups")).where("groups > 1")
+    groups = F.ceil(F.greatest(F.sum(F.octet_length("html")) / group_bytes, F.count("*") / _GROUP_PAGES))
+    large = pages.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
     dealt = attach(pages, large, ["host"], "left").selectExpr(
         "host", "pmod(xxhash64(page_id), coalesce(groups, 1)) AS group", "page_id", "url", "html"
     )
@@ -63,7 +66,7 @@ def _extract(group: pa.Table, repeat_tokens: int, template_share: float) -> pa.T
 
     # Copies of one page count once, or all their text would look like a template.
     contents: dict[tuple, int] = {}
-    own_texts = (tuple(block.text for block in page if block.text and not block.is_furniture) for page in pages)
+    own_texts = (tuple(block.text for block in page if block.text and not block.within.furniture) for page in pages)
     identities = np.array([contents.setdefault(texts, len(contents)) for texts in own_texts])
     sharing = sharing_counts(words.hashes(), words.offsets[page_offsets], identities, repeat_tokens)
 
@@ -78,15 +81,18 @@ def _extract(group: pa.Table, repeat_tokens: int, template_share: float) -> pa.T
     def words_per_page(blocks: np.ndarray) -> np.ndarray:
         return arrays.sums((words.counts - 1) * blocks, page_offsets)
 
-    in_article = np.array([(b.article > 0 or b.is_main) and not b.is_furniture for page in pages for b in page])
+    elements = [block.within for page in pages for block in page]
+    in_article = np.array([(each.article > 0 or each.is_main) and not each.furniture for each in elements])
     nearly_everywhere = in_article & covered_blocks(max(_ARTICLE_PAGES, _ARTICLE_SHARE * len(contents)))
     # An article that is mostly covered is a near copy of the others, and stays whole.
     is_original = np.repeat(2 * words_per_page(nearly_everywhere) < words_per_page(in_article), np.diff(page_offsets))
     frequent = covered_blocks(max(2, template_share * len(contents)))
-    in_layout = _in_covered_slots([block.slot for page in pages for block in page], words.counts - 1, covered_words(2))
+    in_layout = _in_covered_slots([each.slot for each in elements], words.counts - 1, covered_words(2))
     template = np.where(in_article, nearly_everywhere & is_original, frequent | in_layout)
 
-    texts = list(map(_main_text, pages, np.split(template, page_offsets[1:-1])))
+    pages = list(map(_without_boilerplate, pages, np.split(template, page_offsets[1:-1])))
+    fullness = _slot_fullness(pages)
+    texts = ["\n".join(block.text for block in _article(page, fullness) if block.text) for page in pages]
     return pa.table(
         {
             "page_id": group["page_id"],
@@ -105,16 +111,41 @@ def _in_covered_slots(slots: list[int], words: np.ndarray, covered: np.ndarray)
     return ((covered > _COVERED_SHARE * words) & (words - covered < (words - covered).max()))[numbers]
 
 
-def _main_text(page: list[Block], template: np.ndarray) -> str:
-    """The unique blocks of the page's longest article; without one, of its main part or of all of it."""
-    blocks = [block for block, gone in zip(page, template.tolist(), strict=True) if block.text and not gone]
-    blocks = [block for block in blocks if not block.is_furniture]
-    main = [block for block in blocks if block.is_main] or blocks
+def _without_boilerplate(page: list[Block], template: np.ndarray) -> list[Block]:
+    """The page with its template and furniture emptied, and likewise all around a main part that it declares."""
+    kept = [bool(block.text) and not (gone or block.within.furniture) for block, gone in zip(page, template.tolist())]
+    if main := {block.within.article for block in compress(page, kept) if block.within.is_main}:
+        articles = main - {0}
+        kept = [keep and (block.within.is_main or block.within.article in articles) for block, keep in zip(page, kept)]
+    return [block if keep else Block(block.tag, block.within) for block, keep in zip(page, kept)]
+
+
+def _slot_fullness(pages: list[list[Block]]) -> Counter:
+    """For each slot, the text in its fullest box on each page. Many short comments thus weigh less than an article."""
+    fullness = Counter()
+    for page in pages:
+        boxes = Counter()
+        for block in page:
+            if block.text and not block.is_links:
+                boxes[block.within.box] += len(block.text)
+        fullness.update({box.slot: size for box, size in reversed(boxes.most_common())})
+    return fullness
+
+
+def _article(page: list[Block], fullness: Counter) -> list[Block]:
+    """The page's longest article. If it marks none, its headline and the run of blocks in its fullest slot."""
     articles = Counter()
-    for block in main:
-        if block.article:
-            articles[block.article] += len(block.text)
+    for block in page:
+        if block.text and block.within.article:
+            articles[block.within.article] += len(block.text)
     if articles:
         [(longest, _)] = articles.most_common(1)
-        return "\n".join(block.text for block in blocks if block.article == longest)
-    return "\n".join(block.text for block in main if not block.is_links)
+        return [block for block in page if block.within.article == longest]
+
+    boxes = [block.within.box for block in page if block.text and not block.is_links]
+    if not boxes:
+        return []
+    body = max(boxes, key=lambda box: fullness[box.slot]).slot
+    inside = [place for place, block in enumerate(page) if block.within.box.slot == body]
+    headlines = [block for block in page[: inside[0]] if block.tag == "<h1>" and block.text]
+    return headlines[-1:] + [block for block in page[inside[0] : inside[-1] + 1] if not block.is_links]

@@ -15,11 +15,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
-# HTML's elements that have no end tag, that begin a block of text, and that a sibling's start ends.
+# HTML's elements that have no end tag, that are part of running text, that begin a block, and that a sibling ends.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = set(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
-    " form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
+_PARAGRAPHS = set("address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split())
+_BLOCKS = _PARAGRAPHS | set(
+    "article aside body center details dialog div fieldset footer form header main menu nav section summary table td th"
+    " tr".split()
 )
 _ITEMS = {"li", "dd", "dt", "td", "th"}
 
@@ -32,22 +33,23 @@ _FURNITURE_NAME = re.compile(
 )
 # Names such as ``has-sidebar`` describe the layout or topic of the content, and not a piece of furniture.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+# As in ``post-4711``, which differs from page to page.
+_NUMBERING = re.compile(r"[-_]\d+")
 
 
-class Block(NamedTuple):
-    """A block tag and the text that follows it. Blocks under the same tags and classes have the same ``slot``."""
+class Box(NamedTuple):
+    """An element that holds running text. The boxes of a page count from 1."""
 
-    tag: str
-    text: str = ""
-    is_furniture: bool = False
-    is_links: bool = False
-    is_main: bool = False
-    article: int = 0
+    number: int = 0
     slot: int = 0
 
 
-class _Element(NamedTuple):
-    """An open element, with what it and those around it say about its text. Articles count from 1."""
+class Element(NamedTuple):
+    """An open element, with what it and those around it say about its text.
+
+    ``article`` is the number of the box of the outermost article, if any. Elements under the same block tags and
+    classes have the same ``slot``, on any page.
+    """
 
     name: str = ""
     furniture: str = ""
@@ -55,6 +57,16 @@ class _Element(NamedTuple):
     is_main: bool = False
     article: int = 0
     slot: int = 0
+    box: Box = Box()
+
+
+class Block(NamedTuple):
+    """A block tag, the text that follows it, and the element that most of that text lies ``within``."""
+
+    tag: str
+    within: Element
+    text: str = ""
+    is_links: bool = False
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -98,7 +110,7 @@ def _described(values: dict[str, str]) -> tuple[str, bool]:
 class _Page:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open, self._open_counts, self._articles = [_Element()], Counter(), 0
+        self._open, self._open_counts, self._boxes = [Element()], Counter(), 0
         self._tag, self._texts = "<html>", []
 
     def add_text(self, text: str) -> None:
@@ -107,29 +119,30 @@ class _Page:
         self._texts.append((decoded, self._open[-1]))
 
     def begin_block(self, tag: str) -> None:
-        self.blocks.append(self._block() if self._texts else Block(self._tag))
+        self.blocks.append(self._block() if self._texts else Block(self._tag, self._open[-1]))
         self._tag, self._texts = tag, []
 
     def _block(self) -> Block:
         content = [(text, element) for text, element in self._texts if not element.furniture]
-        is_furniture = not any(text.strip() for text, _ in content)
-        shown = self._texts if is_furniture else content
+        shown = content if any(text.strip() for text, _ in content) else self._texts
         whole = " ".join("".join(text for text, _ in shown).split())
         linked = sum(len(text.strip()) for text, element in shown if element.is_link)
-        _, element = max(shown, key=lambda each: len(each[0]))
-        place = element.is_main, element.article, element.slot
-        return Block(self._tag, whole, is_furniture, 2 * linked > len(whole), *place)
+        _, element = max(shown, key=lambda each: len(each[0].strip()))
+        return Block(self._tag, element, whole, 2 * linked > len(whole))
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self.close("p")
             if name in _ITEMS and self._open[-1].name in _ITEMS:
                 self.close(self._open[-1].name)
-        _, furniture, is_link, is_main, article, slot = self._open[-1]
+        _, furniture, is_link, is_main, article, slot, box = self._open[-1]
         values = _attributes(attributes) if attributes and name not in ("html", "body") else {}
         own, declares_main = _described(values) if values else ("", False)
         if name in _BLOCKS:
-            slot = hash((slot, name, values.get("class") or values.get("id")))
+            slot = hash((slot, name, _NUMBERING.sub("", values.get("class") or values.get("id", ""))))
+            if name not in _PARAGRAPHS:
+                self._boxes += 1
+                box = Box(self._boxes, slot)
         if declares_main or name == "main":
             furniture, is_main = "", True
         elif furniture == "header" and name in ("h1", "h2") and (article or is_main):
@@ -137,8 +150,8 @@ class _Page:
         elif furniture in ("", "header"):
             furniture = own or (name if name in _FURNITURE else furniture)
         if name == "article" and not article:
-            article = self._articles = self._articles + 1
-        self._open.append(_Element(name, furniture, is_link or name == "a", is_main, article, slot))
+            article = box.number
+        self._open.append(Element(name, furniture, is_link or name == "a", is_main, article, slot, box))
         self._open_counts[name] += 1
 
     def close(self, name: str) -> None:

@@ -50,6 +50,18 @@ def test_repeats_alone_remove_a_template_that_no_markup_names(extract, group_byt
     assert texts == [*map("\n".join, articles), notice, notice]
 
 
+def test_unique_text_around_an_unmarked_article_is_left_out(extract):
+    rng, pages, expected = random.Random(3), [], []
+    for number in range(12):
+        teaser, headline, quote, *comments = (prose(rng, 15) for _ in range(10))
+        body = prose(rng, 60 if number else 2)
+        replies = "".join(f"<div class=k4><p>{comment}</div>" for comment in comments)
+        story = f"<div id=k2-{number}><p>{body}</p><div class=k3>{quote}</div></div>"
+        pages.append(("//one", f"<div class=k1><p>{teaser}</div><h1>{headline}</h1>{story}<div>{replies}</div>"))
+        expected.append(f"{headline}\n{body}\n{quote}")
+    assert extract(pages) == expected
+
+
 def test_inside_articles_a_standing_notice_goes_but_near_copies_stay(extract):
     rng = random.Random(2)
     notice, story, *bodies = prose(rng, 8), *(prose(rng, 50) for _ in range(11))
