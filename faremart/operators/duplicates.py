@@ -5,7 +5,7 @@ A stuck feed can repeat one row billions of times, so no operator here brings a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremart.functions.digests import content_digest
@@ -28,18 +28,22 @@ def first_copies(rows: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
     )
 
 
-def _digests(raw: DataFrame, **about_content: Column) -> DataFrame:
-    """Each row's key, content digest and block, partitioned so that a set of copies is spread by block.
+def _block(row_num: Column) -> Column:
+    """The square root of a row's number.
 
-    A row's block is the square root of its number. Of a batch of n rows, neither one block nor the list of all
-    blocks is then longer than about twice the square root of n.
+    Of a batch of n rows, neither one block nor the list of all blocks is longer than about twice the root of n.
     """
-    # With keys that cannot be null, the join in ``running`` adds no filter, and its sides share one shuffle.
+    return F.coalesce(F.floor(F.signum(row_num) * F.sqrt(F.abs(row_num.cast("double")))), F.lit(0)).alias("block")
+
+
+def _digests(raw: DataFrame, **about_content: Column) -> DataFrame:
+    """Each row's key, content digest and block, partitioned so that a set of copies is spread by block."""
+    # With keys that cannot be null, a join of these rows to their summary adds no filter, and shares one shuffle.
     row_num = F.coalesce("raw_row_num", F.lit(0))
     return raw.select(
         content_digest(FIELDS).alias("content"),
         F.coalesce("batch_id", F.lit("")).alias("batch_id"),
-        F.coalesce(F.floor(F.signum(row_num) * F.sqrt(F.abs(row_num.cast("double")))), F.lit(0)).alias("block"),
+        _block(row_num),
         row_num.alias("raw_row_num"),
         *[value.alias(name) for name, value in about_content.items()],
     ).repartition("content", "batch_id", *about_content, "block")
@@ -50,28 +54,43 @@ def _has_copies() -> Column:
     return F.min("raw_row_num") < F.max("raw_row_num")
 
 
-def occurrences(raw: DataFrame, repeats_only: bool = False, **about_content: Column) -> DataFrame:
-    """For each row, its ``occurrence`` among its batch's identical rows, and their ``first_row_num``.
-
-    With ``repeats_only``, first occurrences are left out, which spares sorting the rows that have no copy.
-    ``about_content`` names further columns to add. They must depend on the 17 fields alone, and never be null.
-    """
-    numbered = running(
-        _digests(raw, **about_content),
-        group=["content", "batch_id", *about_content],
+def occurrences(raw: DataFrame) -> DataFrame:
+    """For each row, its ``occurrence`` among its batch's identical rows, and their ``first_row_num``."""
+    return running(
+        _digests(raw),
+        group=["content", "batch_id"],
         block=["block"],
         order=["raw_row_num"],
-        worth_keeping=_has_copies() if repeats_only else None,
         occurrence=total(F.lit(1)),
         first_row_num=least(F.col("raw_row_num")),
     ).drop("content", "block")
-    return numbered.where("occurrence > 1") if repeats_only else numbered
+
+
+def _repeated_blocks(digests: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each block of each set of two or more copies, with the set's ``first_row_num`` and its rows ``before`` it."""
+    blocks = digests.groupBy(*group, "block").agg(F.count("*").alias("copies"), F.min("raw_row_num").alias("start"))
+    blocks = blocks.drop("block").repartition(*group)
+    sets = blocks.groupBy(*group).agg(F.min("start").alias("first_row_num"), F.sum("copies").alias("all_copies"))
+    earlier = Window.partitionBy(*group).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("before")
+    repeated = blocks.join(sets.where("all_copies > 1").hint("shuffle_hash"), list(group))
+    return repeated.select(*group, _block(F.col("start")), "first_row_num", before)
 
 
 def later_copies(raw: DataFrame, **about_content: Column) -> DataFrame:
-    """A reject record for every copy of a row but the first in its batch."""
+    """A reject record for every copy of a row but the first in its batch, with the columns of ``occurrences``.
+
+    Repeated digests are found by hash aggregates and hash joins, so a row that has no copy is never sorted.
+    ``about_content`` names further columns to add. They must depend on the 17 fields alone, and never be null.
+    """
+    digests, group = _digests(raw, **about_content), ["content", "batch_id", *about_content]
+    in_block = F.row_number().over(Window.partitionBy(*group, "block").orderBy("raw_row_num"))
+    copies = (
+        digests.join(_repeated_blocks(digests, group).hint("shuffle_hash"), [*group, "block"])
+        .select(*ROW_KEY, *about_content, (F.col("before") + in_block).alias("occurrence"), "first_row_num")
+        .where("raw_row_num > first_row_num")
+    )
     detail = F.concat(F.lit("occurrence #"), F.col("occurrence").cast("string"), F.lit(" of an identical row"))
-    copies = occurrences(raw, repeats_only=True, **about_content)
     return copies.withColumns({"reason_code": F.lit(DUPLICATE_ROW), "reason_detail": detail})
 
 

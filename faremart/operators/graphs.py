@@ -171,9 +171,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     links = measured_side(shares.union(keepers).toDF("src", "dst", "share", "is_keeper"))
 
     values = _nodes(edges).select(F.col("node").alias("src"), F.lit(1.0).alias("x0"))
-    extrapolating, last_change = True, float("inf")
+    passes, extrapolating, last_change = Passes(edges.sparkSession), True, float("inf")
     while True:
-        steps, measured = _rank_steps(links, values)
+        steps, measured = _rank_steps(passes, links, values)
         if (measured["error"] or 0.0) <= tolerance:
             score = F.col(f"x{_STEPS_PER_PASS}") / F.lit(measured["total"])
             return steps.select(F.col("src").alias("node"), score.alias("score"))
@@ -184,7 +184,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         values = steps.select("src", start.alias("x0"))
 
 
-def _rank_steps(links: DataFrame, values: DataFrame) -> tuple[DataFrame, dict]:
+def _rank_steps(passes: Passes, links: DataFrame, values: DataFrame) -> tuple[DataFrame, dict]:
     """Take several steps from ``x0`` in one job, keeping each as ``x1``, ``x2`` and so on."""
     order = range(_STEPS_PER_PASS)
     for step in order:
@@ -192,7 +192,7 @@ def _rank_steps(links: DataFrame, values: DataFrame) -> tuple[DataFrame, dict]:
         inflow = F.expr(f"1 + sum(share * x{step}) AS x{step + 1}")
         values = values.join(links, "src").groupBy(F.col("dst").alias("src")).agg(*kept, inflow)
     changes = [f"(x{step + 1} - x{step})" for step in order]
-    steps, measured = materialize_measured(
+    steps, measured = passes.store(
         values,
         error=F.expr(f"max(abs({changes[-1]} / x{_STEPS_PER_PASS}))"),
         change=F.expr(f"sum(abs({changes[-1]}))"),

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from faremart.operators import connections, duplicates, joins
+from faremart.operators import connections, duplicates, graphs, joins
 from faremart.operators.quarantine import explain_breaches, reject_records, tally
 from faremart.operators.rules import row_rules
 from faremart.operators.staging import staged_rows
@@ -26,8 +26,13 @@ from faremart.plans import (
     staging_sql,
 )
 from faremart.plans.refresh import Refresh
+from faremart.schemas import AMOUNTS, ROW_KEY
+from faremart.sources import scratch
 from faremart.sources.extracts import Delivery
+from faremart.sources.files import Folder
 from faremart.sources.lookups import landed_with_lookups
+from faremart.sources.tables import read_table
+from faremart.streaming import corrections
 from faremart.streaming.duplicates import thin_out, with_content
 from faremart.streaming.validation import mart_inputs
 from tests.builders import fare, raw_row, write_csv, write_tables
@@ -83,6 +88,45 @@ def test_repeats_are_found_in_one_scan(spark, sample_dir, plan, job):
     assert plan(job(spark, sample_dir)).count("raw_fares.parquet") == 1
 
 
+def test_only_rows_that_have_copies_are_sorted(plan, landed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    raw, _ = landed
+    steps = plan(duplicates.later_copies(raw).select("raw_row_num", "reason_detail"))
+    assert re.findall(r"Sort \[.*?(Exchange|ShuffledHashJoin)", steps, re.DOTALL) == ["ShuffledHashJoin"] * 2
+    assert steps.count("ReusedExchange") == 2
+
+
+def test_a_stream_of_corrections_looks_each_fare_up_once(spark, sample_dir, warehouse, tmp_path, plan, monkeypatch):
+    fares = read_table(spark, sample_dir, "fare_history").select(*ROW_KEY, *AMOUNTS)
+    feed = read_table(spark, sample_dir, "fare_corrections").where("change_type = 'update'")
+    arrived = scratch.materialize(feed.dropna().join(fares, list(ROW_KEY), "left_semi"))
+    scans, writer = [], type(fares).write.fget
+
+    def counting_writer(rows):
+        scans.append(any("fare_history" in name for name in rows.inputFiles()))
+        return writer(rows)
+
+    def writes_that_scan_fares(micro_batch):
+        scans.clear()
+        with warehouse.release() as release:
+            corrections._upsert(release, micro_batch, fares, str(tmp_path / "scratch"))
+        return sum(scans)
+
+    lookup = plan(corrections._look_up(fares, arrived.select(*ROW_KEY), str(tmp_path / "scratch")))
+    assert lookup.count("fare_history.parquet") == 1 and "GreaterThanOrEqual(raw_row_num" in lookup
+    monkeypatch.setattr(type(fares), "write", property(counting_writer))
+    assert writes_that_scan_fares(arrived) == 1
+    assert writes_that_scan_fares(arrived.withColumn("correction_id", -F.col("correction_id"))) == 0
+
+
+def test_page_rank_keeps_only_its_last_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda session: Folder(session, str(tmp_path)))
+    chain = spark.range(12).selectExpr("id AS src", "id + 1 AS dst", "1 AS weight")
+    assert graphs.page_rank(chain).count() == 13
+    links_and_last_pass = list(tmp_path.rglob("_SUCCESS"))
+    assert len(links_and_last_pass) == 2
+
+
 def test_staging_does_not_shuffle_its_text_to_find_copies(plan, landed):
     steps = plan(staged_rows(*landed))
     assert (steps.count("raw_fares.parquet"), steps.count("Exchange hashpartitioning")) == (1, 0)
