@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.llm.arrays import PIECE_BYTES
@@ -22,6 +22,9 @@ SMALL_BATCHES = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+# A task that works through groups gets those of about this much text, like one that scans a file.
+TASK_BYTES = 128 * 1024 * 1024
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the ``CORPUS_TABLES``, with any further columns that it has.
@@ -57,3 +60,14 @@ def parts_for(rows: DataFrame, column: str, part_bytes: int) -> int:
     """How many parts it takes for each to get about ``part_bytes`` of the column."""
     total = rows.agg(F.sum(F.octet_length(column))).first()[0]
     return math.ceil((total or 1) / part_bytes)
+
+
+def grouped(rows: DataFrame, corpus_bytes: int, *keys: str) -> GroupedData:
+    """Group rows that stem from so much text, over more tasks than the session's shuffle partitions if it needs them.
+
+    Adaptive execution merges small partitions, but does not split those that are too large to sort in memory.
+    """
+    tasks = math.ceil(corpus_bytes / TASK_BYTES)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, *keys)
+    return rows.groupBy(*keys)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremart.llm import arrays
-from faremart.llm.corpus import one_row_per_id, parts_for
+from faremart.llm.corpus import grouped, one_row_per_id, parts_for
 from faremart.llm.words import LOWER_CASE, Words
 from faremart.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def shingle_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     sent = docs.sortWithinPartitions("doc_id").mapInArrow(
         lambda batches: _send(batches, width, parts), from_arrow_schema(_SENT)
     )
-    counted = materialize(sent.groupBy("part").applyInArrow(_count, from_arrow_schema(_COUNTED)))
+    counted = materialize(grouped(sent, parts * _PART_BYTES, "part").applyInArrow(_count, from_arrow_schema(_COUNTED)))
     tokens = counted.where("token IS NOT NULL").groupBy("clique", "token", "frequency")
     return counted.where("document IS NOT NULL").select("document.*"), tokens.agg(F.sum("weight").alias("weight"))
 
