@@ -14,12 +14,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from faremart.errors import BadParameter
 from faremart.llm import arrays
-from faremart.llm.corpus import one_row_per_id, parts_for
+from faremart.llm.corpus import grouped, one_row_per_id, parts_for
 from faremart.llm.recompression import anchors
 from faremart.llm.words import Words
 
@@ -51,19 +51,22 @@ def remove_repeats(docs: DataFrame, window_words: int = 20, part_bytes: int = 4
     parts = parts_for(docs, "text", part_bytes)
     dealt = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
 
+    def by_part(rows: DataFrame) -> GroupedData:
+        return grouped(rows, parts * part_bytes, "part")
+
     def with_texts(answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return dealt.toDF(*dealt.columns).groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(step, schema)
+        return by_part(dealt.toDF(*dealt.columns)).cogroup(by_part(answers)).applyInArrow(step, schema)
 
-    named = dealt.groupBy("part").applyInArrow(
+    named = by_part(dealt).applyInArrow(
         lambda part: _name_anchors(part, window_words, parts), f"{_PARCEL}, windows binary, keys array<int>"
     )
-    suspects = named.groupBy("part").applyInArrow(_shared_anchors, f"{_PARCEL}, windows binary")
+    suspects = by_part(named).applyInArrow(_shared_anchors, f"{_PARCEL}, windows binary")
     printed = with_texts(
         suspects,
         lambda part, answers: _fingerprint(part, answers, window_words, parts),
         f"{_PARCEL}, doc_ids binary, keys array<bigint>",
     )
-    repeats = printed.groupBy("part").applyInArrow(_later_windows, _PARCEL)
+    repeats = by_part(printed).applyInArrow(_later_windows, _PARCEL)
     return with_texts(repeats, lambda part, answers: _cut(part, answers, window_words), _RESULT)
 
 
