@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from faremart.errors import BadParameter
 from faremart.llm import arrays
-from faremart.llm.corpus import one_row_per_id
+from faremart.llm.corpus import grouped, one_row_per_id
 from faremart.llm.markup import Block, read_blocks
 from faremart.llm.suffix_arrays import sharing_counts
 from faremart.llm.words import Words
 from faremart.operators.joins import attach
+from faremart.sources.scratch import materialize_measured
 
 _RESULT = "page_id bigint, url string, text string, n_chars bigint, n_template_words bigint"
 
@@ -49,12 +50,14 @@ def extract_text(
         raise BadParameter("repeat_tokens must be positive, and template_share above 0 and at most 1")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"//(?:[^/?#@]*@)?([^/?#]*)", 1))
     pages = one_row_per_id(pages, "page_id", "html", "url").withColumn("host", host)
-    groups = F.ceil(F.greatest(F.sum(F.octet_length("html")) / group_bytes, F.count("*") / _GROUP_PAGES))
-    large = pages.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
+    hosts = pages.groupBy("host").agg(F.sum(F.octet_length("html")).alias("bytes"), F.count("*").alias("pages"))
+    hosts, corpus = materialize_measured(hosts, bytes=F.sum("bytes"))
+    groups = F.ceil(F.greatest(F.col("bytes") / group_bytes, F.col("pages") / _GROUP_PAGES))
+    large = hosts.select("host", groups.alias("groups")).where("groups > 1")
     dealt = attach(pages, large, ["host"], "left").selectExpr(
         "host", "pmod(xxhash64(page_id), coalesce(groups, 1)) AS group", "page_id", "url", "html"
     )
-    return dealt.groupBy("host", "group").applyInArrow(
+    return grouped(dealt, corpus["bytes"] or 0, "host", "group").applyInArrow(
         lambda group: _extract(group, repeat_tokens, template_share), _RESULT
     )
 
