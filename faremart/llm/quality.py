@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ for _alike in (string.ascii_uppercase, string.ascii_lowercase, string.digits):
 _SHARPNESS = 8
 # So many cosines are held at a time.
 _BLOCK_PRODUCTS = 2**19
+# So many examples are unpacked at a time while fitting.
+_BLOCK_EXAMPLES = 512
 
 
 class QualityClassifier:
@@ -48,7 +51,7 @@ class QualityClassifier:
         docs = one_row_per_id(docs, "doc_id", "text")
         labels = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
         chosen = labels.join(docs, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        terms = F.arrow_udf(_term_lists, "array<int>")("text").alias("terms")
+        terms = F.arrow_udf(_packed_counts, "binary")("text").alias("terms")
         examples = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", terms).toArrow()
         self._model = docs.sparkSession.sparkContext.broadcast(_fit(examples.sort_by("doc_id"), dimensions, neighbours))
 
@@ -85,9 +88,17 @@ def _term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.bincount(terms.ravel(), minlength=len(words.counts) * _TERMS).reshape(-1, _TERMS).astype(np.int32)
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    counts = np.concatenate([np.zeros((0, _TERMS), np.int32), *_term_counts(texts)])
-    return arrays.as_lists(np.arange(len(texts) + 1) * _TERMS, counts.ravel())
+def _packed_counts(texts: pa.Array) -> pa.Array:
+    """Each text's term counts, compressed, since most of them are zero."""
+    compress = zstandard.ZstdCompressor().compress
+    return pa.array([compress(row.tobytes()) for counts in _term_counts(texts) for row in counts], pa.binary())
+
+
+def _unpacked_counts(packed: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for start in range(0, len(packed), _BLOCK_EXAMPLES):
+        rows = map(decompress, packed.slice(start, _BLOCK_EXAMPLES).to_pylist())
+        yield np.frombuffer(b"".join(rows), np.int32).reshape(-1, _TERMS)
 
 
 def _to_unit_length(vectors: np.ndarray) -> np.ndarray:
@@ -96,16 +107,19 @@ def _to_unit_length(vectors: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: pa.Table, dimensions: int, neighbours: int) -> SimpleNamespace:
-    counts, labels = arrays.flattened(examples["terms"]).reshape(-1, _TERMS), np.asarray(examples["quality"])
-    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = np.sqrt(counts)
-    weighted *= rarity
-    _to_unit_length(weighted)
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
+    terms, labels = examples["terms"], np.asarray(examples["quality"])
+    holders = sum((np.count_nonzero(counts, axis=0) for counts in _unpacked_counts(terms)), np.zeros(_TERMS))
+    rarity = 1 + np.log((1 + len(labels)) / (1 + holders))
+
+    def weighted() -> Iterator[np.ndarray]:
+        return (_to_unit_length(np.sqrt(counts) * rarity) for counts in _unpacked_counts(terms))
+
+    strengths, directions = np.linalg.eigh(sum((block.T @ block for block in weighted()), np.zeros((_TERMS, _TERMS))))
     directions = directions[:, strengths > 1e-9][:, -dimensions:]
+    latent = np.concatenate([directions[:0], *(block @ directions for block in weighted())])
     return SimpleNamespace(
         projection=rarity[:, None] * directions,
-        examples=_to_unit_length(weighted @ directions),
+        examples=_to_unit_length(latent),
         labels=labels,
         prior=labels.mean() if len(labels) else 1.0,
         neighbours=min(neighbours, len(labels)),
