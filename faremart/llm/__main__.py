@@ -7,6 +7,7 @@ from faremart.llm import queries
 from faremart.session import build_session
 
 _JOBS = (
+    queries.archive_revisits,
     queries.page_texts,
     queries.quality_scores,
     queries.jaccard_components,

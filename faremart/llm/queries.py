@@ -1,8 +1,9 @@
 """Each corpus operator as a job over a data folder, with the settings that suit a production corpus."""
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.errors import BadParameter
@@ -13,12 +14,16 @@ from faremart.llm.jaccard import JaccardJoin
 from faremart.llm.neighbours import nearest_neighbours
 from faremart.llm.pseudonyms import pseudonymize
 from faremart.llm.quality import QualityClassifier
+from faremart.llm.revisits import resolve_revisits
 from faremart.llm.sharding import write_shards
 from faremart.llm.substrings import remove_repeats
 from faremart.llm.tokenizing import CorpusTokenizer
+from faremart.llm.warc import parse_records, read_records
 from faremart.operators.joins import attach
 from faremart.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 GOOD_QUALITY = 0.7
 
 # Spark hides the values of settings with "secret" in their name. The trial key is public, and so protects nothing.
@@ -86,6 +91,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-modified revisits in a folder of web archives, made whole. Damaged files are logged, and stop nothing."""
+    damage = Observation()
+    records = read_records(spark, data_dir, report_damage=True).observe(damage, F.collect_set("problem").alias("all"))
+    revisits = resolve_revisits(parse_records(records))
+    for problem in sorted(damage.get["all"]):
+        log.error(problem)
+    return revisits
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_text(read_corpus(spark, data_dir, "pages"))

@@ -9,45 +9,52 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremart.llm.arrays import PIECE_BYTES
 
 _BLANK_LINE = "\r\n\r\n"
-_RECORDS = pa.schema({"path": pa.string(), "record": pa.binary()})
+_RECORDS = pa.schema({"path": pa.string(), "record": pa.binary(), "problem": pa.string()})
 
 # Query parameters that tell where a visitor came from, and not which page was meant.
 _TRACKING = r"^(utm_\w+|gclid|fbclid)(=|$)"
+# The codes of the characters that mean the same whether or not they are escaped: letters, digits and -._~
+_UNRESERVED = "^([46][1-9A-F]|[57][0-9A]|3[0-9]|2D|2E|5F|7E)$"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, report_damage: bool = False) -> DataFrame:
     """One row for each ``record`` of the archives at a path, plain or gzipped, with its file's ``path``.
 
     A task holds one stored file, which by convention has a gigabyte at most, and unpacks it bit by bit. A file
-    that is damaged or cut short fails the read with its name.
+    that is damaged or cut short fails the read with its name. With ``report_damage``, it instead gives the records
+    that were read before the damage showed, and one row that has a ``problem`` and no record.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "path string, record binary")
+    return files.mapInArrow(lambda batches: _split_files(batches, report_damage), from_arrow_schema(_RECORDS))
 
 
-def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_files(batches: Iterable[pa.RecordBatch], report_damage: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             try:
-                for record in _records(content.as_py()):
+                for record in _records(content.as_buffer()):
                     rows.append({"path": path, "record": record})
                     size += len(record)
                     if size >= PIECE_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                         rows, size = [], 0
             except (EOFError, OSError, zlib.error) as error:
-                raise ValueError(f"{path} is not a whole web archive: {error}") from error
+                problem = f"{path} is not a whole web archive: {error}"
+                if not report_damage:
+                    raise ValueError(problem) from error
+                rows.append({"path": path, "problem": problem})
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _records(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _records(content: pa.Buffer) -> Iterator[bytes]:
+    stream = io.BufferedReader(pa.BufferReader(content))
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     for line in stream:
         if not line.strip():
@@ -55,13 +62,20 @@ def _records(content: bytes) -> Iterator[bytes]:
         head = [line]
         while head[-1].strip():
             head.append(stream.readline())
-        length = re.search(rb"(?im)^content-length:\s*(\d+)", b"".join(head))
+        length = re.search(rb"(?im)^content-length:\s*(\d{1,18})\s*$", b"".join(head))
         if not line.startswith(b"WARC/") or not length:
             raise OSError("a record has no version or no length")
-        block = stream.read(int(length[1]))
-        if len(block) < int(length[1]):
+        yield b"".join([*head, *_block(stream, int(length[1]))])
+
+
+def _block(stream: io.BufferedIOBase, size: int) -> Iterator[bytes]:
+    """The next so many bytes, in pieces, so that a false length cannot claim all memory."""
+    while size:
+        piece = stream.read(min(size, PIECE_BYTES))
+        if not piece:
             raise EOFError("the last record is cut short")
-        yield b"".join([*head, block])
+        size -= len(piece)
+        yield piece
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -115,12 +129,41 @@ def header(headers: str, name: str) -> Column:
 def canonical_url(url: Column | str) -> Column:
     """One spelling for the addresses of a page, or null for what is no HTTP address.
 
-    It has the host in lower case and the parameters sorted. It lacks the scheme, user, ``www.``, default port,
-    tracking parameters and fragment.
+    It has the host in lower case, the parameters sorted, and escapes and dot segments normalized (RFC 3986, section
+    6.2.2). It lacks the scheme, user, ``www.``, default port, tracking parameters and fragment.
     """
-    parts = r"(?i)^\s*https?://(?:[^/?#@]*@)?(?:www\.)?([^/?#\s]+)([^?#\s]*)\??([^#\s]*)"
-    host, path, query = (F.regexp_extract(url, parts, group) for group in (1, 2, 3))
+    parts = r"(?i)^\s*https?://(?:[^/?#@]*@)?(?:www\.)?([^/?#\s]+)([^?#]*)\??([^#]*)"
+    trimmed = F.rtrim(url, F.lit(" \t\r\n"))
+    host, path, query = (F.regexp_extract(trimmed, parts, group) for group in (1, 2, 3))
     host = F.regexp_replace(F.lower(host), r"\.?(:(80|443)?)?$", "")
-    parameters = F.filter(F.split(query, "&"), lambda parameter: ~parameter.rlike(f"^$|{_TRACKING}"))
-    address = F.concat(host, F.regexp_replace(path, "^$", "/"), F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
-    return F.when(F.regexp_like(url, F.lit(parts)), F.rtrim(address, F.lit("?")))
+    parameters = F.filter(F.split(_plain_escapes(query), "&"), lambda parameter: ~parameter.rlike(f"^$|{_TRACKING}"))
+    path, query = _without_dot_segments(_plain_escapes(path)), F.array_join(F.sort_array(parameters), "&")
+    return F.when(F.regexp_like(url, F.lit(parts)), F.rtrim(F.concat(host, path, F.lit("?"), query), F.lit("?")))
+
+
+def _plain_escapes(text: Column) -> Column:
+    """Escape spaces, decode the escapes of characters that need none, and write the others in upper case."""
+
+    def after_percent(rest: Column, place: Column) -> Column:
+        code, tail = F.upper(F.left(rest, F.lit(2))), F.substr(rest, F.lit(3))
+        return (
+            F.when(place == 0, rest)
+            .when(code.rlike(_UNRESERVED), F.concat(F.unhex(code).cast("string"), tail))
+            .when(code.rlike("^[0-9A-F]{2}$"), F.concat(F.lit("%"), code, tail))
+            .otherwise(F.concat(F.lit("%"), rest))
+        )
+
+    return F.array_join(F.transform(F.split(F.replace(text, F.lit(" "), F.lit("%20")), "%"), after_percent), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(above: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", above)
+            .when(segment == "..", F.regexp_replace(above, "/[^/]*$", ""))
+            .otherwise(F.concat(above, F.lit("/"), segment))
+        )
+
+    # A path that ends in a dot segment names a folder.
+    segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit(2)), "/")
+    return F.aggregate(segments, F.lit(""), follow)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import PythonException
 
+from faremart.llm.queries import archive_revisits
 from faremart.llm.revisits import resolve_revisits
 from faremart.llm.warc import canonical_url, parse_records, read_records
 
@@ -94,6 +95,11 @@ def test_spellings_of_an_address(spark):
     expected = {
         "https://u:p@WWW.Host.example.:443?b=2&utm_source=x&a=1#top": "host.example/?a=1&b=2",
         "http://host.example:8080/Path/?": "host.example:8080/Path/",
+        "http://h/%7euser/%41%2fb%c3%a9?%62=%3d&a=%2D ": "h/~user/A%2Fb%C3%A9?a=-&b=%3D",
+        "http://h/100%/%zz%4": "h/100%/%zz%4",
+        "http://h/two words?q=a b": "h/two%20words?q=a%20b",
+        "http://h/a/./b/../../../c//d/%2e%2E/.e/..f": "h/c//.e/..f",
+        "http://h/a/b/..": "h/a/",
         "dns:host.example": None,
         None: None,
     }
@@ -110,3 +116,21 @@ def test_files_are_split_into_records_and_a_cut_one_fails(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(records[0][:-10])
     with pytest.raises(PythonException, match="cut.warc"):
         read_records(spark, str(tmp_path)).collect()
+
+
+def test_damaged_files_are_reported_while_their_neighbours_resolve(spark, tmp_path, caplog):
+    first, again = response("r", "http://h", 0, body=b"x" * 5_000_000), revisit("v", "http://h", 1)
+    damaged = {
+        "cut.warc.gz": gzip.compress(first) + gzip.compress(again)[:-30],
+        "endless.warc": b"WARC/1.1\r\nContent-Length: 999999999999999\r\n\r\n",
+        "junk.warc": b"junk",
+    }
+    for name, content in {**damaged, "empty.warc": b"", "sound.warc": again}.items():
+        (tmp_path / name).write_bytes(content)
+    [row] = archive_revisits(spark, str(tmp_path)).collect()
+    assert (row.outcome, len(row.payload)) == ("resolved", 5_000_000)
+    assert [message.split()[0].rpartition("/")[2] for message in caplog.messages] == list(damaged)
+
+
+def test_a_folder_without_archives_has_no_revisits(spark, tmp_path):
+    assert archive_revisits(spark, str(tmp_path)).collect() == []
