@@ -7,6 +7,7 @@ punctuated; different values never do; and the key alone leads back.
 """
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -174,20 +175,17 @@ def _formats(day_first: bool) -> list[_Format]:
     return [_email(), _bank_account(), _card(), _ip_address(), _social_security(), *map(_date, layouts), _phone()]
 
 
-def _feistel(key: str, inverse: bool) -> str:
-    """SQL that permutes the digits of ``p``. The even and the odd places take turns to shift each other."""
-    secret = hashlib.sha256(key.encode()).hexdigest()
+def _feistel(secret: str, inverse: bool) -> str:
+    """SQL that permutes the digits of ``p`` by a secret column. Even and odd places take turns to shift each other."""
     others = "array_join(filter(state, (x, place) -> place % 2 != turn % 2), ',')"
-    message = f"concat_ws(':', '{secret}', p.kind, array_join(p.radices, ','), string(turn), string(i), {others})"
+    message = f"concat_ws(':', {secret}, p.kind, array_join(p.radices, ','), string(turn), string(i), {others})"
     shift = f"{'-' if inverse else '+'} bigint(conv(left(sha2({message}, 256), 15), 16, 10))"
     step = f"transform(state, (x, i) -> if(i % 2 = turn % 2, int(pmod(x {shift}, p.radices[i])), x))"
     turns = f"sequence({_TURNS}, 1)" if inverse else f"sequence(1, {_TURNS})"
     return f"aggregate({turns}, p.digits, (state, turn) -> {step})"
 
 
-def _rewritten(key: str, day_first: bool, inverse: bool) -> Column:
-    if not key:
-        raise BadParameter("pseudonyms need a key")
+def _rewritten(secret: str, day_first: bool, inverse: bool) -> Column:
     formats = _formats(day_first)
     read = " ".join(
         f"WHEN v RLIKE r'^(?:{each.pattern})$' THEN if({each.valid}, struct({number} AS format,"
@@ -195,7 +193,7 @@ def _rewritten(key: str, day_first: bool, inverse: bool) -> Column:
         for number, each in enumerate(formats)
     )
     write = " ".join(f"WHEN {number} THEN {each.written}" for number, each in enumerate(formats))
-    permuted = _let("d", _feistel(key, inverse), f"CASE p.format {write} END")
+    permuted = _let("d", _feistel(secret, inverse), f"CASE p.format {write} END")
     replacement = _let("p", f"CASE {read} END", f"if(p IS NULL, v, {permuted})")
 
     # A value is not part of a longer word or decimal number, but a time may follow a date.
@@ -206,16 +204,25 @@ def _rewritten(key: str, day_first: bool, inverse: bool) -> Column:
     return F.expr(f"if(text RLIKE '[0-9@]', {rewritten}, text)")
 
 
+def _rewrite(docs: DataFrame, key: str, day_first: bool, inverse: bool) -> DataFrame:
+    if not key:
+        raise BadParameter("pseudonyms need a key")
+    # A literal would be printed with the plan, and so reach the event log. The rows of a table are not.
+    hidden = docs.sparkSession.sql("VALUES (?)", [hashlib.sha256(key.encode()).hexdigest()]).scalar()
+    secret = f"secret_{uuid.uuid4().hex}"
+    return docs.withColumn(secret, hidden).withColumn("text", _rewritten(secret, day_first, inverse)).drop(secret)
+
+
 def pseudonymize(docs: DataFrame, key: str, day_first: bool = False) -> DataFrame:
     """Replace the cards, IBANs, phone and social security numbers, IP and email addresses and dates in ``text``.
 
     ``day_first`` tells how to read 01/02/2003. What fails its validation stays, as does all other text. Every row
-    is rewritten on its own, so null and empty texts, repeated rows and all other columns pass through. Whoever
-    can read the query plan can undo the pseudonyms.
+    is rewritten on its own, so null and empty texts, repeated rows and all other columns pass through. The key
+    is sent to the executors, but appears in no printed plan.
     """
-    return docs.withColumn("text", _rewritten(key, day_first, inverse=False))
+    return _rewrite(docs, key, day_first, inverse=False)
 
 
 def restore(docs: DataFrame, key: str, day_first: bool = False) -> DataFrame:
     """Undo ``pseudonymize``, given the same arguments."""
-    return docs.withColumn("text", _rewritten(key, day_first, inverse=True))
+    return _rewrite(docs, key, day_first, inverse=True)

@@ -1,5 +1,6 @@
 """All numbers, addresses and keys here are made up for the tests."""
 
+import hashlib
 import re
 from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
@@ -94,3 +95,13 @@ def test_the_job_runs_in_the_jvm_without_a_shuffle(spark, sample_dir):
     result = pseudonymized_texts(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     assert {row.has_pii for row in result.collect()} == {True, False}
+
+
+def test_no_plan_shows_the_key(documents, capsys):
+    key = "made up for the test"
+    rewritten = pseudonymize(documents([(1, "4111111111111111")]), key)
+    assert rewritten.collect()[0].text != "4111111111111111"
+    for mode in ("extended", "formatted", "cost"):
+        rewritten.explain(mode)
+    plans = capsys.readouterr().out
+    assert "sha2" in plans and key not in plans and hashlib.sha256(key.encode()).hexdigest()[:16] not in plans
