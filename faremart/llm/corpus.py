@@ -63,7 +63,7 @@ def parts_for(rows: DataFrame, column: str, part_bytes: int) -> int:
 
 
 def grouped(rows: DataFrame, corpus_bytes: int, *keys: str) -> GroupedData:
-    """Group rows that stem from so much text, over more tasks than the session's shuffle partitions if it needs them.
+    """Group rows that stem from so much data, over more tasks than the session's shuffle partitions if it needs them.
 
     Adaptive execution merges small partitions, but does not split those that are too large to sort in memory.
     """

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from faremart.errors import BadParameter
 from faremart.llm import arrays
-from faremart.llm.corpus import one_row_per_id
+from faremart.llm.corpus import grouped, one_row_per_id
 from faremart.llm.multiprobe import Buckets, StableHashes
 from faremart.sources.scratch import materialize, materialize_measured
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _TUNING_QUERIES = 256
+_COMPONENT_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,9 @@ def nearest_neighbours(
 
     def search(chosen: DataFrame, count: int, plan: _Plan) -> DataFrame:
         downs, acrosses = (math.ceil(rows * plan.dimensions / block_values) for rows in (count, stored["rows"]))
-        asking = _tiled(chosen, down=_one_of(downs), across=_all_of(acrosses))
-        tiles = asking.cogroup(_tiled(vectors, down=_all_of(downs), across=_one_of(acrosses)))
+        size = (count * acrosses + stored["rows"] * downs) * plan.dimensions * _COMPONENT_BYTES
+        asking = _tiled(chosen, size, down=_one_of(downs), across=_all_of(acrosses))
+        tiles = asking.cogroup(_tiled(vectors, size, down=_all_of(downs), across=_one_of(acrosses)))
         return _best(tiles.applyInArrow(lambda left, right: _search_tile(left, right, plan), _FOUND), k)
 
     tuned = _tune(exhaustive, _sample(vectors, sample_size), _sample(queries, _TUNING_QUERIES), recall)
@@ -101,8 +103,8 @@ def _all_of(blocks: int) -> str:
     return f"explode(sequence(0, {blocks - 1}))"
 
 
-def _tiled(vectors: DataFrame, down: str, across: str) -> GroupedData:
-    return vectors.selectExpr("*", f"{down} AS down", f"{across} AS across").groupBy("down", "across")
+def _tiled(vectors: DataFrame, all_bytes: int, down: str, across: str) -> GroupedData:
+    return grouped(vectors.selectExpr("*", f"{down} AS down", f"{across} AS across"), all_bytes, "down", "across")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

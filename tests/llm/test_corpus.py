@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from faremart.llm import corpus, shingles
+from faremart.llm import corpus, neighbours, shingles
 from faremart.llm.extraction import extract_text
 from faremart.llm.queries_sql import SUBSTRING_DEDUP
 from faremart.llm.substrings import remove_repeats
@@ -58,3 +58,13 @@ def test_pages_are_extracted_by_more_tasks(corpus_table, texts):
     rows = sorted(extract_text(pages).selectExpr("page_id", "text", "spark_partition_id() AS task").collect())
     assert [row.text for row in rows] == texts
     assert len({row.task for row in rows}) == 5
+
+
+def test_tiles_of_vectors_are_searched_by_more_tasks(corpus_table, monkeypatch, capsys):
+    rng = random.Random(1)
+    vectors = corpus_table("embeddings", [(number, [rng.gauss() for _ in range(10)]) for number in range(100)])
+    monkeypatch.setattr(neighbours, "materialize", lambda found: found)
+    found = neighbours.nearest_neighbours(vectors, vectors, k=3, block_values=500)
+    found.explain()
+    assert "4" in re.findall(r"hashpartitioning\(down#\w+, across#\w+, (\d+)\)", capsys.readouterr().out)
+    assert found.count() == 300
