@@ -21,7 +21,6 @@ from faremart.errors import BadParameter
 from faremart.llm import arrays
 from faremart.llm.byte_pairs import decode, encode, load_encoding, mend_joins, token_sizes
 from faremart.llm.corpus import one_row_per_id
-from faremart.operators.joins import attach
 from faremart.sources.scratch import materialize
 
 _ROLLING_BYTES = 16
@@ -56,17 +55,19 @@ class CorpusTokenizer:
         layout = "doc_id bigint, start int, size int, digest binary"
         chunks = materialize(docs.mapInArrow(lambda batches: _chunk(batches, chunk_bytes), layout))
 
+        # Texts cross the shuffle compressed, which takes a third less than Spark's own codec. With an id that cannot
+        # be null, neither join adds a filter below that shuffle, and so both read the same one.
+        packed = docs.mapInArrow(_compress, "doc_id bigint NOT NULL, text binary").repartition("doc_id")
+
         shared = chunks.groupBy("digest").agg(F.count("*").alias("uses"), F.expr("min((doc_id, start, size)) AS at"))
         sources = shared.where("uses > 1").groupBy("at.doc_id")
         sources = sources.agg(F.expr("collect_list(struct(digest, at.start, at.size)) AS wanted"))
-        cut = "inline(transform(wanted, c -> struct(c.digest, substring(text, c.start + 1, c.size)))) AS (digest, text)"
-        encoded = attach(docs, sources, ["doc_id"]).selectExpr(cut)
-        encoded = encoded.mapInArrow(lambda batches: _encode_chunks(batches, vocabulary), "digest binary, ids binary")
+        encoded = packed.join(sources, "doc_id").mapInArrow(
+            lambda batches: _encode_chunks(batches, vocabulary), "digest binary, ids binary"
+        )
         reused = chunks.join(encoded, "digest").groupBy("doc_id")
         reused = reused.agg(F.expr("collect_list(struct(start, size, ids)) AS reused"))
 
-        # Texts cross the shuffle compressed, which takes a third less than Spark's own codec.
-        packed = docs.mapInArrow(_compress, "doc_id bigint, text binary")
         joined = packed.join(reused, "doc_id", "left")
         layout = "doc_id bigint, token_ids array<int>, reused_bytes bigint"
         if not digests:
@@ -113,9 +114,15 @@ def _chunk(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.R
 
 def _encode_chunks(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     encoding, sizes = vocabulary.value
+    decompress, id_type = zstandard.ZstdDecompressor().decompress, np.min_scalar_type(len(sizes))
     for piece in arrays.pieces(batches):
-        ids = [encode(encoding, text).astype(np.min_scalar_type(len(sizes))) for text in piece["text"].to_pylist()]
-        yield pa.record_batch({"digest": piece["digest"], "ids": pa.array(map(np.ndarray.tobytes, ids), pa.binary())})
+        digests, ids = [], []
+        for text, wanted in zip(map(decompress, piece["text"].to_pylist()), piece["wanted"].to_pylist(), strict=True):
+            for chunk in wanted:
+                digests.append(chunk["digest"])
+                content = text[chunk["start"] : chunk["start"] + chunk["size"]]
+                ids.append(encode(encoding, content).astype(id_type).tobytes())
+        yield pa.record_batch({"digest": pa.array(digests, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
 
 def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

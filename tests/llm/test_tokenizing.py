@@ -74,3 +74,15 @@ def test_no_documents_give_no_rows_and_other_tokenizers_are_refused(spark, docum
     assert CorpusTokenizer(spark, PATH).encode(documents([])).collect() == []
     with pytest.raises(BadParameter):
         load_encoding(PATH.replace("byte_bpe_50k", "word_bpe_49k"))
+
+
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_the_texts_are_shuffled_once_however_many_chunks_they_share(spark, sample_dir, configure, capsys, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    encoded = bpe_round_trip(spark, sample_dir)
+    assert sum(row.reused_bytes for row in encoded.collect()) > 0
+    encoded.explain()
+    steps, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    shuffles = [step for step in steps.splitlines() if "REPARTITION_BY_COL" in step]
+    assert sorted("ReusedExchange" in step for step in shuffles) == [False, True] and "Broadcast" not in steps
