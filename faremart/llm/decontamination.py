@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +25,7 @@ from faremart.llm import arrays
 from faremart.llm.corpus import parts_for
 from faremart.llm.random_walks import build_table, collisions, terminated, walks_for
 from faremart.llm.words import NO_PUNCTUATION, Words
-from faremart.operators.joins import attach
+from faremart.sources.scratch import Passes
 
 _LEAKS = pa.schema(dict.fromkeys(("doc_id", "item_id", "edits", "first_word", "n_words"), pa.int64()))
 
@@ -48,24 +48,49 @@ def find_leaks(
     Texts and items without words match nothing. Every other item counts, however short. Rows are searched on
     their own, whether their ids are null or repeated, and a repeated item counts once. Other columns are ignored.
     """
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+
+    def search(index: Broadcast) -> DataFrame:
+        return docs.mapInArrow(lambda batches: _search(batches, index), from_arrow_schema(_LEAKS))
+
+    searches = map(search, _indexes(benchmark, edit_rate, recall, block_bytes))
+    return reduce(lambda found, more: found.union(more), searches)
+
+
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.15, recall: float = 0.99, block_bytes: int = 2**22
+) -> DataFrame:
+    """The rows, with all their columns, in whose ``text`` ``find_leaks`` finds nothing.
+
+    Each row is judged where it lies and by its text alone, so a clean one stays even if its id is null or that of
+    a leaking row. With a benchmark of several blocks, each pass stores what it keeps for the next.
+    """
+    first, *others = _indexes(benchmark, edit_rate, recall, block_bytes)
+    kept, passes = docs.where(_is_clean(first)), Passes(docs.sparkSession)
+    for index in others:
+        stored, _ = passes.store(kept, rows=F.count("*"))
+        kept = stored.where(_is_clean(index))
+    return kept
+
+
+def _indexes(benchmark: DataFrame, edit_rate: float, recall: float, block_bytes: int) -> Iterator[Broadcast]:
     if not 0 <= edit_rate <= 0.3 or not 0 < recall < 1:
         raise BadParameter("edit_rate must be from 0 to 0.3, and recall between 0 and 1")
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     blocks = parts_for(items, "text", block_bytes)
-
-    def search(block: int) -> DataFrame:
+    for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(own, edit_rate, recall))
-        return docs.mapInArrow(lambda batches: _search(batches, index), from_arrow_schema(_LEAKS))
+        yield benchmark.sparkSession.sparkContext.broadcast(_build_index(own, edit_rate, recall))
 
-    return reduce(lambda found, more: found.union(more), map(search, range(blocks)))
 
+def _is_clean(index: Broadcast) -> Column:
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for rows in arrays.slices(arrays.byte_lengths(texts)):
+            clean[[rows.start + text for text, _ in _passages(index.value, texts[rows])]] = False
+        return pa.array(clean)
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, whose id ``find_leaks`` does not report. Rows without an id go as well."""
-    leaking = find_leaks(docs, benchmark, **options).select("doc_id").distinct()
-    return attach(docs.where("doc_id IS NOT NULL"), leaking, ["doc_id"], "left_anti")
+    return F.arrow_udf(is_clean, "boolean")("text")
 
 
 def closest_passage(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -160,27 +185,33 @@ def _candidates(index: SimpleNamespace, words: np.ndarray, offsets: np.ndarray)
     return np.divmod(np.unique(np.concatenate(pairs)), len(words))
 
 
+def _passages(index: SimpleNamespace, piece: pa.Array) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """By the numbers of a text and of an item that it holds: the closest passage's edits, first word and words."""
+    words, offsets = _read(piece)
+    items, starts = _candidates(index, words, offsets)
+
+    # A colliding window may be some way off its passage. The stretches around windows are merged if they touch.
+    texts, lengths = offsets.searchsorted(starts, "right") - 1, index.lengths[items]
+    begins = np.maximum(starts - lengths - index.allowed[items], offsets[texts])
+    ends = np.minimum(starts + 2 * lengths, offsets[texts + 1] - 1)
+    firsts, counts = arrays.runs(items, texts, np.cumsum(begins > np.roll(ends, 1)))
+
+    closest = {}
+    stretches = np.column_stack([texts[firsts], items[firsts], begins[firsts], ends[firsts + counts - 1]])
+    for text, item, begin, end in stretches.tolist():
+        wanted = index.words[index.offsets[item] : index.offsets[item + 1] - 1].tolist()
+        stretch = words[begin:end].tolist()
+        edits, stop = closest_passage(wanted, stretch)
+        if edits <= index.allowed[item]:
+            _, size = closest_passage(wanted[::-1], stretch[:stop][::-1])
+            passage = (edits, begin + stop - size - offsets[text], size)
+            closest[text, item] = min(passage, closest.get((text, item), passage))
+    return closest
+
+
 def _search(batches: Iterable[pa.RecordBatch], broadcast: Broadcast) -> Iterator[pa.RecordBatch]:
     index = broadcast.value
     for piece in arrays.pieces(batches):
-        words, offsets = _read(piece["text"])
-        items, starts = _candidates(index, words, offsets)
-
-        # A colliding window may be some way off its passage. The stretches around windows are merged if they touch.
-        texts, lengths = offsets.searchsorted(starts, "right") - 1, index.lengths[items]
-        begins = np.maximum(starts - lengths - index.allowed[items], offsets[texts])
-        ends = np.minimum(starts + 2 * lengths, offsets[texts + 1] - 1)
-        firsts, counts = arrays.runs(items, texts, np.cumsum(begins > np.roll(ends, 1)))
-
-        closest = {}
-        stretches = np.column_stack([texts[firsts], items[firsts], begins[firsts], ends[firsts + counts - 1]])
-        for text, item, begin, end in stretches.tolist():
-            wanted = index.words[index.offsets[item] : index.offsets[item + 1] - 1].tolist()
-            stretch = words[begin:end].tolist()
-            edits, stop = closest_passage(wanted, stretch)
-            if edits <= index.allowed[item]:
-                _, size = closest_passage(wanted[::-1], stretch[:stop][::-1])
-                passage = (edits, begin + stop - size - offsets[text], size)
-                closest[text, item] = min(passage, closest.get((text, item), passage))
+        closest = _passages(index, piece["text"])
         rows = [(piece["doc_id"][text].as_py(), index.ids[item], *found) for (text, item), found in closest.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAKS)))

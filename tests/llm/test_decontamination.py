@@ -52,16 +52,26 @@ def test_odd_rows_and_several_blocks(corpus_table, documents):
     item, filler = "Wie heißt der größte Fluss Österreichs, in Metern gemessen?", "la " * 100_000
     items = [(1, item), (1, item), (None, "lone"), (2, None), (3, "?!"), (4, "a b c d e f g h")]
     rows = [(1, f"{filler}WIE heißt der größte\nFluss österreichs in Metern gemessen"), (None, "lone"), (2, None)]
-    docs = documents([*rows, (3, ""), (4, "a b c d"), (4, "e f g h"), (5, "lone lone"), (5, "clean")])
+    docs = documents([*rows, (3, ""), (4, "a b c d"), (4, "e f g h"), (5, "lone lone"), (5, "clean"), (None, "clean")])
     benchmark = corpus_table("benchmark", items)
     expected = [(1, 1, 0, 100_000, 9), (5, None, 0, 0, 1), (None, None, 0, 0, 1)]
     assert bag(find_leaks(docs, benchmark, block_bytes=40).collect()) == expected
-    kept = drop_leaks(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3, 4, 4]
+    clean = bag(docs.where("doc_id IN (2, 3, 4) OR text = 'clean'").collect())
+    for kept in (drop_leaks(docs, benchmark), drop_leaks(docs, benchmark, block_bytes=40)):
+        assert kept.columns == docs.columns and bag(kept.collect()) == clean
+    assert drop_leaks(docs, corpus_table("benchmark", [])).count() == docs.count()
+    assert drop_leaks(documents([]), benchmark, block_bytes=40).collect() == []
     assert find_leaks(docs, corpus_table("benchmark", [])).collect() == []
     assert find_leaks(documents([]), benchmark).collect() == []
 
 
+def test_leaks_are_dropped_in_one_scan_however_many_they_are(spark, sample_dir, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    drop_leaks(*(read_corpus(spark, sample_dir, name) for name in ("documents", "benchmark"))).explain()
+    steps = capsys.readouterr().out
+    assert steps.count("FileScan") == steps.count("ArrowEvalPython") == 1 and "Exchange" not in steps
+
+
 def test_every_verbatim_item_in_the_sample_is_found(spark, training_dir):
     docs, items = (read_corpus(spark, training_dir, name).collect() for name in ("documents", "benchmark"))
     verbatim = {doc.doc_id for doc in docs for item in items if item.text.lower() in doc.text.lower()}
