@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of an id whose text holds an item of the folder's benchmark, and rows without an id."""
+    """Drop the rows whose text holds an item of the folder's benchmark. All others stay, whatever their ids."""
     return drop_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
