@@ -4,8 +4,8 @@ Items of about the same length form a class. Every window of that many words in
 random walks (see ``random_walks``), and where it collides with an item, the exact edit distance decides. The texts
 are never shuffled.
 
-Walks seldom get back in step after dozens of edits. So a long item is indexed as several segments, one of which
-must have no more than its share of the edits, and is verified whole.
+Walks seldom get back in step once several words were added or left out. So an item is indexed as short segments,
+one of which must have no more than its share of the edits, and is verified whole.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,7 +29,8 @@ from faremart.sources.scratch import Passes
 
 _LEAKS = pa.schema(dict.fromkeys(("doc_id", "item_id", "edits", "first_word", "n_words"), pa.int64()))
 
-_SEGMENT_WORDS = 64
+# At the default rate, such a segment's share is one edit at most.
+_SEGMENT_WORDS = 13
 # The longest segment of a class is at most this many times as long as the shortest.
 _CLASS_RATIO = 1.25
 _VOCABULARY_SLOTS = 2**20
@@ -42,7 +43,8 @@ def find_leaks(
 
     Case and ASCII punctuation are ignored. A row has the closest passage found: its ``edits``, its ``first_word``
     counted from 0, and its ``n_words``; ties go to the first. Every row is verified, and verbatim items are always
-    found. ``recall`` is the target for passages with as many edits as are allowed.
+    found. ``recall`` is the target for passages with as many edits as are allowed, whether words were added, left
+    out or changed, here and there or as one phrase.
 
     The benchmark is indexed and broadcast in blocks of about ``block_bytes``, and each takes a pass over the texts.
     Texts and items without words match nothing. Every other item counts, however short. Rows are searched on

@@ -21,6 +21,11 @@ Table = tuple[list[np.ndarray], np.ndarray]
 _SAMPLES = 5
 _TRIALS = 500
 
+# How many words an insertion, a deletion and a replacement remove and add.
+_KINDS = (0, 1), (1, 0), (1, 1)
+# A copy's kinds of edits, and whether they form one phrase. The shifts of mixed edits mostly cancel; others add up.
+_SHAPES = [(_KINDS, False), *(((kind,), as_phrase) for kind in _KINDS for as_phrase in (False, True))]
+
 
 def terminated(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of consecutive texts with a 0 after each text, and the texts' new offsets."""
@@ -52,22 +57,27 @@ def collisions(walk: Walk, table: Table, words: np.ndarray, starts: np.ndarray,
 
 
 def walks_for(width: int, length: int, edits: int, recall: float) -> list[Walk]:
-    """As many walks as it takes to find that share of items of ``length`` words after ``edits`` random edits.
+    """As many walks as it takes to find that share of items of ``length`` words after ``edits`` edits of each shape.
 
     The share is measured on random sequences, as the proven bounds on the embedding's distortion are far too loose.
+    Each copy begins its text and gains only unknown words, which leaves a search the fewest windows to find it by.
     """
     random = np.random.default_rng([width, length, edits])
-    items = _random_words(random, _TRIALS, length)
-    copies = [_edited(random, item, edits) for item in items.tolist()]
-    item_words, item_offsets = terminated(items.ravel(), np.arange(_TRIALS + 1) * length)
+    shapes = np.repeat(np.arange(len(_SHAPES)), _TRIALS)
+    items = _random_words(random, len(shapes), length)
+    copies = [_edited(random, item, edits, *_SHAPES[shape]) for item, shape in zip(items.tolist(), shapes, strict=True)]
+    item_words, item_offsets = terminated(items.ravel(), np.arange(len(items) + 1) * length)
     words, offsets = terminated(np.concatenate(copies), offsets_of([len(copy) for copy in copies]))
 
-    walks, missed = [], np.arange(_TRIALS)
-    while len(missed) > (1 - recall) * _TRIALS:
+    windows = offsets[:-1, None] + np.arange(edits + 1)
+    known = offsets_of(np.isin(words, items))
+    searched = known[np.minimum(windows + width, offsets[1:, None])] - known[windows] >= width - edits
+
+    walks, missed = [], np.arange(len(items))
+    while np.bincount(shapes[missed], minlength=1).max() > (1 - recall) * _TRIALS:
         walks.append(_random_walk(random, width))
         table = build_table(walks[-1], item_words, item_offsets[missed], width)
-        starts = ranges(offsets[missed], np.full(len(missed), 2 * edits + 1))
-        missed = np.delete(missed, collisions(walks[-1], table, words, starts, width)[0])
+        missed = np.delete(missed, collisions(walks[-1], table, words, windows[missed][searched[missed]], width)[0])
     return walks
 
 
@@ -88,11 +98,17 @@ def _random_words(random: np.random.Generator, *shape: int) -> np.ndarray:
     return random.integers(1, 2**64, shape, np.uint64)
 
 
-def _edited(random: np.random.Generator, item: Sequence[int], edits: int) -> np.ndarray:
-    """The item after random insertions, deletions and replacements, with as many other words on either side."""
-    before, new_words, after = _random_words(random, 3, edits).tolist()
+def _edited(
+    random: np.random.Generator, item: Sequence[int], edits: int, kinds: Sequence[tuple[int, int]], as_phrase: bool
+) -> np.ndarray:
+    """The item after edits of those kinds, all in one place or each at a word of its own, and as many other words."""
+    new_words, after = _random_words(random, 2, edits).tolist()
+    if as_phrase:
+        places = random.integers(len(item) - edits + 1) + np.arange(edits) * kinds[0][0]
+    else:
+        places = np.sort(random.permutation(len(item))[:edits])
     copy = list(item)
-    for new, kind, where in zip(new_words, random.integers(3, size=edits), random.random(edits), strict=True):
-        place = int(where * len(copy))
-        copy[place : place + (kind > 0)] = [new] if kind < 2 else []
-    return np.array(before + copy + after, np.uint64)
+    for new, place, kind in zip(new_words, places[::-1], random.integers(len(kinds), size=edits), strict=True):
+        removed, added = kinds[kind]
+        copy[place : place + removed] = [new] * added
+    return np.array(copy + after, np.uint64)

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -7,7 +8,7 @@ from faremart.llm.corpus import read_corpus
 from faremart.llm.decontamination import closest_passage, drop_leaks, find_leaks
 from faremart.llm.queries import benchmark_contamination
 from tests.comparing import bag
-from tests.llm.texts import edited, prose
+from tests.llm.texts import edited, prose, words
 
 
 def closest_by_table(item, text):
@@ -40,6 +41,25 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is(corpus_
     assert found <= truth and len(found) >= 0.97 * len(truth) and 600 <= len(truth) < 700
 
 
+@pytest.mark.parametrize("as_phrase", [False, True], ids=["scattered", "phrase"])
+@pytest.mark.parametrize(("removed", "added"), [(1, 0), (0, 1), (1, 1)], ids=["dropped", "inserted", "replaced"])
+def test_each_shape_of_edits_is_found_at_the_target_recall(corpus_table, documents, removed, added, as_phrase):
+    rng, texts = random.Random(3), []
+    items = [words(rng, length) for length in range(14, 64)]
+    for number in range(1000):
+        copy = list(items[number % 50])
+        most = len(copy) * 15 // 100
+        first = rng.randrange(1, len(copy) - most)
+        places = [first + n * removed for n in range(most)] if as_phrase else rng.sample(range(len(copy)), most)
+        for place in sorted(places, reverse=True):
+            copy[place : place + removed] = [f"x{rng.randrange(10**6)}"] * added
+        texts.append(" ".join(words(rng, rng.choice([0, 9])) + copy + words(rng, rng.choice([0, 9]))))
+    leaks = find_leaks(documents(enumerate(texts)), corpus_table("benchmark", list(enumerate(map(" ".join, items)))))
+    found = {row[:2] for row in leaks.collect()}
+    assert found <= {(number, number % 50) for number in range(1000)}
+    assert len(found) >= 990
+
+
 def test_very_long_items_are_verified_whole(corpus_table, documents):
     rng = random.Random(2)
     item = prose(rng, 5000)
