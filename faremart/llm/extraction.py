@@ -4,25 +4,42 @@ The pages of a host become one stream of tags and words. Its suffix array shows
 pages share. A place in the host's layout whose text they mostly cover is boilerplate, even where it rotates as
 adverts do; so is any block that most pages have. The unique runs are left. The markup then has its say on what no
 repetition can show, such as a reader's comment or the menu of a host with a single page.
+
+A large host is worked through in groups of pages. Whatever a group counts is summed over the host before it is
+judged: first the pages that share a substring, then the covered words of each slot, then the text left in each slot.
 """
 
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremart.errors import BadParameter
 from faremart.llm import arrays
 from faremart.llm.corpus import grouped, one_row_per_id
-from faremart.llm.markup import Block, read_blocks
+from faremart.llm.markup import Block, dump_blocks, load_blocks, read_blocks
 from faremart.llm.suffix_arrays import sharing_counts
 from faremart.llm.words import Words
 from faremart.operators.joins import attach
 from faremart.sources.scratch import materialize_measured
 
+_PARSED = "host string, group bigint, groups bigint, page_id bigint, url string, content bigint, blocks binary"
+_ADDRESS = {"host": pa.string(), "group": pa.int64()}
+_CONTENTS = pa.schema(_ADDRESS | {"content": pa.int64()})
+_PARCELS = pa.schema(_ADDRESS | {"owner": pa.int64()} | dict.fromkeys(("keys", "counts", "copies"), pa.binary()))
+_COVERAGE = pa.schema(_ADDRESS | dict.fromkeys(("slot", "words", "covered"), pa.int64()))
+_FULLNESS = pa.schema(_ADDRESS | dict.fromkeys(("slot", "size"), pa.int64()))
+# What a group is told about its whole host.
+_TOTALS = pa.schema(_ADDRESS | {"kind": pa.string()} | dict.fromkeys(("keys", "counts"), pa.list_(pa.int64())))
 _RESULT = "page_id bigint, url string, text string, n_chars bigint, n_template_words bigint"
 
 # Articles quote and copy each other. So inside one, a passage is template only if nearly all pages have it.
@@ -30,8 +47,9 @@ _ARTICLE_SHARE = 0.9
 _ARTICLE_PAGES = 8
 # A block or a place in the layout counts as covered above this share of its words, which allows for dates and names.
 _COVERED_SHARE = 0.6
-# So many pages show a template as well as any number would.
+# These bound what a task holds at a time, and have no bearing on the result.
 _GROUP_PAGES = 256
+_GROUPS_PER_OWNER = 4
 
 
 def extract_text(
@@ -41,7 +59,8 @@ def extract_text(
 
     A repeat has ``repeat_tokens`` tags and words or more. Among a page's own text it is removed only if it occurs
     on ``template_share`` of the host's different pages. ``n_template_words`` counts the words that repeats removed.
-    A large host is dealt by hash into groups of some hundred pages or ``group_bytes``, whose shares are alike.
+    A large host is dealt by hash into groups of some hundred pages or ``group_bytes``, which compare substrings by
+    64-bit hashes. All counts are those of the whole host, so the result does not depend on the groups.
 
     Null or empty html gives an empty text. Pages without a readable host are treated as one host. Rows without an
     id take no part, and of rows with the same id only the greatest html does. Other columns are ignored.
@@ -51,60 +70,244 @@ def extract_text(
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"//(?:[^/?#@]*@)?([^/?#]*)", 1))
     pages = one_row_per_id(pages, "page_id", "html", "url").withColumn("host", host)
     hosts = pages.groupBy("host").agg(F.sum(F.octet_length("html")).alias("bytes"), F.count("*").alias("pages"))
-    hosts, corpus = materialize_measured(hosts, bytes=F.sum("bytes"))
     groups = F.ceil(F.greatest(F.col("bytes") / group_bytes, F.col("pages") / _GROUP_PAGES))
+    hosts, corpus = materialize_measured(hosts, bytes=F.sum("bytes"), large=F.count_if(groups > 1))
     large = hosts.select("host", groups.alias("groups")).where("groups > 1")
-    dealt = attach(pages, large, ["host"], "left").selectExpr(
-        "host", "pmod(xxhash64(page_id), coalesce(groups, 1)) AS group", "page_id", "url", "html"
-    )
-    return grouped(dealt, corpus["bytes"] or 0, "host", "group").applyInArrow(
-        lambda group: _extract(group, repeat_tokens, template_share), _RESULT
+    dealt = (
+        attach(pages, large, ["host"], "left")
+        .withColumn("groups", F.coalesce("groups", F.lit(1)))
+        .selectExpr("host", "pmod(xxhash64(page_id), groups) AS group", "groups", "page_id", "url", "html")
+        .mapInArrow(_parse, _PARSED)
     )
 
+    def by(rows: DataFrame, key: str = "group") -> GroupedData:
+        return grouped(rows.toDF(*rows.columns), corpus["bytes"] or 0, "host", key)
+
+    def ask(totals: DataFrame, step: Callable[[_Group], dict], schema: pa.Schema) -> DataFrame:
+        def answer(rows: pa.Table, told: pa.Table) -> pa.Table:
+            return _report(rows, schema, lambda: step(_Group(rows, told, repeat_tokens, template_share)))
+
+        return by(dealt).cogroup(by(totals)).applyInArrow(answer, from_arrow_schema(schema))
+
+    def extract(rows: pa.Table, told: pa.Table) -> pa.Table:
+        return _Group(rows, told, repeat_tokens, template_share).texts()
+
+    if not corpus["large"]:
+        return by(dealt).applyInArrow(lambda rows: extract(rows, _TOTALS.empty_table()), _RESULT)
+    totals = _spread_contents(by(dealt).applyInArrow(_contents, from_arrow_schema(_CONTENTS)))
+    parcels = ask(totals, _Group.parcels, _PARCELS)
+    totals = by(parcels, "owner").applyInArrow(_shared_substrings, from_arrow_schema(_TOTALS))
+    totals = totals.unionByName(_covered_slots(ask(totals, _Group.coverage, _COVERAGE)))
+    totals = totals.unionByName(_full_slots(ask(totals, _Group.fullness, _FULLNESS)))
+    return by(dealt).cogroup(by(totals)).applyInArrow(extract, _RESULT)
+
+
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the html by its blocks, and by a hash of its own text that copies of one page have in common."""
+    compressor = zstandard.ZstdCompressor(1)
+    for piece in arrays.pieces(batches, "html"):
+        contents, blocks = [], []
+        for html in piece["html"]:
+            page = read_blocks(html.as_py() or "")
+            own_text = "\n".join(block.text for block in page if block.text and not block.within.furniture)
+            contents.append(xxhash.xxh3_64_intdigest(own_text.encode()) - 2**63)
+            blocks.append(compressor.compress(dump_blocks(page)))
+        parsed = piece.drop_columns("html").append_column("content", pa.array(contents, pa.int64()))
+        yield parsed.append_column("blocks", pa.array(blocks, pa.binary()))
+
+
+class _Group:
+    """Some pages of a host, and the host's ``totals`` so far. A group that is the whole host counts for itself."""
+
+    def __init__(self, rows: pa.Table, totals: pa.Table, repeat_tokens: int, template_share: float):
+        self.rows, self.totals, self.width, self.template_share = rows, totals, repeat_tokens, template_share
+        self.groups = rows["groups"][0].as_py()
+        self.pages = list(map(load_blocks, map(zstandard.ZstdDecompressor().decompress, rows["blocks"].to_pylist())))
+        blocks = [block for page in self.pages for block in page]
+        self.elements = [block.within for block in blocks]
+        self.slots = [each.slot for each in self.elements]
+        self.words = Words(pa.array([f"{block.tag} {block.text}" for block in blocks], pa.string()))
+        self.page_offsets = arrays.offsets_of([len(page) for page in self.pages])
+        self.token_offsets = self.words.offsets[self.page_offsets]
+        # Copies of one page count once, or all their text would look like a template.
+        self.contents, self.identities = np.unique(np.asarray(rows["content"]), return_inverse=True)
+
+    def parcels(self) -> dict:
+        """Each substring's hash with its number of different pages here, packed for the owners of ranges of hashes.
+
+        Key 0 stands for the empty substring, and so counts the pages. A page with copies in other groups also lists
+        its keys with a count of 0 and its content among the ``copies``, so that the owner can count it just once.
+        """
+        symbols = self.words.hashes()
+        starts, keys = self._substrings(symbols)
+        counts = sharing_counts(symbols, self.token_offsets, self.identities, self.width)[starts]
+        holders = np.repeat(self.identities, np.diff(self.token_offsets))[starts]
+        pages = len(self.contents)
+        keys, counts = np.append(keys, [0] * pages), np.append(counts, [pages] * pages)
+        holders = np.append(holders, np.arange(pages))
+
+        order = np.argsort(keys)
+        counted = order[arrays.runs(keys[order])[0]]
+        listed = np.flatnonzero(np.isin(self.contents, self._told("spread")[0])[holders])
+        listed = listed[np.lexsort((holders[listed], keys[listed]))]
+        listed = listed[arrays.runs(keys[listed], holders[listed])[0]]
+        keys, counts = np.append(keys[counted], keys[listed]), np.pad(counts[counted], (0, len(listed)))
+        copies = np.pad(self.contents[holders[listed]], (len(counted), 0))
+
+        order = np.argsort(keys, kind="stable")
+        owners = ((keys[order] >> 32) + 2**31) * -(-self.groups // _GROUPS_PER_OWNER) >> 32
+        firsts, lengths = arrays.runs(owners)
+        offsets, entries = arrays.offsets_of(lengths), {"keys": keys, "counts": counts, "copies": copies}
+        lists = {name: arrays.packed(arrays.as_lists(offsets, values[order])) for name, values in entries.items()}
+        return {"owner": owners[firsts], **lists}
+
+    def coverage(self) -> dict:
+        """Each slot's words here, and how many of them another page of the host repeats."""
+        slots, numbers = np.unique(self.slots, return_inverse=True)
+        counts = {"words": self.words.counts - 1, "covered": self._covered_words(2)}
+        return {"slot": slots} | {name: np.bincount(numbers, each).astype(np.int64) for name, each in counts.items()}
+
+    def fullness(self) -> dict:
+        """Each slot's fullness here, once the boilerplate is gone."""
+        fullness = _slot_fullness(self._cleaned(self._template()))
+        return {"slot": list(fullness), "size": list(fullness.values())}
+
+    def texts(self) -> pa.Table:
+        template = self._template()
+        pages = self._cleaned(template)
+        if self.groups == 1:
+            fullness = _slot_fullness(pages)
+        else:
+            slots, sizes = self._told("fullness")
+            fullness = Counter(dict(zip(slots.tolist(), sizes.tolist(), strict=True)))
+        texts = ["\n".join(block.text for block in _article(page, fullness) if block.text) for page in pages]
+        return pa.table(
+            {
+                "page_id": self.rows["page_id"],
+                "url": self.rows["url"],
+                "text": pa.array(texts, pa.string()),
+                "n_chars": [len(text) for text in texts],
+                "n_template_words": self._words_per_page(template),
+            }
+        )
+
+    def _told(self, kind: str) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of that kind of totals, and their counts."""
+        rows = self.totals.filter(pc.equal(self.totals["kind"], kind))
+        keys = arrays.flattened(rows["keys"])
+        order = np.argsort(keys)
+        return keys[order], arrays.flattened(rows["counts"])[order]
+
+    def _substrings(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of each substring of a page that is as long as a repeat."""
+        starts = arrays.ranges(self.token_offsets[:-1], np.maximum(np.diff(self.token_offsets) - self.width + 1, 0))
+        return starts, arrays.rolling_hashes(symbols, self.width)[starts].view(np.int64)
+
+    def _host_pages(self, keys: np.ndarray) -> np.ndarray:
+        """On how many different pages of the host each of this group's keys occurs."""
+        shared, counts = self._told("shared")
+        if not len(shared):
+            return np.ones(len(keys), np.int64)
+        places = np.minimum(shared.searchsorted(keys), len(shared) - 1)
+        return np.where(shared[places] == keys, counts[places], 1)
 
-def _extract(group: pa.Table, repeat_tokens: int, template_share: float) -> pa.Table:
-    pages = [read_blocks(html.as_py() or "") for html in group["html"]]
-    words = Words(pa.array([f"{block.tag} {block.text}" for page in pages for block in page], pa.string()))
-    page_offsets = arrays.offsets_of([len(page) for page in pages])
-
-    # Copies of one page count once, or all their text would look like a template.
-    contents: dict[tuple, int] = {}
-    own_texts = (tuple(block.text for block in page if block.text and not block.within.furniture) for page in pages)
-    identities = np.array([contents.setdefault(texts, len(contents)) for texts in own_texts])
-    sharing = sharing_counts(words.hashes(), words.offsets[page_offsets], identities, repeat_tokens)
-
-    def covered_words(least_pages: float) -> np.ndarray:
-        covered = arrays.covered(np.flatnonzero(sharing >= least_pages), repeat_tokens, len(words))
-        covered[words.offsets[:-1]] = False
-        return arrays.sums(covered, words.offsets)
-
-    def covered_blocks(least_pages: float) -> np.ndarray:
-        return covered_words(least_pages) > _COVERED_SHARE * (words.counts - 1)
-
-    def words_per_page(blocks: np.ndarray) -> np.ndarray:
-        return arrays.sums((words.counts - 1) * blocks, page_offsets)
-
-    elements = [block.within for page in pages for block in page]
-    in_article = np.array([(each.article > 0 or each.is_main) and not each.furniture for each in elements])
-    nearly_everywhere = in_article & covered_blocks(max(_ARTICLE_PAGES, _ARTICLE_SHARE * len(contents)))
-    # An article that is mostly covered is a near copy of the others, and stays whole.
-    is_original = np.repeat(2 * words_per_page(nearly_everywhere) < words_per_page(in_article), np.diff(page_offsets))
-    frequent = covered_blocks(max(2, template_share * len(contents)))
-    in_layout = _in_covered_slots([each.slot for each in elements], words.counts - 1, covered_words(2))
-    template = np.where(in_article, nearly_everywhere & is_original, frequent | in_layout)
-
-    pages = list(map(_without_boilerplate, pages, np.split(template, page_offsets[1:-1])))
-    fullness = _slot_fullness(pages)
-    texts = ["\n".join(block.text for block in _article(page, fullness) if block.text) for page in pages]
-    return pa.table(
-        {
-            "page_id": group["page_id"],
-            "url": group["url"],
-            "text": pa.array(texts, pa.string()),
-            "n_chars": [len(text) for text in texts],
-            "n_template_words": words_per_page(template),
-        }
+    @cached_property
+    def _sharing(self) -> np.ndarray:
+        if self.groups == 1:
+            return sharing_counts(self.words.hashes(), self.token_offsets, self.identities, self.width)
+        starts, keys = self._substrings(self.words.hashes())
+        sharing = np.zeros(len(self.words), np.int64)
+        sharing[starts] = self._host_pages(keys)
+        return sharing
+
+    def _covered_words(self, least_pages: float) -> np.ndarray:
+        covered = arrays.covered(np.flatnonzero(self._sharing >= least_pages), self.width, len(self.words))
+        covered[self.words.offsets[:-1]] = False
+        return arrays.sums(covered, self.words.offsets)
+
+    def _covered_blocks(self, least_pages: float) -> np.ndarray:
+        return self._covered_words(least_pages) > _COVERED_SHARE * (self.words.counts - 1)
+
+    def _words_per_page(self, blocks: np.ndarray) -> np.ndarray:
+        return arrays.sums((self.words.counts - 1) * blocks, self.page_offsets)
+
+    def _template(self) -> np.ndarray:
+        """Which blocks are template."""
+        if self.groups == 1:
+            pages = len(self.contents)
+            in_layout = _in_covered_slots(self.slots, self.words.counts - 1, self._covered_words(2))
+        else:
+            [pages] = self._host_pages(np.zeros(1, np.int64))
+            in_layout = np.isin(self.slots, self._told("layout")[0])
+        in_article = np.array([(each.article > 0 or each.is_main) and not each.furniture for each in self.elements])
+        nearly_everywhere = in_article & self._covered_blocks(max(_ARTICLE_PAGES, _ARTICLE_SHARE * pages))
+        # An article that is mostly covered is a near copy of the others, and stays whole.
+        is_original = 2 * self._words_per_page(nearly_everywhere) < self._words_per_page(in_article)
+        is_original = np.repeat(is_original, np.diff(self.page_offsets))
+        frequent = self._covered_blocks(max(2, self.template_share * pages))
+        return np.where(in_article, nearly_everywhere & is_original, frequent | in_layout)
+
+    def _cleaned(self, template: np.ndarray) -> list[list[Block]]:
+        return list(map(_without_boilerplate, self.pages, np.split(template, self.page_offsets[1:-1])))
+
+
+def _report(rows: pa.Table, schema: pa.Schema, count: Callable[[], dict]) -> pa.Table:
+    """What a group counts, under its address. One that is its whole host has nothing to report."""
+    if rows["groups"][0].as_py() == 1:
+        return schema.empty_table()
+    columns = count()
+    size = len(columns[schema.names[-1]])
+    return pa.table({name: pa.repeat(rows[name][0], size) for name in _ADDRESS} | columns, schema)
+
+
+def _contents(rows: pa.Table) -> pa.Table:
+    return _report(rows, _CONTENTS, lambda: {"content": rows["content"].unique()})
+
+
+def _spread_contents(contents: DataFrame) -> DataFrame:
+    """Tell each group which of its pages have copies in other groups."""
+    held = contents.groupBy("host", "content").agg(F.collect_list("group").alias("groups"))
+    return _tell(held.where("size(groups) > 1"), "spread", "content", "size(groups)")
+
+
+def _shared_substrings(parcels: pa.Table) -> pa.Table:
+    """Sum an owner's counts over the host, and tell each group those of its keys that several pages have."""
+    counts = [arrays.unpacked(parcels["counts"][row : row + 1]) for row in range(len(parcels))]
+    offsets, counts = arrays.offsets_of([len(each) for each in counts]), np.concatenate(counts)
+    keys, copies = arrays.unpacked(parcels["keys"]), arrays.unpacked(parcels["copies"])
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    listed = np.flatnonzero(counts == 0)
+    listed = listed[np.lexsort((copies[listed], keys[listed]))]
+    counted_again = np.delete(listed, arrays.runs(keys[listed], copies[listed])[0])
+    sums = np.bincount(numbers, counts).astype(np.int64) - np.bincount(numbers[counted_again], minlength=len(distinct))
+
+    totals = sums[numbers]
+    shared = np.flatnonzero((totals > 1) & (counts > 0))
+    offsets = shared.searchsorted(offsets)
+    lists = [arrays.as_lists(offsets, values[shared]) for values in (keys, totals)]
+    return pa.table([parcels["host"], parcels["group"], pa.repeat("shared", len(parcels)), *lists], schema=_TOTALS)
+
+
+def _covered_slots(coverage: DataFrame) -> DataFrame:
+    """As ``_in_covered_slots``, over all groups of a host."""
+    slots = coverage.groupBy("host", "slot").agg(
+        F.sum("words").alias("words"), F.sum("covered").alias("covered"), F.collect_list("group").alias("groups")
     )
+    slots = slots.withColumn("most", F.expr("max(words - covered) OVER (PARTITION BY host)"))
+    layout = slots.where(F.col("covered") > _COVERED_SHARE * F.col("words")).where("words - covered < most")
+    return _tell(layout, "layout", "slot", "covered")
+
+
+def _full_slots(fullness: DataFrame) -> DataFrame:
+    """Tell each group the fullness of its slots over the whole host."""
+    slots = fullness.groupBy("host", "slot").agg(F.sum("size").alias("size"), F.collect_list("group").alias("groups"))
+    return _tell(slots, "fullness", "slot", "size")
+
+
+def _tell(rows: DataFrame, kind: str, key: str, count: str) -> DataFrame:
+    """Each row as a total for all of its ``groups``."""
+    total = f"'{kind}' AS kind", f"array({key}) AS keys", f"array(bigint({count})) AS counts"
+    return rows.selectExpr("host", "explode(groups) AS group", *total)
 
 
 def _in_covered_slots(slots: list[int], words: np.ndarray, covered: np.ndarray) -> np.ndarray:

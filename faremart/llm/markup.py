@@ -1,10 +1,13 @@
 """Reading one HTML page, however broken, as a stream of block tags and the texts between them."""
 
+import json
 import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
 # Comments, elements whose content is never shown, tags, and declarations. Any may be cut off by the page's end.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -48,7 +51,7 @@ class Element(NamedTuple):
     """An open element, with what it and those around it say about its text.
 
     ``article`` is the number of the box of the outermost article, if any. Elements under the same block tags and
-    classes have the same ``slot``, on any page.
+    classes have the same ``slot``, on any page and in any process.
     """
 
     name: str = ""
@@ -91,6 +94,20 @@ def read_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
+def dump_blocks(blocks: list[Block]) -> bytes:
+    """The blocks as JSON, with each element listed once. That is much quicker to read again than the page."""
+    elements: dict[Element, int] = {}
+    rows = [(tag, elements.setdefault(within, len(elements)), text, links) for tag, within, text, links in blocks]
+    return json.dumps([list(elements), rows], ensure_ascii=False, separators=(",", ":")).encode()
+
+
+def load_blocks(dumped: bytes) -> list[Block]:
+    """The blocks that ``dump_blocks`` was given."""
+    elements, rows = json.loads(dumped)
+    elements = [Element(*fields, Box(*box)) for *fields, box in elements]
+    return [Block(tag, elements[within], text, links) for tag, within, text, links in rows]
+
+
 def _attributes(text: str) -> dict[str, str]:
     return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(text.lower())}
 
@@ -139,7 +156,8 @@ class _Page:
         values = _attributes(attributes) if attributes and name not in ("html", "body") else {}
         own, declares_main = _described(values) if values else ("", False)
         if name in _BLOCKS:
-            slot = hash((slot, name, _NUMBERING.sub("", values.get("class") or values.get("id", ""))))
+            label = _NUMBERING.sub("", values.get("class") or values.get("id", ""))
+            slot = xxhash.xxh3_64_intdigest(f"{slot} {name} {label}".encode()) - 2**63
             if name not in _PARAGRAPHS:
                 self._boxes += 1
                 box = Box(self._boxes, slot)

@@ -50,6 +50,33 @@ def test_repeats_alone_remove_a_template_that_no_markup_names(extract, group_byt
     assert texts == [*map("\n".join, articles), notice, notice]
 
 
+@pytest.mark.parametrize(("count", "group_bytes"), [(200, 2**22), (200, 5000), (1500, 2**22)])
+def test_a_large_pool_of_adverts_goes_however_the_host_is_grouped(extract, count, group_bytes):
+    rng = random.Random(4)
+    adverts = [prose(rng, 12) for _ in range(count // 2)]
+    stories = [(prose(rng, 30), prose(rng, 30)) for _ in range(count)]
+    pages = [
+        ("//one", f"<div class=k1><p>{first}</p><div class=k2>{adverts[number // 2]}</div><p>{second}</p></div>")
+        for number, (first, second) in enumerate(stories)
+    ]
+    assert extract(pages, group_bytes=group_bytes) == list(map("\n".join, stories))
+
+
+def test_copies_notices_and_the_fullest_slot_are_judged_over_the_whole_host(corpus_table):
+    rng = random.Random(5)
+    notice, lead, copied, *bodies = prose(rng, 8), *(prose(rng, 50) for _ in range(14))
+    pages = [("//notice", f"<article><p>{body}<p>{notice}</article>", body) for body in bodies]
+    pages += [("//copies", f"<nav>{prose(rng, 9)}</nav><p>{lead}<p>{copied}", f"{lead}\n{copied}") for _ in range(20)]
+    pages += [("//copies", f"<p>{body}<p>{notice}", body) for body in bodies]
+    pages += [("//same", f"<p>{lead}", lead)] * 9 + [("//same", None, "")] * 9
+    for body in ["very short", *bodies]:
+        pages.append(("//slots", f"<div class=k1>{body}</div><div class=k2>{prose(rng, 20)}</div>", body))
+    table = corpus_table("pages", [(number, url, page) for number, (url, page, _) in enumerate(pages)])
+    whole = sorted(extract_text(table).collect())
+    assert [row.text for row in whole] == [text for *_, text in pages]
+    assert sorted(extract_text(table, group_bytes=200).collect()) == whole
+
+
 def test_unique_text_around_an_unmarked_article_is_left_out(extract):
     rng, pages, expected = random.Random(3), [], []
     for number in range(12):
