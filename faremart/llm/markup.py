@@ -1,6 +1,5 @@
 """Reading one HTML page, however broken, as a stream of block tags and the texts between them."""
 
-import json
 import re
 from collections import Counter
 from html import unescape
@@ -94,20 +93,6 @@ def read_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
-def dump_blocks(blocks: list[Block]) -> bytes:
-    """The blocks as JSON, with each element listed once. That is much quicker to read again than the page."""
-    elements: dict[Element, int] = {}
-    rows = [(tag, elements.setdefault(within, len(elements)), text, links) for tag, within, text, links in blocks]
-    return json.dumps([list(elements), rows], ensure_ascii=False, separators=(",", ":")).encode()
-
-
-def load_blocks(dumped: bytes) -> list[Block]:
-    """The blocks that ``dump_blocks`` was given."""
-    elements, rows = json.loads(dumped)
-    elements = [Element(*fields, Box(*box)) for *fields, box in elements]
-    return [Block(tag, elements[within], text, links) for tag, within, text, links in rows]
-
-
 def _attributes(text: str) -> dict[str, str]:
     return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(text.lower())}
 
@@ -140,6 +125,10 @@ class _Page:
         self._tag, self._texts = tag, []
 
     def _block(self) -> Block:
+        if len(self._texts) == 1:
+            [(text, element)] = self._texts
+            whole = " ".join(text.split())
+            return Block(self._tag, element, whole, element.is_link and bool(whole))
         content = [(text, element) for text, element in self._texts if not element.furniture]
         shown = content if any(text.strip() for text, _ in content) else self._texts
         whole = " ".join("".join(text for text, _ in shown).split())

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faremart.llm.arrays import offsets_of
+from faremart.llm import extraction
+from faremart.llm.arrays import offsets_of, rice_coded, rice_decoded
 from faremart.llm.corpus import read_corpus
 from faremart.llm.extraction import extract_text
 from faremart.llm.queries import page_texts
@@ -77,6 +78,39 @@ def test_copies_notices_and_the_fullest_slot_are_judged_over_the_whole_host(corp
     assert sorted(extract_text(table, group_bytes=200).collect()) == whole
 
 
+def shuffled_bytes(plan):
+    """What the shuffles of a finished plan wrote. One that is read several times counts once."""
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(child)) for child in range(plan.children().size()))
+
+
+def test_substrings_that_occur_once_add_little_to_the_shuffle_of_a_large_host(corpus_table, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rng = random.Random(6)
+    stories = [prose(rng, 600) for _ in range(1000)]
+    pages = corpus_table("pages", [(number, "//one", f"<p>{story}") for number, story in enumerate(stories)])
+    texts = extract_text(pages)
+    assert [row.text for row in sorted(texts.collect())] == stories
+    assert 0 < shuffled_bytes(texts._jdf.queryExecution().executedPlan()) < 0.75 * sum(map(len, stories))
+
+
+def test_fingerprints_that_meet_by_chance_make_no_repeat(corpus_table, monkeypatch):
+    monkeypatch.setattr(extraction, "_CELLS_PER_BYTE", 0.001)
+    rng = random.Random(7)
+    adverts = [prose(rng, 12) for _ in range(30)]
+    stories = [(prose(rng, 30), prose(rng, 12), prose(rng, 30)) for _ in range(60)]
+    layout = "<div class=k1><p>{}</p><div class=k2>{advert}</div><div class=k3>{}</div><p>{}</p></div>"
+    pages = [(n, "//one", layout.format(*story, advert=adverts[n // 2])) for n, story in enumerate(stories)]
+    rows = sorted(extract_text(corpus_table("pages", pages), group_bytes=2000).collect())
+    assert [(row.text, row.n_template_words) for row in rows] == [("\n".join(story), 12) for story in stories]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(0, 20) | st.integers(0, 2**63 - 1), min_size=1).map(sorted))
+def test_sorted_numbers_come_back_from_their_rice_code(values):
+    assert rice_decoded(rice_coded(np.array(values))).tolist() == values
+
+
 def test_unique_text_around_an_unmarked_article_is_left_out(extract):
     rng, pages, expected = random.Random(3), [], []
     for number in range(12):
