@@ -11,8 +11,6 @@ from faremart.llm import arrays
 from faremart.llm.markup import Block
 from faremart.llm.words import Words
 
-PACKED_PAGE = {"lines": pa.binary(), "slots": pa.binary(), "layout": pa.binary()}
-
 _FURNITURE, _MAIN, _LINKS = 1, 2, 4
 _LAYOUT_COLUMNS = 5
 _DICTIONARY_BYTES = 64 * 1024
@@ -30,8 +28,16 @@ def _as_lines(page: list[Block]) -> bytes:
     return "\n".join([f"{block.tag} {block.text}" for block in page]).encode()
 
 
-def pack_page(page: list[Block], compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes, bytes]:
-    """The ``PACKED_PAGE`` columns: each block's tag and text as a line, each slot once, and where blocks lie."""
+def pack_pages(pages: list[list[Block]], compressor: zstandard.ZstdCompressor) -> dict[str, pa.Array]:
+    """Three binary columns with a row per page: each block's tag and text as a line, its slots, and its layout."""
+    lines = list(map(_as_lines, pages))
+    slots, layouts = zip(*map(_placement, pages), strict=True)
+    columns = {"lines": map(compressor.compress, lines), "slots": slots, "layout": layouts}
+    return {name: pa.array(values, pa.binary()) for name, values in columns.items()}
+
+
+def _placement(page: list[Block]) -> tuple[bytes, bytes]:
+    """Each of the page's slots once, and where its blocks lie."""
     slots: dict[int, int] = {}
     layout = []
     for _, within, _, is_links in page:
@@ -39,7 +45,6 @@ def pack_page(page: list[Block], compressor: zstandard.ZstdCompressor) -> tuple[
         flags = _FURNITURE * bool(furniture) + _MAIN * is_main + _LINKS * is_links
         layout += slots.setdefault(slot, len(slots)), slots.setdefault(box_slot, len(slots)), box, article, flags
     return (
-        compressor.compress(_as_lines(page)),
         np.array(list(slots), np.int64).tobytes(),
         np.array(layout, np.min_scalar_type(max(layout))).reshape(-1, _LAYOUT_COLUMNS).tobytes("F"),
     )
@@ -77,10 +82,16 @@ class Blocks:
         """The characters in each block's text."""
         return np.asarray(pc.utf8_length(self._lines)) - np.asarray(pc.find_substring(self._lines, " ")) - 1
 
+    @cached_property
+    def words(self) -> np.ndarray:
+        """The words in each block's text."""
+        return np.asarray(pc.count_substring(self._lines, " ")) - np.asarray(pc.ends_with(self._lines, " "))
+
     def has_tag(self, tag: str) -> np.ndarray:
         """Which blocks begin with that tag."""
         return np.asarray(pc.starts_with(self._lines, tag))
 
+    @cached_property
     def tokens(self) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each block's tag and words, and the offsets at which the blocks begin among them."""
         words = Words(self._texts)

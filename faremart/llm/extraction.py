@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from faremart.errors import BadParameter
 from faremart.llm import arrays
-from faremart.llm.blocks import PACKED_PAGE, Blocks, fit_dictionary, pack_page
+from faremart.llm.blocks import Blocks, fit_dictionary, pack_pages
 from faremart.llm.corpus import grouped, one_row_per_id
 from faremart.llm.markup import read_blocks
 from faremart.llm.suffix_arrays import sharing_counts
@@ -44,9 +44,10 @@ _CONTENTS = pa.schema(_ADDRESS | {"content": pa.int64()})
 _FINGERPRINTS = pa.schema(_ADDRESS | {"owner": pa.int64(), "first_rank": pa.int64(), "cells": pa.binary()})
 _PARCEL_LISTS = ("keys", "ranks", "counts", "copied", "copies")
 _PARCELS = pa.schema(_ADDRESS | {"owner": pa.int64(), "pages": pa.int64()} | dict.fromkeys(_PARCEL_LISTS, pa.binary()))
-_COVERAGE = pa.schema(_ADDRESS | dict.fromkeys(("slot", "words", "covered"), pa.int64()))
+_COVERAGE = pa.schema(_ADDRESS | dict.fromkeys(("slot", "words", "covered"), pa.int64()) | {"ranks": pa.binary()})
 _FULLNESS = pa.schema(_ADDRESS | dict.fromkeys(("slot", "size"), pa.int64()))
-# What a group is told about its whole host. Long lists name substrings by their ``ranks`` among its sorted hashes.
+# What a group is told about its whole host. Long lists name substrings by their ``ranks`` among its sorted hashes,
+# and blocks by theirs in its sorted pages.
 _TOTAL_LISTS = ("ranks", "keys", "counts")
 _TOTALS = pa.schema(
     _ADDRESS | {"kind": pa.string(), "key": pa.int64(), "count": pa.int64()} | dict.fromkeys(_TOTAL_LISTS, pa.binary())
@@ -129,25 +130,21 @@ def extract_text(
     sums = by(parcels, "owner").applyInArrow(
         lambda rows: _shared_substrings(rows, min(template_share, _ARTICLE_SHARE)), from_arrow_schema(_TOTALS)
     )
-    layout = _covered_slots(ask(sums.where("kind = 'shared'"), _Group.coverage, _COVERAGE))
-    totals = sums.where("kind = 'frequent'").unionByName(layout)
-    totals = totals.unionByName(_full_slots(ask(totals, _Group.fullness, _FULLNESS)))
-    return visit(totals, extract, _RESULT)
+    layout = _covered_slots(ask(sums, _Group.coverage, _COVERAGE))
+    fullness = _full_slots(ask(layout, _Group.fullness, _FULLNESS))
+    return visit(layout.unionByName(fullness), extract, _RESULT)
 
 
 def _parse(batches: Iterable[pa.RecordBatch], dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """Replace the html by its blocks, and by a hash of its own text that copies of one page have in common."""
     compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     for piece in arrays.pieces(batches, "html"):
-        contents, packed = [], []
-        for html in piece["html"]:
-            page = read_blocks(html.as_py() or "")
-            own_text = "\n".join(block.text for block in page if block.text and not block.within.furniture)
-            contents.append(xxhash.xxh3_64_intdigest(own_text.encode()) - 2**63)
-            packed.append(pack_page(page, compressor))
+        pages = [read_blocks(html or "") for html in piece["html"].to_pylist()]
+        own_texts = ([block.text for block in page if block.text and not block.within.furniture] for page in pages)
+        contents = [xxhash.xxh3_64_intdigest("\n".join(texts).encode()) - 2**63 for texts in own_texts]
         parsed = piece.drop_columns("html").append_column("content", pa.array(contents, pa.int64()))
-        for (name, kind), values in zip(PACKED_PAGE.items(), zip(*packed), strict=True):
-            parsed = parsed.append_column(name, pa.array(values, kind))
+        for name, column in pack_pages(pages, compressor).items():
+            parsed = parsed.append_column(name, column)
         yield parsed
 
 
@@ -155,15 +152,26 @@ class _Group:
     """Some pages of a host, and the host's ``totals`` so far. A group that is the whole host counts for itself."""
 
     def __init__(self, rows: pa.Table, totals: pa.Table, dictionary: bytes, repeat_tokens: int, template_share: float):
+        rows = rows.sort_by("page_id")
         self.rows, self.totals, self.width, self.template_share = rows, totals, repeat_tokens, template_share
         self.groups, self.owners, self.cells = (rows[name][0].as_py() for name in ("groups", "owners", "cells"))
         self.blocks = Blocks(rows, zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)))
-        self.symbols, self.block_offsets = self.blocks.tokens()
-        self.words = np.diff(self.block_offsets) - 1
-        self.token_offsets = self.block_offsets[self.blocks.offsets]
+        self.in_article = ((self.blocks.article > 0) | self.blocks.is_main) & ~self.blocks.is_furniture
         # Copies of one page count once, or all their text would look like a template.
         self.contents, self.identities = np.unique(np.asarray(rows["content"]), return_inverse=True)
 
+    @property
+    def symbols(self) -> np.ndarray:
+        return self.blocks.tokens[0]
+
+    @property
+    def block_offsets(self) -> np.ndarray:
+        return self.blocks.tokens[1]
+
+    @property
+    def token_offsets(self) -> np.ndarray:
+        return self.block_offsets[self.blocks.offsets]
+
     def fingerprints(self) -> dict:
         """The fingerprint of each different substring here, packed for the owners of ranges of hashes."""
         owners, cells = self._fingerprints(self._ranked)
@@ -205,10 +213,17 @@ class _Group:
         return heads | _packed(np.append(firsts, len(keys)), entries) | _packed(copy_offsets, copies)
 
     def coverage(self) -> dict:
-        """Each slot's words here, and how many of them another page of the host repeats."""
+        """Each slot's words here, and how many of them another page of the host repeats.
+
+        Its standing blocks come back with the verdict on it, so that later steps need no substrings.
+        """
         slots, numbers = np.unique(self.blocks.slot, return_inverse=True)
-        counts = {"words": self.words, "covered": self._repeated_words()}
-        return {"slot": slots} | {name: np.bincount(numbers, each).astype(np.int64) for name, each in counts.items()}
+        counts = {"words": self.blocks.words, "covered": self._repeated_words()}
+        counts = {name: np.bincount(numbers, each).astype(np.int64) for name, each in counts.items()}
+        standing = np.flatnonzero(self._standing())
+        offsets = arrays.offsets_of(np.bincount(numbers[standing], minlength=len(slots)))
+        ranks = standing[np.argsort(numbers[standing], kind="stable")]
+        return {"slot": slots} | counts | _packed(offsets, {"ranks": ranks})
 
     def fullness(self) -> dict:
         """Each slot's fullness here, once the boilerplate is gone."""
@@ -289,27 +304,34 @@ class _Group:
         else:
             keys, counts = self._frequent
             starts = self._starts_of(keys[counts >= least_pages])
-        return self._covered_words(starts) > _COVERED_SHARE * self.words
+        return self._covered_words(starts) > _COVERED_SHARE * self.blocks.words
 
     def _words_per_page(self, blocks: np.ndarray) -> np.ndarray:
-        return arrays.sums(self.words * blocks, self.blocks.offsets)
+        return arrays.sums(self.blocks.words * blocks, self.blocks.offsets)
 
-    def _template(self) -> np.ndarray:
-        """Which blocks are template."""
-        blocks = self.blocks
+    def _standing(self) -> np.ndarray:
+        """Which blocks are on so many of the host's pages that they are template in any slot."""
         if self.groups == 1:
             pages = len(self.contents)
-            in_layout = _in_covered_slots(blocks.slot, self.words, self._repeated_words())
         else:
             keys, counts = self._frequent
             pages = counts[keys == 0].max(initial=1)
-            in_layout = np.isin(blocks.slot, self._told("layout")["key"])
-        in_article = ((blocks.article > 0) | blocks.is_main) & ~blocks.is_furniture
-        nearly_everywhere = in_article & self._covered_blocks(max(_ARTICLE_PAGES, _ARTICLE_SHARE * pages))
+        nearly_everywhere = self.in_article & self._covered_blocks(max(_ARTICLE_PAGES, _ARTICLE_SHARE * pages))
         # An article that is mostly covered is a near copy of the others, and stays whole.
-        is_original = 2 * self._words_per_page(nearly_everywhere) < self._words_per_page(in_article)
+        is_original = 2 * self._words_per_page(nearly_everywhere) < self._words_per_page(self.in_article)
         frequent = self._covered_blocks(max(2, self.template_share * pages))
-        return np.where(in_article, nearly_everywhere & is_original[blocks.page], frequent | in_layout)
+        return np.where(self.in_article, nearly_everywhere & is_original[self.blocks.page], frequent)
+
+    def _template(self) -> np.ndarray:
+        """Which blocks are template: the standing ones, and outside articles those in a covered slot."""
+        slots = self.blocks.slot
+        if self.groups == 1:
+            standing, in_layout = self._standing(), _in_covered_slots(slots, self.blocks.words, self._repeated_words())
+        else:
+            layout, standing = self._told("layout"), np.zeros(len(slots), bool)
+            standing[arrays.unpacked(layout["ranks"])] = True
+            in_layout = np.isin(slots, np.asarray(layout["key"])[np.asarray(layout["count"]) > 0])
+        return standing | (in_layout & ~self.in_article)
 
 
 def _report(rows: pa.Table, schema: pa.Schema, count: Callable[[], dict]) -> pa.Table:
@@ -383,13 +405,16 @@ def _reply(parcels: pa.Table, kind: str, offsets: np.ndarray, **entries: np.ndar
 
 
 def _covered_slots(coverage: DataFrame) -> DataFrame:
-    """As ``_in_covered_slots``, over all groups of a host."""
+    """As ``_in_covered_slots``, over all groups of a host. Each is told a count of 1 for a covered slot, or else 0."""
     slots = coverage.groupBy("host", "slot").agg(
-        F.sum("words").alias("words"), F.sum("covered").alias("covered"), F.collect_list("group").alias("groups")
+        F.sum("words").alias("words"),
+        F.sum("covered").alias("covered"),
+        F.collect_list(F.struct("group", "ranks")).alias("groups"),
     )
     slots = slots.withColumn("most", F.expr("max(words - covered) OVER (PARTITION BY host)"))
-    layout = slots.where(F.col("covered") > _COVERED_SHARE * F.col("words")).where("words - covered < most")
-    return _tell(layout, "layout", "slot", "covered")
+    is_covered = (F.col("covered") > _COVERED_SHARE * F.col("words")) & F.expr("words - covered < most")
+    verdicts = slots.select("host", "slot", is_covered.alias("is_covered"), F.inline("groups"))
+    return _tell(verdicts, "layout", "slot", "is_covered", group="group")
 
 
 def _full_slots(fullness: DataFrame) -> DataFrame:
@@ -398,11 +423,11 @@ def _full_slots(fullness: DataFrame) -> DataFrame:
     return _tell(slots, "fullness", "slot", "size")
 
 
-def _tell(rows: DataFrame, kind: str, key: str, count: str) -> DataFrame:
-    """Each row as a total for all of its ``groups``."""
+def _tell(rows: DataFrame, kind: str, key: str, count: str, group: str = "explode(groups)") -> DataFrame:
+    """Each row, with any lists that it has, as a total for its ``group``: by default for all of its ``groups``."""
     total = f"'{kind}' AS kind", f"{key} AS key", f"bigint({count}) AS count"
-    no_lists = [f"binary(NULL) AS {name}" for name in _TOTAL_LISTS]
-    return rows.selectExpr("host", "explode(groups) AS group", *total, *no_lists)
+    lists = [name if name in rows.columns else f"binary(NULL) AS {name}" for name in _TOTAL_LISTS]
+    return rows.selectExpr("host", f"{group} AS group", *total, *lists)
 
 
 def _in_covered_slots(slots: np.ndarray, words: np.ndarray, covered: np.ndarray) -> np.ndarray:

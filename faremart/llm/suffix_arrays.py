@@ -1,6 +1,7 @@
 """Finding the substrings that many texts share, by a suffix array over all of them."""
 
 import numpy as np
+import pyarrow as pa
 
 from faremart.llm.arrays import runs
 
@@ -9,18 +10,25 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     """Sort the suffixes by their first ``depth`` symbols, by prefix doubling (Manber and Myers, 1993).
 
     Returns their starts in that order, and the lengths of the intervals in which they agree to that depth.
+    A key holds as many ranks as fit into it, and only suffixes that are still tied are sorted again.
     """
-    keys, sorted_to = symbols, 1
+    encoded = pa.array(symbols).dictionary_encode()
+    _, alphabet = np.unique(encoded.dictionary, return_inverse=True)
+    ranks, top, sorted_to = (alphabet + 1)[np.asarray(encoded.indices)], len(alphabet), 1
+    order, tied = np.arange(len(symbols)), slice(None)
     while True:
-        order = np.argsort(keys)
+        keys, bits, step = ranks.copy(), max(top.bit_length(), 1), 0
+        for _ in range(min(63 // bits - 1, (depth - 1) // sorted_to)):
+            step = min(step + sorted_to, depth - sorted_to)
+            keys <<= bits
+            keys[:-step] += ranks[step:]
+        order[tied] = order[tied][np.argsort(keys[order[tied]])]
         _, lengths = runs(keys[order])
-        if sorted_to >= depth or len(lengths) == len(symbols):
+        top, sorted_to = len(lengths), sorted_to + step
+        if sorted_to >= depth or top == len(symbols):
             return order, lengths
-        ranks = np.empty(len(symbols), np.int64)
-        ranks[order] = np.repeat(np.arange(1, len(lengths) + 1), lengths)
-        step = min(sorted_to, depth - sorted_to)
-        keys, sorted_to = ranks * (len(lengths) + 1), sorted_to + step
-        keys[:-step] += ranks[step:]
+        intervals = np.repeat(np.arange(top), lengths)
+        ranks[order], tied = intervals + 1, np.flatnonzero((lengths > 1)[intervals])
 
 
 def sharing_counts(symbols: np.ndarray, offsets: np.ndarray, identities: np.ndarray, depth: int) -> np.ndarray:
@@ -29,13 +37,14 @@ def sharing_counts(symbols: np.ndarray, offsets: np.ndarray, identities: np.ndar
     Texts are concatenated at the ``offsets``, and those with the same number among the ``identities`` count as one.
     The count is 0 where the symbols would run past the end of their text.
     """
-    owners = np.repeat(np.arange(len(identities)), np.diff(offsets))
+    sizes = np.diff(offsets)
+    whole = np.arange(depth, len(symbols) + depth) <= np.repeat(offsets[1:], sizes)
     order, lengths = suffix_array(symbols, depth)
+    order, lengths = order[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
     intervals = np.repeat(np.arange(len(lengths)), lengths)
-    whole = order + depth <= offsets[1:][owners[order]]
-    order, intervals = order[whole], intervals[whole]
-    holders = np.sort(intervals * len(identities) + identities[owners[order]])
+    order, intervals = order[whole[order]], intervals[whole[order]]
+    holders = np.sort(intervals * len(identities) + np.repeat(identities, sizes)[order])
     distinct, _ = runs(holders)
-    counts = np.zeros(len(symbols), np.int64)
+    counts = whole.astype(np.int64)
     counts[order] = np.bincount(holders[distinct] // len(identities), minlength=len(lengths))[intervals]
     return counts

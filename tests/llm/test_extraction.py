@@ -36,6 +36,14 @@ def test_the_suffix_array_counts_the_texts_that_share_a_substring(texts, depth):
     assert sharing_counts(symbols, offsets, np.arange(len(texts)), depth).tolist() == expected
 
 
+@pytest.mark.parametrize("size", [1000, 2**21])
+def test_the_suffix_array_finds_one_shared_passage_among_many_different_symbols(size):
+    text = np.random.default_rng(1).permutation(size)
+    symbols, offsets = np.append(text, text[100:110]), offsets_of([size, 10])
+    expected = np.repeat([1, 2, 1, 0, 2, 0], [100, 5, size - 110, 5, 5, 5])
+    assert np.array_equal(sharing_counts(symbols, offsets, np.arange(2), 6), expected)
+
+
 @pytest.mark.parametrize("group_bytes", [2**22, 30_000])
 def test_repeats_alone_remove_a_template_that_no_markup_names(extract, group_bytes):
     rng = random.Random(1)
